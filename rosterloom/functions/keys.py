@@ -39,15 +39,20 @@ def fingerprint(*columns: str) -> Column:
     return content_key(F.concat_ws(":", *lengths, *texts))
 
 
+def person_key_parts() -> dict[str, Column]:
+    """What identifies a person: a cleaned name, and the mark that tells namesakes apart."""
+    return {
+        "hcp_first_name": F.col("hcp_first_name"),
+        "hcp_middle_name": key_part("hcp_middle_name", "None"),
+        "hcp_last_name": F.col("hcp_last_name"),
+        "dedup_id": key_part(F.lower("dedup_id"), "nan"),
+    }
+
+
 @cache
 def person_key() -> Column:
-    """``source_id``: a cleaned name with the mark that tells namesakes apart."""
-    return content_key(
-        "hcp_first_name",
-        key_part("hcp_middle_name", "None"),
-        "hcp_last_name",
-        key_part(F.lower("dedup_id"), "nan"),
-    )
+    """``source_id``, which is the same whichever source lists the person."""
+    return content_key(*person_key_parts().values())
 
 
 @cache

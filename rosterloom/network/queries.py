@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterloom.network import distance, influence, overlap
+from rosterloom.network import communities, distance, influence, overlap
 from rosterloom.network.edges import teaching_edges
 from rosterloom.schema import EVENTS, MEMBERSHIPS
 from rosterloom.sources.dataset import read_stored
@@ -32,5 +32,11 @@ def faculty_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("person", "profile_id")
 
 
+def faculty_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each teacher's community of frequent colleagues, with its main topics and sponsors."""
+    assigned = communities.assign_communities(_edges(spark, data_dir))
+    return communities.describe_communities(assigned, read_stored(spark, data_dir, EVENTS))
+
+
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return teaching_edges(read_stored(spark, data_dir, MEMBERSHIPS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterloom.operators.ranking import top_rows
 from rosterloom.operators.skew import HotKeys
 from rosterloom.reports.facts import appearances, event_facts
 from rosterloom.schema import NAME_PARTS, PROFILE_ID
@@ -42,14 +43,10 @@ def top_faculty_by_topic(
         .groupBy("topic", "source_id")
         .agg(F.count("*").alias("event_count"), F.count_if("chaired").alias("chaired_count"))
     )
-    # Spark keeps only each task's best rows of a topic before it shuffles for this window.
-    ranking = Window.partitionBy("topic").orderBy(
-        F.desc("event_count"), F.desc("chaired_count"), "source_id"
-    )
-    leaders = activity.withColumn("position", F.row_number().over(ranking))
+    order = [F.desc("event_count"), F.desc("chaired_count"), "source_id"]
     names = ["source_id", "hcp_first_name", "hcp_last_name"]
     return (
-        leaders.where(F.col("position") <= places)
+        top_rows(activity, ["topic"], order, places)
         .join(profiles.select(*names), "source_id")
         .select("topic", "position", *names, "event_count", "chaired_count")
     )

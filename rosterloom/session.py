@@ -21,4 +21,5 @@ SETTINGS = {
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Cluster size and ``spark.checkpoint.dir`` are the cluster's."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    settings = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

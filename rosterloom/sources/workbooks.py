@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rosterloom import files
 from rosterloom.schema import CELL_NAMES, POSITION, RAW_CELLS
 from rosterloom.sources import xlsx
+from rosterloom.sources.arrivals import arriving_files
 from rosterloom.workspace import materialize
 
 # Executors then need no copy of this package.
@@ -64,12 +65,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the files that arrive directly in ``folder``, however old their dates are."""
-    # By default Spark ignores a file that is dated a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _direct_files(_file_tree(reader, folder), folder)
+    """A stream of the files that arrive directly in ``folder``."""
+    return _direct_files(_file_tree(arriving_files(spark, files_per_batch), folder), folder)
 
 
 def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:

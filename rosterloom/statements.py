@@ -16,13 +16,17 @@ _USES = "-- uses:"
 _WHITE_SPACE = "".join(chr(code) for code in range(0x10000) if chr(code).isspace())
 
 
-def statement(name: str) -> str:
-    """The named statement, preceded by those in its ``-- uses:`` lines as table expressions."""
+def statement(name: str, *more_roots: Path | str) -> str:
+    """The named statement, preceded by those in its ``-- uses:`` lines as table expressions.
+
+    ``more_roots`` are further package folders to search, for statements that build on these.
+    """
+    roots = [Path(__file__).parent, *map(Path, more_roots)]
     texts, uses, pending = {}, {}, [name]
     while pending:
         current = pending.pop()
         if current not in texts:
-            (path,) = Path(__file__).parent.glob(f"*/sql/{current}.sql")
+            (path,) = (found for root in roots for found in root.glob(f"*/sql/{current}.sql"))
             texts[current] = path.read_text(encoding="utf-8")
             lines = [line for line in texts[current].splitlines() if line.startswith(_USES)]
             uses[current] = [used for line in lines for used in line.removeprefix(_USES).split()]
