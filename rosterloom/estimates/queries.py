@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.estimates import sketches
-from rosterloom.plans.delivery import read_built, read_entries
-from rosterloom.schema import EVENTS, MEMBERSHIPS
+from rosterloom.plans.delivery import read_entries, read_teaching
 from rosterloom.sources.dataset import read_raw_rows
 from rosterloom.workspace import materialize
 
@@ -18,13 +17,13 @@ def approx_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sponsor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of each sponsor and year; estimate yearly and cumulative reach from them."""
-    summaries = sketches.sponsor_reach_summaries(*read_built(spark, data_dir, MEMBERSHIPS, EVENTS))
+    summaries = sketches.sponsor_reach_summaries(*read_teaching(spark, data_dir))
     return sketches.reach_to_date(materialize(summaries))
 
 
 def approx_faculty_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the extreme faculty size of the events in each topic."""
-    return sketches.faculty_size_quantiles(*read_built(spark, data_dir, MEMBERSHIPS, EVENTS))
+    return sketches.faculty_size_quantiles(*read_teaching(spark, data_dir))
 
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

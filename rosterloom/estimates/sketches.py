@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterloom.functions import keys
 from rosterloom.functions.text import folder_of, normalize_text, null_if_empty
 from rosterloom.plans.tables import names_an_event
-from rosterloom.reports.facts import appearances, event_facts
+from rosterloom.reports.facts import appearances, event_facts, roles
 
 # 2**14 registers give a standard error of 0.8%, so 5% is six standard errors away.
 _HLL_LOG_REGISTERS = 14
@@ -26,10 +26,11 @@ def folder_key_estimates(entries: DataFrame) -> DataFrame:
 
     The row with a null ``folder`` covers all folders. One scan makes it, and only sketches move.
     """
+    # A sketch hashes its input anyway, so it is given each key's text instead of its digest.
     counted = {
-        "people": F.col("source_id"),
-        "events": F.when(names_an_event(), keys.event_key()),
-        "institutions": keys.institution_key(),
+        "people": keys.key_text(*keys.person_key_parts().values()),
+        "events": F.when(names_an_event(), keys.event_key(keys.key_text)),
+        "institutions": keys.institution_key(keys.key_text),
     }
     folder = F.coalesce(folder_of("file_path"), F.lit(""))
     folders = (
@@ -49,7 +50,7 @@ def folder_key_estimates(entries: DataFrame) -> DataFrame:
 def sponsor_reach_summaries(memberships: DataFrame, events: DataFrame) -> DataFrame:
     """For each sponsor and year, its memberships and a sketch of its ``people`` to store."""
     return (
-        appearances(memberships, events)
+        appearances(memberships, events, roles())
         .dropna(subset=["sponsor", "event_year"])
         .withColumnRenamed("source_id", "people")
         .groupBy("sponsor", "event_year")

@@ -7,6 +7,7 @@ Each recipe reads columns by their staged names. Columns are immutable, so each
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
@@ -16,11 +17,16 @@ from rosterloom.functions.text import normalize_text
 from rosterloom.schema import PLACE
 
 
+def key_text(*parts: Column | str) -> Column:
+    """What a key hashes: its parts, joined without a separator."""
+    return F.concat_ws("", *parts)
+
+
 def content_key(*parts: Column | str) -> Column:
-    """The SHA-256 hex digest of the parts, joined without a separator."""
+    """The SHA-256 hex digest of the parts."""
     # Spark takes any digest for nullable, and would compute it a second time to filter nulls
     # ahead of every join. The fallback is never used; it only tells the optimiser so.
-    return F.coalesce(F.sha2(F.concat_ws("", *parts), 256), F.lit(""))
+    return F.coalesce(F.sha2(key_text(*parts), 256), F.lit(""))
 
 
 def key_part(value: Column | str, if_missing: str) -> Column:
@@ -56,9 +62,9 @@ def person_key() -> Column:
 
 
 @cache
-def event_key() -> Column:
+def event_key(digest: Callable[..., Column] = content_key) -> Column:
     """An event within a therapeutic area. Its web page is no part of its identity."""
-    return content_key(
+    return digest(
         F.lower("therapeutic_area"),
         *(key_part(F.lower(name), "nan") for name in ("sponsor", "cme_name", "topic")),
         key_part("year", "None"),
@@ -80,10 +86,10 @@ def membership_key() -> Column:
 
 
 @cache
-def institution_key() -> Column:
+def institution_key(digest: Callable[..., Column] = content_key) -> Column:
     """An institution at a place; null where no institution is named."""
     place = (key_part(normalize_text(name), "none") for name in PLACE)
-    return F.when(F.col("affiliation").isNotNull(), content_key(F.lower("affiliation"), *place))
+    return F.when(F.col("affiliation").isNotNull(), digest(F.lower("affiliation"), *place))
 
 
 @cache

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.validity import valid_year
 from rosterloom.models.learning import learn_chance
+from rosterloom.reports.facts import chaired
 from rosterloom.workspace import materialize
 
 
@@ -18,8 +19,9 @@ def return_forecast(memberships: DataFrame, year: int) -> DataFrame:
     """
     activity = materialize(
         memberships.groupBy("source_id", "member_of", valid_year("year").alias("year"))
-        .agg(F.bool_or(F.col("designation").contains("chair")).alias("chaired"))
-        .dropna(subset="year")
+        .agg(chaired())
+        .groupBy("source_id", "year")
+        .agg(F.count("*").alias("events"), F.count_if("chaired").alias("chaired"))
     )
     last_known_year = activity.where(F.col("year") < year).agg(F.max("year")).first()[0]
     scored = learn_chance(_as_of(activity, last_known_year or year - 1), _as_of(activity, year))
@@ -35,15 +37,15 @@ def return_forecast(memberships: DataFrame, year: int) -> DataFrame:
 def _as_of(activity: DataFrame, year: int) -> DataFrame:
     """The ``features`` of everyone who taught before ``year``; ``label`` says if they did in it."""
     age = F.when(F.col("year") < year, year - F.col("year"))
-    past = age.isNotNull()
+    past, events = age.isNotNull(), F.col("events")
     people = activity.groupBy("source_id").agg(
-        F.count_distinct(F.when(past, F.col("member_of"))).alias("past_events"),
+        F.sum(F.when(past, events)).alias("past_events"),
         (year - F.min(age)).alias("last_year"),
         F.max(age).alias("years_known"),
-        F.sum(F.pow(F.lit(0.5), age - 1)).alias("fading_events"),
-        F.count_if(age == 1).alias("latest_events"),
-        F.count_if(past & F.col("chaired")).alias("chaired_events"),
-        F.bool_or(F.col("year") == year).alias("label"),
+        F.sum(events * F.pow(F.lit(0.5), age - 1)).alias("fading_events"),
+        F.sum(F.when(age == 1, events).otherwise(0)).alias("latest_events"),
+        F.sum(F.when(past, F.col("chaired"))).alias("chaired_events"),
+        F.bool_or(F.col("year").eqNullSafe(year)).alias("label"),
     )
     amounts = ["past_events", "fading_events", "latest_events", "chaired_events", "years_known"]
     features = F.array(*map(F.log1p, amounts), F.log(year - F.col("last_year")))

@@ -1,7 +1,7 @@
 """Cross-fitting, and the two learners that the models share.
 
-A learner takes training rows with a ``label`` and rows to predict, and returns the latter with a
-``prediction``.
+A learner takes training rows with ``features`` and a ``label``, and rows with ``features`` to
+predict. It returns the latter with a ``prediction``.
 """
 
 from __future__ import annotations
@@ -39,13 +39,15 @@ def cross_fit(rows: DataFrame, key: str, learner: Learner, folds: int = FOLDS) -
 
     def predict(fold: int) -> DataFrame:
         held_out = F.col("_fold") == fold
-        return learner(rows.where(~held_out).dropna(subset="label"), rows.where(held_out))
+        predicted = learner(rows.where(~held_out).dropna(subset="label"), rows.where(held_out))
+        # Written at once, so that no later task has to carry the models of all folds.
+        return materialize(predicted.drop("_fold", "features"))
 
-    return union_all(side_by_side(rows.sparkSession, predict, range(folds))).drop("_fold")
+    return union_all(side_by_side(rows.sparkSession, predict, range(folds)))
 
 
 def learn_chance(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """The chance that a boolean label is true, by logistic regression on the array ``features``.
+    """The chance that a boolean label is true, by logistic regression on an array of numbers.
 
     Without examples of both outcomes, the chance is the smoothed share of true labels.
     """
@@ -81,20 +83,20 @@ def label_sets(labels: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def learn_text_label(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """The likeliest text label by naive Bayes on the array ``terms``; null without examples.
+    """The likeliest text label by naive Bayes on an array of terms; null without examples.
 
     ``label`` is an array of all the labels that are right for a row, which share its weight.
     """
     examples = training.select(
-        "terms", (1 / F.size("label")).alias("weight"), F.explode("label").alias("name")
+        "features", (1 / F.size("label")).alias("weight"), F.explode("label").alias("name")
     )
     names = _class_names(examples, total_weight=training.count())
     if len(names) < 2:
         return rows.withColumn("prediction", F.lit(min(names, default=None)).cast("string"))
     classes = F.lit(names)
     numbered = examples.withColumn("label", F.array_position(classes, F.col("name")) - 1)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TEXT_FEATURES)
-    model = NaiveBayes(smoothing=0.05, weightCol="weight").fit(
+    hashing = HashingTF(inputCol="features", outputCol="vector", numFeatures=_TEXT_FEATURES)
+    model = NaiveBayes(featuresCol="vector", smoothing=0.05, weightCol="weight").fit(
         hashing.transform(numbered.where(F.col("label") >= 0))
     )
     prediction = F.get(classes, F.col("prediction").cast("int")).alias("prediction")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.models import forecast, person_match, segments, suggestions, text_labels
-from rosterloom.plans.delivery import read_built
-from rosterloom.schema import BIOGRAPHIES, EVENTS, MEMBERSHIPS, SPECIALIZATIONS
+from rosterloom.plans.delivery import read_built, read_entries, read_teaching
+from rosterloom.plans.tables import role_entries
+from rosterloom.schema import BIOGRAPHIES, EVENTS, SPECIALIZATIONS
 from rosterloom.sources.dataset import read_raw_rows, read_table
 
 # The year that forecasts look ahead to. They learn from earlier years and are scored on this one.
@@ -32,16 +33,16 @@ def topic_from_event_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sponsor_suggestions(spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR) -> DataFrame:
     """The five new sponsors most likely to engage each teacher next."""
-    return suggestions.suggest_sponsors(*read_built(spark, data_dir, MEMBERSHIPS, EVENTS), year)
+    return suggestions.suggest_sponsors(*read_teaching(spark, data_dir), year)
 
 
 def faculty_return_forecast(
     spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR
 ) -> DataFrame:
     """Each past teacher's chance of teaching again in the coming year."""
-    return forecast.return_forecast(*read_built(spark, data_dir, MEMBERSHIPS), year)
+    return forecast.return_forecast(role_entries(read_entries(spark, data_dir)), year)
 
 
 def faculty_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teachers in five tiers, from one-off speakers to the most prominent."""
-    return segments.faculty_segments(*read_built(spark, data_dir, MEMBERSHIPS, EVENTS))
+    return segments.faculty_segments(*read_teaching(spark, data_dir))

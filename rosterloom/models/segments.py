@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rosterloom.reports.facts import appearances
+from rosterloom.reports.facts import appearances, chaired
 from rosterloom.workspace import materialize
 
 MEASURES = ("event_count", "sponsor_count", "topic_count", "chaired_count")
@@ -22,7 +22,7 @@ def faculty_segments(memberships: DataFrame, events: DataFrame, segments: int =
     others, so k-means sees each different point once, weighted by its people.
     """
     people = materialize(
-        appearances(memberships, events)
+        appearances(memberships, events, chaired())
         .groupBy("source_id")
         .agg(
             F.count("*").alias("event_count"),

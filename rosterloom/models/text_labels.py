@@ -17,7 +17,7 @@ def specialty_from_biography(biographies: DataFrame, specializations: DataFrame)
         biographies.dropna(subset="overview")
         .select("source_id", F.explode_outer(terms_of("overview")).alias("term"))
         .groupBy("source_id")
-        .agg(F.collect_set("term").alias("terms"))
+        .agg(F.collect_set("term").alias("features"))
     )
     examples = texts.join(label_sets(known, "source_id", "specialization"), "source_id", "left")
     predicted = cross_fit(examples, "source_id", learn_text_label)
@@ -42,8 +42,8 @@ def topic_from_event_name(events: DataFrame) -> DataFrame:
         "transaction_id",
         "cme_name",
         topic.alias("known_topic"),
-        terms_of(F.lower("cme_name")).alias("terms"),
+        terms_of(F.lower("cme_name")).alias("features"),
         F.when(topic.isNotNull(), F.array(topic)).alias("label"),
     )
     predicted = cross_fit(examples, "transaction_id", learn_text_label)
-    return predicted.drop("terms", "label").withColumnRenamed("prediction", "predicted_topic")
+    return predicted.drop("label").withColumnRenamed("prediction", "predicted_topic")

@@ -14,7 +14,7 @@ The texts of a bucket switch from the first filter to the second as soon as that
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,16 @@ from rosterloom.workspace import materialize
 
 MAX_EDITS = 2
 
-# How far the middle third can have moved, by how much longer the other text is. It is only needed
-# when one edit lies before it and one after it.
-_MIDDLE_SHIFTS = {0: (-1, 0, 1), 1: (0, 1), 2: (1,)}
+# A cut says where a text looks for a third of another: which third, how much shorter the other
+# text is, and how far the third has moved. The first third stays at the start and the last at the
+# end. The middle one is only needed when one edit lies before it and one after it.
+_OWN_CUTS = [(third, 0, 0) for third in range(3)]
+_ALL_CUTS = [
+    (third, surplus, shift)
+    for surplus in range(MAX_EDITS + 1)
+    for third, shifts in enumerate(([0], range(surplus - 1, 2), [surplus]))
+    for shift in shifts
+]
 
 
 def near_pairs(rows: DataFrame, text: str, block: Column | str) -> DataFrame:
@@ -40,8 +47,7 @@ def near_pairs(rows: DataFrame, text: str, block: Column | str) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     texts = texts.repartition(partitions, "block", "text")
 
-    owners = texts.withColumn("bucket", F.explode(_own_buckets()))
-    visitors = texts.withColumn("bucket", F.explode(_visited_buckets()))
+    owners, visitors = _in_buckets(texts, _OWN_CUTS), _in_buckets(texts, _ALL_CUTS)
     crowded = materialize(
         owners.groupBy("bucket")
         .agg((F.count("*") > F.pow(F.max(F.length("text")), 2) / 2).alias("crowded"))
@@ -73,26 +79,16 @@ def _as_other() -> list[Column]:
     return [F.col("block").alias("other_block"), F.col("text").alias("other_text")]
 
 
-def _bucket(third: int, surplus: int = 0, shift: int = 0) -> Column:
-    """The bucket for a third of a text that is ``surplus`` shorter, read ``shift`` places on."""
+def _in_buckets(texts: DataFrame, cuts: Sequence[tuple[int, int, int]]) -> DataFrame:
+    third, surplus, shift = (F.col("cut")[index] for index in range(3))
     length = F.length("text") - surplus
-    start, end = (F.floor(length * edge / 3).cast("int") for edge in (third, third + 1))
-    piece = F.substring("text", start + (shift + 1), end - start)
-    return F.xxhash64("block", length, F.lit(third), piece)
-
-
-@cache
-def _own_buckets() -> Column:
-    return F.array(*map(_bucket, range(3)))
-
-
-@cache
-def _visited_buckets() -> Column:
-    buckets = []
-    for surplus, shifts in _MIDDLE_SHIFTS.items():
-        buckets += [_bucket(0, surplus), _bucket(2, surplus, surplus)]
-        buckets += [_bucket(1, surplus, shift) for shift in shifts]
-    return F.array(*buckets)
+    start, end = ((length * edge / 3).cast("int") for edge in (third, third + 1))
+    piece = F.substring("text", start + shift + 1, end - start)
+    return (
+        texts.withColumn("cut", F.explode(F.lit([list(cut) for cut in cuts])))
+        .withColumn("bucket", F.xxhash64("block", length, third, piece))
+        .drop("cut")
+    )
 
 
 def _deletion_candidates(texts: DataFrame) -> DataFrame:

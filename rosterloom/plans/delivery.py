@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.plans.load import Target
 from rosterloom.plans.staging import roster_entries
-from rosterloom.plans.tables import BUILDERS
+from rosterloom.plans.tables import BUILDERS, event_table, role_entries
 from rosterloom.schema import Table
 from rosterloom.sinks.parquet import ParquetStore
 from rosterloom.sources.dataset import STORED_NAMES, read_raw_rows, table_path
@@ -29,6 +29,15 @@ def read_built(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataF
     return [BUILDERS[table](entries) for table in tables]
 
 
+def read_teaching(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The delivery's memberships with their repeats left in, and its events.
+
+    Jobs that reduce memberships to people at events are spared a shuffle by this.
+    """
+    entries = read_entries(spark, data_dir)
+    return role_entries(entries), event_table(entries)
+
+
 def stored_paths(data_dir: str) -> dict[Table, str]:
     """Where the folder holds each table that earlier loads have filled."""
     return {table: table_path(data_dir, name) for table, name in STORED_NAMES.items()}

@@ -182,7 +182,7 @@ def load_jdbc(
     """
 
     def copy_stored(table: Table) -> None:
-        store.insert_absent(table, read_stored(spark, data_dir, table))
+        store.insert_absent(table.without_length_limits(), read_stored(spark, data_dir, table))
 
     with nullcontext(url) if url else embedded_database(spark) as address:
         store = JdbcStore(spark, address, user)

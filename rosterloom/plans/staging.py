@@ -102,7 +102,9 @@ def roster_entries(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
         "row_fingerprint": fingerprint(*STAGED_CELLS),
         "therapeutic_area": F.lit(settings.therapeutic_area),
     }
-    return identify_people(conform_cells(raw).withColumns(tags), settings.source_name)
+    # Filtering before any cell is converted lets the filter reach the scan.
+    named = map_headers(raw).where(F.col("hcp_full_name").isNotNull())
+    return identify_people(conform_cells(named).withColumns(tags), settings.source_name)
 
 
 def without_repeats(

@@ -13,10 +13,12 @@ from rosterloom.functions.validity import valid_npi
 from rosterloom.operators.rows import union_all
 from rosterloom.operators.skew import lookup, with_group_totals
 from rosterloom.plans.staging import without_repeats
-from rosterloom.plans.tables import build_tables, names_an_event
+from rosterloom.plans.tables import EVENT_CELLS, build_tables, names_an_event
 from rosterloom.schema import NAME_PARTS, PLACE, POSITION, STAGED_CELLS, Table
 from rosterloom.workspace import materialize
 
+_KEYED_COLUMNS = ("source_id", "therapeutic_area", *EVENT_CELLS, "affiliation", *PLACE)
+
 
 def table_shapes(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Each table's ``row_count``, ``column_count`` and exact number of ``distinct_keys``."""
@@ -62,8 +64,8 @@ def key_collisions(entries: DataFrame) -> DataFrame:
         recipe("institution", keys.institution_key(), institution_parts),
     )
     variants = (
-        without_repeats(entries, [recipes.alias("recipes")])
-        .select(F.inline("recipes"))
+        without_repeats(entries, [*_KEYED_COLUMNS, *NAME_PARTS, "dedup_id"])
+        .select(F.inline(recipes))
         .dropna(subset="row_key")
         .groupBy("key_kind", "row_key", "parts")
         .count()
@@ -93,8 +95,8 @@ def discarded_values(entries: DataFrame) -> DataFrame:
     )
     slot = ["row_key", "column_name"]
     values = materialize(
-        without_repeats(entries, [offers.alias("offers")], with_position=True)
-        .select(*POSITION, F.inline("offers"))
+        without_repeats(entries, [*_KEYED_COLUMNS, "source", "source_url"], with_position=True)
+        .select(*POSITION, F.inline(offers))
         .dropna(subset="row_key")
         .groupBy(*slot, "discarded_value")
         .agg(F.count("*").alias("row_count"), F.min(F.struct(*POSITION)).alias("first_seen"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterloom.plans.delivery import TRIAL_RUN_TIME, read_entries
 from rosterloom.quality import inputs, keys, stored
 from rosterloom.schema import EVENTS
-from rosterloom.sinks.constraints import key_violations, with_audit_times
+from rosterloom.sinks.constraints import find_violations, with_audit_times
 from rosterloom.sources.dataset import (
     STORED_NAMES,
     read_raw_rows,
@@ -63,7 +63,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys for which ``Store.append`` would refuse the events as the sheets describe them."""
     described = stored.event_descriptions(read_entries(spark, data_dir))
     batch = with_audit_times(described, TRIAL_RUN_TIME)
-    return key_violations(batch, EVENTS, read_stored(spark, data_dir, EVENTS))
+    held = read_stored(spark, data_dir, EVENTS)
+    return find_violations(batch, EVENTS.without_length_limits(), held)
 
 
 def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:

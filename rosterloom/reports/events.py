@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.operators.ranking import top_rows
 from rosterloom.operators.skew import HotKeys
-from rosterloom.reports.facts import appearances, event_facts
+from rosterloom.reports.facts import appearances, chaired, event_facts
 from rosterloom.schema import NAME_PARTS, PROFILE_ID
 from rosterloom.workspace import materialize
 
@@ -38,7 +38,7 @@ def top_faculty_by_topic(
 ) -> DataFrame:
     """The people with the most events in each topic; chairing breaks ties, then the person id."""
     activity = (
-        appearances(memberships, events)
+        appearances(memberships, events, chaired())
         .dropna(subset="topic")
         .groupBy("topic", "source_id")
         .agg(F.count("*").alias("event_count"), F.count_if("chaired").alias("chaired_count"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from rosterloom.functions.keys import key_part
 from rosterloom.functions.text import stripped_or_null
 from rosterloom.functions.validity import valid_year
 from rosterloom.operators.skew import lookup
-from rosterloom.workspace import materialize
+from rosterloom.workspace import materialize_all
 
 
 def event_facts(events: DataFrame) -> DataFrame:
@@ -23,14 +24,21 @@ def event_facts(events: DataFrame) -> DataFrame:
     )
 
 
-def seats(memberships: DataFrame) -> DataFrame:
-    """One row for each person and event, with their ``roles`` there and whether they chaired."""
-    return memberships.groupBy("member_of", "source_id").agg(
-        F.count("*").alias("roles"),
-        F.bool_or(F.col("designation").contains("chair")).alias("chaired"),
-    )
+def roles() -> Column:
+    """An aggregate: the number of memberships that one person has in one event."""
+    return F.count_distinct(F.concat("designation", key_part("year", "None"))).alias("roles")
+
+
+def chaired() -> Column:
+    """An aggregate: whether any of the roles is a kind of chair."""
+    return F.bool_or(F.col("designation").contains("chair")).alias("chaired")
+
 
+def appearances(memberships: DataFrame, events: DataFrame, *measures: Column) -> DataFrame:
+    """One row for each person and event, with the event's facts and any aggregates of the roles.
 
-def appearances(memberships: DataFrame, events: DataFrame) -> DataFrame:
-    """The seats with the facts of their events. A large congress is spread over many tasks."""
-    return lookup(materialize(seats(memberships)), event_facts(events), ["member_of"])
+    Repeated memberships change nothing. A large congress is spread over many tasks.
+    """
+    seat = ["member_of", "source_id"]
+    seats = memberships.groupBy(*seat).agg(*measures) if measures else memberships[seat].distinct()
+    return lookup(*materialize_all(seats, event_facts(events)), ["member_of"])

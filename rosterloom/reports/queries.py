@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterloom.plans.delivery import read_built, read_entries
-from rosterloom.plans.tables import build_tables, event_table, membership_table
+from rosterloom.plans.delivery import read_built, read_entries, read_teaching
+from rosterloom.plans.tables import build_tables, event_table, role_entries
 from rosterloom.reports import events, institutions, people, sponsors
 from rosterloom.schema import (
     AFFILIATIONS,
@@ -26,17 +26,18 @@ def event_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_faculty_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active teachers of each topic."""
-    return events.top_faculty_by_topic(*read_built(spark, data_dir, MEMBERSHIPS, EVENTS, PROFILES))
+    (profiles,) = read_built(spark, data_dir, PROFILES)
+    return events.top_faculty_by_topic(*read_teaching(spark, data_dir), profiles)
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each topic's events and faculty develop over the years."""
-    return events.topic_trends(*read_built(spark, data_dir, MEMBERSHIPS, EVENTS))
+    return events.topic_trends(*read_teaching(spark, data_dir))
 
 
 def sponsor_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, seats and people for each sponsor and year, with subtotals and a grand total."""
-    return sponsors.sponsor_activity_rollup(*read_built(spark, data_dir, MEMBERSHIPS, EVENTS))
+    return sponsors.sponsor_activity_rollup(*read_teaching(spark, data_dir))
 
 
 def disclosure_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +48,13 @@ def disclosure_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def sponsor_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each teacher depends on each sponsor, and whether they have disclosed it."""
     entries = read_entries(spark, data_dir)
-    return sponsors.sponsor_conflicts(membership_table(entries), event_table(entries), entries)
+    return sponsors.sponsor_conflicts(role_entries(entries), event_table(entries), entries)
 
 
 def institution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The institutions of each country, ranked by the events at which their people teach."""
-    built = read_built(spark, data_dir, INSTITUTIONS, AFFILIATIONS, MEMBERSHIPS)
-    return institutions.institution_ranking(*built)
+    built = read_built(spark, data_dir, INSTITUTIONS, AFFILIATIONS)
+    return institutions.institution_ranking(*built, role_entries(read_entries(spark, data_dir)))
 
 
 def specialty_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def specialty_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete record for each professional."""
-    return people.person_directory(build_tables(read_entries(spark, data_dir)))
+    entries = read_entries(spark, data_dir)
+    return people.person_directory(build_tables(entries) | {MEMBERSHIPS: role_entries(entries)})
 
 
 def current_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

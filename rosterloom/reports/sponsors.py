@@ -11,7 +11,7 @@ from rosterloom.operators.rows import union_all
 from rosterloom.operators.skew import HotKeys
 from rosterloom.operators.substrings import terms_in_texts
 from rosterloom.plans.staging import without_repeats
-from rosterloom.reports.facts import appearances, event_facts
+from rosterloom.reports.facts import appearances, event_facts, roles
 from rosterloom.workspace import materialize_all
 
 
@@ -20,7 +20,7 @@ def sponsor_activity_rollup(memberships: DataFrame, events: DataFrame) -> DataFr
     activity = union_all(
         [
             event_facts(events).withColumn("events", F.lit(1)),
-            appearances(memberships, events),
+            appearances(memberships, events, roles()),
             # A rollup of no rows has no total; this row gives it one and counts for nothing.
             events.sparkSession.range(1).select(F.lit(0).alias("events")),
         ]

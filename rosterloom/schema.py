@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The sheet headers that are loaded, each with its name in the staged table.
 # "affliation" is how the sheets spell it.
@@ -102,6 +102,10 @@ class Table:
     def schema(self) -> str:
         return ddl(self.columns)
 
+    def without_length_limits(self) -> Table:
+        """The same table with only its key and ``NOT NULL`` rules."""
+        return replace(self, max_lengths={})
+
     def __repr__(self) -> str:
         return f"Table({self.name})"
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -57,11 +56,6 @@ def find_violations(batch: DataFrame, table: Table, stored: DataFrame | None = N
     return findings.select(table.key, F.explode("violations").alias("violation"), "batch_rows")
 
 
-def key_violations(batch: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
-    """The violations of the primary key and of ``NOT NULL`` alone, which ``conform`` cannot see."""
-    return find_violations(batch, replace(table, max_lengths={}), stored)
-
-
 def require_valid(batch: DataFrame, table: Table, stored: DataFrame | None = None) -> int:
     """Count the rows of ``batch``; raise ``ConstraintError`` if any of them breaks a rule."""
     faulty = F.size("violations") > 0
