@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,9 +52,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query that runs on a data folder, by name."""
     modules = [importlib.import_module(f"rosterloom.{name}") for name in _QUERY_MODULES]
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that a module of queries defines."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -83,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(name, parents=parents, help=run.__doc__)
         added.set_defaults(run=run)
         return added
 
@@ -167,6 +172,6 @@ def _target(spark: SparkSession, given: argparse.Namespace) -> Target:
 def _report(spark: SparkSession, outcomes: list[Outcome]) -> int:
     outcome_report(spark, outcomes).drop("load_id", "error").show(truncate=False)
     if any(outcome.status == FAILED for outcome in outcomes):
-        print(f"To finish this load, repeat it with --load-id {outcomes[0].load_id}", file=sys.stderr)
+        print(f"To finish the load, repeat with --load-id {outcomes[0].load_id}", file=sys.stderr)
         return 1
     return 0

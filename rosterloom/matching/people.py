@@ -69,7 +69,8 @@ def similar_name_pairs(profiles: DataFrame, affiliations: DataFrame) -> DataFram
     people = materialize(
         named.join(staff.groupBy("source_id").count(), "source_id", "left")
         .fillna(0)
-        .select("name", F.struct("source_id", "name", F.col("count").alias("workplaces")).alias("one"))
+        .withColumnRenamed("count", "workplaces")
+        .select("name", F.struct("source_id", "name", "workplaces").alias("one"))
     )
     halves = materialize(expand(people, names, ["name"]).drop("name"))
     first, second = F.least("one", "other"), F.greatest("one", "other")

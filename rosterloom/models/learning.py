@@ -34,8 +34,18 @@ def cross_fit(rows: DataFrame, key: str, learner: Learner, folds: int = FOLDS) -
     """Predict every row with a model that has seen no label of that row's fold.
 
     The predictions for labelled rows thus measure the model honestly, and can question the labels.
+    Unlabelled rows form a further fold, whose model has seen all labels.
     """
-    rows = materialize(rows.withColumn("_fold", F.pmod(F.xxhash64(key), F.lit(folds))))
+    rows = materialize(rows)
+    least, greatest = rows.dropna(subset="label").agg(F.min(key), F.max(key)).first()
+    # Two rows are placed by hand, so that even very few labels cannot all land in one fold.
+    rows = rows.withColumn(
+        "_fold",
+        F.when(F.col("label").isNull(), folds)
+        .when(F.col(key) == least, 0)
+        .when(F.col(key) == greatest, 1)
+        .otherwise(F.pmod(F.xxhash64(key), F.lit(folds))),
+    )
 
     def predict(fold: int) -> DataFrame:
         held_out = F.col("_fold") == fold
@@ -43,7 +53,7 @@ def cross_fit(rows: DataFrame, key: str, learner: Learner, folds: int = FOLDS) -
         # Written at once, so that no later task has to carry the models of all folds.
         return materialize(predicted.drop("_fold", "features"))
 
-    return union_all(side_by_side(rows.sparkSession, predict, range(folds)))
+    return union_all(side_by_side(rows.sparkSession, predict, range(folds + 1)))
 
 
 def learn_chance(training: DataFrame, rows: DataFrame) -> DataFrame:

@@ -41,9 +41,11 @@ def faculty_segments(memberships: DataFrame, events: DataFrame, segments: int =
 
 def _ordered_centres(points: DataFrame, count: int) -> list[Centre]:
     """``count`` centres that each have a point, or one for each point if there are fewer."""
-    vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=count, weightCol="people", maxIter=100, seed=1).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    centres = [row.point for row in points.take(count + 1)]
+    if len(centres) > count:
+        vectors = points.withColumn("features", array_to_vector(F.col("point")))
+        model = KMeans(k=count, weightCol="people", maxIter=100, seed=1).fit(vectors)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         groups = _groups(points, centres)
         centres = [centres[group.number] for group in groups]
@@ -70,7 +72,7 @@ def _groups(points: DataFrame, centres: list[Centre]) -> list[Row]:
 
 
 def _nearest(centres: list[Centre]) -> Column:
-    """The squared ``distance`` from ``point`` to the nearest centre, and that centre's ``number``."""
+    """The ``number`` of the centre nearest to ``point``, and the squared ``distance`` to it."""
 
     def candidate(number: int, centre: Centre) -> Column:
         distance = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))

@@ -30,13 +30,14 @@ def assign_communities(edges: DataFrame, passes: int = 5) -> DataFrame:
 
     links = seeded.select("home", "event").union(seeded.select("event", "home"))
     links = links.toDF("community", "neighbour").withColumn("weight", F.lit(1))
+    arc_count = 2 * edges.count()
     all_moves = []
     for _ in range(passes):
         links = materialize(
             links.groupBy("community", "neighbour").agg(F.sum("weight").alias("weight"))
         )
         hubs = HotKeys(links, ["community"])
-        moves = materialize(_best_moves(links, hubs, arc_count=2 * edges.count()))
+        moves = materialize(_best_moves(links, hubs, arc_count))
         if moves.isEmpty():
             break
         all_moves.append(moves)
@@ -91,9 +92,7 @@ def _best_moves(links: DataFrame, hubs: HotKeys, arc_count: int) -> DataFrame:
     outward = hubs.join(links.where(F.col("community") != F.col("neighbour")), volumes)
     offers = outward.select("neighbour", "community", "volume", "weight")
     gain = F.col("weight") - F.col("volume") * F.col("target_volume") / arc_count
-    is_larger = (F.col("best.target_volume") > F.col("volume")) | (
-        (F.col("best.target_volume") == F.col("volume")) & (F.col("best.target") > F.col("community"))
-    )
+    is_larger = F.struct("best.target_volume", "best.target") > F.struct("volume", "community")
     return (
         hubs.join(offers.toDF("community", "target", "target_volume", "weight"), volumes)
         .where(gain > 0)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from rosterloom.workspace import materialize
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_position(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Add ``position``, counted from 1 in each group, whose key may not be null.
 
     This equals ``row_number`` over a window. The rows are instead sorted across many partitions,

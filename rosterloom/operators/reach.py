@@ -80,7 +80,9 @@ def _count_through_hubs(members: DataFrame, items: DataFrame) -> DataFrame:
         items.where(of_hubs).groupBy("item_hubs").agg(F.count_distinct("item").alias("items"))
     )
     group_classes = groups.select("group_hubs").distinct()
-    meetings = expand(by_bit(item_classes, "item_hubs"), by_bit(group_classes, "group_hubs"), ["bit"])
+    meetings = expand(
+        by_bit(item_classes, "item_hubs"), by_bit(group_classes, "group_hubs"), ["bit"]
+    )
     # Two classes meet once for each hub that they share; only the lowest of those counts.
     shared = F.col("group_hubs").bitwiseAND(F.col("item_hubs"))
     totals = (

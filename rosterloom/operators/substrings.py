@@ -66,7 +66,7 @@ def _anchored_candidates(terms: DataFrame, texts: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.length("data") - length + 1)
     anchors = F.array_distinct(F.transform(starts, lambda start: _anchor("data", start, length)))
     sightings = numbered.select("text_id", F.explode(anchors).alias("anchor"))
-    wanted = terms.select("owner", "term", _anchor(F.col("term").cast("binary"), 1, _anchor_length()))
+    wanted = terms.select("*", _anchor(F.col("term").cast("binary"), 1, _anchor_length()))
     return (
         expand(sightings, wanted, ["anchor"])
         .join(numbered, ["text_id", "owner"])

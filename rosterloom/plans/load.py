@@ -26,7 +26,7 @@ from rosterloom.sinks.parquet import ParquetStore
 from rosterloom.sinks.quarantine import Quarantine
 from rosterloom.sinks.store import Store
 from rosterloom.sources.workbooks import Sheets, read_files
-from rosterloom.workspace import cached, side_by_side
+from rosterloom.workspace import cached, scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,10 @@ def load_workbooks(
 
     Files that cannot be read go to the quarantine, and the load carries on without them.
     """
-    raw = readable_rows(read_files(target.store.spark, path), target)
-    return load_rows(raw, target, settings, run_time, load_id)
+    spark = target.store.spark
+    with scratch_scope(spark):
+        raw = readable_rows(read_files(spark, path), target)
+        return load_rows(raw, target, settings, run_time, load_id)
 
 
 def readable_rows(workbook_files: DataFrame, target: Target) -> DataFrame:

@@ -97,7 +97,8 @@ def explode_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_conjunction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item of each list of specialties, with and without a dangling "and"."""
-    return explode_list(spark, data_dir).withColumn("specialization", text.strip_conjunction("item"))
+    items = explode_list(spark, data_dir)
+    return items.withColumn("specialization", text.strip_conjunction("item"))
 
 
 def key_part_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ from rosterloom.workspace import materialize, materialize_all
 
 CONFIG_COLUMNS = ("folder_path", "source_name", "therapeutic_area")
 
+_MAX_BROADCAST_CONFIGS = 10_000
+
 
 class FolderLoads(NamedTuple):
     """Each table's outcome, and for each ``table_name`` and ``row_key`` its ``load_count``."""
@@ -63,9 +65,7 @@ def load_folders(
     ``configs`` has ``folder_path``, ``source_name`` and ``therapeutic_area``; the loads count as
     running in that sort order. Rows of other folders, subfolders too, are not loaded.
     """
-    loads = configs.select(*CONFIG_COLUMNS).distinct()
-    located = raw.withColumn("folder_path", folder_of("file_path"))
-    tagged = lookup(located, loads, ["folder_path"]).withColumn(
+    tagged = _with_configs(raw, configs).withColumn(
         "load", F.struct(instant(run_time).alias("run_time"), *CONFIG_COLUMNS)
     )
     settings = Settings(F.col("load.source_name"), F.col("load.therapeutic_area"))
@@ -80,6 +80,16 @@ def load_folders(
     return FolderLoads(store_batches(target, batches, load_id, {EVENTS: refused}), load_counts)
 
 
+def _with_configs(raw: DataFrame, configs: DataFrame) -> DataFrame:
+    """Each raw row once for each different configuration of its folder."""
+    located = raw.withColumn("folder_path", folder_of("file_path"))
+    loads = configs.select(*CONFIG_COLUMNS).distinct()
+    few = loads.limit(_MAX_BROADCAST_CONFIGS + 1).toArrow()
+    if few.num_rows > _MAX_BROADCAST_CONFIGS:
+        return materialize(lookup(located, loads, ["folder_path"]))
+    return located.join(F.broadcast(raw.sparkSession.createDataFrame(few)), "folder_path")
+
+
 def _series_batches(
     tagged: DataFrame, target: Target, settings: Settings
 ) -> tuple[dict[Table, DataFrame], int]:

@@ -4,7 +4,7 @@ SELECT transaction_id, therapeutic_area, sponsor, cme_name, topic, e.year AS yea
            AS year,
        cme_url,
        nullif(concat_ws(',',
-                        CASE WHEN NOT regexp_full_match(e.year, '[1-9][0-9]{3}') THEN 'bad_year' END,
-                        CASE WHEN length(sponsor) > 255 THEN 'sponsor_too_long' END), '')
+                        if(NOT regexp_full_match(e.year, '[1-9][0-9]{3}'), 'bad_year', NULL),
+                        if(length(sponsor) > 255, 'sponsor_too_long', NULL)), '')
            AS violation
 FROM event_table AS e

@@ -3,4 +3,5 @@ SELECT * FROM stored_affiliations ANTI JOIN affiliation_table USING (transaction
 UNION ALL BY NAME
 SELECT built.*, if(held.transaction_id IS NULL, run_time, held.created_at) AS created_at,
        run_time AS updated_at
-FROM affiliation_table AS built LEFT JOIN stored_affiliations AS held USING (transaction_id), trial_run
+FROM affiliation_table AS built LEFT JOIN stored_affiliations AS held USING (transaction_id),
+     trial_run

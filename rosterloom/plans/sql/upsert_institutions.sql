@@ -3,4 +3,5 @@ SELECT * FROM stored_institutions ANTI JOIN institution_table USING (affiliation
 UNION ALL BY NAME
 SELECT built.*, if(held.affiliation_id IS NULL, run_time, held.created_at) AS created_at,
        run_time AS updated_at
-FROM institution_table AS built LEFT JOIN stored_institutions AS held USING (affiliation_id), trial_run
+FROM institution_table AS built LEFT JOIN stored_institutions AS held USING (affiliation_id),
+     trial_run

@@ -94,7 +94,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
         F.max(F.when(value.isNotNull(), rows)).alias("top_rows"),
     )
     # Without rows there are no values to group, but the columns are still to be listed.
-    columns = raw.sparkSession.range(1).select(F.explode(F.lit(list(RAW_CELLS))).alias("column_name"))
+    names = F.explode(F.lit(list(RAW_CELLS))).alias("column_name")
+    columns = raw.sparkSession.range(1).select(names)
     tallies = ["missing_rows", "blank_rows", "padded_rows", "distinct_values", "top_rows"]
     return columns.join(profiles, "column_name", "left").fillna(0, tallies)
 

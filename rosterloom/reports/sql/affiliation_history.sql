@@ -8,7 +8,8 @@ WITH yearly AS (
                                ORDER BY count(*) DESC, affiliation_id) = 1
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY valid_year)
-              - row_number() OVER (PARTITION BY source_id, affiliation_id ORDER BY valid_year) AS run
+              - row_number() OVER (PARTITION BY source_id, affiliation_id ORDER BY valid_year)
+              AS run
     FROM yearly
 ), spells AS (
     SELECT source_id, min(valid_year) AS first_year, max(valid_year) AS last_year, affiliation_id

@@ -8,7 +8,8 @@ WITH activity AS (
 )
 SELECT topic,
        row_number() OVER (PARTITION BY topic
-                          ORDER BY event_count DESC, chaired_count DESC, source_id)::INT AS position,
+                          ORDER BY event_count DESC, chaired_count DESC, source_id)::INT
+           AS position,
        source_id, hcp_first_name, hcp_last_name, event_count, chaired_count
 FROM activity JOIN profile_table USING (source_id)
 QUALIFY position <= 10

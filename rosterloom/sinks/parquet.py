@@ -13,6 +13,7 @@ The last two let a small delivery reach a large table without rewriting it.
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
@@ -34,6 +35,9 @@ SNAPSHOT_SHARE = 0.1
 # So does any write to a table that is already spread over this many folders.
 MAX_LIVE_FOLDERS = 16
 
+# Keeps a small write from leaving one tiny file for each shuffle partition.
+_MIN_FILE_ROWS = 20_000
+
 
 class _Version(NamedTuple):
     number: int
@@ -65,21 +69,23 @@ class ParquetStore(Store):
 
     def _merge(self, table: Table, batch: DataFrame, row_count: int, update: bool) -> None:
         live = _live(self._versions(table))
-        kind, rows = self._next_version(table, live, batch, row_count, update)
+        held_rows = self._scan(table, live).count() if live else 0
+        small = row_count < SNAPSHOT_SHARE * held_rows
+        kind, rows = self._next_version(table, live, batch, small, update)
+        most_rows = row_count + held_rows if kind == SNAPSHOT else row_count
         number = live[-1].number + 1 if live else 1
-        writer = rows.select(*table.columns).write
+        writer = rows.select(*table.columns).coalesce(math.ceil(most_rows / _MIN_FILE_ROWS)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.root}/{table.name}/{number:08}-{kind}-{uuid.uuid4().hex}"
         )
 
     def _next_version(
-        self, table: Table, live: list[_Version], batch: DataFrame, row_count: int, update: bool
+        self, table: Table, live: list[_Version], batch: DataFrame, small: bool, update: bool
     ) -> tuple[str, DataFrame]:
         if not live:
             return SNAPSHOT, batch
         stored = self._current_rows(table, live)
         crowded = len(live) >= MAX_LIVE_FOLDERS
-        small = row_count < SNAPSHOT_SHARE * self._scan(table, live).count()
         # Spark can broadcast a small batch's keys to a semi join, but not to an outer join. The
         # large table is then only scanned, never shuffled.
         known = stored.join(batch.select(table.key), table.key, "left_semi") if small else stored

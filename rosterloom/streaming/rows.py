@@ -36,7 +36,8 @@ def stage_stream(raw: DataFrame, path: str, schedule: Schedule) -> StreamingQuer
     rows = drop_blank_rows(conform_cells(raw)).select(
         *STAGED_CELLS, F.unhex(keys.fingerprint(*STAGED_CELLS)).alias("content")
     )
-    return schedule.append_to("staged_rows", first_arrivals(rows, ["content"]).drop("content"), path)
+    new_rows = first_arrivals(rows, ["content"]).drop("content")
+    return schedule.append_to("staged_rows", new_rows, path)
 
 
 def announce_new_events(

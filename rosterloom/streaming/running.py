@@ -38,7 +38,8 @@ class Schedule:
     def upsert_into(self, totals: DataFrame, store: Store, table: Table) -> StreamingQuery:
         """Keep a table equal to a running aggregate. Only the totals that changed are written."""
         writer = totals.writeStream.outputMode("update")
-        return self.start(table.name, writer.foreachBatch(lambda rows, _: store.upsert(table, rows)))
+        writer = writer.foreachBatch(lambda rows, _: store.upsert(table, rows))
+        return self.start(table.name, writer)
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:

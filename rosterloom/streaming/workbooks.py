@@ -10,6 +10,7 @@ from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings
 from rosterloom.sinks.journal import require_success
 from rosterloom.sources.workbooks import passed_over_files, watch_folder
 from rosterloom.streaming.running import Schedule
+from rosterloom.workspace import scratch_scope
 
 # Spark sets this to a stream's id, which stays the same for as long as its checkpoint lives.
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
@@ -31,8 +32,9 @@ def load_arriving_workbooks(
 
     def load_batch(arrived: DataFrame, batch_id: int) -> None:
         load_id = f"{spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)}-{batch_id}"
-        raw = readable_rows(arrived.unionByName(passed_over_files(spark, folder)), target)
-        require_success(load_rows(raw, target, settings, load_id=load_id))
+        with scratch_scope(spark):
+            raw = readable_rows(passed_over_files(spark, folder).unionByName(arrived), target)
+            require_success(load_rows(raw, target, settings, load_id=load_id))
 
     arrivals = watch_folder(spark, folder, files_per_batch)
     return schedule.start("workbooks", arrivals.writeStream.foreachBatch(load_batch))

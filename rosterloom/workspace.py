@@ -1,7 +1,7 @@
 """Intermediate results that outlive any executor.
 
-Everything goes to one new folder inside the shared folder named by ``spark.checkpoint.dir``.
-That new folder, and nothing else, is removed when the application exits.
+Everything goes to new folders inside the shared folder named by ``spark.checkpoint.dir``.
+Those new folders, and nothing else, are removed when the application exits.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
@@ -24,6 +25,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -42,14 +45,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/rosterloom-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.TemporaryFolder(spark, parent).path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for as long as the application or the current scope."""
+    folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, and remove that folder afterwards."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -79,7 +93,10 @@ def side_by_side(
 ) -> list[Result]:
     """Submit one Spark action for each of a few items at once, so that they share the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

@@ -22,14 +22,14 @@ from tests.support.workbooks import roster_workbook
 _CELLS = {
     "hcp_full_name": [
         *("Ann A Lee", "AN NA LEE", "Ann Lee", "Ann  Lee", " Ann Lee", "Ann Lee ", "Ann\xa0Lee"),
-        *("Anne Lee", "Ann Le", "Ravi", "Ravi Ravi", "Dr. José O'Neil, MD", "José O'Neil"),
-        *("Иван Петров", " ", "-", "A\tB  C　", "Bo Li", "Bo Lu", "Zed 9"),
+        *("Anne Lee", "Ann Le", "Ravi", "Ravi Ravi", "Dr. José O'Neil, MD", "Jose\u0301 O'Neil"),
+        *("Иван Петров", " ", "-", "A\tB \u2009C\u3000", "Bo Li", "Bo Lu", "Zed 9"),
     ],
     "hcp_dedup": [None] * 12 + ["2", "2.0", "2.0\n", "NaN", "B", "b"],
     "credential": ["MD", " md\t", "MD, PhD", "none", "NONE", " ", "\x1f"],
     "specialty": [
         *("Oncology", "oncology, and Oncology", "and hand surgery,, urology and", "and", ","),
-        *("and and", "and and and", "Head and Neck", "and\xa0x", "　Urology\n", "a|b"),
+        *("and and", "and and and", "Head and Neck", "and\xa0x", "\u3000Urology\n", "a|b"),
     ],
     "institution": [
         *("Lakeside Clinic", "LAKESIDE CLINIC", "Lakeside Clinic ", "Lakesdie Clinic", " "),

@@ -51,5 +51,5 @@ def assert_matches_sql(frame, data_dir, sql):
     assert len(actual_rows) == len(expected_rows)
     for actual, wanted in zip(actual_rows, expected_rows):
         assert actual == tuple(
-            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in wanted
         )

@@ -9,6 +9,16 @@ from rosterloom.operators.skew import ROWS_PER_SLICE_SETTING
 from rosterloom.session import build_session
 from tests.support import awkward
 
+# A few rows make a key hot, nothing is broadcast unasked, and local time is far from UTC.
+HOSTILE_SETTINGS = {
+    ROWS_PER_SLICE_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
+# Ordinary data, awkward data and tables without any rows, each with its session settings.
+FOLDER_SETTINGS = {"medium_dir": {}, "awkward_dir": HOSTILE_SETTINGS, "empty_dir": {}}
+
 
 @contextmanager
 def session_settings(spark, settings):
@@ -33,6 +43,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -42,13 +53,7 @@ def spark():
 
 @pytest.fixture
 def hostile_session(spark):
-    """A session in which a few rows make a key hot, nothing is broadcast and time is not UTC."""
-    settings = {
-        ROWS_PER_SLICE_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, HOSTILE_SETTINGS):
         yield spark
 
 
@@ -67,9 +72,7 @@ def empty_dir(tmp_path_factory):
     return awkward.write_folder(tmp_path_factory.mktemp("empty"), row_count=0)
 
 
-@pytest.fixture(params=["medium", "awkward", "empty"])
-def data_dir(request):
-    """Ordinary data, awkward data in a hostile session, and tables without any rows."""
-    if request.param == "awkward":
-        request.getfixturevalue("hostile_session")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=FOLDER_SETTINGS)
+def data_dir(request, spark):
+    with session_settings(spark, FOLDER_SETTINGS[request.param]):
+        yield request.getfixturevalue(request.param)

@@ -45,7 +45,8 @@ def workbook(*sheets, shared_strings=()):
         "xl/strings.xml": f'<sst xmlns="{_MAIN}">{items}</sst>',
     }
     for name, rows in zip(names, sheets):
-        parts[f"xl/{name}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        data = f"<sheetData>{rows}</sheetData>"
+        parts[f"xl/{name}"] = f'<worksheet xmlns="{_MAIN}">{data}</worksheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, xml in parts.items():

@@ -1,5 +1,6 @@
 """Every query whose result is exact equals its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,26 @@ import rosterloom
 from rosterloom.cli import ready_made_queries
 from rosterloom.statements import statement
 from tests.support.compare import assert_matches_sql
+from tests.support.fixtures import FOLDER_SETTINGS, session_settings
 
 QUERIES = ready_made_queries()
 STATED = {path.stem for path in Path(rosterloom.__file__).parent.glob("*/sql/*.sql")}
 
 
+@pytest.fixture(scope="module", params=FOLDER_SETTINGS)
+def comparisons(request, spark):
+    """The selected comparisons on one folder. They run side by side, as each leaves cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+
+    with session_settings(spark, FOLDER_SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+        yield {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATED])
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

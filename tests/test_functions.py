@@ -24,7 +24,7 @@ def assert_cases(spark, expression, cases):
     assert evaluate(spark, expression, list(cases)) == list(cases.values())
 
 
-TRICKY_TEXT = st.text(st.sampled_from(text.WHITE_SPACE + "aZ09.,'-İΟΣßÉ́​᠎😀"))
+TRICKY_TEXT = st.text(st.sampled_from(text.WHITE_SPACE + "aZ09.,'-İΟΣßÉ\u0301\u200b\u180e😀"))
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -74,12 +74,14 @@ def test_only_a_dangling_conjunction_is_removed(spark):
 
 def test_only_whole_numbers_lose_their_decimal(spark):
     unchanged = ["2021.00", "2021.5", " 2021.0", "2021.0\n", ".0", "２.0", None]
-    assert_cases(spark, text.integer_text("x"), {"2021.0": "2021"} | dict(zip(unchanged, unchanged)))
+    cases = {"2021.0": "2021"} | dict(zip(unchanged, unchanged))
+    assert_cases(spark, text.integer_text("x"), cases)
 
 
 def test_inferred_numbers_become_digits_or_null(spark):
     lost = dict.fromkeys([2.5, -1.0, 1e15, float("inf"), float("nan"), None])
-    assert_cases(spark, text.number_text(F.col("x")), {9.123456789e9: "9123456789", 0.0: "0"} | lost)
+    kept = {9.123456789e9: "9123456789", 0.0: "0"}
+    assert_cases(spark, text.number_text(F.col("x")), kept | lost)
 
 
 def test_a_valid_year_has_four_plain_digits(spark):
@@ -89,7 +91,8 @@ def test_a_valid_year_has_four_plain_digits(spark):
 
 def test_exactly_one_check_digit_completes_a_provider_number(spark):
     # The provider numbers are made up for the test.
-    cases = dict.fromkeys([f"123456789{digit}" for digit in range(10)] + ["1234567893.0.0", "", "x"])
+    cases = dict.fromkeys([f"123456789{digit}" for digit in range(10)])
+    cases |= dict.fromkeys(["1234567893.0.0", "", "x"])
     cases |= dict.fromkeys(["1234567893", "\t1234567893.0\xa0"], "1234567893")
     assert_cases(spark, validity.valid_npi("x"), cases)
 
@@ -104,7 +107,8 @@ def test_folder_is_everything_before_the_last_slash(spark):
 
 
 def test_fingerprints_tell_apart_what_content_keys_confuse(spark):
-    rows = frame(spark, "a b", [("x:", "y"), ("x", ":y"), ("x:y", None), (None, "x:y"), ("", "x:y")])
+    pairs = [("x:", "y"), ("x", ":y"), ("x:y", None), (None, "x:y"), ("", "x:y")]
+    rows = frame(spark, "a b", pairs)
     assert rows.select(keys.content_key("a", "b")).distinct().count() == 1
     assert rows.select(keys.fingerprint("a", "b")).distinct().count() == 5
 

@@ -76,7 +76,7 @@ def test_the_command_line_reports_an_unwritable_table(spark, tmp_path, capsys):
     assert Target.at(spark, str(tmp_path / "out")).store.read(schema.MEMBERSHIPS).count() == 1
 
 
-def test_queries_can_be_listed_and_written_from_the_command_line(spark, medium_dir, tmp_path, capsys):
+def test_the_command_line_lists_and_runs_queries(spark, medium_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "event_roster" in capsys.readouterr().out
     output = str(tmp_path / "out")

@@ -24,7 +24,8 @@ def test_similar_names_equal_a_comparison_of_all_people(spark, data_dir):
     for a, b in combinations(sorted(filter(names.get, names)), 2):
         if brute_force.is_near(names[a], names[b]):
             distance = brute_force.edit_distance(names[a], names[b])
-            expected.append((a, b, names[a], names[b], distance, bool(workplaces[a] & workplaces[b])))
+            colleagues = bool(workplaces[a] & workplaces[b])
+            expected.append((a, b, names[a], names[b], distance, colleagues))
     assert tuples(queries.similar_name_pairs(spark, data_dir)) == expected
 
 

@@ -116,7 +116,8 @@ def test_suggestions_are_new_complete_and_beat_popularity(spark, data_dir, learn
     popular = sorted(reach, key=lambda sponsor: (-reach[sponsor], sponsor))
 
     suggested = defaultdict(list)
-    for person, position, sponsor, came_true in tuples(queries.sponsor_suggestions(spark, data_dir)):
+    result = tuples(queries.sponsor_suggestions(spark, data_dir))
+    for person, position, sponsor, came_true in result:
         suggested[person].append(sponsor)
         assert position == len(suggested[person])
         assert came_true == (sponsor in future[person])
@@ -146,7 +147,8 @@ def test_return_scores_rank_those_who_returned_higher(spark, data_dir, learnable
     assert [row[:4] for row in result] == expected
     assert all(0 <= row[4] <= 1 for row in result)
     if learnable:
-        back, gone = (np.array([row[4] for row in result if row[3] is flag]) for flag in (True, False))
+        back = np.array([row[4] for row in result if row[3]])
+        gone = np.array([row[4] for row in result if not row[3]])
         assert (np.sign(back[:, None] - gone).mean() + 1) / 2 >= 0.7
 
 
@@ -170,13 +172,15 @@ def test_segments_are_ordered_compact_and_cover_every_teacher(spark, data_dir, l
     for link in stated(data_dir, "membership_table"):
         key, event = link["member_of"], facts[link["member_of"]]
         chaired = key if "chair" in link["designation"] else None
-        for values, value in zip(seen[link["source_id"]], (key, event["sponsor"], event["topic"], chaired)):
+        counted = (key, event["sponsor"], event["topic"], chaired)
+        for values, value in zip(seen[link["source_id"]], counted):
             values.update({value} - {None})
     result = tuples(queries.faculty_segments(spark, data_dir))
     assert [row[:5] for row in result] == [(key, *map(len, seen[key])) for key in sorted(seen)]
     assert len({row[1:] for row in result}) == len({row[1:5] for row in result})
     if learnable:
-        counts, segment = np.array([row[1:5] for row in result]), np.array([row[5] for row in result])
+        counts = np.array([row[1:5] for row in result])
+        segment = np.array([row[5] for row in result])
         members = [segment == number for number in range(1, 6)]
         assert np.all(np.diff([counts[chosen, 0].mean() for chosen in members]) >= 0)
         points = np.log1p(counts)

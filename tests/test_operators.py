@@ -35,7 +35,8 @@ def partners(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_slicing_hot_keys_does_not_change_a_join(skewed, partners, how):
-    assert tuples(lookup(skewed, partners, ["key"], how)) == tuples(skewed.join(partners, "key", how))
+    plain = skewed.join(partners, "key", how)
+    assert tuples(lookup(skewed, partners, ["key"], how)) == tuples(plain)
 
 
 def test_a_many_to_many_join_keeps_every_pair(skewed):
@@ -112,11 +113,11 @@ def crowded_texts():
     return short + [f"faculty {number}" for number in range(0, 1500, 7)]
 
 
-@pytest.mark.parametrize("texts", [scattered_texts(), crowded_texts()], ids=["scattered", "crowded"])
+@pytest.mark.parametrize("texts", [scattered_texts(), crowded_texts()], ids=["sparse", "crowded"])
 def test_near_pairs_equal_a_comparison_of_all_pairs(spark, texts):
     blocks = {"all": texts, "some": texts[::3]}
     rows = [(block, text) for block, members in blocks.items() for text in [*members, None]]
-    expected = [(block, *pair) for block in blocks for pair in brute_force.near_pairs(blocks[block])]
+    expected = [(key, *pair) for key in blocks for pair in brute_force.near_pairs(blocks[key])]
     assert tuples(near_pairs(frame(spark, "site name", rows), "name", "site")) == sorted(expected)
 
 
@@ -125,12 +126,14 @@ def test_terms_are_found_whether_tried_or_looked_up(spark, rows_per_slice):
     rng = random.Random(3)
 
     def words(owner, count, longest):
-        return {(owner, "".join(rng.choices("ab.é", k=rng.randint(1, longest)))) for _ in range(count)}
+        lengths = (rng.randint(1, longest) for _ in range(count))
+        return {(owner, "".join(rng.choices("ab.é", k=length))) for length in lengths}
 
     terms = sorted(words("busy", 150, 9) | words("quiet", 5, 3) | words("silent", 3, 3))
     texts = sorted(words("busy", 25, 40) | words("quiet", 2, 9) | {("busy", terms[20][1])})
     with session_settings(spark, {ROWS_PER_SLICE_SETTING: rows_per_slice}):
-        found = tuples(terms_in_texts(frame(spark, "who word", terms), frame(spark, "who text", texts)))
+        inputs = frame(spark, "who word", terms), frame(spark, "who text", texts)
+        found = tuples(terms_in_texts(*inputs))
     assert found == [
         (owner, term) for owner, term in terms if any(term in t for who, t in texts if who == owner)
     ]

@@ -134,5 +134,6 @@ def test_arriving_workbooks_are_all_loaded_despite_a_failure(spark, tmp_path, ta
     assert dict(tuples(target.store.inventory().groupBy("table_name").count())) == GOLDEN_ROW_COUNTS
     assert tuples(target.quarantine.read(UNREADABLE_FILES).select("file_path")) == [("empty.xlsx",)]
     journal = target.journal.read()
-    assert dict(tuples(journal.groupBy("status").count())) == {"failed": 1, "skipped": 8, "success": 18}
+    statuses = dict(tuples(journal.groupBy("status").count()))
+    assert statuses == {"failed": 1, "skipped": 8, "success": 18}
     assert journal.where("load_id LIKE 'None%'").count() == 0

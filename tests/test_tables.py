@@ -50,7 +50,8 @@ def test_staging_drops_blank_and_repeated_rows_but_keeps_nameless_ones(spark):
 def test_staging_takes_sheet_headers_and_needs_no_curation_columns(spark):
     raw = raw_frame(spark, GOLDEN)
     with_headers = raw.select(
-        *schema.POSITION, *(raw[schema.CELL_NAMES[name]].alias(name) for name in schema.STAGED_NAMES)
+        *schema.POSITION,
+        *(raw[schema.CELL_NAMES[header]].alias(header) for header in schema.STAGED_NAMES),
     )
     assert tuples(staging.stage_rows(with_headers)) == tuples(staging.stage_rows(raw))
 
@@ -74,7 +75,8 @@ def test_every_link_has_its_parent_and_no_value_is_empty(built):
 
 def test_the_first_row_wins_except_that_a_profile_waits_for_a_page(built):
     assert values_of(built[schema.EVENTS], "cme_url") == {"https://example.org/e1"}
-    assert values_of(built[schema.INSTITUTIONS], "affiliation", city="boston") == {"Lakeside Clinic"}
+    spellings = values_of(built[schema.INSTITUTIONS], "affiliation", city="boston")
+    assert spellings == {"Lakeside Clinic"}
     pages = values_of(built[schema.PROFILES], "source_url", source_id=JANE_ID)
     assert pages == {"https://example.org/jane"}
 

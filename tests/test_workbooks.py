@@ -1,7 +1,5 @@
 """Reading workbooks and folders of them."""
 
-import pytest
-
 from rosterloom.plans.queries import scan_workbooks
 from rosterloom.quality.inputs import workbook_header_audit
 from rosterloom.quality.queries import workbook_header_audit as audit_data_folder
@@ -70,7 +68,7 @@ def test_header_audit_describes_odd_and_broken_files(spark):
         cut_off=roster_workbook(GOLDEN)[:500],
         drifted=roster_workbook([JANE], headers=[*kept, "Session", "Email", "Session"]),
         malformed=workbook(text_row("City") + text_row("Paris") + "<row>"),
-        no_headers=workbook('<row r="2"><c><v>1</v></c></row>', text_row("City") + text_row("Rome")),
+        no_headers=workbook('<row r="2"><c><v>1</v></c></row>', text_row("City") + text_row("Ulm")),
         no_sheets=workbook(),
     )
     assert tuples(workbook_header_audit(sheets)) == [
