@@ -29,28 +29,27 @@ def distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = scratch_path(spark, "levels")
-    busy_people, large_events = HotKeys(edges, ["person"]), HotKeys(edges, ["event"])
 
-    def levels(numbers: range) -> DataFrame:
-        paths = [files.literal(f"{folder}/{number}") for number in numbers if number >= 0]
+    def levels(first: int, last: int) -> DataFrame:
+        paths = [files.literal(f"{folder}/{hops}") for hops in range(max(first, 0), last + 1)]
         return spark.read.schema(_LEVEL_SCHEMA).parquet(*paths)
 
     found = start.select("person", F.lit(None).cast("string").alias("introduced_by")).distinct()
-    for hops in count():
-        found.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/{hops}")
-        frontier = levels(range(hops, hops + 1)).select("person")
-        if frontier.isEmpty():
-            break
-        hosts = (
-            busy_people.join(edges, frontier)
-            .groupBy("event")
-            .agg(F.min("person").alias("introduced_by"))
-        )
-        # A neighbour of the frontier who is already known lies in it or in the level before it.
-        found = (
-            large_events.join(edges, hosts)
-            .groupBy("person")
-            .agg(F.min("introduced_by").alias("introduced_by"))
-            .join(levels(range(hops - 1, hops + 1)), "person", "left_anti")
-        )
-    return edges.select("person").distinct().join(levels(range(hops + 1)), "person", "left")
+    with (
+        HotKeys(edges, ["person"]).pinned(edges) as with_their_events,
+        HotKeys(edges, ["event"]).pinned(edges) as with_their_people,
+    ):
+        for hops in count():
+            found.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/{hops}")
+            frontier = levels(hops, hops).select("person")
+            if frontier.isEmpty():
+                break
+            hosts = with_their_events(frontier).groupBy("event").agg(F.min("person").alias("host"))
+            # A neighbour of the frontier who is already known lies in it or in the level before.
+            found = (
+                with_their_people(hosts)
+                .groupBy("person")
+                .agg(F.min("host").alias("introduced_by"))
+                .join(levels(hops - 1, hops), "person", "left_anti")
+            )
+    return edges.select("person").distinct().join(levels(0, hops), "person", "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.network.edges import numbered_graph
 from rosterloom.operators.skew import HotKeys
-from rosterloom.workspace import cached, materialize
+from rosterloom.workspace import materialize
 
 # The scores are written out this often, which bounds the plan and what a lost executor undoes.
 _STEPS_PER_WRITE = 5
@@ -21,14 +21,12 @@ def influence(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         .union(graph.edges.select("event", "person", "event_degree"))
         .toDF("node", "receiver", "degree")
     )
-    hubs = HotKeys(arcs, ["node"])
     scores = graph.nodes.select("node", F.lit(1.0).alias("score"))
     received = F.sum(F.col("score") / F.col("degree"))
-    # The arcs are partitioned once and stay where they are; only scores move in each step.
-    with cached(hubs.spread(arcs).repartition(*hubs.join_columns)) as placed:
+    with HotKeys(arcs, ["node"]).pinned(arcs) as along_arcs:
         for step in range(1, steps + 1):
             scores = (
-                placed.join(hubs.copy(scores).hint("shuffle_hash"), hubs.join_columns)
+                along_arcs(scores)
                 .groupBy(F.col("receiver").alias("node"))
                 .agg((1 - damping + damping * received).alias("score"))
             )

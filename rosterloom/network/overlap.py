@@ -15,7 +15,7 @@ from rosterloom.workspace import materialize
 def co_faculty_pairs(edges: DataFrame) -> DataFrame:
     """The pairs of people who share at least two events, with their numbers of events.
 
-    The faculty of an event is never paired up, as most who meet there never meet again. Two people
+    An event's faculty is not simply paired up, as most who meet there never meet again. Two people
     with two shared events form a cycle of four nodes, and each cycle is found from its node of the
     highest degree, as two paths to the opposite node (Chiba and Nishizeki, "Arboricity and
     subgraph listing algorithms", 1985). Paths only lead down from that node, so none fans out at a
@@ -29,15 +29,13 @@ def co_faculty_pairs(edges: DataFrame) -> DataFrame:
     between_people = cycles.where("from_person").select(
         F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), F.col("middle").alias("event")
     )
-    # Here the ends are two events, so any two of the people between them belong in the result.
-    at_both_events = cycles.where("NOT from_person").select(*ends, "middle")
-    between_events = _pairs(at_both_events, ends, "middle").select(
-        "a", "b", F.explode(F.array(*ends)).alias("event")
-    )
+    circles = _circles(cycles.where("NOT from_person"))
+    between_events = _pairs(circles, ["event", "circle"], "middle")
     pairs = (
-        between_people.unionByName(between_events)
+        between_people.unionByName(between_events.drop("circle"))
         .groupBy("a", "b")
         .agg(F.count_distinct("event").alias("shared_events"))
+        .where(F.col("shared_events") > 1)
     )
     people = graph.nodes.select("node", F.struct("node_id", "degree"))
     first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
@@ -92,6 +90,24 @@ def _downward_paths(edges: DataFrame) -> DataFrame:
     )
 
 
+def _circles(cycles: DataFrame) -> DataFrame:
+    """Within each ``event``, the circles of people who also share one particular other event.
+
+    Any two people of a circle belong in the result. Where an event's circles overlap so much that
+    they would repeat more pairs than all their people have, as on a standing committee, they are
+    made one.
+    """
+    seats = cycles.select("top", "far", "middle", "paths")
+    seats = seats.union(cycles.select("far", "top", "middle", "paths"))
+    overlapping = F.sum("paths") > F.pow(F.count_distinct("middle"), 2)
+    return materialize(
+        with_group_totals(seats, ["top"], overlapping.alias("overlapping"))
+        .select("top", F.when(F.col("overlapping"), F.col("top")).otherwise(F.col("far")), "middle")
+        .toDF("event", "circle", "middle")
+        .distinct()
+    )
+
+
 def _pairs(rows: DataFrame, on: Sequence[str], member: str) -> DataFrame:
     left, right = rows.withColumnRenamed(member, "a"), rows.withColumnRenamed(member, "b")
     return expand(left, right, on).where(F.col("a") < F.col("b"))

@@ -1,23 +1,27 @@
 """Joins that stay balanced when a few keys hold much of the input.
 
 Adaptive execution cannot split a skewed partition when the other side of the join comes straight
-from an aggregate on the join key, which is the usual case here. So hot keys are counted first;
-their rows are then spread over several slices, and their partners are copied to every slice.
+from an aggregate on the join key, which is the usual case here, and it never sees how much output
+a key makes. So hot keys are counted first and then salted: their rows are spread over several
+slices, and their partners are copied to every slice. Without hot keys a join is a plain join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterloom.workspace import cached, side_by_side
+
 # A key with more rows than this is sliced. The session setting overrides the default.
 ROWS_PER_SLICE_SETTING = "spark.rosterloom.rowsPerSlice"
 ROWS_PER_SLICE = 5_000
 
-# Slices are this many times smaller where a row can meet as many partners as its key has rows.
-_FAN_OUT_DIVISOR = 25
+# Slices are this many times smaller in a many-to-many join, whose work is in its output.
+_FAN_OUT_DIVISOR = 10
 
 # Bounds what is collected and broadcast. Any other key holds under 1/10,000 of the rows and
 # joins unsliced.
@@ -38,18 +42,18 @@ class HotKeys:
     """The keys that are too frequent in ``rows`` for one task, and how to slice each of them.
 
     Counting reads the key columns of ``rows`` at once, so pass a stored or materialized table.
-    Set ``fan_out`` for a many-to-many join, whose work is in its output and not in its input.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], fan_out: bool = False) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        slice_rows: int | None = None,
+        salt: str = "_salt",
+    ) -> None:
         spark = rows.sparkSession
-        slice_rows = rows_per_slice(spark)
-        if fan_out:
-            slice_rows = max(slice_rows // _FAN_OUT_DIVISOR, 1)
-        self._on = list(on)
-        self._fan_out = fan_out
-        self._partitions = shuffle_partitions(spark)
-        slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(8 * self._partitions))
+        slice_rows = slice_rows or rows_per_slice(spark)
+        slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(8 * shuffle_partitions(spark)))
         hottest = (
             rows.groupBy(F.xxhash64(*on).alias("_key_hash"))
             .count()
@@ -59,40 +63,42 @@ class HotKeys:
             .select("_key_hash", slices.cast("int").alias("_slices"))
             .toArrow()
         )
+        self._on = list(on)
         self._slices = spark.createDataFrame(hottest) if hottest.num_rows else None
-
-    @property
-    def join_columns(self) -> list[str]:
-        """The columns on which spread rows meet copied ones."""
-        return self._on if self._slices is None else [*self._on, "_slice"]
+        self.salts = [salt] if hottest.num_rows else []
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Send each row to one slice of its key. A retried task makes the same choice."""
-        if self._slices is None:
+        if not self.salts:
             return rows
-        chosen = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")
-        sliced = self._with_slice(rows, chosen)
-        # A fixed number of partitions keeps small slices with large outputs from being merged.
-        return sliced.repartition(self._partitions, *self.join_columns) if self._fan_out else sliced
+        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), "_slices").cast("int"))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row in every slice of its key."""
-        if self._slices is None:
+        if not self.salts:
             return rows
-        return self._with_slice(rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+        return self._salted(rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
     def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
         """Give what ``rows.join(partners, on, how)`` gives, for an inner or any left join."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied rows")
-        return self.spread(rows).join(self.copy(partners), self.join_columns, how).drop("_slice")
+        joined = self.spread(rows).join(self.copy(partners), self._on + self.salts, how)
+        return joined.drop(*self.salts)
 
-    def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
+    @contextmanager
+    def pinned(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Shuffle ``rows`` once for a loop. Gives an inner join that moves only the partners."""
+        on = self._on + self.salts
+        with cached(self.spread(rows).repartition(*on)) as placed:
+            yield lambda partners: placed.join(self.copy(partners).hint("shuffle_hash"), on)
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         return (
             rows.withColumn("_key_hash", F.xxhash64(*self._on))
             .join(F.broadcast(self._slices), "_key_hash", "left")
             .fillna({"_slices": 1})
-            .select(*rows.columns, number.alias("_slice"))
+            .select(*rows.columns, salt.alias(*self.salts))
         )
 
 
@@ -101,9 +107,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return HotKeys(rows, on).join(rows, table, how)
 
 
-def expand(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner-join skewed ``rows``, which are read twice, to many partners for each key."""
-    return HotKeys(rows, on, fan_out=True).join(rows, partners)
+def expand(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join in which either side may be skewed. Both are read twice.
+
+    Both sides of a hot key are sliced, and each pair of slices is a tile that any task can take.
+    """
+    spark = left.sparkSession
+    slice_rows = max(rows_per_slice(spark) // _FAN_OUT_DIVISOR, 1)
+    sides = {"_left_salt": left, "_right_salt": right}
+    on_left, on_right = side_by_side(
+        spark, lambda salt: HotKeys(sides[salt], on, slice_rows, salt), sides
+    )
+    salts = on_left.salts + on_right.salts
+    left, right = on_right.copy(on_left.spread(left)), on_left.copy(on_right.spread(right))
+    if salts:
+        # A fixed number of partitions keeps small tiles with large outputs from being merged.
+        left = left.repartition(shuffle_partitions(spark), *on, *salts).hint("merge")
+    return left.join(right, [*on, *salts]).drop(*salts)
 
 
 def with_group_totals(rows: DataFrame, on: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.operators.skew import HotKeys, expand, lookup, rows_per_slice
+from rosterloom.operators.skew import expand, lookup, rows_per_slice
 from rosterloom.workspace import materialize
 
 # Trying this many terms on a text costs about as much as one row of a slice.
@@ -31,13 +31,12 @@ def terms_in_texts(terms: DataFrame, texts: DataFrame) -> DataFrame:
         .where(F.col("terms") * _SLICE_ROWS_PER_TERM > rows_per_slice(terms.sparkSession))
         .select("owner", F.explode("lengths").alias("anchor_length"))
     )
-    wordy = HotKeys(texts, ["owner"], fan_out=True)
     if prolific.isEmpty():
-        candidates = wordy.join(texts, terms)
+        candidates = expand(texts, terms, ["owner"])
     else:
         few_terms = lookup(terms, prolific, ["owner"], "left_anti")
-        anchored = _anchored_candidates(terms, wordy.join(texts, prolific))
-        candidates = wordy.join(texts, few_terms).unionByName(anchored)
+        anchored = _anchored_candidates(terms, lookup(texts, prolific, ["owner"]))
+        candidates = expand(texts, few_terms, ["owner"]).unionByName(anchored)
     found = candidates.where(F.col("text").contains(F.col("term")))
     return found.select("owner", "term").distinct().toDF(*names)
 

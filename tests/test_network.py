@@ -26,6 +26,13 @@ def test_a_congress_and_a_placeholder_cause_only_linear_work(spark):
     assert tuples(overlap.co_faculty_pairs(edges)) == expected
 
 
+def test_a_standing_committee_is_paired_once_for_each_of_its_meetings(spark):
+    members = [f"p{number:03}" for number in range(120)]
+    edges = edges_of(spark, {f"meeting {number}": members for number in range(100)})
+    expected = [(a, b, 100, 100, 100) for a, b in combinations(members, 2)]
+    assert tuples(overlap.co_faculty_pairs(edges)) == expected
+
+
 @pytest.mark.usefixtures("hostile_session")
 def test_co_faculty_pairs_in_a_dense_graph_with_equal_ids_on_both_sides(spark):
     rng, ids = random.Random(6), [f"{number:02}" for number in range(30)]

@@ -46,7 +46,7 @@ def test_a_many_to_many_join_keeps_every_pair(skewed):
 
 def test_no_slice_of_a_hot_key_is_large(skewed):
     hot = HotKeys(skewed, ["key"])
-    sizes = hot.spread(skewed).groupBy(*hot.join_columns).count()
+    sizes = hot.spread(skewed).groupBy("key", *hot.salts).count()
     assert sizes.agg(F.max("count")).first()[0] <= 12
 
 
