@@ -196,10 +196,9 @@ def load_jdbc(
 def load_configured_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key stored by the loads in ``load_configs``, with the number of loads that built it."""
     raw, configs = read_raw_rows(spark, data_dir), read_table(spark, data_dir, "load_configs")
-    target = trial_target(spark)
-    outcomes, load_counts = series.load_folders(raw, configs, target, TRIAL_RUN_TIME)
+    outcomes, load_counts = series.load_folders(raw, configs, trial_target(spark), TRIAL_RUN_TIME)
     require_success(outcomes)
-    return target.store.inventory().join(load_counts, ["table_name", "row_key"])
+    return load_counts
 
 
 def load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

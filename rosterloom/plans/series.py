@@ -1,33 +1,34 @@
 """Many loads in one pass.
 
 Running a load for each month or each folder would read and merge the store once for each of them.
-These jobs instead tag each raw row with its load, build every load's tables together, and work
+These jobs instead tag each raw row with its ``load``, build every load's tables together, and work
 out for each key what the loads would have left one after another. Each table is written once.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import folder_of
-from rosterloom.functions.times import instant, start_of_next_month
-from rosterloom.operators.rows import first_row_per_key, union_all
+from rosterloom.functions.times import start_of_next_month
+from rosterloom.operators.rows import first_row_per_key
 from rosterloom.operators.skew import lookup
 from rosterloom.plans.load import Target, quarantine_rejects, store_batches
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries
 from rosterloom.plans.tables import build_tables
 from rosterloom.schema import EVENTS, Table
-from rosterloom.sinks.constraints import conform, split_refused
+from rosterloom.sinks.constraints import conform, split_refused, with_audit_times
 from rosterloom.sinks.journal import Outcome
+from rosterloom.sinks.store import key_listing
 from rosterloom.workspace import materialize, materialize_all
 
 CONFIG_COLUMNS = ("folder_path", "source_name", "therapeutic_area")
 
-_MAX_BROADCAST_CONFIGS = 10_000
+MAX_BROADCAST_CONFIGS = 10_000
 
 
 class FolderLoads(NamedTuple):
@@ -48,8 +49,10 @@ def backfill(
     Rows belong to the UTC month of their ``modified_at``, and a month is loaded at the first
     instant of the next one.
     """
-    load = F.struct(start_of_next_month("modified_at").alias("run_time"))
-    batches, refused = _series_batches(raw.withColumn("load", load), target, settings)
+    tagged = raw.withColumn("load", start_of_next_month("modified_at"))
+    states, refused = _end_states(tagged, target, settings)
+    audit_times = {"first_load": "created_at", "writing_load": "updated_at"}
+    batches = {table: rows.withColumnsRenamed(audit_times) for table, rows in states.items()}
     return store_batches(target, batches, load_id, {EVENTS: refused})
 
 
@@ -65,38 +68,29 @@ def load_folders(
     ``configs`` has ``folder_path``, ``source_name`` and ``therapeutic_area``; the loads count as
     running in that sort order. Rows of other folders, subfolders too, are not loaded.
     """
-    tagged = _with_configs(raw, configs).withColumn(
-        "load", F.struct(instant(run_time).alias("run_time"), *CONFIG_COLUMNS)
-    )
-    settings = Settings(F.col("load.source_name"), F.col("load.therapeutic_area"))
-    batches, refused = _series_batches(tagged, target, settings)
-    batches = dict(zip(batches, materialize_all(*batches.values())))
-    load_counts = union_all(
-        rows.select(
-            F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key"), "load_count"
-        )
-        for table, rows in batches.items()
-    )
-    return FolderLoads(store_batches(target, batches, load_id, {EVENTS: refused}), load_counts)
+    run_time = run_time or datetime.now(timezone.utc)
+    settings = Settings(F.col("source_name"), F.col("therapeutic_area"))
+    states, refused = _end_states(_with_configs(raw, configs), target, settings)
+    states = dict(zip(states, materialize_all(*states.values())))
+    batches = {table: with_audit_times(rows, run_time) for table, rows in states.items()}
+    outcomes = store_batches(target, batches, load_id, {EVENTS: refused})
+    return FolderLoads(outcomes, key_listing(states, "load_count"))
 
 
 def _with_configs(raw: DataFrame, configs: DataFrame) -> DataFrame:
-    """Each raw row once for each different configuration of its folder."""
+    """Each raw row once for each different configuration of its folder, numbered as ``load``."""
+    in_order = configs.select(*CONFIG_COLUMNS).distinct().orderBy(*CONFIG_COLUMNS)
+    loads = materialize(in_order.withColumn("load", F.monotonically_increasing_id()))
     located = raw.withColumn("folder_path", folder_of("file_path"))
-    loads = configs.select(*CONFIG_COLUMNS).distinct()
-    few = loads.limit(_MAX_BROADCAST_CONFIGS + 1).toArrow()
-    if few.num_rows > _MAX_BROADCAST_CONFIGS:
+    if loads.count() > MAX_BROADCAST_CONFIGS:
         return materialize(lookup(located, loads, ["folder_path"]))
-    return located.join(F.broadcast(raw.sparkSession.createDataFrame(few)), "folder_path")
+    return located.join(F.broadcast(loads), "folder_path")
 
 
-def _series_batches(
+def _end_states(
     tagged: DataFrame, target: Target, settings: Settings
 ) -> tuple[dict[Table, DataFrame], int]:
-    """Quarantine the rejects; give one batch for each table and the number of refused events.
-
-    ``load`` is a struct that begins with ``run_time`` and sorts in the order of the loads.
-    """
+    """Quarantine the rejects; give each table's end state and the number of refused events."""
     built = build_tables(roster_entries(tagged, settings), within=["load"])
     built[EVENTS], refused = split_refused(materialize(conform(built[EVENTS], EVENTS)))
     refused_once = first_row_per_key(refused, [EVENTS.key], ["load"])
@@ -105,17 +99,11 @@ def _series_batches(
 
 
 def _end_state(table: Table, rows: DataFrame) -> DataFrame:
-    """Reduce one row for each key and load to the row that the last load would have left."""
-    last_writer = F.min if table.insert_only else F.max
+    """Reduce one row for each key and load to the row that stays when they run in sort order."""
+    last_to_write = F.min if table.insert_only else F.max
     folded = rows.groupBy(table.key).agg(
-        last_writer(F.struct("load", *table.values)).alias("written"),
-        F.min("load.run_time").alias("created_at"),
+        last_to_write(F.struct(F.col("load").alias("writing_load"), *table.values)).alias("row"),
+        F.min("load").alias("first_load"),
         F.count("*").alias("load_count"),
     )
-    return folded.select(
-        table.key,
-        *(f"written.{name}" for name in table.values),
-        "created_at",
-        F.col("written.load.run_time").alias("updated_at"),
-        "load_count",
-    )
+    return folded.select(table.key, "row.*", "first_load", "load_count")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,15 @@ from rosterloom.sinks.constraints import require_valid
 from rosterloom.workspace import cached
 
 
+def key_listing(tables: Mapping[Table, DataFrame], *columns: Column | str) -> DataFrame:
+    """Each row's ``table_name``, ``row_key`` and ``columns``, which are null where it has none."""
+    rows = union_all(
+        rows.withColumns({"table_name": F.lit(table.name), "row_key": F.col(table.key)})
+        for table, rows in tables.items()
+    )
+    return rows.select("table_name", "row_key", *columns)
+
+
 class Store(ABC):
     """Tables with primary keys, each with one writer at a time.
 
@@ -30,13 +40,7 @@ class Store(ABC):
 
     def inventory(self, *columns: Column | str) -> DataFrame:
         """``table_name``, ``row_key`` and any further columns of the rows of all nine tables."""
-        rows = union_all(
-            self.read(table).withColumns(
-                {"table_name": F.lit(table.name), "row_key": F.col(table.key)}
-            )
-            for table in TABLES
-        )
-        return rows.select("table_name", "row_key", *columns)
+        return key_listing({table: self.read(table) for table in TABLES}, *columns)
 
     def append(self, table: Table, batch: DataFrame) -> int:
         """Add the batch, or refuse it if the table already holds any of its keys."""
