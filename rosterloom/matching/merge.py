@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,21 +11,21 @@ from pyspark.sql import functions as F
 
 from rosterloom.matching.people import identity_links
 from rosterloom.operators.components import with_components
-from rosterloom.operators.rows import first_row_per_key
 from rosterloom.operators.skew import HotKeys, with_group_totals
 from rosterloom.plans.load import Target, store_batches
 from rosterloom.plans.staging import without_repeats
-from rosterloom.plans.tables import BUILDERS, profile_table, with_child_keys
+from rosterloom.plans.tables import BUILDERS, membership_table, profile_table, with_child_keys
 from rosterloom.schema import (
     AUDIT_COLUMNS,
     CHILD_TABLES,
     MEMBERSHIPS,
+    POSITION,
     PROFILE_ID,
     PROFILES,
     Table,
     text_columns,
 )
-from rosterloom.sinks.constraints import with_audit_times
+from rosterloom.sinks.constraints import stamp_all
 from rosterloom.sinks.journal import Outcome
 from rosterloom.workspace import materialize
 
@@ -50,34 +51,29 @@ def survivors(entries: DataFrame) -> DataFrame:
 def merge_people(entries: DataFrame, target: Target, run_time: datetime | None = None) -> Merge:
     """Write the id map, the survivors' profiles and the six tables about people to a new target.
 
-    The rows of a merged id move to its survivor and are keyed anew. Where two then share a key,
-    the survivor's own row is kept.
+    The entries of a merged id move to its survivor and the tables are built from them as usual, so
+    their keys are new and unique. A survivor's profile keeps its own spelling.
     """
     renaming = materialize(survivors(entries))
     moved = renaming.where(F.col("source_id") != F.col("survivor_id"))
     busy_people = HotKeys(entries, ["source_id"])
 
-    def reassigned(table: Table) -> DataFrame:
-        rows = BUILDERS[table](entries).drop(table.key, PROFILE_ID)
-        owners = {
-            "source_id": F.coalesce("survivor_id", "source_id"),
-            "was_moved": F.col("survivor_id").isNotNull(),
-        }
-        return busy_people.join(rows, moved, "left").withColumns(owners).drop("survivor_id")
+    def reassigned(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        marked = busy_people.join(rows, moved, "left", spread_by=identity)
+        return marked.withColumn("source_id", F.coalesce("survivor_id", "source_id"))
 
-    children = {table: reassigned(table) for table in CHILD_TABLES}
+    merged_entries = reassigned(entries, POSITION)
     batches = {
         SURVIVORS: renaming,
         PROFILES: profile_table(entries).join(moved, "source_id", "left_anti"),
+        **{table: BUILDERS[table](merged_entries) for table in CHILD_TABLES},
     }
-    for table, rows in children.items():
-        batches[table] = first_row_per_key(with_child_keys(rows, table), [table.key], ["was_moved"])
-    run_time = run_time or datetime.now(timezone.utc)
-    stamped = {table: with_audit_times(rows, run_time) for table, rows in batches.items()}
-    return Merge(store_batches(target, stamped), _merged_memberships(children[MEMBERSHIPS]))
+    outcomes = store_batches(target, stamp_all(batches, run_time))
+    memberships = reassigned(membership_table(entries), [MEMBERSHIPS.key])
+    return Merge(outcomes, _count_merged(memberships))
 
 
-def _merged_memberships(memberships: DataFrame) -> DataFrame:
+def _count_merged(memberships: DataFrame) -> DataFrame:
     facts = ["source_id", "member_of", "designation", "year"]
     merged = memberships.groupBy(*facts, "source").agg(F.count("*").alias("merged_rows"))
     keyed = with_child_keys(merged, MEMBERSHIPS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterloom.operators.contraction import both_ways, compose, rename_ends
 from rosterloom.operators.ranking import top_rows
 from rosterloom.operators.skew import HotKeys, lookup, with_group_totals
 from rosterloom.reports.facts import event_facts
@@ -28,26 +29,20 @@ def assign_communities(edges: DataFrame, passes: int = 5) -> DataFrame:
     homes = sized.groupBy("person").agg(F.min(F.struct("size", "event")).event.alias("home"))
     seeded = materialize(lookup(edges, homes, ["person"]))
 
-    links = seeded.select("home", "event").union(seeded.select("event", "home"))
-    links = links.toDF("community", "neighbour").withColumn("weight", F.lit(1))
-    arc_count = 2 * edges.count()
-    all_moves = []
+    links = both_ways(seeded.select("home", "event")).withColumn("weight", F.lit(1))
+    total_weight = 2 * edges.count()
+    renamings = []
     for _ in range(passes):
-        links = materialize(
-            links.groupBy("community", "neighbour").agg(F.sum("weight").alias("weight"))
-        )
-        hubs = HotKeys(links, ["community"])
-        moves = materialize(_best_moves(links, hubs, arc_count))
-        if moves.isEmpty():
+        links = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        hubs = HotKeys(links, ["node"])
+        renamings.append(materialize(_best_mergers(links, hubs, total_weight)))
+        if renamings[-1].where(F.col("node") != F.col("merged")).isEmpty():
             break
-        all_moves.append(moves)
-        links = _after_moves(links, moves, hubs)
+        links = rename_ends(links, renamings[-1], hubs)
 
-    destinations = _destinations(all_moves, seeded.select("home", "event").limit(0))
-    labelled = seeded
+    destinations, labelled = materialize(compose(renamings)), seeded
     for start, name in (("home", "community_id"), ("event", "event_community")):
-        labelled = HotKeys(seeded, [start]).join(labelled, destinations.toDF(start, name), "left")
-        labelled = labelled.withColumn(name, F.coalesce(name, start))
+        labelled = HotKeys(seeded, [start]).join(labelled, destinations.toDF(start, name))
     return materialize(labelled.select("person", "event", "community_id", "event_community"))
 
 
@@ -86,39 +81,17 @@ def describe_communities(assigned: DataFrame, events: DataFrame, themes: int = 3
     return described.select(*people.columns, "community_size", "top_topics", "top_sponsors")
 
 
-def _best_moves(links: DataFrame, hubs: HotKeys, arc_count: int) -> DataFrame:
-    """Each ``community`` that joins another, with that ``target``. Links go both ways."""
-    volumes = links.groupBy("community").agg(F.sum("weight").cast("double").alias("volume"))
-    outward = hubs.join(links.where(F.col("community") != F.col("neighbour")), volumes)
-    offers = outward.select("neighbour", "community", "volume", "weight")
-    gain = F.col("weight") - F.col("volume") * F.col("target_volume") / arc_count
-    is_larger = F.struct("best.target_volume", "best.target") > F.struct("volume", "community")
+def _best_mergers(links: DataFrame, hubs: HotKeys, total_weight: int) -> DataFrame:
+    """The renaming of one pass. A community's volume is the weight of all its links."""
+    volumes = links.groupBy("node").agg(F.sum("weight").cast("double").alias("volume"))
+    offers = hubs.join(links, volumes).select("neighbour", "node", "volume", "weight")
+    gain = F.col("weight") - F.col("volume") * F.col("partner_volume") / total_weight
+    helps = (F.col("partner") != F.col("node")) & (gain > 0)
+    is_larger = F.struct("best.partner_volume", "best.partner") > F.struct("volume", "node")
     return (
-        hubs.join(offers.toDF("community", "target", "target_volume", "weight"), volumes)
-        .where(gain > 0)
-        .groupBy("community", "volume")
-        .agg(F.max(F.struct(gain, "target", "target_volume")).alias("best"))
-        .where(is_larger)
-        .select("community", "best.target")
+        hubs.join(offers.toDF("node", "partner", "partner_volume", "weight"), volumes)
+        .groupBy("node", "volume")
+        .agg(F.max(F.when(helps, F.struct(gain, "partner", "partner_volume"))).alias("best"))
+        .select("node", F.when(is_larger, F.col("best.partner")).otherwise(F.col("node")))
+        .toDF("node", "merged")
     )
-
-
-def _after_moves(links: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:
-    # Renaming one end and turning the link over, twice, renames both ends.
-    for _ in range(2):
-        moved = hubs.join(links, moves, "left")
-        links = moved.select("neighbour", F.coalesce("target", "community"), "weight")
-        links = links.toDF("community", "neighbour", "weight")
-    return links
-
-
-def _destinations(all_moves: list[DataFrame], no_moves: DataFrame) -> DataFrame:
-    """Each starting community that has moved, with the community in which it ends."""
-    later = no_moves
-    for moves in reversed(all_moves):
-        onward = lookup(moves, later.toDF("target", "final"), ["target"], "left")
-        later = onward.select("community", F.coalesce("final", "target")).union(
-            later.toDF("community", "final").join(moves, "community", "left_anti")
-        )
-        later = materialize(later.toDF("community", "final"))
-    return later

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterloom.operators.contraction import both_ways, compose, rename_ends
 from rosterloom.operators.skew import HotKeys, lookup, with_group_totals
 from rosterloom.workspace import materialize
 
@@ -27,43 +28,25 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes and is undirected. ``rows`` are read twice.
     """
-    labels = connected_components(links).withColumnRenamed("node", node)
-    labelled = lookup(rows, labels, [node], "left")
+    labelled = lookup(rows, connected_components(links).toDF(node, "component"), [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is one of that component's nodes."""
-    edges = _both_ways(links.toDF("node", "neighbour"))
-    labels = edges.select("node", F.col("node").alias("component")).limit(0)
-    renamings = []
-    while not edges.isEmpty():
-        least = F.min(F.least(_ranked("node"), _ranked("neighbour")))
-        renamings.append(materialize(edges.groupBy("node").agg(least.node.alias("merged"))))
-        edges = _contract(edges, renamings[-1])
-    for renaming in reversed(renamings):
-        later = labels.withColumnRenamed("node", "merged")
-        labels = lookup(renaming, later, ["merged"], "left").select(
-            "node", F.coalesce("component", "merged").alias("component")
-        )
-    return labels
+    least = F.min(F.least(_ranked("node"), _ranked("neighbour"))).node.alias("merged")
+    edges, renamings = _edges(links), []
+    while True:
+        renamings.append(materialize(edges.groupBy("node").agg(least)))
+        one_way = edges.where(F.col("node") < F.col("neighbour"))
+        edges = _edges(rename_ends(one_way, renamings[-1], HotKeys(edges, ["node"])))
+        if edges.isEmpty():
+            return compose(renamings).toDF("node", "component")
 
 
 def _ranked(node: str) -> Column:
     return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    forth = F.struct("node", "neighbour")
-    back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    proper = links.where(F.col("node") != F.col("neighbour"))
-    return materialize(proper.select(F.inline(F.array(forth, back))).distinct())
-
-
-def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    hubs = HotKeys(edges, ["node"])
-    links = edges.where(F.col("node") < F.col("neighbour"))
-    # Renaming one end and turning the link over, twice, renames both ends.
-    for _ in range(2):
-        links = hubs.join(links, renaming).select("neighbour", "merged").toDF("node", "neighbour")
-    return _both_ways(links)
+def _edges(links: DataFrame) -> DataFrame:
+    return materialize(both_ways(links).where(F.col("node") != F.col("neighbour")).distinct())

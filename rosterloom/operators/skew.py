@@ -67,11 +67,14 @@ class HotKeys:
         self._slices = spark.createDataFrame(hottest) if hottest.num_rows else None
         self.salts = [salt] if hottest.num_rows else []
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Send each row to one slice of its key. A retried task makes the same choice."""
+    def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Send each row to one slice of its key, by a hash of the given or else of all columns.
+
+        Unlike a random choice, this is the same when a lost task is run again.
+        """
         if not self.salts:
             return rows
-        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), "_slices").cast("int"))
+        return self._salted(rows, F.pmod(F.xxhash64(*by or rows.columns), "_slices").cast("int"))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row in every slice of its key."""
@@ -79,11 +82,17 @@ class HotKeys:
             return rows
         return self._salted(rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
-    def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        partners: DataFrame,
+        how: str = "inner",
+        spread_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Give what ``rows.join(partners, on, how)`` gives, for an inner or any left join."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied rows")
-        joined = self.spread(rows).join(self.copy(partners), self._on + self.salts, how)
+        joined = self.spread(rows, spread_by).join(self.copy(partners), self._on + self.salts, how)
         return joined.drop(*self.salts)
 
     @contextmanager

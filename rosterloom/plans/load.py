@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from rosterloom.plans.staging import (
 )
 from rosterloom.plans.tables import build_tables
 from rosterloom.schema import EVENTS, Table
-from rosterloom.sinks.constraints import conform, split_refused, with_audit_times
+from rosterloom.sinks.constraints import conform, split_refused, stamp_all
 from rosterloom.sinks.journal import FAILED, SKIPPED, SUCCESS, Journal, Outcome
 from rosterloom.sinks.parquet import ParquetStore
 from rosterloom.sinks.quarantine import Quarantine
@@ -69,8 +69,7 @@ def load_workbooks(
 def readable_rows(workbook_files: DataFrame, target: Target) -> DataFrame:
     """The raw rows of the files that are workbooks. The others go to the quarantine."""
     sheets = Sheets.unpack(workbook_files)
-    if unreadable := target.quarantine.add_unreadable_files(sheets.unreadable):
-        log.warning("%d unreadable file(s) listed in %s", unreadable, target.quarantine.root)
+    target.quarantine.add_unreadable_files(sheets.unreadable)
     return sheets.rows
 
 
@@ -94,13 +93,11 @@ def load_rows(
         load_id: A name for this load. Calling again with the same name finishes the tables
             that are still missing and leaves the others untouched.
     """
-    run_time = run_time or datetime.now(timezone.utc)
     built = build_tables(roster_entries(raw, settings))
     with cached(conform(built[EVENTS], EVENTS)) as events:
         built[EVENTS], refused = split_refused(events)
         refused_rows = quarantine_rejects(target, raw, refused)
-        batches = {table: with_audit_times(rows, run_time) for table, rows in built.items()}
-        return store_batches(target, batches, load_id, {EVENTS: refused_rows})
+        return store_batches(target, stamp_all(built, run_time), load_id, {EVENTS: refused_rows})
 
 
 def quarantine_rejects(target: Target, raw: DataFrame, refused_events: DataFrame) -> int:
@@ -109,8 +106,7 @@ def quarantine_rejects(target: Target, raw: DataFrame, refused_events: DataFrame
         lambda: target.quarantine.add_nameless_rows(nameless_rows(stage_rows(raw))),
         lambda: target.quarantine.add_refused_events(refused_events),
     ]
-    nameless, refused = side_by_side(raw.sparkSession, lambda add: add(), additions)
-    log.info("quarantined %d nameless row(s) and %d event(s)", nameless, refused)
+    _, refused = side_by_side(raw.sparkSession, lambda add: add(), additions)
     return refused
 
 
@@ -126,6 +122,7 @@ def store_batches(
     """
     load_id = load_id or uuid.uuid4().hex
     finished = target.journal.finished_tables(load_id)
+    log.info("load %s: %d of %d tables are already done", load_id, len(finished), len(batches))
 
     def attempt(table: Table) -> Outcome:
         outcome = Outcome(load_id, table.name, SKIPPED)

@@ -7,7 +7,7 @@ out for each key what the loads would have left one after another. Each table is
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from rosterloom.plans.load import Target, quarantine_rejects, store_batches
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries
 from rosterloom.plans.tables import build_tables
 from rosterloom.schema import EVENTS, Table
-from rosterloom.sinks.constraints import conform, split_refused, with_audit_times
+from rosterloom.sinks.constraints import conform, split_refused, stamp_all
 from rosterloom.sinks.journal import Outcome
 from rosterloom.sinks.store import key_listing
 from rosterloom.workspace import materialize, materialize_all
@@ -68,12 +68,10 @@ def load_folders(
     ``configs`` has ``folder_path``, ``source_name`` and ``therapeutic_area``; the loads count as
     running in that sort order. Rows of other folders, subfolders too, are not loaded.
     """
-    run_time = run_time or datetime.now(timezone.utc)
     settings = Settings(F.col("source_name"), F.col("therapeutic_area"))
     states, refused = _end_states(_with_configs(raw, configs), target, settings)
     states = dict(zip(states, materialize_all(*states.values())))
-    batches = {table: with_audit_times(rows, run_time) for table, rows in states.items()}
-    outcomes = store_batches(target, batches, load_id, {EVENTS: refused})
+    outcomes = store_batches(target, stamp_all(states, run_time), load_id, {EVENTS: refused})
     return FolderLoads(outcomes, key_listing(states, "load_count"))
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ def with_audit_times(rows: DataFrame, run_time: datetime | None = None) -> DataF
     return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, instant(run_time)))
 
 
+def stamp_all(
+    batches: Mapping[Table, DataFrame], run_time: datetime | None = None
+) -> dict[Table, DataFrame]:
+    """Give all batches of a load the same audit times."""
+    run_time = run_time or datetime.now(timezone.utc)
+    return {table: with_audit_times(rows, run_time) for table, rows in batches.items()}
+
+
 def conform(built: DataFrame, table: Table) -> DataFrame:
     """Hold built rows to the table's types and lengths without cutting or dropping anything.
 

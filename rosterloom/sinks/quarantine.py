@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from rosterloom.functions.keys import fingerprint
 from rosterloom.schema import POSITION, STAGED_CELLS, Table, text_columns
 from rosterloom.sinks.parquet import ParquetStore
 
+log = logging.getLogger(__name__)
+
 UNREADABLE_FILES = Table("unreadable_files", text_columns("file_path", "reason"))
 NAMELESS_ROWS = Table(
     "nameless_rows",
@@ -31,14 +35,19 @@ class Quarantine(ParquetStore):
 
     def add_unreadable_files(self, unreadable: DataFrame) -> int:
         """Keep the ``file_path`` and ``reason`` of files that are no workbooks."""
-        return self.upsert(UNREADABLE_FILES, unreadable)
+        return self._add(UNREADABLE_FILES, unreadable)
 
     def add_nameless_rows(self, rows: DataFrame) -> int:
         """Keep conformed rows without a name, with the place where each was typed."""
         labels = {"row_id": fingerprint(*POSITION, *STAGED_CELLS), "reason": F.lit("missing_name")}
         distinct = rows.select(*POSITION, *STAGED_CELLS).distinct()
-        return self.insert_absent(NAMELESS_ROWS, distinct.withColumns(labels))
+        return self._add(NAMELESS_ROWS, distinct.withColumns(labels))
 
     def add_refused_events(self, events: DataFrame) -> int:
         """Keep conformed events that have a ``violation``."""
-        return self.insert_absent(REFUSED_EVENTS, events.withColumnRenamed("violation", "reason"))
+        return self._add(REFUSED_EVENTS, events.withColumnRenamed("violation", "reason"))
+
+    def _add(self, table: Table, items: DataFrame) -> int:
+        if item_count := self.insert_absent(table, items):
+            log.warning("set aside %d item(s) in %s/%s", item_count, self.root, table.name)
+        return item_count

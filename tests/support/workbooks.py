@@ -1,6 +1,8 @@
-"""Writes minimal .xlsx files."""
+"""Writes minimal .xlsx files, and reads simple ones in a second way."""
 
+import html
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -58,3 +60,29 @@ def roster_workbook(rows, headers=tuple(CELL_NAMES)):
     """A workbook that holds raw rows under the given headers."""
     body = (text_row(*(row.get(CELL_NAMES.get(header)) for header in headers)) for row in rows)
     return workbook(text_row(*headers) + "".join(body))
+
+
+def read_with_patterns(content):
+    """The first tab's texts by row and header, for workbooks whose every cell has an address."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return {}
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+
+    def inner_text(xml):
+        return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>([^<]*)", xml)))
+
+    link = re.search(r'r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+    sheet = re.search(rf'Id="{link}"[^>]*Target="(.+?)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    shared = list(map(inner_text, parts.get("xl/sharedStrings.xml", "").split("<si>")[1:]))
+    grid = {}
+    for cell in parts[f"xl/{sheet}"].split("<c ")[1:]:
+        column, row, kind = re.match(r'r="([A-Z]+)(\d+)"(?: t="(\w+)")?', cell).groups()
+        if (text := inner_text(cell)) and kind != "e":
+            text = shared[int(text)] if kind == "s" else text if kind else f"{float(text):.15g}"
+            grid.setdefault(int(row) - 1, {})[column] = text or None
+    headers = grid.pop(0, {})
+    return {
+        row_no: {header: row.get(column) for column, header in reversed(headers.items())}
+        for row_no, row in grid.items()
+    }

@@ -5,6 +5,7 @@ import pytest
 
 from rosterloom import Settings, Target, backfill, load_folders, load_rows, schema
 from rosterloom.cli import main
+from rosterloom.plans import series
 from rosterloom.plans.queries import load_workbook_folder, scan_workbooks
 from rosterloom.sinks import quarantine
 from tests.support.compare import records, stated, tuples
@@ -94,7 +95,8 @@ def test_a_backfill_stores_what_monthly_loads_would_have(spark, tmp_path):
     assert contents(at_once) == contents(one_by_one)
 
 
-def test_configured_folders_store_what_one_load_for_each_would_have(spark, tmp_path):
+def test_very_many_configured_folders_store_what_one_load_each_would(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(series, "MAX_BROADCAST_CONFIGS", 2)
     first = raw_frame(spark, GOLDEN[:2], file_path="raw/a/1.xlsx")
     second = raw_frame(spark, GOLDEN[2:6], file_path="raw/b/1.xlsx")
     unconfigured = raw_frame(spark, GOLDEN[6:], file_path="raw/a/old/1.xlsx")

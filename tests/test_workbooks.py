@@ -1,5 +1,7 @@
 """Reading workbooks and folders of them."""
 
+import pyarrow.parquet as pq
+
 from rosterloom.plans.queries import scan_workbooks
 from rosterloom.quality.inputs import workbook_header_audit
 from rosterloom.quality.queries import workbook_header_audit as audit_data_folder
@@ -7,7 +9,13 @@ from rosterloom.schema import CELL_NAMES, POSITION, RAW_CELLS
 from rosterloom.sources.workbooks import MISSING_WORDS, Sheets, read_folder
 from tests.support.compare import records, tuples
 from tests.support.rosters import GOLDEN, JANE, frame, raw_frame
-from tests.support.workbooks import roster_workbook, text_cell, text_row, workbook
+from tests.support.workbooks import (
+    read_with_patterns,
+    roster_workbook,
+    text_cell,
+    text_row,
+    workbook,
+)
 
 
 def unpack(spark, **contents):
@@ -103,6 +111,16 @@ def test_an_empty_folder_gives_no_rows_and_all_columns(spark, tmp_path):
     assert rows.count() == 0
 
 
+def test_a_packed_delivery_reads_the_same_as_with_regular_expressions(spark, medium_dir):
+    expected = []
+    for file in pq.read_table(f"{medium_dir}/workbook_files.parquet").to_pylist():
+        for row_no, row in read_with_patterns(file["file_bytes"]).items():
+            cells = [None if text in MISSING_WORDS else text for text in map(row.get, CELL_NAMES)]
+            if any(cells):
+                expected.append((file["file_path"], row_no, *cells))
+    assert tuples(scan_workbooks(spark, medium_dir)) == sorted(expected)
+
+
 def test_scan_and_audit_agree_on_a_packed_delivery(spark, medium_dir):
     scanned = scan_workbooks(spark, medium_dir).groupBy("file_path").count()
     audited = audit_data_folder(spark, medium_dir).where("data_rows > 0")
