@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterloom.plans.staging import (
-    DEFAULT_SETTINGS,
-    Settings,
-    nameless_rows,
-    roster_entries,
-    stage_rows,
-)
+from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, nameless_rows, roster_entries
 from rosterloom.plans.tables import build_tables
 from rosterloom.schema import EVENTS, Table
 from rosterloom.sinks.constraints import conform, split_refused, stamp_all
@@ -95,52 +91,74 @@ def load_rows(
     """
     built = build_tables(roster_entries(raw, settings))
     with cached(conform(built[EVENTS], EVENTS)) as events:
-        built[EVENTS], refused = split_refused(events)
-        refused_rows = quarantine_rejects(target, raw, refused)
-        return store_batches(target, stamp_all(built, run_time), load_id, {EVENTS: refused_rows})
+        built[EVENTS], refused_events = split_refused(events)
+        return store_delivery(target, raw, stamp_all(built, run_time), refused_events, load_id)
 
 
-def quarantine_rejects(target: Target, raw: DataFrame, refused_events: DataFrame) -> int:
-    """Set aside a delivery's nameless rows and refused events, and count the latter."""
-    additions = [
-        lambda: target.quarantine.add_nameless_rows(nameless_rows(stage_rows(raw))),
-        lambda: target.quarantine.add_refused_events(refused_events),
-    ]
-    _, refused = side_by_side(raw.sparkSession, lambda add: add(), additions)
-    return refused
+def store_delivery(
+    target: Target,
+    raw: DataFrame,
+    batches: Mapping[Table, DataFrame],
+    refused_events: DataFrame,
+    load_id: str | None = None,
+) -> list[Outcome]:
+    """Store the batches that were built from ``raw``, and set aside what they leave out."""
+    _, outcomes = side_by_side(
+        raw.sparkSession,
+        lambda step: step(),
+        [
+            partial(target.quarantine.add_nameless_rows, nameless_rows(raw)),
+            partial(store_batches, target, batches, refused_events, load_id),
+        ],
+    )
+    return outcomes
 
 
 def store_batches(
     target: Target,
     batches: Mapping[Table, DataFrame],
+    refused_events: DataFrame | None = None,
     load_id: str | None = None,
-    refused_rows: Mapping[Table, int] | None = None,
 ) -> list[Outcome]:
-    """Store finished batches, parents before children, and journal each outcome.
+    """Store finished batches and journal each outcome.
 
-    A table that fails keeps its earlier rows and does not stop the others.
+    All batches are computed and checked at once, but all parents are written before any child. A
+    table that fails keeps its earlier rows and does not stop the others.
     """
     load_id = load_id or uuid.uuid4().hex
     finished = target.journal.finished_tables(load_id)
     log.info("load %s: %d of %d tables are already done", load_id, len(finished), len(batches))
+    settled = {table: threading.Event() for table in batches}
+
+    def await_parents(table: Table) -> None:
+        for other in batches:
+            if table.parents and not other.parents:
+                settled[other].wait()
+
+    def write(table: Table, before: Outcome) -> Outcome:
+        refused = 0
+        if table is EVENTS and refused_events is not None:
+            refused = target.quarantine.add_refused_events(refused_events)
+        accepted = target.store.load(table, batches[table], partial(await_parents, table))
+        after = _with_table_state(before, target.store, table)
+        return _success(table, before, after, accepted, refused)
 
     def attempt(table: Table) -> Outcome:
         outcome = Outcome(load_id, table.name, SKIPPED)
         try:
             outcome = _with_table_state(outcome, target.store, table)
             if table.name not in finished:
-                refused = (refused_rows or {}).get(table, 0)
-                outcome = _load_table(outcome, target.store, table, batches[table], refused)
+                outcome = write(table, outcome)
         except Exception as error:
             log.exception("could not load %s", table.name)
             outcome = replace(outcome, status=FAILED, error=f"{type(error).__name__}: {error}")
+        finally:
+            settled[table].set()
         target.journal.record(outcome)
         log.info("%s: %s, %s rows stored", table.name, outcome.status, outcome.stored_rows)
         return outcome
 
-    spark = target.store.spark
-    parents = side_by_side(spark, attempt, [table for table in batches if not table.parents])
-    return parents + side_by_side(spark, attempt, [table for table in batches if table.parents])
+    return side_by_side(target.store.spark, attempt, batches)
 
 
 def _with_table_state(outcome: Outcome, store: Store, table: Table) -> Outcome:
@@ -150,11 +168,7 @@ def _with_table_state(outcome: Outcome, store: Store, table: Table) -> Outcome:
     return replace(outcome, **state.toArrow().to_pylist()[0])
 
 
-def _load_table(
-    before: Outcome, store: Store, table: Table, batch: DataFrame, refused: int
-) -> Outcome:
-    accepted = store.load(table, batch)
-    after = _with_table_state(before, store, table)
+def _success(table: Table, before: Outcome, after: Outcome, accepted: int, refused: int) -> Outcome:
     inserted = after.stored_rows - before.stored_rows
     known = accepted - inserted
     return replace(

@@ -51,9 +51,9 @@ def stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identify_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows with cleaned name parts and a person id. Nameless rows are set aside."""
-    staged = stage_rows(spark, data_dir)
-    trial_target(spark).quarantine.add_nameless_rows(staging.nameless_rows(staged))
-    return staging.identify_people(staged, staging.DEFAULT_SETTINGS.source_name)
+    raw = read_raw_rows(spark, data_dir)
+    trial_target(spark).quarantine.add_nameless_rows(staging.nameless_rows(raw))
+    return staging.identify_people(staging.stage_rows(raw), staging.DEFAULT_SETTINGS.source_name)
 
 
 def event_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from rosterloom.functions.text import folder_of
 from rosterloom.functions.times import start_of_next_month
 from rosterloom.operators.rows import first_row_per_key
 from rosterloom.operators.skew import lookup
-from rosterloom.plans.load import Target, quarantine_rejects, store_batches
+from rosterloom.plans.load import Target, store_delivery
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries
 from rosterloom.plans.tables import build_tables
 from rosterloom.schema import EVENTS, Table
@@ -50,10 +50,10 @@ def backfill(
     instant of the next one.
     """
     tagged = raw.withColumn("load", start_of_next_month("modified_at"))
-    states, refused = _end_states(tagged, target, settings)
+    states, refused = _end_states(tagged, settings)
     audit_times = {"first_load": "created_at", "writing_load": "updated_at"}
     batches = {table: rows.withColumnsRenamed(audit_times) for table, rows in states.items()}
-    return store_batches(target, batches, load_id, {EVENTS: refused})
+    return store_delivery(target, raw, batches, refused, load_id)
 
 
 def load_folders(
@@ -69,9 +69,10 @@ def load_folders(
     running in that sort order. Rows of other folders, subfolders too, are not loaded.
     """
     settings = Settings(F.col("source_name"), F.col("therapeutic_area"))
-    states, refused = _end_states(_with_configs(raw, configs), target, settings)
+    tagged = _with_configs(raw, configs)
+    states, refused = _end_states(tagged, settings)
     states = dict(zip(states, materialize_all(*states.values())))
-    outcomes = store_batches(target, stamp_all(states, run_time), load_id, {EVENTS: refused})
+    outcomes = store_delivery(target, tagged, stamp_all(states, run_time), refused, load_id)
     return FolderLoads(outcomes, key_listing(states, "load_count"))
 
 
@@ -85,15 +86,12 @@ def _with_configs(raw: DataFrame, configs: DataFrame) -> DataFrame:
     return located.join(F.broadcast(loads), "folder_path")
 
 
-def _end_states(
-    tagged: DataFrame, target: Target, settings: Settings
-) -> tuple[dict[Table, DataFrame], int]:
-    """Quarantine the rejects; give each table's end state and the number of refused events."""
+def _end_states(tagged: DataFrame, settings: Settings) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """What the loads leave in each table, and the events that any of them refuses."""
     built = build_tables(roster_entries(tagged, settings), within=["load"])
     built[EVENTS], refused = split_refused(materialize(conform(built[EVENTS], EVENTS)))
     refused_once = first_row_per_key(refused, [EVENTS.key], ["load"])
-    refused_rows = quarantine_rejects(target, tagged, refused_once)
-    return {table: _end_state(table, rows) for table, rows in built.items()}, refused_rows
+    return {table: _end_state(table, rows) for table, rows in built.items()}, refused_once
 
 
 def _end_state(table: Table, rows: DataFrame) -> DataFrame:

@@ -72,9 +72,9 @@ def stage_rows(raw: DataFrame) -> DataFrame:
     return distinct_rows(filled.select(*POSITION, *STAGED_CELLS), POSITION)
 
 
-def nameless_rows(rows: DataFrame) -> DataFrame:
-    """The conformed rows that say something, but not about whom."""
-    return drop_blank_rows(rows.where(F.col("hcp_full_name").isNull()))
+def nameless_rows(raw: DataFrame) -> DataFrame:
+    """The rows that say something, but not about whom, with their cells conformed."""
+    return drop_blank_rows(conform_cells(raw).where(F.col("hcp_full_name").isNull()))
 
 
 @cache

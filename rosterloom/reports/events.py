@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.operators.ranking import top_rows
-from rosterloom.operators.skew import HotKeys
-from rosterloom.reports.facts import appearances, chaired, event_facts
+from rosterloom.operators.skew import HotKeys, lookup
+from rosterloom.reports.facts import appearances, chaired, seats_and_facts
 from rosterloom.schema import NAME_PARTS, PROFILE_ID
 from rosterloom.workspace import materialize
 
@@ -58,16 +58,12 @@ def topic_trends(memberships: DataFrame, events: DataFrame) -> DataFrame:
     Each window here spans one row for each four-digit year, and so does the broadcast.
     """
     period = ["topic", "event_year"]
-    volumes = (
-        event_facts(events)
-        .dropna(subset=period)
-        .groupBy(*period)
-        .agg(F.count("*").alias("event_count"))
-    )
+    seats, facts = seats_and_facts(memberships, events)
+    volumes = facts.dropna(subset=period).groupBy(*period).agg(F.count("*").alias("event_count"))
     year_totals = volumes.groupBy("event_year").agg(F.sum("event_count").alias("year_total"))
     debut = F.min("event_year").over(Window.partitionBy("topic", "source_id"))
     faculty = (
-        appearances(memberships, events)
+        lookup(seats, facts, ["member_of"])
         .select(*period, "source_id")
         .dropna()
         .distinct()

@@ -34,11 +34,18 @@ def chaired() -> Column:
     return F.bool_or(F.col("designation").contains("chair")).alias("chaired")
 
 
-def appearances(memberships: DataFrame, events: DataFrame, *measures: Column) -> DataFrame:
-    """One row for each person and event, with the event's facts and any aggregates of the roles.
+def seats_and_facts(
+    memberships: DataFrame, events: DataFrame, *measures: Column
+) -> list[DataFrame]:
+    """One row for each person and event with any aggregates of their roles, and the event facts.
 
-    Repeated memberships change nothing. A large congress is spread over many tasks.
+    Both are materialized. Repeated memberships change nothing.
     """
     seat = ["member_of", "source_id"]
     seats = memberships.groupBy(*seat).agg(*measures) if measures else memberships[seat].distinct()
-    return lookup(*materialize_all(seats, event_facts(events)), ["member_of"])
+    return materialize_all(seats, event_facts(events))
+
+
+def appearances(memberships: DataFrame, events: DataFrame, *measures: Column) -> DataFrame:
+    """The seats with the facts of their events. A large congress is spread over many tasks."""
+    return lookup(*seats_and_facts(memberships, events, *measures), ["member_of"])

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from rosterloom.functions.text import strip
 from rosterloom.functions.validity import valid_year
 from rosterloom.operators.rows import union_all
-from rosterloom.operators.skew import HotKeys
+from rosterloom.operators.skew import HotKeys, lookup
 from rosterloom.operators.substrings import terms_in_texts
 from rosterloom.plans.staging import without_repeats
-from rosterloom.reports.facts import appearances, event_facts, roles
+from rosterloom.reports.facts import appearances, roles, seats_and_facts
 from rosterloom.workspace import materialize_all
 
 
 def sponsor_activity_rollup(memberships: DataFrame, events: DataFrame) -> DataFrame:
     """Events, memberships and distinct people by sponsor and year, by sponsor, and in total."""
+    seats, facts = seats_and_facts(memberships, events, roles())
     activity = union_all(
         [
-            event_facts(events).withColumn("events", F.lit(1)),
-            appearances(memberships, events, roles()),
+            facts.withColumn("events", F.lit(1)),
+            lookup(seats, facts, ["member_of"]),
             # A rollup of no rows has no total; this row gives it one and counts for nothing.
             events.sparkSession.range(1).select(F.lit(0).alias("events")),
         ]

@@ -38,10 +38,11 @@ class Quarantine(ParquetStore):
         return self._add(UNREADABLE_FILES, unreadable)
 
     def add_nameless_rows(self, rows: DataFrame) -> int:
-        """Keep conformed rows without a name, with the place where each was typed."""
-        labels = {"row_id": fingerprint(*POSITION, *STAGED_CELLS), "reason": F.lit("missing_name")}
-        distinct = rows.select(*POSITION, *STAGED_CELLS).distinct()
-        return self._add(NAMELESS_ROWS, distinct.withColumns(labels))
+        """Keep each different conformed row without a name, with where it was first typed."""
+        first = F.min(F.struct(*POSITION, *STAGED_CELLS)).alias("first")
+        distinct = rows.groupBy(fingerprint(*STAGED_CELLS).alias("row_id")).agg(first)
+        reason = F.lit("missing_name").alias("reason")
+        return self._add(NAMELESS_ROWS, distinct.select("row_id", reason, "first.*"))
 
     def add_refused_events(self, events: DataFrame) -> int:
         """Keep conformed events that have a ``violation``."""

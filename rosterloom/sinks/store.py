@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +54,26 @@ class Store(ABC):
         """Add the rows with new keys and replace the others, except for their ``created_at``."""
         return self._write(table, batch, update=True)
 
-    def load(self, table: Table, batch: DataFrame) -> int:
-        """Insert absent rows or upsert, as the table prescribes. Repeating it adds no row."""
-        return self._write(table, batch, update=not table.insert_only)
+    def load(self, table: Table, batch: DataFrame, wait: Callable[[], None] | None = None) -> int:
+        """Insert absent rows or upsert, as the table prescribes. Repeating it adds no row.
+
+        ``wait`` is called once the batch is computed and checked, and holds back the write.
+        """
+        return self._write(table, batch, update=not table.insert_only, wait=wait)
 
     def _write(
-        self, table: Table, batch: DataFrame, update: bool, taken: DataFrame | None = None
+        self,
+        table: Table,
+        batch: DataFrame,
+        update: bool,
+        taken: DataFrame | None = None,
+        wait: Callable[[], None] | None = None,
     ) -> int:
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
         with cached(batch.selectExpr(*typed)) as rows:
             row_count = require_valid(rows, table, taken)
+            if wait:
+                wait()
             if row_count:
                 self._merge(table, rows, row_count, update)
         return row_count

@@ -86,7 +86,7 @@ def maintain_profiles(
         {"transaction_id": keys.profile_key(), "source_url": F.col("page.source_url")}
         | {part: null_if_empty(f"name.{part}") for part in NAME_PARTS}
     )
-    rejects = nameless_rows(conform_cells(raw)).writeStream.foreachBatch(
+    rejects = nameless_rows(raw).writeStream.foreachBatch(
         lambda rows, _: target.quarantine.add_nameless_rows(rows)
     )
     return [

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -89,10 +89,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """Submit one Spark action for each of a few items at once, so that they share the cluster."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(len(items) or 1) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items

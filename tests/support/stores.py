@@ -10,10 +10,9 @@ class FlakyStore(ParquetStore):
         super().__init__(*arguments)
         self.log = []
 
-    def load(self, table, batch):
+    def _merge(self, table, *details):
         self.log.append(("begin", table))
         if table is schema.CONTACTS:
             raise OSError("no space left")
-        row_count = super().load(table, batch)
+        super()._merge(table, *details)
         self.log.append(("end", table))
-        return row_count
