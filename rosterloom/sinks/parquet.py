@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom import files
@@ -136,7 +136,7 @@ def _live(versions: list[_Version]) -> list[_Version]:
 def _overlay(table: Table, batch: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Join by key. Batch values win, nulls included, but a stored row keeps its ``created_at``."""
 
-    def merged(name: str):
+    def merged(name: str) -> Column:
         winner, other = ("stored", "batch") if name == "created_at" else ("batch", "stored")
         has_row = F.col(f"{winner}.{table.key}").isNotNull()
         return F.when(has_row, F.col(f"{winner}.{name}")).otherwise(F.col(f"{other}.{name}"))

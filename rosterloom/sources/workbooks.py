@@ -8,9 +8,10 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from rosterloom import files
 from rosterloom.schema import CELL_NAMES, POSITION, RAW_CELLS
@@ -74,7 +75,7 @@ def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
     return _passed_over(_file_tree(spark.read, folder), folder)
 
 
-def _file_tree(reader, folder: str) -> DataFrame:
+def _file_tree(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     # Without recursive lookup, a subfolder named like "year=2021" would hide the files beside it.
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.option("recursiveFileLookup", True).load(files.literal(folder))

@@ -12,11 +12,12 @@ import posixpath
 import zipfile
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from itertools import islice
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
 import pyarrow as pa
 
-# Each file gives one record with row_no 0 that describes it, then one record for each row.
+# Each file gives one record for each row, and one with row_no 0 that describes the file.
 RECORD_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -33,52 +34,51 @@ _RECORDS_PER_BATCH = 2_000
 
 def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``file_path`` and ``file_bytes`` into batches of records."""
-    pending = []
     for batch in batches:
-        for path, content in zip(batch["file_path"], batch["file_bytes"]):
-            for record in _records(path.as_py(), content.as_py()):
-                pending.append(record)
-                if len(pending) == _RECORDS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, RECORD_SCHEMA)
-                    pending = []
-    yield pa.RecordBatch.from_pylist(pending, RECORD_SCHEMA)
+        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"].to_pylist()):
+            try:
+                # A sheet is read to its end first, so that a damaged file gives no rows at all.
+                unpacked = list(_in_batches(_records(path, content)))
+            except MemoryError:
+                raise
+            except Exception as error:
+                reason = f"{type(error).__name__}: {error}"
+                unpacked = _in_batches(iter([{"file_path": path, "row_no": 0, "error": reason}]))
+            yield from unpacked
+
+
+def _in_batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(records, _RECORDS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, RECORD_SCHEMA)
 
 
 def _records(path: str, content: bytes | None) -> Iterator[dict]:
-    try:
-        if not content:
-            raise EOFError("the file is empty, or its name hides it from Spark")
-        # The sheet is read to its end first, so that a damaged file gives no rows at all.
-        sheet_count, rows = _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
-    except MemoryError:
-        raise
-    except Exception as error:
-        yield {"file_path": path, "row_no": 0, "error": f"{type(error).__name__}: {error}"}
-        return
+    if not content:
+        raise EOFError("the file is empty, or its name hides it from Spark")
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    book = _linked_parts(archive, "")["officeDocument"]
+    tabs = fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
     leftmost = {}
-    for column, header in sorted(rows.pop(1, {}).items()):
-        leftmost.setdefault(header, column)
-    yield {"file_path": path, "row_no": 0, "headers": list(leftmost), "sheet_count": sheet_count}
-    for number, row in rows.items():
-        cells = [(header, row[column]) for header, column in leftmost.items() if column in row]
-        yield {"file_path": path, "row_no": number - 1, "cells": cells}
+    for number, row in _rows(archive, book, tabs[0]):
+        if number == 1:
+            for column, header in sorted(row.items()):
+                leftmost.setdefault(header, column)
+        elif cells := [(name, row[column]) for name, column in leftmost.items() if column in row]:
+            yield {"file_path": path, "row_no": number - 1, "cells": cells}
+    yield {"file_path": path, "row_no": 0, "headers": list(leftmost), "sheet_count": len(tabs)}
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> tuple[int, dict[int, dict[int, str]]]:
-    """The number of sheets, and the first tab's filled cells by row and column number."""
-    book = _linked_parts(archive, "")["officeDocument"]
+def _rows(archive: zipfile.ZipFile, book: str, tab: Element) -> Iterator[tuple[int, dict]]:
+    """Each row's number, with the text of its filled cells by column number."""
     parts = _linked_parts(archive, book)
-    tabs = fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
-    (link,) = (value for name, value in tabs[0].items() if name.endswith("}id"))
+    (link,) = (value for name, value in tab.items() if name.endswith("}id"))
     shared = []
     if "sharedStrings" in parts:
         shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
-    rows, number = {}, 0
+    number = 0
     for row in _elements(archive, parts[link], "row"):
         number = int(row.get("r", number + 1))
-        if cells := dict(_filled_cells(row, shared)):
-            rows[number] = cells
-    return len(tabs), rows
+        yield number, dict(_filled_cells(row, shared))
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

@@ -27,6 +27,8 @@ def load_arriving_workbooks(
 
     If a table fails, the others still load and the stream then stops without marking the batch as
     done. On restart the batch is the same load again, and finishes the tables that are missing.
+
+    Spark looks at each file name once, so move a workbook into the folder only when it is complete.
     """
     spark = target.store.spark
 

@@ -9,11 +9,12 @@ from rosterloom.operators.skew import ROWS_PER_SLICE_SETTING
 from rosterloom.session import build_session
 from tests.support import awkward
 
-# A few rows make a key hot, nothing is broadcast unasked, a cross join is an error, and local time
-# is far from UTC.
+# A few rows make a key hot, nothing is broadcast unasked, partitions are never merged, a cross join
+# is an error, and local time is far from UTC.
 HOSTILE_SETTINGS = {
     ROWS_PER_SLICE_SETTING: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.crossJoin.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }

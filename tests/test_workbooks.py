@@ -66,6 +66,12 @@ def test_cells_are_placed_by_their_addresses_and_the_leftmost_header_wins(spark)
     assert tuples(rows.select("row_no", "city", "year", "npi")) == [(3, None, "1", "3")]
 
 
+def test_a_long_sheet_is_read_whole_or_not_at_all(spark):
+    sheet = text_row("City") + text_row("Paris") * 5_000
+    rows = unpack(spark, whole=workbook(sheet), unfinished=workbook(sheet + "<row>")).rows
+    assert tuples(rows.select(*POSITION)) == [("whole", number) for number in range(1, 5_001)]
+
+
 def test_header_audit_describes_odd_and_broken_files(spark):
     kept = [header for header in CELL_NAMES if header not in ("email", "Notes")]
     every_header = "|".join(sorted(CELL_NAMES))
