@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.operators.rows import union_all
+from rosterloom.operators.skew import HotKeys
 from rosterloom.workspace import materialize, side_by_side
 
 Learner = Callable[[DataFrame, DataFrame], DataFrame]
@@ -23,6 +24,7 @@ FOLDS = 5
 
 # Terms are hashed to this many numbers, which bounds the terms of any amount of text.
 _TERM_NUMBERS = 1 << 20
+_FEW_TEXTS = 100
 
 # A text model holds one weight for each hashed feature and class. A label is a class if it has at
 # least 1/_MAX_CLASSES of the training weight, so the model's size is bounded too.
@@ -76,10 +78,34 @@ def learn_chance(training: DataFrame, rows: DataFrame) -> DataFrame:
 
 def terms_of(text: Column | str) -> Column:
     """The distinct words and pairs of adjacent words in a whole text, as hashed numbers."""
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-    pairs = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(?=(\p{L}++\P{L}++\p{L}+))"), 1)
-    numbers = F.transform(F.concat(words, pairs), lambda term: F.pmod(F.hash(term), _TERM_NUMBERS))
-    return F.array_distinct(numbers)
+
+    def numbers(words: Column) -> Column:
+        singles = F.transform(words, lambda word: F.pmod(F.hash(word), _TERM_NUMBERS))
+        pairs = F.transform(
+            words, lambda word, place: F.pmod(F.hash(word, F.get(words, place + 1)), _TERM_NUMBERS)
+        )
+        return F.array_union(singles, pairs)
+
+    # Passing the words through a one-item array splits the text once instead of once for each word.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)), numbers)[0]
+
+
+def pooled_terms(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """Each ``key`` with the distinct terms of all its texts as ``features``.
+
+    A few texts are pooled as whole arrays. The terms of very many are pooled one by one, which is
+    slower but never holds a term twice.
+    """
+    terms = materialize(texts.select(key, terms_of(text).alias("terms")))
+    wordy = terms.groupBy(key).count().where(F.col("count") > _FEW_TEXTS)
+    hot = HotKeys(terms, [key])
+    few = hot.join(terms, wordy, "left_anti")
+    many = hot.join(terms, wordy, "left_semi").select(key, F.explode_outer("terms").alias("term"))
+    return (
+        few.groupBy(key)
+        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("features"))
+        .union(many.groupBy(key).agg(F.collect_set("term")))
+    )
 
 
 def label_sets(labels: DataFrame, key: str, name: str) -> DataFrame:

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import stripped_or_null
-from rosterloom.models.learning import cross_fit, label_sets, learn_text_label, terms_of
+from rosterloom.models.learning import (
+    cross_fit,
+    label_sets,
+    learn_text_label,
+    pooled_terms,
+    terms_of,
+)
 from rosterloom.workspace import materialize
 
 
 def specialty_from_biography(biographies: DataFrame, specializations: DataFrame) -> DataFrame:
     """A specialty for each person with a biography, learned from other people's biographies."""
     known = materialize(specializations.select("source_id", "specialization"))
-    texts = (
-        biographies.dropna(subset="overview")
-        .select("source_id", F.explode_outer(terms_of("overview")).alias("term"))
-        .groupBy("source_id")
-        .agg(F.collect_set("term").alias("features"))
-    )
+    texts = pooled_terms(biographies.dropna(subset="overview"), "source_id", "overview")
     examples = texts.join(label_sets(known, "source_id", "specialization"), "source_id", "left")
     predicted = cross_fit(examples, "source_id", learn_text_label)
     labelled = known.select("source_id", F.lit(True).alias("has_label")).distinct()

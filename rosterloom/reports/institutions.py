@@ -47,18 +47,18 @@ def specialty_coverage(
     specializations: DataFrame, affiliations: DataFrame, institutions: DataFrame
 ) -> DataFrame:
     """The people and institutions of each specialty in each country and state."""
-    staff, specialties = materialize_all(
-        workplaces(affiliations), specializations.select("source_id", "specialization")
-    )
     regions = institutions.select("affiliation_id", F.struct("country", "state").alias("region"))
-    located = materialize(lookup(staff, regions, ["affiliation_id"]))
-    # A null specialty stands for "any", which counts a region's people in the same aggregate.
+    located = lookup(*materialize_all(workplaces(affiliations), regions), ["affiliation_id"])
+    specialties = specializations.select("source_id", "specialization")
+    # Null stands for "any". Each person gets one such row in each of their regions and one among
+    # their specialties, so a single aggregate counts people and gives the regions' totals too.
+    located = union_all([located, located.select("source_id", "region").distinct()])
     specialties = union_all([specialties, specialties.select("source_id").distinct()])
     counts = materialize(
-        expand(located, specialties, ["source_id"])
+        expand(*materialize_all(located, specialties), ["source_id"])
         .groupBy("region", "specialization")
         .agg(
-            F.count_distinct("source_id").alias("people_count"),
+            F.count_if(F.col("affiliation_id").isNull()).alias("people_count"),
             F.count_distinct("affiliation_id").alias("institution_count"),
         )
     )

@@ -104,6 +104,17 @@ def test_terms_come_from_the_whole_of_a_long_text(spark):
     assert texts.select(F.sort_array(learning.terms_of("text"))).distinct().count() == 1
 
 
+@pytest.mark.usefixtures("hostile_session")
+def test_few_texts_and_very_many_pool_to_the_same_terms(spark):
+    texts = ["treats lungs", "leads trials", "42"]
+    rows = [("few", text) for text in texts] + [("many", text) for text in texts * 200]
+    pooled = learning.pooled_terms(frame(spark, "id text", [*rows, ("none", "?")]), "id", "text")
+    terms = dict(tuples(pooled.select("id", F.sort_array("features"))))
+    words, pairs = 4, 2
+    assert terms["few"] == terms["many"] and len(terms["few"]) == words + pairs
+    assert terms["none"] == []
+
+
 def test_suggestions_are_new_complete_and_beat_popularity(spark, data_dir, learnable):
     facts = {event["member_of"]: event for event in stated(data_dir, "event_facts")}
     history, future = defaultdict(set), defaultdict(set)
