@@ -60,17 +60,15 @@ def similar_name_pairs(profiles: DataFrame, affiliations: DataFrame) -> DataFram
         workplaces(affiliations),
     )
     namesakes = named.groupBy("name").count().where(F.col("count") > 1)
-    names = (
+    names, people = materialize_all(
         near_pairs(named, "name", block=F.lit(0))
         .drop("block")
         .union(namesakes.select("name", "name", F.lit(0)))
-        .toDF("name", "other_name", "distance")
-    )
-    people = materialize(
+        .toDF("name", "other_name", "distance"),
         named.join(staff.groupBy("source_id").count(), "source_id", "left")
         .fillna(0)
         .withColumnRenamed("count", "workplaces")
-        .select("name", F.struct("source_id", "name", "workplaces").alias("one"))
+        .select("name", F.struct("source_id", "name", "workplaces").alias("one")),
     )
     halves = materialize(expand(people, names, ["name"]).drop("name"))
     first, second = F.least("one", "other"), F.greatest("one", "other")
