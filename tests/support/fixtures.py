@@ -9,6 +9,9 @@ from rosterloom.operators.skew import ROWS_PER_SLICE_SETTING
 from rosterloom.session import build_session
 from tests.support import awkward
 
+# The tests run thousands of tiny jobs, which leave much generated code and little live data.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 # A few rows make a key hot, nothing is broadcast unasked, partitions are never merged, a cross join
 # is an error, and local time is far from UTC.
 HOSTILE_SETTINGS = {
@@ -46,7 +49,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
