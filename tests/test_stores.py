@@ -157,6 +157,14 @@ def test_a_batch_that_the_database_refuses_leaves_no_row(spark, jdbc_store):
     assert jdbc_store.read(PAGES).count() == 0
 
 
+def test_a_refused_insert_also_undoes_the_updates_of_its_batch(spark, jdbc_store):
+    jdbc_store._execute("ALTER TABLE pages ADD CHECK (\"id\" <> 'm')")
+    jdbc_store.upsert(PAGES, pages(spark, MONDAY, ("a", "1")))
+    with pytest.raises(Py4JJavaError):
+        jdbc_store.upsert(PAGES, pages(spark, TUESDAY, *((key, "2") for key in "abcdmwxyz")))
+    assert tuples(jdbc_store.read(PAGES)) == [("a", "1", MONDAY, MONDAY)]
+
+
 def test_creating_tables_again_keeps_their_rows(spark, jdbc_store):
     jdbc_store.upsert(PAGES, pages(spark, MONDAY, ("a", "1")))
     jdbc_store.create_tables([PAGES])
