@@ -22,6 +22,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of ``path``."""
     system, location = _locate(spark, path)
@@ -35,11 +41,16 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a new small text file that gets its name only once it is complete."""
+    write_bytes(spark, folder, name, text.encode())
+
+
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Write a new small file that gets its name only once it is complete."""
     system, draft = _locate(spark, f"{folder}/.{name}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, _locate(spark, f"{folder}/{name}")[1]):
