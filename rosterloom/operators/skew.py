@@ -95,6 +95,14 @@ class HotKeys:
         joined = self.spread(rows, spread_by).join(self.copy(partners), self._on + self.salts, how)
         return joined.drop(*self.salts)
 
+    def cold(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not hot."""
+        return self._filtered(rows, "left_anti") if self.salts else rows
+
+    def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is hot."""
+        return self._filtered(rows, "left_semi") if self.salts else rows.limit(0)
+
     @contextmanager
     def pinned(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """Shuffle ``rows`` once for a loop. Gives an inner join that moves only the partners."""
@@ -102,6 +110,10 @@ class HotKeys:
         with cached(self.spread(rows).repartition(*on)) as placed:
             yield lambda partners: placed.join(self.copy(partners).hint("shuffle_hash"), on)
 
+    def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
+        is_listed = F.xxhash64(*self._on) == F.col("_key_hash")
+        return rows.join(F.broadcast(self._slices), is_listed, how)
+
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         return (
             rows.withColumn("_key_hash", F.xxhash64(*self._on))
@@ -116,13 +128,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return HotKeys(rows, on).join(rows, table, how)
 
 
-def expand(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A many-to-many inner join in which either side may be skewed. Both are read twice.
+def tiles(
+    left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a many-to-many match, which are read twice, and the keys to match them on.
 
     Both sides of a hot key are sliced, and each pair of slices is a tile that any task can take.
     """
     spark = left.sparkSession
-    slice_rows = max(rows_per_slice(spark) // _FAN_OUT_DIVISOR, 1)
+    slice_rows = slice_rows or max(rows_per_slice(spark) // _FAN_OUT_DIVISOR, 1)
     sides = {"_left_salt": left, "_right_salt": right}
     on_left, on_right = side_by_side(
         spark, lambda salt: HotKeys(sides[salt], on, slice_rows, salt), sides
@@ -131,8 +145,14 @@ def expand(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     left, right = on_right.copy(on_left.spread(left)), on_left.copy(on_right.spread(right))
     if salts:
         # A fixed number of partitions keeps small tiles with large outputs from being merged.
-        left = left.repartition(shuffle_partitions(spark), *on, *salts).hint("merge")
-    return left.join(right, [*on, *salts]).drop(*salts)
+        left = left.repartition(shuffle_partitions(spark), *on, *salts)
+    return left, right, [*on, *salts]
+
+
+def expand(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join in which either side may be skewed. Both are read twice."""
+    left, right, keys = tiles(left, right, on)
+    return (left if keys == list(on) else left.hint("merge")).join(right, keys)
 
 
 def with_group_totals(rows: DataFrame, on: Sequence[str], *aggregates: Column) -> DataFrame:

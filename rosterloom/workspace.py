@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -22,6 +22,9 @@ from rosterloom import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without it, Spark keeps the shuffle files of a finished step until it next collects garbage.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -72,10 +75,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and gives the optimiser
     the true size of the result.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation of many steps, and free all else that it wrote."""
     path = scratch_path(spark, "step")
+    with scratch_scope(spark), session_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
+        return _written(compute(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.literal(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

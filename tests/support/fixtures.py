@@ -1,12 +1,12 @@
 """The session and the data folders that tests share."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from rosterloom.operators.skew import ROWS_PER_SLICE_SETTING
 from rosterloom.session import build_session
+from rosterloom.workspace import session_settings
 from tests.support import awkward
 
 # The tests run thousands of tiny jobs, which leave much generated code and little live data.
@@ -26,22 +26,6 @@ HOSTILE_SETTINGS = {
 FOLDER_SETTINGS = {"medium_dir": {}, "awkward_dir": HOSTILE_SETTINGS, "empty_dir": {}}
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings inside the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="session")
 def spark():
     return build_session(
@@ -65,6 +49,8 @@ def hostile_session(spark):
 
 @pytest.fixture(scope="session")
 def medium_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
