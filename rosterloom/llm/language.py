@@ -61,8 +61,10 @@ def identify_languages(docs: DataFrame, model: SubwordModel, min_score: float =
         parts = tasks.text_slices(texts)
         return pa.concat_arrays([_predict(shared.value, texts[part]) for part in parts])
 
-    found = predict("text")
-    return docs.withColumns(
+    # The mark keeps the optimiser from predicting a second time for a later filter.
+    predicted = docs.withColumn("lang_pred", predict.asNondeterministic()("text"))
+    found = F.col("lang_pred")
+    return predicted.withColumns(
         {"lang_pred": found.lang_pred, "score": found.score, "rejected": found.score <= min_score}
     )
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterloom.llm import language, packing, pii, token_files
+from rosterloom.llm import (
+    contamination,
+    language,
+    lines,
+    near_duplicates,
+    packing,
+    pii,
+    token_files,
+)
 from rosterloom.llm.pii_parsers import SHAPE_KINDS
 from rosterloom.llm.tokens import tokenizer_file
 from rosterloom.sources.dataset import read_table
@@ -33,6 +41,19 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, data_dir, "documents"))
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked at a Jaccard similarity of 85%."""
+    similarity = near_duplicates.Similarity(percent=85, max_miss=1e-5)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, similarity)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or within two edits."""
+    cleaned = lines.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four plain kinds."""
 
@@ -61,6 +82,18 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks items of the benchmark, and how fully."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination.flag_documents(docs, benchmark_leaks(spark, docs, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The items of a data folder's benchmark that each of ``docs`` leaks."""
+    items = contamination.split_items(read_table(spark, data_dir, "benchmark"))
+    return contamination.find_leaks(docs, items)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` with their places, and with a checksum instead of their ids."""
     pieces = packing.token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
