@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.llm import (
+    chat,
     contamination,
     language,
     lines,
     near_duplicates,
+    neighbours,
     packing,
     pii,
     token_files,
+    warc,
+    web_archive,
 )
 from rosterloom.llm.pii_parsers import SHAPE_KINDS
 from rosterloom.llm.tokens import tokenizer_file
@@ -82,12 +88,41 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings to each one whose id is a multiple of fifty."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), queries, k=5)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks items of the benchmark, and how fully."""
     docs = read_table(spark, data_dir, "documents")
     return contamination.flag_documents(docs, benchmark_leaks(spark, docs, data_dir))
 
 
+def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as rebuilt from a freshly written content-addressed archive."""
+    folder = scratch_path(spark, "archive")
+    pages = read_table(spark, data_dir, "pages")
+    web_archive.archive_pages(pages, folder, datetime.now(timezone.utc))
+    head = F.col("head")
+    return web_archive.read_archive(spark, folder).select(
+        warc.page_id_in(warc.field(head, "WARC-Record-ID")).alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        warc.field(head, "WARC-Type").alias("record_type"),
+        warc.page_id_in(warc.field(head, "WARC-Refers-To")).alias("refers_to"),
+        F.crc32("record").alias("record_crc32"),
+    )
+
+
+def formatted_chat_summaries(turns: DataFrame) -> DataFrame:
+    """Counts and digests of each conversation of plain texts, as read back once formatted."""
+    formatted = chat.format_conversations(chat.as_text_parts(turns), tokenizer_file(TOKENIZER))
+    return chat.read_back(formatted)
+
+
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The items of a data folder's benchmark that each of ``docs`` leaks."""
     items = contamination.split_items(read_table(spark, data_dir, "benchmark"))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 from urllib.parse import quote
 
 import numpy as np
@@ -29,6 +30,7 @@ from rosterloom.workspace import scratch_path
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[object]
+Item = TypeVar("Item")
 
 # Vectorised text code needs some twenty times the size of its input as working memory.
 SLICE_BYTES = 1 << 21
@@ -104,6 +106,19 @@ def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return run_offsets(*(batch[key].to_numpy() for key in keys))
 
 
+def in_lots(items: Iterable[Item], size: Callable[[Item], int]) -> Iterator[list[Item]]:
+    """Lists of consecutive items whose sizes add up to about ``SLICE_BYTES``."""
+    lot, total = [], 0
+    for item in items:
+        lot.append(item)
+        total += size(item)
+        if total >= SLICE_BYTES:
+            yield lot
+            lot, total = [], 0
+    if lot:
+        yield lot
+
+
 def as_columns(records: Sequence[Sequence[object]]) -> Columns:
     """Turn one or more rows into columns."""
     return [list(column) for column in zip(*records)]
@@ -122,6 +137,12 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
     return system.open_input_file(f"{path}/{name}")
 
 
+def rename_file(folder: str, name: str, new_name: str) -> None:
+    """Give a file that this task has written its final name."""
+    system, path = _locate(folder)
+    system.move(f"{path}/{name}", f"{path}/{new_name}")
+
+
 def _locate(folder: str) -> tuple[FileSystem, str]:
     scheme, _, rest = folder.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
