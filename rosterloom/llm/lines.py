@@ -40,8 +40,8 @@ def remove_repeated_lines(
     removals = distill(docs.sparkSession, lambda: _removals(_lines(docs), max_edits, min_length))
     # The removals travel under the name of a result column, with which nothing can clash.
     kept_columns = docs.drop("n_lines", "n_exact", "n_near")
-    found = F.col("n_near")
-    packed = removals.select(F.struct("*").alias("n_near"))
+    found = F.col("n_lines")
+    packed = removals.select(F.struct("*").alias("n_lines"))
     return kept_columns.join(packed, _document() == found.document, "left").withColumns(
         {
             "text": F.when(found.isNull(), F.col("text")).otherwise(_without(found.numbers)),
