@@ -27,6 +27,9 @@ _FAN_OUT_DIVISOR = 10
 # joins unsliced.
 MAX_HOT_KEYS = 10_000
 
+# This many digests make a hash table of about 30 MB.
+MAX_BROADCAST_KEYS = 200_000
+
 
 def rows_per_slice(spark: SparkSession) -> int:
     """The most rows of one key that the session leaves to a single task."""
@@ -38,6 +41,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(key_count: int) -> bool:
+    """Whether that many keys may be sent to every executor."""
+    return key_count <= MAX_BROADCAST_KEYS
+
+
+def as_hash_side(keys: DataFrame, most: int) -> DataFrame:
+    """Mark at most ``most`` keys as the side of a join to look up, so the other is not sorted."""
+    return keys.hint("broadcast" if fits_broadcast(most) else "shuffle_hash")
+
+
 class HotKeys:
     """The keys that are too frequent in ``rows`` for one task, and how to slice each of them.
 
@@ -152,7 +165,8 @@ def tiles(
 def expand(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A many-to-many inner join in which either side may be skewed. Both are read twice."""
     left, right, keys = tiles(left, right, on)
-    return (left if keys == list(on) else left.hint("merge")).join(right, keys)
+    salts = keys[len(on) :]
+    return (left.hint("merge") if salts else left).join(right, keys).drop(*salts)
 
 
 def with_group_totals(rows: DataFrame, on: Sequence[str], *aggregates: Column) -> DataFrame:
