@@ -87,9 +87,9 @@ def _groups(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFr
     sets = materialize(_full_sets(docs, members, similarity))
     load = F.greatest(F.lit(1 / sizes.block_sets), F.col("n_shingles") / sizes.block_shingles)
     links = link_groups(sets, F.least(load, F.lit(1)), partial(connect_similar, similarity.percent))
-    components = materialize(named.join(smallest_reachable(links, sizes.links), "node"))
+    components = materialize(named.join(smallest_reachable(links, sizes.links), "node", "left"))
 
-    component = F.coalesce("component", "doc_id")
+    component = F.coalesce("component", "node", "doc_id")
     return sketches.join(components, "fingerprint", "left").select(
         "doc_id",
         "n_shingles",
