@@ -23,9 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def workbooks_path(spark: SparkSession, data_dir: str) -> str:
-    """The table of packed workbooks if there is one, else the folder itself with loose files."""
-    packed = files.matching(spark, data_dir, "workbook_files.parquet")
+def workbooks_path(spark: SparkSession, data_dir: str, name: str = "workbook_files") -> str:
+    """The named table of packed workbooks if it is there, else the folder with its loose files."""
+    packed = files.matching(spark, data_dir, f"{name}.parquet")
     return packed[0] if packed else data_dir
 
 

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import posixpath
 from dataclasses import dataclass
-from urllib.parse import unquote, urlparse
+from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 
 from rosterloom import files
 from rosterloom.schema import CELL_NAMES, POSITION, RAW_CELLS
-from rosterloom.sources import xlsx
-from rosterloom.sources.arrivals import arriving_files
+from rosterloom.sources import folders, xlsx
 from rosterloom.workspace import materialize
 
 # Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(folders)
 cloudpickle.register_pickle_by_value(xlsx)
 
 # Cell texts that mean "no value": the ones that pandas' readers treat as missing.
@@ -45,7 +42,6 @@ MISSING_WORDS = (
 )
 
 _FILES_SCHEMA = "file_path string, file_bytes binary"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -55,49 +51,32 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     is the better form for millions of small files, as it spares listing and opening each one.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(_FILES_SCHEMA).parquet(files.literal(path))
+        return _on_every_core(spark.read.schema(_FILES_SCHEMA).parquet(files.literal(path)))
     return read_folder(spark, path)
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in ``folder``. Those that Spark's reader passes over have no bytes."""
-    tree = _file_tree(spark.read, folder)
-    return _direct_files(tree, folder).unionByName(_passed_over(tree, folder))
+    """Every file directly in ``folder``, whatever its name."""
+    return fetch_files(_listings(spark.range(0, 1, 1, 1), folder), folder)
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the files that arrive directly in ``folder``."""
-    return _direct_files(_file_tree(arriving_files(spark, files_per_batch), folder), folder)
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``file_path`` of each file that arrives directly in ``folder``, once."""
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _listings(ticks, folder).dropDuplicates()
 
 
-def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's reader skips: empty ones, and those whose name begins with "_"."""
-    return _passed_over(_file_tree(spark.read, folder), folder)
+def fetch_files(names: DataFrame, folder: str) -> DataFrame:
+    """Add ``file_bytes`` to each ``file_path`` of a folder, or else a ``read_error``."""
+    spark = names.sparkSession
+    fetch = partial(folders.fetch_files, files.qualified(spark, folder))
+    spread = names.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return spread.mapInArrow(fetch, from_arrow_schema(folders.FILES_SCHEMA))
 
 
-def _file_tree(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    # Without recursive lookup, a subfolder named like "year=2021" would hide the files beside it.
-    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.option("recursiveFileLookup", True).load(files.literal(folder))
-
-
-def _direct_files(tree: DataFrame, folder: str) -> DataFrame:
-    absolute = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
-    depth = files.depth(tree.sparkSession, folder) + 1
-    return tree.where(F.regexp_count(absolute, F.lit("/")) == depth).select(
-        F.substring_index("path", "/", -1).alias("file_path"), F.col("content").alias("file_bytes")
-    )
-
-
-def _passed_over(tree: DataFrame, folder: str) -> DataFrame:
-    spark = tree.sparkSession
-    depth = files.depth(spark, folder) + 1
-    indexed = (urlparse(uri).path for uri in tree.inputFiles())
-    paths = [unquote(path) for path in indexed if path.count("/") == depth]
-    names = map(posixpath.basename, paths + files.matching(spark, folder, "_*.*"))
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
-    skipped = listed.join(_direct_files(tree, folder), "file_path", "left_anti")
-    return skipped.withColumn("file_bytes", F.lit(None).cast("binary"))
+def _listings(requests: DataFrame, folder: str) -> DataFrame:
+    list_files = partial(folders.list_files, files.qualified(requests.sparkSession, folder))
+    return requests.mapInArrow(list_files, from_arrow_schema(folders.NAMES_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -109,7 +88,7 @@ class Sheets:
     @classmethod
     def unpack(cls, workbook_files: DataFrame) -> Sheets:
         """Unpack each file once and keep the result, as unpacking is by far the dearest step."""
-        records = _on_every_core(workbook_files.select("file_path", "file_bytes")).mapInArrow(
+        records = workbook_files.mapInArrow(
             xlsx.unpack_files, from_arrow_schema(xlsx.RECORD_SCHEMA)
         )
         present = F.map_filter("cells", lambda _, text: ~text.isin(*MISSING_WORDS))
@@ -122,6 +101,18 @@ class Sheets:
         """The position and the 23 known cells of each row in which one of them is filled."""
         return self.records.where("filled").select(*POSITION, *RAW_CELLS)
 
+    @property
+    def typed_cells(self) -> DataFrame:
+        """The known cells that are no plain text or number, with the text that is read for each."""
+        cells = self.records.select(*POSITION, F.inline("typed_cells"))
+        text = F.when(~F.col("text").isin(*MISSING_WORDS), F.col("text"))
+        return (
+            cells.where(F.col("header").isin(*CELL_NAMES))
+            .replace(CELL_NAMES, subset="header")
+            .select(*POSITION, "header", "kind", text)
+            .toDF(*POSITION, "column_name", "cell_kind", "cell_text")
+        )
+
     @property
     def layouts(self) -> DataFrame:
         """Each file's ``headers`` and ``sheet_count``, or the ``error`` that made it unreadable."""

@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
+from datetime import datetime, time, timedelta
 from decimal import Decimal
 from itertools import islice
 from xml.etree.ElementTree import Element, fromstring, iterparse
@@ -23,6 +27,7 @@ RECORD_SCHEMA = pa.schema(
         "file_path": pa.string(),
         "row_no": pa.int64(),
         "cells": pa.map_(pa.string(), pa.string()),
+        "typed_cells": pa.list_(pa.struct(dict.fromkeys(["header", "kind", "text"], pa.string()))),
         "headers": pa.list_(pa.string()),
         "sheet_count": pa.int32(),
         "error": pa.string(),
@@ -31,14 +36,38 @@ RECORD_SCHEMA = pa.schema(
 
 _RECORDS_PER_BATCH = 2_000
 
+# The built-in number formats that show a date or a time, East Asian and Thai ones included.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
+
+# What a format shows literally or not at all: quoted, escaped, padding and bracketed characters.
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+
+_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+# Day zero of the two date systems. The first allows for 29 February 1900, which spreadsheets count.
+_EPOCH_1900, _EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+
+# A cell's kind, which is None for plain text and numbers, and its text.
+_Cell = tuple[str | None, str | None]
+
+
+@dataclass(frozen=True)
+class _Book:
+    """What the cells of all sheets refer to."""
+
+    strings: list[str]
+    date_styles: set[str]
+    epoch: datetime
+
 
 def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``file_path`` and ``file_bytes`` into batches of records."""
+    """Turn batches of ``file_path``, ``file_bytes`` and any ``read_error`` into records."""
     for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"].to_pylist()):
+        for (file,) in (batch.slice(index, 1).to_pylist() for index in range(len(batch))):
+            path = file["file_path"]
             try:
                 # A sheet is read to its end first, so that a damaged file gives no rows at all.
-                unpacked = list(_in_batches(_records(path, content)))
+                unpacked = list(_in_batches(_records(path, _opened(file))))
             except MemoryError:
                 raise
             except Exception as error:
@@ -52,33 +81,52 @@ def _in_batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(some, RECORD_SCHEMA)
 
 
-def _records(path: str, content: bytes | None) -> Iterator[dict]:
-    if not content:
-        raise EOFError("the file is empty, or its name hides it from Spark")
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    book = _linked_parts(archive, "")["officeDocument"]
-    tabs = fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")
-    leftmost = {}
-    for number, row in _rows(archive, book, tabs[0]):
+def _opened(file: dict) -> zipfile.ZipFile:
+    if not file["file_bytes"]:
+        raise OSError(file.get("read_error") or "the file is empty")
+    return zipfile.ZipFile(io.BytesIO(file["file_bytes"]))
+
+
+def _records(path: str, archive: zipfile.ZipFile) -> Iterator[dict]:
+    main = _linked_parts(archive, "")["officeDocument"]
+    parts, workbook = _linked_parts(archive, main), fromstring(archive.read(main))
+    tabs, book = workbook.findall("{*}sheets/{*}sheet"), _read_book(archive, parts, workbook)
+    (link,) = (value for name, value in tabs[0].items() if name.endswith("}id"))
+    leftmost, number = {}, 0
+    for element in _elements(archive, parts[link], "row"):
+        number, row = int(element.get("r", number + 1)), dict(_filled_cells(element, book))
         if number == 1:
-            for column, header in sorted(row.items()):
-                leftmost.setdefault(header, column)
-        elif cells := [(name, row[column]) for name, column in leftmost.items() if column in row]:
-            yield {"file_path": path, "row_no": number - 1, "cells": cells}
+            for column, (_, header) in sorted(row.items()):
+                if header:
+                    leftmost.setdefault(header, column)
+        elif cells := [(name, *row[column]) for name, column in leftmost.items() if column in row]:
+            yield {
+                "file_path": path,
+                "row_no": number - 1,
+                "cells": [(name, text) for name, _, text in cells if text],
+                "typed_cells": [(name, kind, text) for name, kind, text in cells if kind],
+            }
     yield {"file_path": path, "row_no": 0, "headers": list(leftmost), "sheet_count": len(tabs)}
 
 
-def _rows(archive: zipfile.ZipFile, book: str, tab: Element) -> Iterator[tuple[int, dict]]:
-    """Each row's number, with the text of its filled cells by column number."""
-    parts = _linked_parts(archive, book)
-    (link,) = (value for name, value in tab.items() if name.endswith("}id"))
-    shared = []
+def _read_book(archive: zipfile.ZipFile, parts: dict[str, str], workbook: Element) -> _Book:
+    strings, date_styles = [], set()
     if "sharedStrings" in parts:
-        shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
-    number = 0
-    for row in _elements(archive, parts[link], "row"):
-        number = int(row.get("r", number + 1))
-        yield number, dict(_filled_cells(row, shared))
+        strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+    if parts.get("styles") in archive.namelist():
+        date_styles = _date_styles(fromstring(archive.read(parts["styles"])))
+    flags = (settings.get("date1904") for settings in workbook.findall("{*}workbookPr"))
+    from_1904 = any(flag in ("1", "true") for flag in flags)
+    return _Book(strings, date_styles, _EPOCH_1904 if from_1904 else _EPOCH_1900)
+
+
+def _date_styles(styles: Element) -> set[str]:
+    shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
+    for custom in styles.findall("{*}numFmts/{*}numFmt"):
+        for_positives = _FORMAT_LITERAL.sub("", custom.get("formatCode", "")).partition(";")[0]
+        shows_date[custom.get("numFmtId")] = not set("dmyhs").isdisjoint(for_positives.lower())
+    formats = (style.get("numFmtId") for style in styles.findall("{*}cellXfs/{*}xf"))
+    return {str(number) for number, format_id in enumerate(formats) if shows_date.get(format_id)}
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -100,24 +148,50 @@ def _elements(archive: zipfile.ZipFile, member: str, name: str) -> Iterator[Elem
                 element.clear()
 
 
-def _filled_cells(row: Element, shared: list[str]) -> Iterator[tuple[int, str]]:
+def _filled_cells(row: Element, book: _Book) -> Iterator[tuple[int, _Cell]]:
     namespace = row.tag.removesuffix("row")
     column = 0
     for cell in row.findall(f"{namespace}c"):
         column = _column_number(cell.get("r", "")) or column + 1
-        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-        if kind == "inlineStr":
+        stored_as, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
+        if stored_as == "inlineStr":
             value = "".join(map(_text, cell.findall(f"{namespace}is")))
-        elif not value or kind == "e":
-            continue
-        elif kind == "s":
-            value = shared[int(value)]
-        elif kind == "n":
-            value = _number_text(value)
-        elif kind == "b":
-            value = str(value == "1")
+        elif stored_as == "s" and value:
+            value = book.strings[int(value)]
         if value:
-            yield column, value
+            yield column, _decoded(value, stored_as, cell.get("s", "0"), book)
+
+
+def _decoded(value: str, stored_as: str, style: str, book: _Book) -> _Cell:
+    if stored_as == "n":
+        if style in book.date_styles:
+            with suppress(OverflowError):
+                days = float(value)
+                return _moment(book.epoch + timedelta(days), time_only=0 <= days < 1)
+        return None, _number_text(value)
+    if stored_as == "d":
+        return _iso_moment(value.removesuffix("Z"))
+    if stored_as == "b":
+        return "boolean", str(value in ("1", "true"))
+    if stored_as == "e":
+        return "error", None
+    if "_x" in value and _ESCAPE.search(value):
+        units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), value)
+        return "escaped", units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+    return None, value
+
+
+def _iso_moment(value: str) -> _Cell:
+    with suppress(ValueError, OverflowError):
+        return _moment(datetime.fromisoformat(value), time_only=False)
+    with suppress(ValueError):
+        return _moment(datetime.combine(_EPOCH_1900, time.fromisoformat(value)), time_only=True)
+    return "date", value
+
+
+def _moment(exact: datetime, time_only: bool) -> _Cell:
+    rounded = (exact + timedelta(seconds=0.5)).replace(microsecond=0, tzinfo=None)
+    return ("time", str(rounded.time())) if time_only else ("date", str(rounded))
 
 
 def _column_number(address: str) -> int:

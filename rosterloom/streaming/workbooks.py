@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterloom.plans.load import Target, load_rows, readable_rows
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings
 from rosterloom.sinks.journal import require_success
-from rosterloom.sources.workbooks import passed_over_files, watch_folder
+from rosterloom.sources.workbooks import fetch_files, watch_folder
 from rosterloom.streaming.running import Schedule
-from rosterloom.workspace import scratch_scope
+from rosterloom.workspace import materialize, scratch_scope
 
 # Spark sets this to a stream's id, which stays the same for as long as its checkpoint lives.
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
@@ -23,20 +26,27 @@ def load_arriving_workbooks(
     settings: Settings = DEFAULT_SETTINGS,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Run one load for each batch of new files in ``folder``.
+    """Load the new files of ``folder``, all at once or about ``files_per_batch`` at a time.
 
-    If a table fails, the others still load and the stream then stops without marking the batch as
-    done. On restart the batch is the same load again, and finishes the tables that are missing.
+    If a table fails, the others still load and the stream then stops without marking the files as
+    done. A load is named after its files. So a restart finishes just the missing tables, or, if
+    more files have come meanwhile, loads all of them, which stores nothing twice.
 
-    Spark looks at each file name once, so move a workbook into the folder only when it is complete.
+    Each file name is looked at once, so move a workbook into the folder only when it is complete.
     """
     spark = target.store.spark
+    name_hash = F.xxhash64("file_path")
 
     def load_batch(arrived: DataFrame, batch_id: int) -> None:
-        load_id = f"{spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)}-{batch_id}"
+        stream_id = spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
         with scratch_scope(spark):
-            raw = readable_rows(passed_over_files(spark, folder).unionByName(arrived), target)
-            require_success(load_rows(raw, target, settings, load_id=load_id))
-
-    arrivals = watch_folder(spark, folder, files_per_batch)
+            names = materialize(arrived)
+            lots = math.ceil(names.count() / files_per_batch) if files_per_batch else 1
+            lot = F.pmod(name_hash, F.lit(lots))
+            for number, digest in sorted(names.groupBy(lot).agg(F.bit_xor(name_hash)).collect()):
+                raw = readable_rows(fetch_files(names.where(lot == number), folder), target)
+                load_id = f"{stream_id}-{batch_id}-{digest % 2**64:016x}"
+                require_success(load_rows(raw, target, settings, load_id=load_id))
+
+    arrivals = watch_folder(spark, folder)
     return schedule.start("workbooks", arrivals.writeStream.foreachBatch(load_batch))

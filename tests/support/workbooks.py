@@ -4,7 +4,7 @@ import html
 import io
 import re
 import zipfile
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 from rosterloom.schema import CELL_NAMES
 
@@ -12,6 +12,9 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
+# Legal file names that Spark's own readers skip or fail on.
+AWKWARD_NAMES = (".dot.xlsx", "_nodot", "_roster.xlsx", "roster 10:30.xlsx", "x={a,b}*#.gz")
+
 
 def text_cell(text):
     if text is None:
@@ -23,8 +26,11 @@ def text_row(*texts):
     return f"<row>{''.join(map(text_cell, texts))}</row>"
 
 
-def workbook(*sheets, shared_strings=()):
-    """A workbook from the row XML of each tab. The first tab is the last sheet in the archive."""
+def workbook(*sheets, shared_strings=(), formats=(), from_1904=False):
+    """A workbook from the row XML of each tab. The first tab is the last sheet in the archive.
+
+    ``formats`` has the built-in number or the code of each cell style's number format.
+    """
 
     def links(targets):
         listed = "".join(
@@ -36,13 +42,28 @@ def workbook(*sheets, shared_strings=()):
     names = [f"worksheets/sheet{len(sheets) - tab}.xml" for tab in range(len(sheets))]
     tabs = "".join(f'<sheet name="Tab {tab}" r:id="link{tab}"/>' for tab in range(len(sheets)))
     items = "".join(f"<si>{item}</si>" for item in shared_strings)
+    codes = "".join(
+        f'<numFmt numFmtId="{200 + style}" formatCode={quoteattr(code)}/>'
+        for style, code in enumerate(formats)
+        if isinstance(code, str)
+    )
+    styles = "".join(
+        f'<xf numFmtId="{200 + style if isinstance(code, str) else code}"/>'
+        for style, code in enumerate(formats)
+    )
+    shared_parts = [("sharedStrings", "/xl/strings.xml"), ("styles", "styles.xml")]
     parts = {
         "_rels/.rels": links([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_OFFICE}"><sheets>{tabs}</sheets></workbook>'
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_OFFICE}">'
+            f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": links(
-            [*(("worksheet", name) for name in names), ("sharedStrings", "/xl/strings.xml")]
+            [*(("worksheet", name) for name in names), *shared_parts]
+        ),
+        "xl/styles.xml": (
+            f'<styleSheet xmlns="{_MAIN}">'
+            f"<numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
         ),
         "xl/strings.xml": f'<sst xmlns="{_MAIN}">{items}</sst>',
     }

@@ -6,10 +6,11 @@ from rosterloom.plans.queries import scan_workbooks
 from rosterloom.quality.inputs import workbook_header_audit
 from rosterloom.quality.queries import workbook_header_audit as audit_data_folder
 from rosterloom.schema import CELL_NAMES, POSITION, RAW_CELLS
-from rosterloom.sources.workbooks import MISSING_WORDS, Sheets, read_folder
+from rosterloom.sources.workbooks import MISSING_WORDS, Sheets, fetch_files, read_folder
 from tests.support.compare import records, tuples
 from tests.support.rosters import GOLDEN, JANE, frame, raw_frame
 from tests.support.workbooks import (
+    AWKWARD_NAMES,
     read_with_patterns,
     roster_workbook,
     text_cell,
@@ -56,6 +57,38 @@ def test_every_kind_of_cell_becomes_its_text(spark):
     assert tuples(rows.select("row_no", "year")) == list(enumerate(cases.values(), start=1))
 
 
+def test_dates_times_booleans_errors_and_escapes_are_decoded_and_listed(spark):
+    formats = [0, 14, 20, "[$-409]d\\ mmmm;@", '0\\ "days"', "[Red]0", "0\\h", "General"]
+    cases = {
+        '<c s="1"><v>44256</v></c>': ("date", "2021-03-01 00:00:00"),
+        '<c s="2"><v>44256.999999</v></c>': ("date", "2021-03-02 00:00:00"),
+        '<c s="3"><f>NOW()</f><v>61.5</v></c>': ("date", "1900-03-01 12:00:00"),
+        '<c s="1"><v>0.4375</v></c>': ("time", "10:30:00"),
+        '<c t="d"><v>2021-03-01</v></c>': ("date", "2021-03-01 00:00:00"),
+        '<c t="d"><v>2021-03-01T10:29:59.600Z</v></c>': ("date", "2021-03-01 10:30:00"),
+        '<c s="1" t="b"><v>0</v></c>': ("boolean", "False"),
+        '<c t="e"><v>#REF!</v></c>': ("error", None),
+        text_cell("a_x000d__xD83D__xDE00_"): ("escaped", "a\r😀"),
+        text_cell("_x005F_x000D_"): ("escaped", "_x000D_"),
+        text_cell("scan_x12_b"): (None, "scan_x12_b"),
+        '<c s="1" t="str"><v>44256</v></c>': (None, "44256"),
+        '<c s="1"><v>1E+10</v></c>': (None, "10000000000"),
+    } | {f'<c s="{style}"><v>7</v></c>': (None, "7") for style in (0, 4, 5, 6, 7)}
+    body = "".join(f"<row>{cell}{cell}</row>" for cell in cases)
+    sheets = unpack(spark, a=workbook(text_row("Year", "Session") + body, formats=formats))
+    numbered = [(row_no, *case) for row_no, case in enumerate(cases.values(), start=1)]
+    assert tuples(sheets.typed_cells) == [
+        ("a", row_no, "year", kind, text) for row_no, kind, text in numbered if kind
+    ]
+    assert tuples(sheets.rows.select("row_no", "year")) == [row[::2] for row in numbered if row[2]]
+
+
+def test_days_may_count_from_1904(spark):
+    sheet = text_row("Notes") + "<row><c><v>1.25</v></c></row>"
+    rows = unpack(spark, a=workbook(sheet, formats=[22], from_1904=True)).rows
+    assert rows.first().notes == "1904-01-02 06:00:00"
+
+
 def test_cells_are_placed_by_their_addresses_and_the_leftmost_header_wins(spark):
     sheet = (
         text_row("City", "Year", "Year", *[None] * 24, "NPI", "Session")
@@ -99,8 +132,8 @@ def test_header_audit_describes_odd_and_broken_files(spark):
 
 def test_a_folder_is_read_without_subfolders_and_every_file_is_accounted_for(spark, tmp_path):
     folder = tmp_path / "in [new] 100%"
-    readable = ["a (copy).xlsx", "b+é%20[1].xlsx"]
-    for name in [*readable, "_hidden.xlsx", "old/c.xlsx", "year=2021/d.xlsx"]:
+    readable = sorted(["a (copy).xlsx", "b+é%20[1].xlsx", *AWKWARD_NAMES])
+    for name in [*readable, "old/c.xlsx", "year=2021/d.xlsx"]:
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(roster_workbook([JANE]))
     (folder / "empty one.xlsx").write_bytes(b"")
@@ -108,7 +141,16 @@ def test_a_folder_is_read_without_subfolders_and_every_file_is_accounted_for(spa
     sheets = Sheets.unpack(read_folder(spark, str(folder)))
     assert tuples(sheets.rows.select("file_path")) == [(name,) for name in readable]
     unreadable = [name for name, _ in tuples(sheets.unreadable)]
-    assert unreadable == ["_hidden.xlsx", "empty one.xlsx", "~$lock.xlsx"]
+    assert unreadable == ["empty one.xlsx", "~$lock.xlsx"]
+
+
+def test_a_file_that_cannot_be_opened_does_not_stop_the_others(spark, tmp_path):
+    (tmp_path / "here.xlsx").write_bytes(roster_workbook([JANE]))
+    names = frame(spark, "file_path", [("gone.xlsx",), ("here.xlsx",)])
+    sheets = Sheets.unpack(fetch_files(names, str(tmp_path)))
+    ((name, reason),) = tuples(sheets.unreadable)
+    assert name == "gone.xlsx" and "No such file" in reason
+    assert sheets.rows.count() == 1
 
 
 def test_an_empty_folder_gives_no_rows_and_all_columns(spark, tmp_path):
