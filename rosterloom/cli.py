@@ -15,6 +15,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom import files
+from rosterloom.plans import upkeep
 from rosterloom.plans.load import Target, load_rows, load_workbooks
 from rosterloom.plans.series import backfill, load_folders
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings
@@ -35,6 +36,8 @@ _QUERY_MODULES = (
     "models.queries",
 )
 
+_OUTPUT_HELP = "write the result to this new Parquet folder"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a table could not be loaded."""
@@ -67,12 +70,18 @@ def queries_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], Da
 
 
 def _parser() -> argparse.ArgumentParser:
-    target = argparse.ArgumentParser(add_help=False)
+    login = argparse.ArgumentParser(add_help=False)
+    login.add_argument("--jdbc-user", default="rosterloom")
+    login.add_argument("--jdbc-password-file", type=Path)
+    login.add_argument("--jdbc-schema", help="default: the user's own")
+
+    target = argparse.ArgumentParser(add_help=False, parents=[login])
     target.add_argument("input", help="where the delivery lies")
     target.add_argument("target", help="folder for the tables, the quarantine and the journal")
     target.add_argument("--jdbc-url", help="keep the tables in this database instead")
-    target.add_argument("--jdbc-user", default="rosterloom")
-    target.add_argument("--jdbc-password-file", type=Path)
+
+    folder = argparse.ArgumentParser(add_help=False)
+    folder.add_argument("target", help="the folder that loads write to")
 
     filing = argparse.ArgumentParser(add_help=False)
     filing.add_argument("--source-name", default=DEFAULT_SETTINGS.source_name)
@@ -99,10 +108,14 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, target, filing)
     watch.add_argument("--every", help='such as "5 minutes"; default: load what is there and stop')
     watch.add_argument("--files-per-batch", type=int)
+    command("quarantine", _quarantine, folder).add_argument("--output", help=_OUTPUT_HELP)
+    command("undo", _undo, folder).add_argument("load_id")
+    command("retire", _retire, folder)
+    command("migrate", _migrate, folder, login).add_argument("--jdbc-url", required=True)
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new Parquet folder")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
@@ -142,11 +155,42 @@ def _watch(spark: SparkSession, given: argparse.Namespace) -> int:
     return 0
 
 
+def _quarantine(spark: SparkSession, given: argparse.Namespace) -> int:
+    """List what loads have set aside."""
+    return _show(Target.at(spark, given.target).quarantine.report(), given.output)
+
+
+def _undo(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Take back the latest load."""
+    return _report(spark, upkeep.undo_load(Target.at(spark, given.target), given.load_id))
+
+
+def _retire(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Give up all earlier states of the tables, and print the folders that may now be removed."""
+    for folder in upkeep.discard_superseded(Target.at(spark, given.target).store):
+        print(folder)
+    return 0
+
+
+def _migrate(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Copy the tables of a database into a folder, and compare every column."""
+    database = _database(spark, given)
+    if not (tables := database.existing_tables()):
+        print("The schema has none of the tables.", file=sys.stderr)
+        return 1
+    report = upkeep.migrate(database, Target.at(spark, given.target).store, tables)
+    report.show(report.count(), truncate=False)
+    return int(not report.where("differing_rows > 0").isEmpty())
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> int:
     """Run a ready-made query on a data folder."""
-    result = ready_made_queries()[given.name](spark, given.data_dir)
-    if given.output:
-        result.write.parquet(given.output)
+    return _show(ready_made_queries()[given.name](spark, given.data_dir), given.output)
+
+
+def _show(result: DataFrame, output: str | None) -> int:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
     return 0
@@ -160,16 +204,22 @@ def _settings(given: argparse.Namespace) -> Settings:
     return Settings(given.source_name, given.therapeutic_area)
 
 
+def _database(spark: SparkSession, given: argparse.Namespace) -> JdbcStore:
+    password = given.jdbc_password_file and given.jdbc_password_file.read_text().rstrip("\n")
+    return JdbcStore(spark, given.jdbc_url, given.jdbc_user, password, schema=given.jdbc_schema)
+
+
 def _target(spark: SparkSession, given: argparse.Namespace) -> Target:
     if not given.jdbc_url:
         return Target.at(spark, given.target)
-    password = given.jdbc_password_file and given.jdbc_password_file.read_text().rstrip("\n")
-    store = JdbcStore(spark, given.jdbc_url, given.jdbc_user, password)
+    store = _database(spark, given)
     store.create_tables()
     return Target.at(spark, given.target, store)
 
 
 def _report(spark: SparkSession, outcomes: list[Outcome]) -> int:
+    if outcomes:
+        print(f"Load {outcomes[0].load_id}")
     outcome_report(spark, outcomes).drop("load_id", "error").show(truncate=False)
     if any(outcome.status == FAILED for outcome in outcomes):
         print(f"To finish the load, repeat with --load-id {outcomes[0].load_id}", file=sys.stderr)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,18 +29,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the absolute form of ``path``."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).depth()
-
-
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern below ``folder``, which need not exist."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a new small text file that gets its name only once it is complete."""
     write_bytes(spark, folder, name, text.encode())
@@ -48,25 +50,30 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Write a new small file that gets its name only once it is complete."""
     system, draft = _locate(spark, f"{folder}/.{name}")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
     if not system.rename(draft, _locate(spark, f"{folder}/{name}")[1]):
         raise OSError(f"could not publish {name} in {folder}")
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in ``parent`` that lasts no longer than the application."""
+class NewFolder:
+    """A folder under a fresh, random name. These are the only folders that the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/rosterloom-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder in ``parent`` that lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "rosterloom")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)

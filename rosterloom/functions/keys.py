@@ -98,10 +98,9 @@ def affiliation_key() -> Column:
     return content_key(F.lower("source"), "source_id", key_part("affiliation_id", "nan"))
 
 
-@cache
-def specialization_key() -> Column:
+def specialization_key(specialty: Column | str = "specialization") -> Column:
     """One cleaned specialty of a person."""
-    return content_key("source", "source_id", "specialization")
+    return content_key("source", "source_id", specialty)
 
 
 @cache

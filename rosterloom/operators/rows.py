@@ -44,10 +44,12 @@ def distinct_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return first.select("_first.*", *content)
 
 
-def first_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the whole first row of each key, without the ``order`` columns."""
-    kept = [name for name in rows.columns if name not in order]
-    values = [name for name in kept if name not in key]
+def first_row_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], keep_order: bool = False
+) -> DataFrame:
+    """Keep the whole first row of each key, by default without the ``order`` columns."""
+    kept = [name for name in rows.columns if keep_order or name not in order]
+    values = [name for name in kept if name not in (*key, *order)]
     first = rows.groupBy(*key).agg(F.min(F.struct(*order, *values)).alias("_first"))
     return first.select(*(name if name in key else f"_first.{name}" for name in kept))
 

@@ -11,10 +11,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, nameless_rows, roster_entries
-from rosterloom.plans.tables import build_tables
+from rosterloom.plans.tables import build_tables, located_events
 from rosterloom.schema import EVENTS, Table
 from rosterloom.sinks.constraints import conform, split_refused, stamp_all
 from rosterloom.sinks.journal import FAILED, SKIPPED, SUCCESS, Journal, Outcome
@@ -89,8 +88,9 @@ def load_rows(
         load_id: A name for this load. Calling again with the same name finishes the tables
             that are still missing and leaves the others untouched.
     """
-    built = build_tables(roster_entries(raw, settings))
-    with cached(conform(built[EVENTS], EVENTS)) as events:
+    entries = roster_entries(raw, settings)
+    built = build_tables(entries)
+    with cached(conform(located_events(entries), EVENTS)) as events:
         built[EVENTS], refused_events = split_refused(events)
         return store_delivery(target, raw, stamp_all(built, run_time), refused_events, load_id)
 
@@ -139,14 +139,14 @@ def store_batches(
         refused = 0
         if table is EVENTS and refused_events is not None:
             refused = target.quarantine.add_refused_events(refused_events)
-        accepted = target.store.load(table, batches[table], partial(await_parents, table))
-        after = _with_table_state(before, target.store, table)
+        accepted = target.store.load(table, batches[table], partial(await_parents, table), load_id)
+        after = replace(before, **target.store.summary(table)._asdict())
         return _success(table, before, after, accepted, refused)
 
     def attempt(table: Table) -> Outcome:
         outcome = Outcome(load_id, table.name, SKIPPED)
         try:
-            outcome = _with_table_state(outcome, target.store, table)
+            outcome = replace(outcome, **target.store.summary(table)._asdict())
             if table.name not in finished:
                 outcome = write(table, outcome)
         except Exception as error:
@@ -161,13 +161,6 @@ def store_batches(
     return side_by_side(target.store.spark, attempt, batches)
 
 
-def _with_table_state(outcome: Outcome, store: Store, table: Table) -> Outcome:
-    state = store.read(table).agg(
-        F.count("*").alias("stored_rows"), F.max("updated_at").alias("last_updated_at")
-    )
-    return replace(outcome, **state.toArrow().to_pylist()[0])
-
-
 def _success(table: Table, before: Outcome, after: Outcome, accepted: int, refused: int) -> Outcome:
     inserted = after.stored_rows - before.stored_rows
     known = accepted - inserted

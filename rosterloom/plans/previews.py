@@ -67,8 +67,9 @@ def split_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each name with the characters of it that can reach a person id."""
-    return _beside(spark, data_dir, "hcp_full_name", cleaned=text.normalize_name("hcp_full_name"))
+    """Each name with the cleaned first, middle and last name that reach its person id."""
+    parts = dict(zip(NAME_PARTS, map(text.normalize_name, text.split_name("hcp_full_name"))))
+    return _beside(spark, data_dir, "hcp_full_name", **parts)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ Trial loads write to a throwaway target and never change the folder's stored tab
 from __future__ import annotations
 
 from contextlib import nullcontext
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom import schema
-from rosterloom.plans import series, staging, tables
+from rosterloom.plans import series, staging, tables, upkeep
 from rosterloom.plans.delivery import TRIAL_RUN_TIME, read_entries, trial_target
 from rosterloom.plans.load import Target, load_rows, load_workbooks, readable_rows
 from rosterloom.quality.keys import table_shapes
@@ -20,6 +20,8 @@ from rosterloom.schema import AUDIT_COLUMNS, EVENTS, TABLES, Table
 from rosterloom.sinks.constraints import conform, split_refused, with_audit_times
 from rosterloom.sinks.jdbc import JdbcStore, embedded_database
 from rosterloom.sinks.journal import outcome_report, require_success
+from rosterloom.sinks.parquet import INSERTED, UPDATED
+from rosterloom.sinks.store import key_listing
 from rosterloom.sources import batches
 from rosterloom.sources.dataset import (
     STORED_NAMES,
@@ -31,6 +33,8 @@ from rosterloom.sources.dataset import (
 from rosterloom.sources.workbooks import read_files
 from rosterloom.workspace import cached, materialize, scratch_path, side_by_side
 
+_DAILY_LOAD = "daily"
+
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all workbooks as text. Unreadable files are set aside and logged."""
@@ -111,7 +115,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events after adding the delivery's new ones. Refused events are set aside."""
     target = trial_target(spark, data_dir)
-    with cached(conform_schema(spark, data_dir)) as events:
+    with cached(conform(tables.located_events(read_entries(spark, data_dir)), EVENTS)) as events:
         accepted, refused = split_refused(events)
         target.quarantine.add_refused_events(refused)
         target.store.insert_absent(EVENTS, with_audit_times(accepted, TRIAL_RUN_TIME))
@@ -208,8 +212,47 @@ def load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = trial_target(spark)
     require_success(series.backfill(read_raw_rows(spark, data_dir), target))
-    kept_value = F.coalesce("cme_url", "source_url", "affiliation").alias("kept_value")
-    return target.store.inventory(kept_value, *AUDIT_COLUMNS)
+    return target.store.inventory(_kept_value(), *AUDIT_COLUMNS)
+
+
+def load_small_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row after loading one day's workbooks, with what that load did to it."""
+    return _load_day(spark, data_dir, trial_target(spark, data_dir), TRIAL_RUN_TIME)
+
+
+def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each row when a day's load is taken back and old states are discarded."""
+    target = trial_target(spark, data_dir)
+    require_success(load_rows(read_raw_rows(spark, data_dir), target, run_time=TRIAL_RUN_TIME))
+    loaded = _load_day(spark, data_dir, target, TRIAL_RUN_TIME + timedelta(days=1))
+    before = materialize(
+        loaded.drop(*AUDIT_COLUMNS)
+        .withColumnsRenamed({"outcome": "action", "kept_value": "undone_value"})
+        .replace({INSERTED: "removed", UPDATED: "restored"}, subset="action")
+    )
+    upkeep.undo_load(target, _DAILY_LOAD)
+    upkeep.discard_superseded(target.store)
+    after = target.store.inventory(_kept_value(), *AUDIT_COLUMNS)
+    return before.join(after, ["table_name", "row_key"], "left")
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files, rows and events that loading the workbooks sets aside, and why."""
+    target = trial_target(spark)
+    path = workbooks_path(spark, data_dir)
+    require_success(load_workbooks(path, target, run_time=TRIAL_RUN_TIME))
+    return target.quarantine.report()
+
+
+def _load_day(spark: SparkSession, data_dir: str, target: Target, run_time: datetime) -> DataFrame:
+    path = workbooks_path(spark, data_dir, "delivery_files")
+    require_success(load_workbooks(path, target, run_time=run_time, load_id=_DAILY_LOAD))
+    stored = {table: target.store.read_outcomes(table, _DAILY_LOAD) for table in TABLES}
+    return key_listing(stored, "outcome", _kept_value(), *AUDIT_COLUMNS)
+
+
+def _kept_value() -> Column:
+    return F.coalesce("cme_url", "source_url", "affiliation").alias("kept_value")
 
 
 def _upserted(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

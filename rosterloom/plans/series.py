@@ -19,7 +19,7 @@ from rosterloom.operators.rows import first_row_per_key
 from rosterloom.operators.skew import lookup
 from rosterloom.plans.load import Target, store_delivery
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries
-from rosterloom.plans.tables import build_tables
+from rosterloom.plans.tables import build_tables, located_events
 from rosterloom.schema import EVENTS, Table
 from rosterloom.sinks.constraints import conform, split_refused, stamp_all
 from rosterloom.sinks.journal import Outcome
@@ -88,8 +88,9 @@ def _with_configs(raw: DataFrame, configs: DataFrame) -> DataFrame:
 
 def _end_states(tagged: DataFrame, settings: Settings) -> tuple[dict[Table, DataFrame], DataFrame]:
     """What the loads leave in each table, and the events that any of them refuses."""
-    built = build_tables(roster_entries(tagged, settings), within=["load"])
-    built[EVENTS], refused = split_refused(materialize(conform(built[EVENTS], EVENTS)))
+    entries = roster_entries(tagged, settings)
+    built, events = build_tables(entries, within=["load"]), located_events(entries, ["load"])
+    built[EVENTS], refused = split_refused(materialize(conform(events, EVENTS)))
     refused_once = first_row_per_key(refused, [EVENTS.key], ["load"])
     return {table: _end_state(table, rows) for table, rows in built.items()}, refused_once
 

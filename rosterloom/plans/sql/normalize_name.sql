@@ -1,5 +1,4 @@
--- uses: conformed_rows
-SELECT file_path, row_no, hcp_full_name,
-       regexp_replace(lower(trim(hcp_full_name, {white_space})),
-                      '[^a-z0-9' || {white_space} || ']', '', 'g') AS cleaned
-FROM conformed_rows
+-- uses: conformed_rows named_rows
+SELECT file_path, row_no, conformed_rows.hcp_full_name,
+       hcp_first_name, hcp_middle_name, hcp_last_name
+FROM conformed_rows LEFT JOIN named_rows USING (file_path, row_no)

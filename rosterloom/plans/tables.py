@@ -50,6 +50,11 @@ def with_child_keys(rows: DataFrame, table: Table) -> DataFrame:
 
 def event_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row for each event, as its first entry describes it."""
+    return located_events(entries, within).drop(*POSITION)
+
+
+def located_events(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The event table, with the position of each event's first entry."""
     mentions = entries.where(names_an_event()).select(
         *within,
         *POSITION,
@@ -61,7 +66,7 @@ def event_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         "therapeutic_area",
         keys.event_key().alias("transaction_id"),
     )
-    return first_row_per_key(mentions, ["transaction_id", *within], POSITION)
+    return first_row_per_key(mentions, ["transaction_id", *within], POSITION, keep_order=True)
 
 
 def profile_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -161,6 +166,50 @@ def build_tables(entries: DataFrame, within: Sequence[str] = ()) -> dict[Table,
     return {table: build(entries, within) for table, build in BUILDERS.items()}
 
 
+def with_row_keys(
+    entries: DataFrame, name: str, clean_item: Callable[[Column], Column] = strip_conjunction
+) -> DataFrame:
+    """Add an array of the ``table_name`` and ``row_key`` that each entry gives in the nine tables.
+
+    It has one element for each table but the specialties, and then one for each listed specialty.
+    The key is null where the entry gives none.
+    """
+    cleaned = entries.withColumns(
+        {
+            "entry": F.struct("*"),
+            "member_of": F.when(names_an_event(), keys.event_key()),
+            "affiliation_id": keys.institution_key(),
+            "designation": F.lower("designation"),
+            "contact": stripped_or_null("contact"),
+            "contact_type": F.lit("email"),
+        }
+        | {cell: _normalized(cell) for cell in ("credential", "overview", "cme_disclosure")}
+    )
+
+    def child_key(table: Table, cell: str) -> Column:
+        return F.when(F.col("entry")[cell].isNotNull(), _CHILD_KEYS[table]())
+
+    def element(table: Table, key: Column) -> Column:
+        return F.struct(F.lit(table.name).alias("table_name"), key.alias("row_key"))
+
+    def specialty(item: Column) -> Column:
+        return element(schema.SPECIALIZATIONS, F.when(item != "", keys.specialization_key(item)))
+
+    single = {
+        schema.EVENTS: F.col("member_of"),
+        schema.PROFILES: keys.profile_key(),
+        schema.INSTITUTIONS: F.col("affiliation_id"),
+        schema.MEMBERSHIPS: F.when(names_an_event(), child_key(schema.MEMBERSHIPS, "designation")),
+        schema.AFFILIATIONS: keys.affiliation_key(),
+        schema.CONTACTS: child_key(schema.CONTACTS, "contact"),
+        schema.CREDENTIALS: child_key(schema.CREDENTIALS, "credential"),
+        schema.BIOGRAPHIES: child_key(schema.BIOGRAPHIES, "overview"),
+    }
+    items = F.transform(split_list(F.coalesce("specialization", F.lit(""))), clean_item)
+    fixed = F.array(*(element(table, key) for table, key in single.items()))
+    return cleaned.select("entry.*", F.concat(fixed, F.transform(items, specialty)).alias(name))
+
+
 def _normalized(name: str) -> Column:
     return null_if_empty(normalize_text(name)).alias(name)
 

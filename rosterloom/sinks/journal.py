@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterloom import files
 
-SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
+SUCCESS, FAILED, SKIPPED, UNDONE = "success", "failed", "skipped", "undone"
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,8 @@ class Outcome:
     """What one attempt of a load did to one table.
 
     ``built_rows`` is the sum of the four counts after it. The status is ``skipped`` if an earlier
-    attempt had already loaded the table. Whatever an attempt could not find out is ``None``.
+    attempt had already loaded the table, and ``undone`` if the load was taken back. Whatever an
+    attempt could not find out is ``None``.
     """
 
     load_id: str
@@ -84,9 +86,10 @@ class Journal:
         files.write_text(self.spark, self._load_folder(outcome.load_id), name, text)
 
     def finished_tables(self, load_id: str) -> set[str]:
-        """The names of the tables that some attempt of the load has written."""
-        entries = files.matching(self.spark, self._load_folder(load_id), f"*.{SUCCESS}.*.json")
-        return {posixpath.basename(entry).partition(".")[0] for entry in entries}
+        """The names of the tables that the load has written, and not taken back since."""
+        entries = files.matching(self.spark, self._load_folder(load_id), "[!.]*.json")
+        times = Counter(tuple(posixpath.basename(entry).split(".")[:2]) for entry in entries)
+        return {name for name, _ in times if times[name, SUCCESS] > times[name, UNDONE]}
 
     def read(self) -> DataFrame:
         """Every outcome of every load, with the time when it was recorded."""

@@ -1,50 +1,42 @@
 """A store of plain Parquet folders, for clusters without a table format that can merge.
 
-Every write goes to a new numbered folder below ``<root>/<table>/`` and counts only once Spark has
-marked it with ``_SUCCESS``. Readers thus see a table as it was before a write or after it, and a
-failed write leaves nothing visible. A folder is of one of three kinds:
+A table is a short list of folders, its parts, in which a newer row replaces older ones with its
+key. A write adds one part and then publishes the new list in a single step, so readers see the
+table as it was before or after, and a failed write leaves nothing visible.
 
-* ``snapshot``: the whole table, which supersedes all earlier folders;
-* ``added``: rows with keys that were new;
-* ``changed``: rows that replace any earlier ones with their keys.
-
-The last two let a small delivery reach a large table without rewriting it.
+The new part takes in the newest parts that are not much larger than it. The parts thus stay few,
+and what is written grows with the deliveries rather than with the table. The oldest and largest
+part is bucketed by key, so that reads, writes and even its own renewal move only the newer rows.
 """
 
 from __future__ import annotations
 
 import math
 import posixpath
-import uuid
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom import files
-from rosterloom.operators.rows import first_row_per_key, union_all
+from rosterloom.operators.rows import union_all
+from rosterloom.operators.skew import as_hash_side, fits_broadcast
 from rosterloom.schema import Table
-from rosterloom.sinks.store import Store
+from rosterloom.sinks.buckets import read_bucketed, write_bucketed
+from rosterloom.sinks.history import History, Part, State
+from rosterloom.sinks.store import Store, Summary
 
-SNAPSHOT, ADDED, CHANGED = "snapshot", "added", "changed"
+INSERTED, UPDATED, UNTOUCHED = "inserted", "updated", "untouched"
 
-# An upsert of at least this share of a table's rows writes the merged table as a new snapshot.
-SNAPSHOT_SHARE = 0.1
+ROWS_PER_BUCKET = 1_000_000
 
-# So does any write to a table that is already spread over this many folders.
-MAX_LIVE_FOLDERS = 16
+# A new part takes in the one before it unless that is more than this many times as large.
+_SIZE_RATIO = 2
 
 # Keeps a small write from leaving one tiny file for each shuffle partition.
 _MIN_FILE_ROWS = 20_000
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    path: str
-
-
 class ParquetStore(Store):
     """Tables below ``root``.
 
@@ -53,94 +45,234 @@ class ParquetStore(Store):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, initial: Mapping[Table, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: Mapping[Table, str] | None = None,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ) -> None:
         super().__init__(spark)
         self.root = root
         self._initial = initial or {}
+        self._rows_per_bucket = rows_per_bucket
+        self._states: dict[tuple[str, int], State] = {}
+        self._own_folders: dict[str, files.NewFolder] = {}
 
     def read(self, table: Table) -> DataFrame:
-        return self._current_rows(table, _live(self._versions(table)))
+        return self._rows(table, self._current(table).parts).select(*table.columns)
+
+    def summary(self, table: Table) -> Summary:
+        return self._current(table).summary
+
+    def read_outcomes(self, table: Table, load_id: str) -> DataFrame:
+        """The rows, each with the ``outcome`` that the latest load had for it."""
+        state = self._current(table)
+        written = (F.col("_part") == len(state.parts) - 1) & self.is_latest_load(table, load_id)
+        outcome = F.coalesce(F.when(written, F.col("_outcome")), F.lit(UNTOUCHED))
+        return self._rows(table, state.parts).select(*table.columns, outcome.alias("outcome"))
+
+    def is_latest_load(self, table: Table, load_id: str) -> bool:
+        """Whether the load made the current state. It is an error if later writes build on it."""
+        loads = (state.load_id for state in self._ancestry(table))
+        if next(loads) == load_id:
+            return True
+        if load_id in loads:
+            raise ValueError(f"{table.name} has been written since load {load_id}")
+        return False
+
+    def state_before(self, table: Table, load_id: str) -> State | None:
+        """The state that undoes the latest load, or ``None`` if the table shows no trace of it."""
+        if not self.is_latest_load(table, load_id):
+            return None
+        for state in self._ancestry(table):
+            if state.load_id != load_id:
+                return state
+        raise ValueError(f"the state of {table.name} before load {load_id} has been discarded")
+
+    def restore(self, table: Table, state: State) -> None:
+        """Make an earlier state the current one again. No rows are written."""
+        history = self._history(table)
+        history.publish(history.latest() + 1, state)
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """The folders that no new reader needs. Removing them is left to a retention job."""
-        versions = self._versions(table)
-        return [old.path for old in versions if old.number and old not in _live(versions)]
-
-    def _merge(self, table: Table, batch: DataFrame, row_count: int, update: bool) -> None:
-        live = _live(self._versions(table))
-        held_rows = self._scan(table, live).count() if live else 0
-        small = row_count < SNAPSHOT_SHARE * held_rows
-        kind, rows = self._next_version(table, live, batch, small, update)
-        most_rows = row_count + held_rows if kind == SNAPSHOT else row_count
-        number = live[-1].number + 1 if live else 1
-        writer = rows.select(*table.columns).coalesce(math.ceil(most_rows / _MIN_FILE_ROWS)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.root}/{table.name}/{number:08}-{kind}-{uuid.uuid4().hex}"
-        )
+        """The store's own folders that neither the current state nor a running write needs."""
+        number = self._history(table).latest()
+        needed = {part.location for part in self._state(table, number).parts}
+        paths = files.matching(self.spark, self._parts_folder(table), "[0-9]*-*")
+        names = {path: posixpath.basename(path) for path in paths}
+        return [
+            path
+            for path, name in names.items()
+            if name not in needed and int(name.partition("-")[0]) < number
+        ]
+
+    def discard_superseded(self, table: Table) -> list[str]:
+        """Give up all earlier states, and return the superseded folders that are still there.
+
+        Only folders that this very object wrote are removed. Those of earlier runs are left to
+        whoever operates the storage, who may remove them once their last readers have finished.
+        """
+        state = self._current(table)
+        if state.previous is not None:
+            self.restore(table, state._replace(previous=None))
+        for path in self.superseded_folders(table):
+            if folder := self._own_folders.pop(posixpath.basename(path), None):
+                folder.remove()
+        return self.superseded_folders(table)
+
+    def _merge(
+        self, table: Table, batch: DataFrame, row_count: int, update: bool, load_id: str | None
+    ) -> None:
+        number = self._history(table).latest()
+        before = self._state(table, number)
+        kept = before.parts[: _parts_to_keep(before.parts, row_count)]
+        taken_in = before.parts[len(kept) :]
+
+        def known(parts: Sequence[Part]) -> DataFrame:
+            keys = as_hash_side(batch.select(table.key), row_count)
+            found = self._rows(table, parts).join(keys, table.key, "left_semi")
+            return as_hash_side(found.select(table.key, *_kept_columns(table)), row_count)
+
+        rows = batch.withColumn("_outcome", F.lit(INSERTED))
+        if update and kept:
+            rows = _overlay(table, rows, known(kept), "left")
+        elif not update and before.parts:
+            rows = rows.join(known(before.parts), table.key, "left_anti")
+        for part in reversed(taken_in):
+            rows = _overlay(table, rows, self._scan(table, part), "full")
+
+        most_rows = row_count + sum(part.rows for part in taken_in)
+        buckets = 1 if kept else self._bucket_count(most_rows, before.parts)
+        part = self._write_part(table, rows, f"{number + 1:08}", most_rows, buckets)
+        after = self._state_with(table, before, kept, part)
+        self._history(table).publish(number + 1, after._replace(load_id=load_id, previous=number))
 
-    def _next_version(
-        self, table: Table, live: list[_Version], batch: DataFrame, small: bool, update: bool
-    ) -> tuple[str, DataFrame]:
-        if not live:
-            return SNAPSHOT, batch
-        stored = self._current_rows(table, live)
-        crowded = len(live) >= MAX_LIVE_FOLDERS
-        # Spark can broadcast a small batch's keys to a semi join, but not to an outer join. The
-        # large table is then only scanned, never shuffled.
-        known = stored.join(batch.select(table.key), table.key, "left_semi") if small else stored
-        if not update:
-            new = batch.join(known, table.key, "left_anti")
-            return (SNAPSHOT, stored.unionByName(new)) if crowded else (ADDED, new)
-        if small and not crowded:
-            return CHANGED, _overlay(table, batch, known, "left")
-        return SNAPSHOT, _overlay(table, batch, stored, "full")
-
-    def _versions(self, table: Table) -> list[_Version]:
-        versions = [_Version(0, SNAPSHOT, self._initial[table])] if table in self._initial else []
-        for marker in files.matching(self.spark, f"{self.root}/{table.name}", "*-*-*/_SUCCESS"):
-            path = posixpath.dirname(marker)
-            number, kind, _ = posixpath.basename(path).split("-")
-            if versions and versions[-1].number == int(number):
-                raise RuntimeError(f"two writers wrote {path} and {versions[-1].path} at once")
-            versions.append(_Version(int(number), kind, path))
-        return versions
-
-    def _scan(self, table: Table, versions: Sequence[_Version]) -> DataFrame:
-        if not versions:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+    def _bucket_count(self, rows: int, replaced: Sequence[Part]) -> int:
+        """A power of two that never falls, so that each new bucket comes from a single old one."""
+        wanted = 1 << (math.ceil(rows / self._rows_per_bucket) - 1).bit_length()
+        return max([wanted, *(part.buckets for part in replaced)])
+
+    def _write_part(
+        self, table: Table, rows: DataFrame, label: str, most_rows: int, buckets: int
+    ) -> Part:
+        folder = files.NewFolder(self.spark, self._parts_folder(table), label)
+        if buckets == 1:
+            rows.coalesce(math.ceil(most_rows / _MIN_FILE_ROWS)).write.parquet(folder.path)
+        else:
+            # Rows that were joined to a bucketed part already lie in its buckets.
+            if not any(part.buckets > 1 for part in self._current(table).parts):
+                rows = rows.repartition(buckets, table.key)
+            write_bucketed(rows, folder.path, table.key, buckets)
+        self._own_folders[folder.name] = folder
+        return Part(folder.name, most_rows, buckets)
+
+    def _state_with(self, table: Table, before: State, kept: tuple[Part, ...], new: Part) -> State:
+        """Work out the new counts from the new part alone, unless it predates the table."""
+        rows, latest, inserted = _measure(self._scan(table, new))
+        parts = (*kept, new._replace(rows=rows))
+        earlier = before.summary.last_updated_at
+        if kept and earlier and (not latest or latest < earlier):
+            latest = _measure(self._rows(table, parts))[1] if rows else earlier
+        return State(parts, Summary(before.summary.stored_rows + inserted, latest))
+
+    def _history(self, table: Table) -> History:
+        return History(self.spark, f"{self.root}/{table.name}/states")
+
+    def _parts_folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/parts"
+
+    def _current(self, table: Table) -> State:
+        return self._state(table, self._history(table).latest())
+
+    def _ancestry(self, table: Table) -> Iterator[State]:
+        yield (state := self._current(table))
+        while state.previous is not None:
+            yield (state := self._state(table, state.previous))
+
+    def _state(self, table: Table, number: int) -> State:
+        if (table.name, number) not in self._states:
+            state = self._history(table).read(number) if number else self._first_state(table)
+            self._states[table.name, number] = state
+        return self._states[table.name, number]
+
+    def _first_state(self, table: Table) -> State:
+        if table not in self._initial:
+            return State((), Summary(0, None))
+        part = Part(files.qualified(self.spark, self._initial[table]), rows=0)
+        rows, latest, _ = _measure(self._scan(table, part))
+        return State((part._replace(rows=rows),), Summary(rows, latest))
+
+    def _scan(self, table: Table, part: Part) -> DataFrame:
+        is_own = "/" not in part.location
+        path = f"{self._parts_folder(table)}/{part.location}" if is_own else part.location
+        ddl = f"{table.schema}, _outcome string"
+        if part.buckets > 1:
+            return read_bucketed(self.spark, path, ddl, table.key, part.buckets)
+        return self.spark.read.schema(ddl).parquet(files.literal(path))
+
+    def _rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """The newest row of each key, with its ``_part`` and the ``_outcome`` noted there."""
+        if not parts:
+            columns = {**table.columns, "_outcome": "string", "_part": "int"}
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        paths = [files.literal(version.path) for version in versions]
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def _current_rows(self, table: Table, live: Sequence[_Version]) -> DataFrame:
-        rows = self._scan(table, [version for version in live if version.kind != CHANGED])
-        changes = [
-            self._scan(table, [version]).withColumn("_age", F.lit(-version.number))
-            for version in live
-            if version.kind == CHANGED
-        ]
-        if not changes:
-            return rows
-        changed = union_all(changes)
-        untouched = rows.join(changed.select(table.key), table.key, "left_anti")
-        return untouched.unionByName(first_row_per_key(changed, [table.key], ["_age"]))
+        oldest, *newer = (
+            self._scan(table, part).withColumn("_part", F.lit(number))
+            for number, part in enumerate(parts)
+        )
+        if not newer:
+            return oldest
+        recent = union_all(newer)
+        keys = recent.select(F.col(table.key).alias("_key"), F.col("_part").alias("_newer"))
+        keys = as_hash_side(keys, sum(part.rows for part in parts[1:]))
+        replaced = (F.col(table.key) == F.col("_key")) & (F.col("_part") < F.col("_newer"))
+        if len(newer) > 1:
+            recent = recent.join(keys, replaced, "left_anti")
+        return oldest.join(keys, replaced, "left_anti").unionByName(recent)
+
+
+def _parts_to_keep(parts: Sequence[Part], batch_rows: int) -> int:
+    """How many of the oldest parts a write leaves as they are."""
+    newer_keys = batch_rows + sum(part.rows for part in parts[1:])
+    if parts and parts[0].buckets == 1 and not fits_broadcast(newer_keys):
+        # Without buckets, the oldest part would be shuffled by every read from now on.
+        return 0
+    count, rows = len(parts), batch_rows
+    while count and parts[count - 1].rows <= _SIZE_RATIO * rows:
+        count -= 1
+        rows += parts[count].rows
+    return count
+
+
+def _kept_columns(table: Table) -> list[str]:
+    """The columns that an update leaves as they are stored."""
+    return [name for name in table.columns if name == "created_at"]
 
 
-def _live(versions: list[_Version]) -> list[_Version]:
-    """The newest snapshot and everything after it."""
-    snapshots = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
-    return versions[max(snapshots, default=0) :]
+def _measure(rows: DataFrame) -> tuple:
+    """The number of rows, their latest ``updated_at``, and how many of them were inserted."""
+    totals = rows.agg(
+        F.count("*").alias("rows"),
+        F.max("updated_at" if "updated_at" in rows.columns else F.lit(None).cast("timestamp")),
+        F.count_if(F.col("_outcome") == INSERTED).alias("inserted"),
+    )
+    return tuple(totals.toArrow().to_pylist()[0].values())
 
 
-def _overlay(table: Table, batch: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """Join by key. Batch values win, nulls included, but a stored row keeps its ``created_at``."""
+def _overlay(table: Table, newer: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Join by key. Newer values win, nulls included, but a stored row keeps its ``created_at``."""
+    is_newer, is_stored = (F.col(f"{side}.{table.key}").isNotNull() for side in ("newer", "stored"))
 
     def merged(name: str) -> Column:
-        winner, other = ("stored", "batch") if name == "created_at" else ("batch", "stored")
-        has_row = F.col(f"{winner}.{table.key}").isNotNull()
-        return F.when(has_row, F.col(f"{winner}.{name}")).otherwise(F.col(f"{other}.{name}"))
+        if name not in stored.columns:
+            return F.col(f"newer.{name}")
+        stays = is_stored if name in _kept_columns(table) else ~is_newer
+        return F.when(stays, F.col(f"stored.{name}")).otherwise(F.col(f"newer.{name}"))
 
-    same_key = F.col(f"batch.{table.key}") == F.col(f"stored.{table.key}")
-    pairs = batch.alias("batch").join(stored.alias("stored"), same_key, how)
-    return pairs.select(*(merged(name).alias(name) for name in table.columns))
+    outcome = F.col("newer._outcome")
+    same_key = F.col(f"newer.{table.key}") == F.col(f"stored.{table.key}")
+    pairs = newer.alias("newer").join(stored.alias("stored"), same_key, how)
+    return pairs.select(
+        *(merged(name).alias(name) for name in table.columns),
+        F.when(is_stored & outcome.isNotNull(), UPDATED).otherwise(outcome).alias("_outcome"),
+    )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.functions.keys import fingerprint
+from rosterloom.operators.rows import union_all
 from rosterloom.schema import POSITION, STAGED_CELLS, Table, text_columns
 from rosterloom.sinks.parquet import ParquetStore
 
@@ -23,14 +24,17 @@ NAMELESS_ROWS = Table(
 REFUSED_EVENTS = Table(
     "refused_events",
     text_columns("transaction_id", "reason", "therapeutic_area", "sponsor", "cme_name", "topic")
-    | text_columns("year_text", "cme_url"),
+    | text_columns("year_text", "cme_url", "file_path")
+    | {"row_no": "bigint"},
 )
 
+_SHOWN_CELLS = ("cme_name", "sponsor", "year")
+
 
 class Quarantine(ParquetStore):
     """Three keyed tables, so that a repeated or resumed load lists nothing twice.
 
-    Each method returns the number of items that it was given.
+    Each method that adds returns the number of items that it was given.
     """
 
     def add_unreadable_files(self, unreadable: DataFrame) -> int:
@@ -45,9 +49,40 @@ class Quarantine(ParquetStore):
         return self._add(NAMELESS_ROWS, distinct.select("row_id", reason, "first.*"))
 
     def add_refused_events(self, events: DataFrame) -> int:
-        """Keep conformed events that have a ``violation``."""
+        """Keep conformed events that have a ``violation``, with where each was first typed."""
         return self._add(REFUSED_EVENTS, events.withColumnRenamed("violation", "reason"))
 
+    def report(self) -> DataFrame:
+        """Every file, row and event that is set aside, with its place, its reason and advice."""
+
+        def items(kind: str, table: Table, **columns: Column) -> DataFrame:
+            return self.read(table).withColumns({"item_kind": F.lit(kind), **columns})
+
+        reason = F.col("reason")
+        return union_all(
+            [
+                items(
+                    "file",
+                    UNREADABLE_FILES,
+                    reason=F.lit("unreadable"),
+                    detail=F.format_string("Send the file again as a workbook (%s).", reason),
+                ),
+                items(
+                    "row",
+                    NAMELESS_ROWS,
+                    reason=F.lit("no_name"),
+                    detail=F.lit("Fill in HCP Full Name; the row is about nobody."),
+                ),
+                items(
+                    "event",
+                    REFUSED_EVENTS,
+                    row_key=F.col("transaction_id"),
+                    year=F.col("year_text"),
+                    detail=F.format_string("Correct the event: %s.", F.translate(reason, "_", " ")),
+                ),
+            ]
+        ).select("item_kind", *POSITION, "reason", "row_key", *_SHOWN_CELLS, "detail")
+
     def _add(self, table: Table, items: DataFrame) -> int:
         if item_count := self.insert_absent(table, items):
             log.warning("set aside %d item(s) in %s/%s", item_count, self.root, table.name)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,13 @@ def key_listing(tables: Mapping[Table, DataFrame], *columns: Column | str) -> Da
     return rows.select("table_name", "row_key", *columns)
 
 
+class Summary(NamedTuple):
+    """A table's number of rows, and its latest ``updated_at`` if it has any."""
+
+    stored_rows: int
+    last_updated_at: datetime | None
+
+
 class Store(ABC):
     """Tables with primary keys, each with one writer at a time.
 
@@ -38,6 +47,10 @@ class Store(ABC):
     def read(self, table: Table) -> DataFrame:
         """The rows that the table holds."""
 
+    @abstractmethod
+    def summary(self, table: Table) -> Summary:
+        """What a load reports about the table, without fetching its rows."""
+
     def inventory(self, *columns: Column | str) -> DataFrame:
         """``table_name``, ``row_key`` and any further columns of the rows of all nine tables."""
         return key_listing({table: self.read(table) for table in TABLES}, *columns)
@@ -54,12 +67,19 @@ class Store(ABC):
         """Add the rows with new keys and replace the others, except for their ``created_at``."""
         return self._write(table, batch, update=True)
 
-    def load(self, table: Table, batch: DataFrame, wait: Callable[[], None] | None = None) -> int:
+    def load(
+        self,
+        table: Table,
+        batch: DataFrame,
+        wait: Callable[[], None] | None = None,
+        load_id: str | None = None,
+    ) -> int:
         """Insert absent rows or upsert, as the table prescribes. Repeating it adds no row.
 
-        ``wait`` is called once the batch is computed and checked, and holds back the write.
+        ``wait`` is called once the batch is computed and checked, and holds back the write. A
+        store that keeps earlier states notes ``load_id``, so that the write can be undone.
         """
-        return self._write(table, batch, update=not table.insert_only, wait=wait)
+        return self._write(table, batch, update=not table.insert_only, wait=wait, load_id=load_id)
 
     def _write(
         self,
@@ -68,6 +88,7 @@ class Store(ABC):
         update: bool,
         taken: DataFrame | None = None,
         wait: Callable[[], None] | None = None,
+        load_id: str | None = None,
     ) -> int:
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
         with cached(batch.selectExpr(*typed)) as rows:
@@ -75,9 +96,11 @@ class Store(ABC):
             if wait:
                 wait()
             if row_count:
-                self._merge(table, rows, row_count, update)
+                self._merge(table, rows, row_count, update, load_id)
         return row_count
 
     @abstractmethod
-    def _merge(self, table: Table, batch: DataFrame, row_count: int, update: bool) -> None:
+    def _merge(
+        self, table: Table, batch: DataFrame, row_count: int, update: bool, load_id: str | None
+    ) -> None:
         """Atomically add a checked batch's new keys and, if ``update``, replace known ones."""

@@ -127,7 +127,8 @@ def write_folder(folder, row_count, seed=7):
     write("load_configs", configs, dict.fromkeys(config_columns, pa.string()))
     contents = {"a.xlsx": roster_workbook(GOLDEN), "empty.xlsx": b"", "note.txt": b"see mail"}
     workbooks = [{"file_path": name, "file_bytes": data} for name, data in contents.items()]
-    write("workbook_files", workbooks, {"file_path": pa.string(), "file_bytes": pa.binary()})
+    for name in ("workbook_files", "delivery_files"):
+        write(name, workbooks, {"file_path": pa.string(), "file_bytes": pa.binary()})
     return str(folder)
 
 

@@ -53,3 +53,17 @@ def assert_matches_sql(frame, data_dir, sql):
         assert actual == tuple(
             pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in wanted
         )
+
+
+def shuffled_folders(frame):
+    """The names of the folders whose rows reach an exchange without passing a join first."""
+
+    def walk(node, is_shuffled):
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan parquet") and is_shuffled:
+            yield node.relation().location().rootPaths().head().getName()
+        for number in range(children.size()):
+            below = "Exchange" in name or (is_shuffled and "Join" not in name)
+            yield from walk(children.apply(number), below)
+
+    return set(walk(frame._jdf.queryExecution().executedPlan(), False))

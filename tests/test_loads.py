@@ -5,9 +5,10 @@ import pytest
 
 from rosterloom import Settings, Target, backfill, load_folders, load_rows, schema
 from rosterloom.cli import main
-from rosterloom.plans import series
+from rosterloom.plans import queries, series, upkeep
 from rosterloom.plans.queries import load_workbook_folder, scan_workbooks
 from rosterloom.sinks import quarantine
+from rosterloom.sources.workbooks import Sheets, read_files
 from tests.support.compare import records, stated, tuples
 from tests.support.rosters import GOLDEN, GOLDEN_ROW_COUNTS, JANE, frame, raw_frame, raw_table, utc
 from tests.support.stores import FlakyStore
@@ -42,6 +43,73 @@ def test_a_folder_of_workbooks_is_loaded_from_the_command_line(spark, tmp_path):
     assert tuples(nameless) == [("2 (copy).xlsx", 6, "missing_name")]
     refused = rejects.read(quarantine.REFUSED_EVENTS).select("year_text", "reason")
     assert tuples(refused) == [("2021-22", "bad_year")]
+    assert tuples(rejects.report().drop("row_key", "detail")) == [
+        ("event", "3.xlsx", 1, "bad_year", "Onc Update", "acme", "2021-22"),
+        ("file", "notes.txt", None, "unreadable", None, None, None),
+        ("row", "2 (copy).xlsx", 6, "no_name", "Onc Update", "Acme", "2021"),
+    ]
+    for item in records(rejects.report()):
+        assert item["detail"] and bool(item["row_key"]) == (item["item_kind"] == "event")
+
+
+def test_only_the_latest_load_can_be_undone_and_it_can_then_run_again(spark, tmp_path):
+    target, later = Target.at(spark, str(tmp_path)), raw_frame(spark, GOLDEN[2:5])
+    load_rows(raw_frame(spark, [JANE]), target, run_time=MONDAY, load_id="first")
+    before = contents(target)
+    load_rows(later, target, run_time=TUESDAY, load_id="wrong")
+    after = contents(target)
+    with pytest.raises(ValueError, match="written since"):
+        upkeep.undo_load(target, "first")
+
+    assert main(["undo", str(tmp_path), "wrong"]) == 0
+    assert upkeep.undo_load(target, "wrong") == []
+    assert upkeep.discard_superseded(target.store) == []
+    assert contents(target) == before != after
+    load_rows(later, target, run_time=TUESDAY, load_id="wrong")
+    assert contents(target) == after
+
+
+def keys_of(folder, statement_name):
+    rows = stated(folder, statement_name)
+    return {(row["table_name"], row["row_key"]): row for row in rows if not row.get("refused")}
+
+
+@pytest.fixture
+def days_keys(spark, medium_dir, tmp_path):
+    sheets = Sheets.unpack(read_files(spark, f"{medium_dir}/delivery_files.parquet"))
+    pq.write_table(raw_table(records(sheets.rows)), tmp_path / "roster_rows.parquet")
+    return keys_of(tmp_path, "built_keys")
+
+
+def outcome_of(key, held, delivered):
+    if key not in held:
+        return "inserted"
+    return "updated" if key in delivered and key[0] != schema.EVENTS.name else "untouched"
+
+
+def test_a_small_delivery_touches_only_its_own_keys(spark, medium_dir, days_keys):
+    held, run_time = keys_of(medium_dir, "stored_keys"), utc(2026, 1, 1)
+    expected = []
+    for key in sorted(held | days_keys):
+        outcome = outcome_of(key, held, days_keys)
+        created_at = held[key]["created_at"] if key in held else run_time
+        updated_at = held[key]["updated_at"] if outcome == "untouched" else run_time
+        expected.append((*key, outcome, created_at, updated_at))
+    assert len({row[2] for row in expected}) == 3
+    assert tuples(queries.load_small_delivery(spark, medium_dir).drop("kept_value")) == expected
+
+
+def test_undoing_a_small_delivery_leaves_what_the_load_before_it_left(spark, medium_dir, days_keys):
+    held = keys_of(medium_dir, "load_jdbc")
+    actions = {"inserted": "removed", "updated": "restored", "untouched": "untouched"}
+    assert tuples(queries.undo_load(spark, medium_dir).drop("undone_value", "kept_value")) == [
+        (
+            *key,
+            actions[outcome_of(key, held, days_keys)],
+            *(held.get(key, {}).get(name) for name in schema.AUDIT_COLUMNS),
+        )
+        for key in sorted(held | days_keys)
+    ]
 
 
 def test_a_load_goes_on_after_a_failure_and_a_restart_finishes_only_the_rest(spark, tmp_path):

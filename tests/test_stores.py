@@ -9,11 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from rosterloom import JdbcStore, ParquetStore
+from rosterloom.operators import skew
+from rosterloom.plans.upkeep import compare_tables, migrate
 from rosterloom.schema import AUDIT_COLUMNS, EVENTS, Table, text_columns
 from rosterloom.sinks import parquet
 from rosterloom.sinks.constraints import ConstraintError, conform, with_audit_times
 from rosterloom.sinks.jdbc import embedded_database
-from tests.support.compare import records, tuples
+from tests.support.compare import records, shuffled_folders, tuples
 from tests.support.rosters import frame, utc
 
 PAGES = Table("pages", text_columns("id", "url") | AUDIT_COLUMNS)
@@ -104,23 +106,45 @@ def test_conform_names_every_broken_rule_and_cuts_nothing(spark):
     ]
 
 
+@pytest.mark.parametrize("rows_per_bucket", [30, parquet.ROWS_PER_BUCKET])
 def test_small_writes_do_not_rewrite_a_large_table_until_they_pile_up(
-    spark, parquet_store, tmp_path, monkeypatch
+    spark, tmp_path, rows_per_bucket
 ):
-    monkeypatch.setattr(parquet, "MAX_LIVE_FOLDERS", 4)
-    rng, model = random.Random(5), {}
-    for step in range(9):
-        now, update = utc(2026, 1, 1 + step), step % 3 != 1
-        ids = [f"{n}" for n in (rng.sample(range(96, 104), 5) if step else range(100))]
-        write = parquet_store.upsert if update else parquet_store.insert_absent
+    rng, model, rewrites = random.Random(5), {}, []
+    for step, size in enumerate([100, 12, 2, 5, 5, 1, 45]):
+        store = ParquetStore(spark, str(tmp_path / "it's [1]"), rows_per_bucket=rows_per_bucket)
+        now, update = utc(2026, 1, rng.randint(1, 28)), step % 3 != 1
+        ids = [f"{n}" for n in (rng.sample(range(94, 100 + size), size) if step else range(size))]
+        write = store.upsert if update else store.insert_absent
         write(PAGES, pages(spark, now, *((key, f"{step}") for key in ids)))
         for key in ids:
             if update or key not in model:
                 model[key] = (key, f"{step}", model[key][2] if key in model else now, now)
-        assert tuples(parquet_store.read(PAGES)) == sorted(model.values())
-    kinds = [path.name.split("-")[1] for path in sorted(tmp_path.glob("*/pages/*"))]
-    assert [step for step, kind in enumerate(kinds) if kind == parquet.SNAPSHOT] == [0, 4, 8]
-    assert len(parquet_store.superseded_folders(PAGES)) == 8
+        assert tuples(store.read(PAGES)) == sorted(model.values())
+        assert store.summary(PAGES) == (len(model), max(row[3] for row in model.values()))
+        rewrites.append(any("00000001-" in path for path in store.superseded_folders(PAGES)))
+    assert rewrites == [False] * 6 + [True]
+
+
+@pytest.mark.usefixtures("hostile_session")
+def test_no_write_or_read_shuffles_the_stored_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    store = ParquetStore(spark, str(tmp_path), rows_per_bucket=30)
+    store.upsert(PAGES, pages(spark, MONDAY, *((f"{n}", "old") for n in range(100))))
+    (stored,) = tmp_path.glob("pages/parts/*")
+    write_part, shuffled = store._write_part, set()
+
+    def watch(table, rows, *details):
+        shuffled.update(shuffled_folders(rows))
+        return write_part(table, rows, *details)
+
+    monkeypatch.setattr(store, "_write_part", watch)
+    for ids in (range(95, 105), range(97, 99), range(50, 150)):
+        store.upsert(PAGES, pages(spark, TUESDAY, *((f"{n}", "new") for n in ids)))
+        shuffled.update(shuffled_folders(store.read(PAGES)))
+    assert shuffled and stored.name not in shuffled
+    assert len(list(max(tmp_path.glob("pages/parts/*")).glob("part-*"))) == 8
+    assert tuples(store.read(PAGES).groupBy("url").count()) == [("new", 100), ("old", 50)]
 
 
 def test_readers_see_neither_later_writes_nor_unfinished_ones(spark, parquet_store, tmp_path):
@@ -129,20 +153,65 @@ def test_readers_see_neither_later_writes_nor_unfinished_ones(spark, parquet_sto
     parquet_store.upsert(PAGES, pages(spark, TUESDAY, ("a", "2")))
     assert opened_earlier.first().url == "1"
 
-    max(tmp_path.glob("*/pages/*/_SUCCESS")).unlink()
+    max(tmp_path.glob("*/pages/states/0*.json")).unlink()
     assert parquet_store.read(PAGES).first().url == "1"
     parquet_store.upsert(PAGES, pages(spark, TUESDAY, ("a", "3")))
     assert tuples(parquet_store.read(PAGES)) == [("a", "3", MONDAY, TUESDAY)]
 
 
-def test_two_writers_at_once_are_noticed(spark, parquet_store):
-    batch = pages(spark, MONDAY, ("a", "1"))
-    parquet_store.upsert(PAGES, batch)
-    batch.write.parquet(f"{parquet_store.root}/pages/00000001-snapshot-rival")
+def test_two_writers_at_once_are_noticed(spark, parquet_store, tmp_path):
+    parquet_store.upsert(PAGES, pages(spark, MONDAY, ("a", "1")))
+    (state,) = tmp_path.glob("*/pages/states/0*.json")
+    state.with_name("00000001-rival.json").write_text(state.read_text())
     with pytest.raises(RuntimeError, match="two writers"):
         parquet_store.read(PAGES)
 
 
+def test_discarding_removes_only_superseded_folders_of_the_same_run(spark, tmp_path):
+    earlier_run, store = (ParquetStore(spark, str(tmp_path)) for _ in range(2))
+    for writer, url in ((earlier_run, "1"), (store, "2"), (store, "3")):
+        writer.load(PAGES, pages(spark, MONDAY, ("a", url)), load_id=url)
+    (tmp_path / "pages" / "parts" / "00000004-running").mkdir()
+    (left,) = store.discard_superseded(PAGES)
+    assert "00000001-" in left
+    assert [path.name[7] for path in sorted(tmp_path.glob("pages/parts/*"))] == ["1", "3", "4"]
+    assert store.read(PAGES).first().url == "3"
+    with pytest.raises(ValueError, match="discarded"):
+        store.state_before(PAGES, "3")
+
+
+def test_a_summary_counts_rows_and_finds_the_latest_update(spark, store):
+    assert store.summary(PAGES) == (0, None)
+    store.upsert(PAGES, pages(spark, MONDAY, ("a", "1"), ("b", "2")))
+    assert store.summary(PAGES) == (2, MONDAY)
+
+
+def test_a_named_schema_is_migrated_and_its_namesakes_are_left_alone(spark, parquet_store):
+    with embedded_database(spark) as url:
+        stores = [JdbcStore(spark, url, "tester", schema=name) for name in (None, "public", 'a"b')]
+        for store in stores:
+            store.create_tables([PAGES])
+        stores[1].upsert(PAGES, pages(spark, MONDAY, ("a", " é😀"), ("b", ""), ("c", None)))
+        assert tuples(migrate(stores[1], parquet_store, [PAGES]).drop("table_name")) == [
+            ("created_at", 3, 0, 1, None, 0),
+            ("id", 3, 0, 3, 3, 0),
+            ("updated_at", 3, 0, 1, None, 0),
+            ("url", 3, 1, 2, 3, 0),
+        ]
+        assert [store.summary(PAGES).stored_rows for store in stores] == [0, 3, 0]
+    parquet_store.upsert(PAGES, pages(spark, TUESDAY, ("a", "1")))
+    assert tuples(parquet_store.read(PAGES))[0] == ("a", "1", MONDAY, TUESDAY)
+
+
+def test_a_comparison_counts_missing_keys_and_changed_values(spark):
+    original = pages(spark, MONDAY, ("a", "1"), ("b", None), ("c", None), ("lost", None))
+    copy = pages(spark, MONDAY, ("a", "1 "), ("b", None), ("c", ""), ("extra", None))
+    differences = compare_tables(PAGES, original, copy).select("column_name", "differing_rows")
+    assert dict(tuples(differences)) == {"id": 2, "url": 4, "created_at": 2, "updated_at": 2}
+    empty = compare_tables(PAGES, original.limit(0), copy.limit(0))
+    assert tuples(empty)[-1] == ("pages", "url", 0, 0, 0, 0, 0)
+
+
 def test_rows_that_a_retried_task_stages_twice_are_stored_once(spark, jdbc_store, monkeypatch):
     stage = jdbc_store._stage
     monkeypatch.setattr(jdbc_store, "_stage", lambda *given: [stage(*given), stage(*given)])
