@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterloom.functions import keys
 from rosterloom.functions.text import null_if_empty
+from rosterloom.operators.skew import as_hash_side
 from rosterloom.plans.load import Target
 from rosterloom.plans.staging import (
     DEFAULT_SETTINGS,
@@ -19,8 +20,13 @@ from rosterloom.plans.staging import (
 )
 from rosterloom.plans.tables import names_an_event
 from rosterloom.schema import NAME_PARTS, POSITION, STAGED_CELLS, Table, text_columns
+from rosterloom.sinks.store import Store
 from rosterloom.streaming.running import Schedule, first_arrivals
+from rosterloom.workspace import cached
 
+ANNOUNCED_EVENTS = Table(
+    "announced_events", text_columns("transaction_id", "sponsor", "cme_name", "topic", "year")
+)
 CURRENT_PROFILES = Table(
     "current_profiles",
     text_columns("transaction_id", "source_id", *NAME_PARTS, "source_url")
@@ -43,11 +49,24 @@ def stage_stream(raw: DataFrame, path: str, schedule: Schedule) -> StreamingQuer
 def announce_new_events(
     raw: DataFrame,
     stored_events: DataFrame,
-    path: str,
+    store: Store,
     schedule: Schedule,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Append each event that the store lacks to a table of announcements, once."""
+    """Add each event that ``stored_events`` lacks to a table of announcements, once.
+
+    Only events that the stream has never seen are looked up. Their keys are taken to the stored
+    ones, and a batch without any reads nothing.
+    """
+
+    def announce(arrived: DataFrame, _: int) -> None:
+        with cached(arrived) as events:
+            if count := events.count():
+                new_keys = as_hash_side(events.select("transaction_id"), count)
+                known = stored_events.select("transaction_id").join(new_keys, "transaction_id")
+                unknown = events.join(as_hash_side(known, count), "transaction_id", "left_anti")
+                store.insert_absent(ANNOUNCED_EVENTS, unknown)
+
     mentions = (
         roster_entries(raw, settings)
         .where(names_an_event())
@@ -57,9 +76,8 @@ def announce_new_events(
             "year",
         )
     )
-    events = first_arrivals(mentions, ["transaction_id"])
-    unknown = events.join(stored_events, "transaction_id", "left_anti")
-    return schedule.append_to("new_events", unknown, path)
+    unseen = first_arrivals(mentions, ["transaction_id"])
+    return schedule.start("new_events", unseen.writeStream.foreachBatch(announce))
 
 
 def maintain_profiles(

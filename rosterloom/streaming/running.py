@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterloom.schema import Table
@@ -43,10 +44,16 @@ class Schedule:
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on one row for each key, when that key first arrives.
+    """Pass on one row for each key, when that key first arrives. The state holds each key once.
 
     Streaming deduplication does not combine rows before its shuffle, so all copies of a key would
-    meet in one task. A first stage therefore leaves one copy for each input partition.
+    meet in one task. Each task therefore first thins its own rows, an Arrow batch at a time.
     """
-    spread = rows.withColumn("_partition", F.spark_partition_id())
-    return spread.dropDuplicates([*key, "_partition"]).drop("_partition").dropDuplicates(list(key))
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+            first = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(first["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(key))

@@ -18,7 +18,7 @@ from rosterloom.streaming.workbooks import load_arriving_workbooks
 from tests.support.compare import tuples
 from tests.support.rosters import GOLDEN, GOLDEN_ROW_COUNTS, JANE, raw_frame, raw_table, utc
 from tests.support.stores import FlakyStore
-from tests.support.workbooks import roster_workbook
+from tests.support.workbooks import AWKWARD_NAMES, roster_workbook
 
 JANUARY, JUNE = utc(2025, 1, 1, 23, 30), utc(2025, 6, 1)
 
@@ -66,12 +66,24 @@ def test_each_row_is_staged_once_across_restarts_and_a_replay(spark, tmp_path, d
     assert tuples(spark.read.parquet(path)) == tuples(expected)
 
 
-def test_only_unknown_events_are_announced_and_only_once(spark, tmp_path, deliver, schedule):
-    path, stored = str(tmp_path / "new"), event_table(roster_entries(raw_frame(spark, [JANE])))
+def test_the_state_holds_each_key_once_from_however_many_partitions(
+    spark, tmp_path, deliver, schedule
+):
+    for saved_at in (JUNE, JUNE, JANUARY):
+        raw = deliver([JANE, JANE | {"role": "Chair"}] * 50, saved_at)
+    stream = rows.stage_stream(raw, str(tmp_path / "staged"), schedule)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 2
+    assert state["customMetrics"]["numDroppedDuplicateRows"] <= 4
+
+
+def test_only_unknown_events_are_announced_and_only_once(spark, deliver, target, schedule):
+    stored = event_table(roster_entries(raw_frame(spark, [JANE])))
     for years, saved_at in ((["2021", "2022", "2022.0"], JUNE), (["2022", "TBD"], JANUARY)):
         raw = deliver([JANE | {"year": year} for year in years], saved_at)
-        rows.announce_new_events(raw, stored, path, schedule).awaitTermination()
-    announced = spark.read.parquet(path).select("cme_name", "year")
+        rows.announce_new_events(raw, stored, target.store, schedule).awaitTermination()
+    announced = target.store.read(rows.ANNOUNCED_EVENTS).select("cme_name", "year")
     assert tuples(announced) == [("onc update", "2022"), ("onc update", "TBD")]
 
 
@@ -125,6 +137,7 @@ def test_arriving_workbooks_are_all_loaded_despite_a_failure(spark, tmp_path, ta
     flaky = Target(FlakyStore(spark, target.store.root), target.quarantine, target.journal)
     with pytest.raises(StreamingQueryException, match="no space left"):
         load_arriving_workbooks(str(inbox), flaky, schedule).awaitTermination()
+    load_arriving_workbooks(str(inbox), target, schedule).awaitTermination()
 
     (inbox / "a.xlsx").write_bytes(roster_workbook(GOLDEN[6:]))
     os.utime(inbox / "a.xlsx", (0, JANUARY.timestamp()))
@@ -137,3 +150,19 @@ def test_arriving_workbooks_are_all_loaded_despite_a_failure(spark, tmp_path, ta
     statuses = dict(tuples(journal.groupBy("status").count()))
     assert statuses == {"failed": 1, "skipped": 8, "success": 18}
     assert journal.where("load_id LIKE 'None%'").count() == 0
+
+
+def test_files_of_any_name_that_arrive_during_an_outage_are_loaded(
+    spark, tmp_path, target, schedule
+):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "first.xlsx").write_bytes(roster_workbook([{"hcp_full_name": "A", "email": "a"}]))
+    flaky = Target(FlakyStore(spark, target.store.root), target.quarantine, target.journal)
+    with pytest.raises(StreamingQueryException, match="no space left"):
+        load_arriving_workbooks(str(inbox), flaky, schedule).awaitTermination()
+    for name in AWKWARD_NAMES:
+        (inbox / name).write_bytes(roster_workbook([{"hcp_full_name": name}]))
+    load_arriving_workbooks(str(inbox), target, schedule, files_per_batch=4).awaitTermination()
+    assert target.store.read(schema.PROFILES).count() == 1 + len(AWKWARD_NAMES)
+    assert target.store.read(schema.CONTACTS).count() == 1
