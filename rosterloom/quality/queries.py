@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.plans.delivery import TRIAL_RUN_TIME, read_entries
-from rosterloom.quality import inputs, keys, stored
+from rosterloom.quality import inputs, keys, provenance, stored
 from rosterloom.schema import EVENTS
 from rosterloom.sinks.constraints import find_violations, with_audit_times
 from rosterloom.sources.dataset import (
@@ -24,6 +24,12 @@ def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.workbook_header_audit(Sheets.unpack(workbook_files))
 
 
+def typed_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's cells that are dates, times, booleans, errors or escaped, as a load reads them."""
+    path = workbooks_path(spark, data_dir, "delivery_files")
+    return Sheets.unpack(read_files(spark, path)).typed_cells
+
+
 def file_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each file are blank, repeated, nameless or accepted."""
     return inputs.file_row_accounting(read_raw_rows(spark, data_dir))
@@ -59,6 +65,16 @@ def namesake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.namesake_conflicts(read_entries(spark, data_dir))
 
 
+def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that state each row of the nine tables, and which rows rest on one file alone."""
+    return provenance.row_lineage(read_entries(spark, data_dir))
+
+
+def key_migration_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of an older installation beside today's, wherever they differ."""
+    return provenance.key_migration_map(read_raw_rows(spark, data_dir))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys for which ``Store.append`` would refuse the events as the sheets describe them."""
     described = stored.event_descriptions(read_entries(spark, data_dir))
