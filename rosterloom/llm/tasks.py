@@ -13,12 +13,10 @@ from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from typing import TypeVar
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from rosterloom import files
 from rosterloom.llm.arrays import run_offsets
+from rosterloom.sources.folders import locate
 from rosterloom.workspace import scratch_path
 
 Batches = Iterable[pa.RecordBatch]
@@ -126,23 +125,18 @@ def as_columns(records: Sequence[Sequence[object]]) -> Columns:
 
 def create_file(folder: str, name: str) -> pa.NativeFile:
     """Open a new file for writing, in a folder that ``files.qualified`` has named."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.create_dir(path)
     return system.open_output_stream(f"{path}/{name}", compression=None)
 
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for random access, in a folder that ``files.qualified`` has named."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     return system.open_input_file(f"{path}/{name}")
 
 
 def rename_file(folder: str, name: str, new_name: str) -> None:
     """Give a file that this task has written its final name."""
-    system, path = _locate(folder)
+    system, path = locate(folder)
     system.move(f"{path}/{name}", f"{path}/{new_name}")
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

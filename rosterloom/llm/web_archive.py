@@ -7,9 +7,6 @@ heads move. They are written last, so an archive that has them is complete.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +15,7 @@ from pyspark.sql import functions as F
 from rosterloom import files
 from rosterloom.llm import warc
 from rosterloom.operators.skew import HotKeys, shuffle_partitions
+from rosterloom.sinks.buckets import read_bucketed, write_bucketed
 
 
 def archive_pages(
@@ -65,35 +63,16 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
-    spark = heads.sparkSession
-    buckets = shuffle_partitions(spark)
-    location = files.qualified(spark, f"{folder}/payloads-{buckets}")
-    if files.matching(spark, folder, "*"):
+    if files.matching(heads.sparkSession, folder, "*"):
         raise FileExistsError(f"{folder} is not empty")
+    buckets = shuffle_partitions(heads.sparkSession)
     addressed = payloads.select(warc.digest_of("payload").alias("digest"), "payload")
-    with _table_name(spark) as name:
-        writer = addressed.dropDuplicates(["digest"]).write.bucketBy(buckets, "digest")
-        writer.saveAsTable(name, format="parquet", path=location, compression="zstd")
+    once = addressed.dropDuplicates(["digest"])
+    write_bucketed(once, f"{folder}/payloads-{buckets}", "digest", buckets, compression="zstd")
     heads.write.parquet(f"{folder}/heads", compression="zstd")
 
 
 def _stored_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    (location,) = files.matching(spark, folder, "payloads-*")
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-    with _table_name(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} (digest binary, payload binary) USING parquet"
-            f" CLUSTERED BY (digest) INTO {int(location.rpartition('-')[2])} BUCKETS"
-            f" LOCATION '{quoted}'"
-        )
-        return spark.table(name)
-
-
-@contextmanager
-def _table_name(spark: SparkSession) -> Iterator[str]:
-    """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
-    name = f"payloads_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (path,) = files.matching(spark, folder, "payloads-*")
+    buckets = int(path.rpartition("-")[2])
+    return read_bucketed(spark, path, "digest binary, payload binary", "digest", buckets)
