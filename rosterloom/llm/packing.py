@@ -99,12 +99,22 @@ def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
 
 
 def pack(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each of one lot's pieces, which come longest first."""
+    """The bin of each of one lot's pieces, which come longest first.
+
+    Sorted order can strand the longest pieces with each other. So if over one bin in a thousand
+    might still be spared, the search also starts from a fixed shuffle and the better one stands.
+    """
     if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
-    search = _ExchangeSearch(lengths, best_fit(lengths, capacity), capacity)
-    search.run()
-    return search.bins
+    searches = []
+    for order in (np.arange(len(lengths)), np.random.default_rng(0).permutation(len(lengths))):
+        start = best_fit(lengths[order], capacity)[order.argsort()]
+        search = _ExchangeSearch(lengths, start, capacity)
+        search.run()
+        searches.append(search)
+        if search.surplus <= len(search.fills) // 1_000:
+            break
+    return min(searches, key=lambda search: search.surplus).bins
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -132,12 +142,12 @@ class _ExchangeSearch:
         self.surplus = len(self.fills) + lengths.sum() // -capacity
 
     def run(self) -> None:
-        """Sweep the underfull bins, fullest first, until none gains or no bin can be spared."""
+        """Sweep the underfull bins, emptiest first, until none gains or no bin can be spared."""
         improved = True
         while improved:
             improved = False
             movable = np.flatnonzero(self.fills[self.bins] < self.capacity)
-            for focus in np.argsort(-self.fills, kind="stable").tolist():
+            for focus in np.argsort(self.fills, kind="stable").tolist():
                 while self.surplus and self._exchange(focus, movable):
                     improved = True
                     movable = movable[self.fills[self.bins[movable]] < self.capacity]
