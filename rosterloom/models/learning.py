@@ -1,4 +1,4 @@
-"""Cross-fitting, and the two learners that the models share.
+"""Cross-fitting, and the learner that the numeric models share.
 
 A learner takes training rows with ``features`` and a ``label``, and rows with ``features`` to
 predict. It returns the latter with a ``prediction``.
@@ -8,29 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.operators.rows import union_all
-from rosterloom.operators.skew import HotKeys
 from rosterloom.workspace import materialize, side_by_side
 
 Learner = Callable[[DataFrame, DataFrame], DataFrame]
 
 FOLDS = 5
 
-# Terms are hashed to this many numbers, which bounds the terms of any amount of text.
-_TERM_NUMBERS = 1 << 20
-_FEW_TEXTS = 100
-
-# A text model holds one weight for each hashed feature and class. A label is a class if it has at
-# least 1/_MAX_CLASSES of the training weight, so the model's size is bounded too.
-_TEXT_FEATURES = 1 << 15
-_MAX_CLASSES = 500
-
 
 def cross_fit(rows: DataFrame, key: str, learner: Learner, folds: int = FOLDS) -> DataFrame:
     """Predict every row with a model that has seen no label of that row's fold.
@@ -74,74 +63,3 @@ def learn_chance(training: DataFrame, rows: DataFrame) -> DataFrame:
     model = regression.fit(training.select(vector.alias("vector"), F.col("label").cast("double")))
     scored = model.transform(rows.withColumn("vector", vector))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("prediction"))
-
-
-def terms_of(text: Column | str) -> Column:
-    """The distinct words and pairs of adjacent words in a whole text, as hashed numbers."""
-
-    def numbers(words: Column) -> Column:
-        singles = F.transform(words, lambda word: F.pmod(F.hash(word), _TERM_NUMBERS))
-        pairs = F.transform(
-            words, lambda word, place: F.pmod(F.hash(word, F.get(words, place + 1)), _TERM_NUMBERS)
-        )
-        return F.array_union(singles, pairs)
-
-    # Passing the words through a one-item array splits the text once instead of once for each word.
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)), numbers)[0]
-
-
-def pooled_terms(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """Each ``key`` with the distinct terms of all its texts as ``features``.
-
-    A few texts are pooled as whole arrays. The terms of very many are pooled one by one, which is
-    slower but never holds a term twice.
-    """
-    terms = materialize(texts.select(key, terms_of(text).alias("terms")))
-    wordy = terms.groupBy(key).count().where(F.col("count") > _FEW_TEXTS)
-    hot = HotKeys(terms, [key])
-    few = hot.join(terms, wordy, "left_anti")
-    many = hot.join(terms, wordy, "left_semi").select(key, F.explode_outer("terms").alias("term"))
-    return (
-        few.groupBy(key)
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("features"))
-        .union(many.groupBy(key).agg(F.collect_set("term")))
-    )
-
-
-def label_sets(labels: DataFrame, key: str, name: str) -> DataFrame:
-    """Each ``key`` with its values of ``name`` as the array ``label``.
-
-    Values far too rare to become a class are left out, which bounds the arrays.
-    """
-    counts = labels.groupBy(name).count()
-    learnable = F.broadcast(counts.orderBy(F.desc("count"), name).limit(4 * _MAX_CLASSES))
-    return labels.join(learnable, name).groupBy(key).agg(F.collect_set(name).alias("label"))
-
-
-def learn_text_label(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """The likeliest text label by naive Bayes on an array of terms; null without examples.
-
-    ``label`` is an array of all the labels that are right for a row, which share its weight.
-    """
-    examples = training.select(
-        "features", (1 / F.size("label")).alias("weight"), F.explode("label").alias("name")
-    )
-    names = _class_names(examples, total_weight=training.count())
-    if len(names) < 2:
-        return rows.withColumn("prediction", F.lit(min(names, default=None)).cast("string"))
-    classes = F.lit(names)
-    numbered = examples.withColumn("label", F.array_position(classes, F.col("name")) - 1)
-    hashing = HashingTF(inputCol="features", outputCol="vector", numFeatures=_TEXT_FEATURES)
-    model = NaiveBayes(featuresCol="vector", smoothing=0.05, weightCol="weight").fit(
-        hashing.transform(numbered.where(F.col("label") >= 0))
-    )
-    prediction = F.get(classes, F.col("prediction").cast("int")).alias("prediction")
-    return model.transform(hashing.transform(rows)).select(*rows.columns, prediction)
-
-
-def _class_names(examples: DataFrame, total_weight: float) -> list[str]:
-    """The labels that are common enough to learn, or else the commonest one."""
-    weights = examples.groupBy("name").agg(F.sum("weight").alias("weight"))
-    commonest = weights.orderBy(F.desc("weight"), "name").take(_MAX_CLASSES)
-    common = [row for row in commonest if row.weight * _MAX_CLASSES >= total_weight]
-    return sorted(row.name for row in common or commonest[:1])

@@ -1,10 +1,10 @@
 """The new sponsors most likely to engage each teacher next.
 
-A teacher belongs to a few circles: one for each of their main sponsors, and one that holds
-everybody. Each circle ranks all sponsors by the share of its members they have engaged, and
-nominates its best ones for each member. A sponsor's score adds up those shares, weighted by how
-often the teacher works for each circle's sponsor. The work is linear in the pairs of teacher and
-sponsor that occur; teachers are never crossed with all sponsors.
+A teacher belongs to several circles: one for each of their sponsors, and one that holds everybody.
+Each circle ranks all sponsors by the share of its members they have engaged, and nominates its best
+ones for each member. A sponsor's score adds up those shares, weighted by how often the teacher
+works for each circle's sponsor. Teachers are never crossed with all sponsors, and the pairs among
+one prolific teacher's own sponsors are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,18 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.operators.ranking import top_rows, with_position
-from rosterloom.operators.skew import HotKeys, lookup
+from rosterloom.operators.skew import HotKeys, expand, lookup, shuffle_partitions
 from rosterloom.reports.facts import appearances
 from rosterloom.workspace import materialize
 
-_MAIN_SPONSORS = 5
-
-# The circle of all teachers has a name that no sponsor can have, and weighs as much as two events.
+# The circle of all teachers has a name that no sponsor can have, and mostly just breaks ties.
 _EVERYBODY = ""
-_EVERYBODY_WEIGHT = 2
+_EVERYBODY_WEIGHT = 0.01
 
 # Imagined members who know no other sponsor, so that a tiny circle's shares stay modest.
-_PRIOR_MEMBERS = 10
+_PRIOR_MEMBERS = 3
 
 
 def suggest_sponsors(
@@ -49,28 +47,29 @@ def suggest_sponsors(
 
 
 def _scores(history: DataFrame, places: int) -> DataFrame:
-    main = top_rows(history, ["source_id"], [F.desc("past_events"), "sponsor"], _MAIN_SPONSORS)
     # However many nominees a teacher already knows, this many leave enough new ones.
     people = history.groupBy("source_id").agg((F.count("*") + places).alias("nominees"))
     members = materialize(
-        main.select("source_id", "sponsor", "past_events")
+        history.select("source_id", "sponsor", "past_events")
         .union(people.select("source_id", F.lit(_EVERYBODY), F.lit(_EVERYBODY_WEIGHT)))
         .toDF("source_id", "circle", "weight")
         .join(people, "source_id")
     )
     engaged = (
-        lookup(history, members, ["source_id"])
+        expand(history, members, ["source_id"])
         .where(F.col("sponsor") != F.col("circle"))
         .groupBy("circle", "sponsor")
         .agg(F.count("*").alias("engaged"))
     )
     rankings = with_position(engaged, ["circle"], [F.desc("engaged"), "sponsor"])
     sizes = members.groupBy("circle").agg((F.count("*") + _PRIOR_MEMBERS).alias("size"))
-    ballots = lookup(members, sizes, ["circle"]).withColumn(
-        "position", F.explode(F.sequence(F.lit(1), "nominees"))
+    ballots = (
+        lookup(members, sizes, ["circle"])
+        .repartition(shuffle_partitions(history.sparkSession), "source_id", "circle")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), "nominees")))
     )
     # Decimals add up exactly, so ties do not depend on the order of the rows.
-    vote = (F.col("weight") * F.col("engaged") / F.col("size")).cast("decimal(27, 12)")
+    vote = (F.col("weight") * F.col("engaged") / F.col("size")).cast("decimal(28, 16)")
     return (
         HotKeys(ballots, ["circle", "position"])
         .join(ballots, rankings)

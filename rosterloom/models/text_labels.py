@@ -6,22 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import stripped_or_null
-from rosterloom.models.learning import (
-    cross_fit,
-    label_sets,
-    learn_text_label,
-    pooled_terms,
-    terms_of,
-)
+from rosterloom.models.term_votes import predict_labels
 from rosterloom.workspace import materialize
 
 
 def specialty_from_biography(biographies: DataFrame, specializations: DataFrame) -> DataFrame:
     """A specialty for each person with a biography, learned from other people's biographies."""
     known = materialize(specializations.select("source_id", "specialization"))
-    texts = pooled_terms(biographies.dropna(subset="overview"), "source_id", "overview")
-    examples = texts.join(label_sets(known, "source_id", "specialization"), "source_id", "left")
-    predicted = cross_fit(examples, "source_id", learn_text_label)
+    overviews = biographies.select("source_id", "overview").dropna(subset="overview")
+    predicted = predict_labels(overviews, known)
     labelled = known.select("source_id", F.lit(True).alias("has_label")).distinct()
     hits = known.toDF("source_id", "prediction").withColumn("hit", F.lit(True))
     return (
@@ -38,13 +31,9 @@ def specialty_from_biography(biographies: DataFrame, specializations: DataFrame)
 
 def topic_from_event_name(events: DataFrame) -> DataFrame:
     """A topic for each named event, learned from the names of other events."""
-    topic = stripped_or_null("topic")
-    examples = events.dropna(subset="cme_name").select(
-        "transaction_id",
-        "cme_name",
-        topic.alias("known_topic"),
-        terms_of(F.lower("cme_name")).alias("features"),
-        F.when(topic.isNotNull(), F.array(topic)).alias("label"),
-    )
-    predicted = cross_fit(examples, "transaction_id", learn_text_label)
-    return predicted.drop("label").withColumnRenamed("prediction", "predicted_topic")
+    topic = stripped_or_null("topic").alias("known_topic")
+    described = events.select("transaction_id", "cme_name", topic)
+    named = materialize(described.dropna(subset="cme_name"))
+    names = named.select("transaction_id", F.lower("cme_name"))
+    predicted = predict_labels(names, named.drop("cme_name"))
+    return named.join(predicted.toDF("transaction_id", "predicted_topic"), "transaction_id")

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterloom import roster_entries
-from rosterloom.models import forecast, learning, queries, segments, suggestions
+from rosterloom.models import forecast, learning, queries, segments, suggestions, term_votes
+from rosterloom.models.text_labels import specialty_from_biography, topic_from_event_name
 from rosterloom.plans.delivery import read_teaching
 from rosterloom.plans.tables import event_table, membership_table
 from tests.support.compare import records, run_sql, stated, tuples
@@ -77,42 +78,73 @@ def test_topics_beat_the_commonest_one(spark, data_dir, learnable):
         assert sum(row[2] == row[3] for row in result) >= max(known.values()) + 0.25 * known.total()
 
 
+def predictions(spark, texts, labels):
+    inputs = frame(spark, "id text", texts), frame(spark, "id label", labels)
+    return dict(tuples(term_votes.predict_labels(*inputs)))
+
+
+@pytest.mark.parametrize("label_count", [800, 2_100])
+def test_every_one_of_very_many_labels_can_be_predicted(spark, label_count):
+    labels = [f"subject {number % label_count}" for number in range(4 * label_count)]
+    rows = [(f"{n}", f"update {n % 11} on {label}x", label) for n, label in enumerate(labels)]
+    events = frame(spark, "transaction_id cme_name topic", rows)
+    assert all(row[2] == row[3] for row in tuples(topic_from_event_name(events)))
+    people = frame(spark, "source_id overview specialization", rows)
+    assert all(row["is_correct"] for row in records(specialty_from_biography(people, people)))
+
+
 def test_no_row_learns_from_its_own_label(spark):
-    unique = frame(spark, "id features label", [(n, [n], [f"only {n}"]) for n in range(30)])
-    predicted = records(learning.cross_fit(unique, "id", learning.learn_text_label))
-    assert len(predicted) == 30
-    assert all(row["prediction"] not in (None, *row["label"]) for row in predicted)
+    labels = [(n, f"only {n}") for n in range(30)]
+    predicted = predictions(spark, [(n, f"word{n}") for n in range(30)], labels)
+    assert all(predicted[n] not in (None, label) for n, label in labels)
 
 
-@pytest.mark.parametrize("second", range(1, 7))
+@pytest.mark.parametrize("second", [1, 2])
 def test_two_labelled_rows_always_learn_from_each_other(spark, second):
-    rows = frame(spark, "id features label", [(0, [1], ["a"]), (second, [2], ["b"]), (9, [], None)])
-    predicted = learning.cross_fit(rows, "id", learning.learn_text_label, folds=2)
-    first, other, unlabelled = tuples(predicted.select("id", "prediction"))
-    assert (first[1], other[1]) == ("b", "a")
-    assert unlabelled[1] in ("a", "b")
+    predicted = predictions(spark, [(0, "x"), (second, "y"), (9, "")], [(0, "a"), (second, "b")])
+    assert (predicted[0], predicted[second]) == ("b", "a")
+    assert predicted[9] in ("a", "b")
+
+
+@pytest.mark.parametrize("second", range(1, 7))
+def test_two_labelled_rows_never_share_a_fold(spark, second):
+    rows = frame(spark, "id features label", [(0, [1.0], True), (second, [2.0], False)])
+    chances = learning.cross_fit(rows, "id", learning.learn_chance, folds=2)
+    assert tuples(chances.select("id", "prediction")) == [(0, 1 / 3), (second, 2 / 3)]
 
 
 def test_an_unlabelled_row_learns_from_the_only_labelled_one(spark):
-    rows = frame(spark, "id features label", [(n, [n], None if n else ["a"]) for n in range(20)])
-    predicted = learning.cross_fit(rows, "id", learning.learn_text_label).select("id", "prediction")
-    assert tuples(predicted) == [(n, "a" if n else None) for n in range(20)]
+    predicted = predictions(spark, [(n, f"word{n}") for n in range(20)], [(0, "a")])
+    assert predicted == {n: "a" if n else None for n in range(20)}
 
 
 def test_terms_come_from_the_whole_of_a_long_text(spark):
     texts = frame(spark, "text", [("and " * 10_000 + "lungs",), ("and and lungs",)])
-    assert texts.select(F.sort_array(learning.terms_of("text"))).distinct().count() == 1
+    assert texts.select(F.sort_array(term_votes.terms_of("text"))).distinct().count() == 1
 
 
 @pytest.mark.usefixtures("hostile_session")
-def test_few_texts_and_very_many_pool_to_the_same_terms(spark):
-    texts = ["treats lungs", "leads trials", "42"]
-    rows = [("few", text) for text in texts] + [("many", text) for text in texts * 200]
-    pooled = learning.pooled_terms(frame(spark, "id text", [*rows, ("none", "?")]), "id", "text")
-    terms = dict(tuples(pooled.select("id", F.sort_array("features"))))
-    words, pairs = 4, 2
-    assert terms["few"] == terms["many"] and len(terms["few"]) == words + pairs
-    assert terms["none"] == []
+def test_a_placeholder_with_very_many_texts_and_labels_outvotes_nobody(spark):
+    texts = [("tba", f"treats lungs and case{n}") for n in range(600)]
+    texts += [(name, "treats lungs") for name in "abc"] + [(name, "treats skin") for name in "wxyz"]
+    labels = [("tba", f"field {n}") for n in range(300)]
+    labels += [(name, "lung") for name in "ab"] + [(name, "skin") for name in "wxy"]
+    predicted = predictions(spark, texts, labels)
+    assert (predicted["c"], predicted["z"], predicted["tba"]) == ("lung", "skin", "lung")
+
+
+def test_a_sixth_sponsor_changes_a_suggestion(spark):
+    histories = {"Five": "abcde", "Six": "abcdef", "Fellow": "fz", "P": "y", "Q": "y", "R": "y"}
+    rows = [
+        JANE | {"hcp_full_name": name, "sponsor": sponsor}
+        for name, sponsors in histories.items()
+        for sponsor in sponsors
+    ]
+    entries = roster_entries(raw_frame(spark, rows))
+    suggested = suggestions.suggest_sponsors(membership_table(entries), event_table(entries), YEAR)
+    names = entries.where("hcp_full_name IN ('Five', 'Six')").select("source_id", "hcp_full_name")
+    ranked = suggested.join(names.distinct(), "source_id")["hcp_full_name", "position", "sponsor"]
+    assert [row[2] for row in tuples(ranked)] == ["f", "y", "z", "z", "y"]
 
 
 def test_suggestions_are_new_complete_and_beat_popularity(spark, data_dir, learnable):
