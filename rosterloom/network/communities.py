@@ -2,9 +2,10 @@
 
 Each event starts as a community, and each person starts in the smallest of their events, which
 says the most about them. In each pass every community picks the neighbour whose merger would
-raise the network's modularity most, and joins it if that neighbour is the larger of the two.
-Modularity discounts the links that size alone explains, so a congress or a placeholder name
-does not glue everything together. After the start, all work is on the shrinking community graph.
+raise the network's modularity most, and joins it if that neighbour is the larger of the two and
+stays where it is. Passes go on until no merger helps. Modularity discounts the links that size
+alone explains, so a congress or a placeholder name does not glue everything together. After the
+start, all work is on the shrinking community graph.
 """
 
 from __future__ import annotations
@@ -16,34 +17,15 @@ from rosterloom.operators.contraction import both_ways, compose, rename_ends
 from rosterloom.operators.ranking import top_rows
 from rosterloom.operators.skew import HotKeys, lookup, with_group_totals
 from rosterloom.reports.facts import event_facts
-from rosterloom.workspace import materialize
+from rosterloom.workspace import distill, materialize
 
 
-def assign_communities(edges: DataFrame, passes: int = 5) -> DataFrame:
+def assign_communities(edges: DataFrame) -> DataFrame:
     """The edges with the ``community_id`` of their person and the ``event_community``.
 
-    A community is named after the key of the event from which it grew. Each pass about halves the
-    number of communities until no merger helps, so more ``passes`` give coarser ones.
+    A community is named after the key of the event from which it grew, and holds that event.
     """
-    sized = with_group_totals(edges, ["event"], F.count("*").alias("size"))
-    homes = sized.groupBy("person").agg(F.min(F.struct("size", "event")).event.alias("home"))
-    seeded = materialize(lookup(edges, homes, ["person"]))
-
-    links = both_ways(seeded.select("home", "event")).withColumn("weight", F.lit(1))
-    total_weight = 2 * edges.count()
-    renamings = []
-    for _ in range(passes):
-        links = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        hubs = HotKeys(links, ["node"])
-        renamings.append(materialize(_best_mergers(links, hubs, total_weight)))
-        if renamings[-1].where(F.col("node") != F.col("merged")).isEmpty():
-            break
-        links = rename_ends(links, renamings[-1], hubs)
-
-    destinations, labelled = materialize(compose(renamings)), seeded
-    for start, name in (("home", "community_id"), ("event", "event_community")):
-        labelled = HotKeys(seeded, [start]).join(labelled, destinations.toDF(start, name))
-    return materialize(labelled.select("person", "event", "community_id", "event_community"))
+    return distill(edges.sparkSession, lambda: _assigned(edges))
 
 
 def describe_communities(assigned: DataFrame, events: DataFrame, themes: int = 3) -> DataFrame:
@@ -81,8 +63,34 @@ def describe_communities(assigned: DataFrame, events: DataFrame, themes: int = 3
     return described.select(*people.columns, "community_size", "top_topics", "top_sponsors")
 
 
+def _assigned(edges: DataFrame) -> DataFrame:
+    sized = with_group_totals(edges, ["event"], F.count("*").alias("size"))
+    homes = sized.groupBy("person").agg(F.min(F.struct("size", "event")).event.alias("home"))
+    seeded = materialize(lookup(edges, homes, ["person"]))
+
+    links = both_ways(seeded.select("home", "event")).withColumn("weight", F.lit(1))
+    total_weight = 2 * edges.count()
+    renamings = []
+    while True:
+        links = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        hubs = HotKeys(links, ["node"])
+        wishes = materialize(_best_mergers(links, hubs, total_weight))
+        leaving = wishes.where(F.col("node") != F.col("merged")).toDF("merged", "leaves_for")
+        if leaving.isEmpty():
+            break
+        settled = F.when(F.col("leaves_for").isNull(), F.col("merged")).otherwise(F.col("node"))
+        granted = wishes.join(leaving, "merged", "left").select("node", settled.alias("merged"))
+        renamings.append(materialize(granted))
+        links = rename_ends(links, renamings[-1], hubs)
+
+    destinations, labelled = materialize(compose(renamings or [wishes])), seeded
+    for start, name in (("home", "community_id"), ("event", "event_community")):
+        labelled = HotKeys(seeded, [start]).join(labelled, destinations.toDF(start, name))
+    return labelled.select("person", "event", "community_id", "event_community")
+
+
 def _best_mergers(links: DataFrame, hubs: HotKeys, total_weight: int) -> DataFrame:
-    """The renaming of one pass. A community's volume is the weight of all its links."""
+    """Where each community would go. Its volume is the weight of all its links."""
     volumes = links.groupBy("node").agg(F.sum("weight").cast("double").alias("volume"))
     offers = hubs.join(links, volumes).select("neighbour", "node", "volume", "weight")
     gain = F.col("weight") - F.col("volume") * F.col("partner_volume") / total_weight

@@ -79,6 +79,29 @@ def test_planted_circles_are_found_despite_a_congress_and_a_placeholder(spark):
     assert sorted(map(sorted, filter(None, members.values()))) == circles
 
 
+def test_communities_merge_until_no_merger_helps_and_hold_their_namesakes(spark, monkeypatch):
+    # Ever stronger ties make each event of the chain wish to join the next. A large event that is
+    # linked to none of them makes all those mergers worth while.
+    faculties = defaultdict(list, congress=[f"guest {number}" for number in range(3_000)])
+    for step in range(9):
+        for person in (f"p{step} {number}" for number in range(step + 1)):
+            faculties[f"e{step}"].append(person)
+            faculties[f"e{step + 1}"].append(person)
+    passes, rename_ends = [], communities.rename_ends
+    monkeypatch.setattr(
+        communities, "rename_ends", lambda *given: passes.append(1) or rename_ends(*given)
+    )
+    rows = records(communities.assign_communities(edges_of(spark, faculties)))
+    assert len(passes) > 5
+
+    community_of = {row["event"]: row["event_community"] for row in rows}
+    assert all(community_of[row["community_id"]] == row["community_id"] for row in rows)
+    ends = [(row["community_id"], row["event_community"]) for row in rows]
+    volumes, weights = Counter(sum(ends, ())), Counter(map(frozenset, ends))
+    for a, b in combinations(volumes, 2):
+        assert weights[frozenset([a, b])] <= volumes[a] * volumes[b] / volumes.total()
+
+
 def test_every_teacher_is_in_one_community_described_by_its_commonest_themes(spark, data_dir):
     result = records(queries.faculty_communities(spark, data_dir))
     edges = stated(data_dir, "teaching_edges")
