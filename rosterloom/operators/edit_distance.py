@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.operators.skew import HotKeys, shuffle_partitions
+from rosterloom.operators.skew import HotKeys, expand, shuffle_partitions
 from rosterloom.workspace import materialize
 
 MAX_EDITS = 2
@@ -102,15 +102,15 @@ def _deletion_candidates(texts: DataFrame) -> DataFrame:
         return F.explode(F.sequence(first, F.length(text) + 1))
 
     named = texts.withColumn("handle", F.xxhash64("block", "text"))
-    remainders = (
+    remainders = materialize(
         named.withColumn("first", places(F.lit(1), "text"))
         .withColumn("shorter", without("text", "first"))
         .withColumn("second", places(F.col("first"), "shorter"))
         .select(F.xxhash64("block", without("shorter", "second")).alias("remainder"), "handle")
+        .distinct()
     )
     pairs = (
-        remainders.hint("merge")
-        .join(remainders.toDF("remainder", "other_handle"), "remainder")
+        expand(remainders, remainders.toDF("remainder", "other_handle"), ["remainder"])
         .where(F.col("handle") < F.col("other_handle"))
         .select("handle", "other_handle")
         .distinct()

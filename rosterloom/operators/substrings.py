@@ -66,8 +66,7 @@ def _anchored_candidates(terms: DataFrame, texts: DataFrame) -> DataFrame:
     anchors = F.array_distinct(F.transform(starts, lambda start: _anchor("data", start, length)))
     sightings = numbered.select("text_id", F.explode(anchors).alias("anchor"))
     wanted = terms.select("*", _anchor(F.col("term").cast("binary"), 1, _anchor_length()))
-    return (
-        expand(sightings, wanted, ["anchor"])
-        .join(numbered, ["text_id", "owner"])
-        .select("owner", F.col("data").cast("string").alias("text"), "term")
-    )
+    # One text can draw very many candidates, so it is copied to several tasks that check them.
+    candidates = materialize(expand(sightings, wanted, ["anchor"]).drop("anchor"))
+    with_texts = lookup(candidates, numbered, ["text_id", "owner"])
+    return with_texts.select("owner", F.col("data").cast("string").alias("text"), "term")

@@ -9,7 +9,7 @@ from rosterloom.operators.ranking import top_rows
 from rosterloom.operators.skew import HotKeys, lookup
 from rosterloom.reports.facts import appearances, chaired, seats_and_facts
 from rosterloom.schema import NAME_PARTS, PROFILE_ID
-from rosterloom.workspace import materialize
+from rosterloom.workspace import materialize, side_by_side
 
 
 def event_roster(memberships: DataFrame, profiles: DataFrame, events: DataFrame) -> DataFrame:
@@ -27,8 +27,10 @@ def event_roster(memberships: DataFrame, profiles: DataFrame, events: DataFrame)
     sizes = links.groupBy("event_id").agg(F.count_distinct("source_id").alias("faculty_size"))
     details = events.select(F.col("transaction_id").alias("event_id"), *described)
     names = profiles.select(F.col("transaction_id").alias(PROFILE_ID), *NAME_PARTS)
-    named = HotKeys(links, [PROFILE_ID]).join(links, names)
-    roster = HotKeys(links, ["event_id"]).join(named, details.join(sizes, "event_id"))
+    busy_people, large_events = side_by_side(
+        links.sparkSession, lambda key: HotKeys(links, [key]), [PROFILE_ID, "event_id"]
+    )
+    roster = large_events.join(busy_people.join(links, names), details.join(sizes, "event_id"))
     who = ["membership_id", "source_id", *NAME_PARTS, "designation"]
     return roster.select(*who, "event_id", *described, "faculty_size")
 

@@ -112,7 +112,17 @@ def crowded_texts():
     return short + [f"faculty {number}" for number in range(0, 1500, 7)]
 
 
-@pytest.mark.parametrize("texts", [scattered_texts(), crowded_texts()], ids=["sparse", "crowded"])
+def repetitive_texts():
+    """Very short texts, which share the empty remainder, and runs that repeat their remainders."""
+    pairs = ["".join(letters) for letters in product("abcdefghij", repeat=2)]
+    return pairs + ["a" * 12 + ending for ending in pairs] + ["a" * length for length in range(40)]
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [scattered_texts(), crowded_texts(), repetitive_texts()],
+    ids=["sparse", "crowded", "repetitive"],
+)
 def test_near_pairs_equal_a_comparison_of_all_pairs(spark, texts):
     blocks = {"all": texts, "some": texts[::3]}
     rows = [(block, text) for block, members in blocks.items() for text in [*members, None]]
