@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from rosterloom import files
 from rosterloom.llm.arrays import run_offsets
 from rosterloom.sources.folders import locate
-from rosterloom.workspace import scratch_path
+from rosterloom.workspace import shared_folder
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[object]
@@ -44,9 +44,10 @@ def ship_library(spark: SparkSession) -> None:
         for path in package.rglob("*.py"):
             entry = zipfile.ZipInfo(path.relative_to(package.parent).as_posix())
             sources.writestr(entry, path.read_bytes())
-    folder, _, name = f"{scratch_path(spark, 'library')}.zip".rpartition("/")
-    files.write_bytes(spark, folder, name, archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    # An executor that starts later fetches the archive too, so it must outlast every scratch scope.
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    files.write_bytes(spark, folder.path, f"{folder.name}.zip", archive.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{folder.name}.zip")
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
