@@ -50,7 +50,7 @@ FILE_A = [
 FILE_B = [
     _FIRST,
     _ANN | {"cme_name": "Talk", "year": "TBD", "role": "Chair", "bio": "aa", "email": "a@b.c "},
-    _FORUM | _RIVE | {"hcp_full_name": "Bo Li", "role": "Co-Chair", "specialty": "lung", "npi": NPI},
+    _FIRST | {"hcp_full_name": "Bo Li", "role": "Co-Chair", "specialty": "lung"},
     {"hcp_full_name": "Bo Li", "institution": "Lake", "country": "fr", "npi": "1234567890"},
     _FORUM
     | {"hcp_full_name": "José de la Cruz", "cme_name": "Fo rum", "topic": " Lung"}
