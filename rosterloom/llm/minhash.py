@@ -1,4 +1,4 @@
-"""Shingle sets, their 8-bit MinHash signatures, and a multi-index Hamming join of signatures.
+"""Shingle sets, their 16-bit MinHash signatures, and a multi-index Hamming join of signatures.
 
 A signature is cut into chunks. By the pigeonhole principle, two signatures that differ in fewer
 than twice as many places as there are chunks have a chunk with at most one error (Norouzi et al.,
@@ -21,8 +21,11 @@ from rosterloom.llm.arrays import Ragged, mix, ranges
 from rosterloom.llm.linking import Forest
 from rosterloom.llm.words import spaced_words, word_runs
 
-# The MinHash values in half a chunk, each cut to one byte.
+# What is kept of a MinHash value, and the number of values in half a chunk. With 48 bits to a half,
+# even billions of unrelated sets hardly ever share one.
+VALUE_TYPE = np.dtype("<u2")
 _HALF = 3
+_HALF_BYTES = _HALF * VALUE_TYPE.itemsize
 
 _MOST_CHUNKS = 128
 
@@ -64,7 +67,7 @@ class HammingIndex:
 
     @property
     def length(self) -> int:
-        """The number of values, and of bytes, in a signature."""
+        """The number of values in a signature."""
         return 2 * _HALF * self.chunks
 
     @property
@@ -73,14 +76,14 @@ class HammingIndex:
         return 2 * self.chunks - 1
 
     def signatures(self, sets: Ragged) -> pa.BinaryArray:
-        """A byte of the least shingle under each of a fixed series of permutations."""
+        """A short hash of the least shingle under each of a fixed series of permutations."""
         multipliers = mix(np.arange(1, self.length + 1)).astype(np.uint32) | 1
         shingles, filled = mix(sets.values).astype(np.uint32) | 1, sets.lengths > 0
         least, starts = np.zeros((len(sets), self.length), np.int64), sets.starts[filled]
         for place, multiplier in enumerate(multipliers):
             least[filled, place] = np.minimum.reduceat(shingles * multiplier, starts)
         lengths = np.full(len(sets), self.length)
-        return Ragged.of_lengths(mix(least).astype(np.uint8).ravel(), lengths).to_binary()
+        return Ragged.of_lengths(mix(least).astype(VALUE_TYPE).ravel(), lengths).to_binary()
 
     def halves(self) -> Column:
         """The numbers of the half chunks."""
@@ -88,27 +91,27 @@ class HammingIndex:
 
     def half_key(self, signature: Column, half: Column) -> Column:
         """The number of a half chunk and its content, as one integer."""
-        content = F.conv(F.hex(F.substring(signature, half * _HALF + 1, _HALF)), 16, 10)
-        return F.shiftleft(half.cast("long"), 8 * _HALF) + content.cast("long")
+        content = F.conv(F.hex(F.substring(signature, half * _HALF_BYTES + 1, _HALF_BYTES)), 16, 10)
+        return F.shiftleft(half.cast("long"), 8 * _HALF_BYTES) + content.cast("long")
 
     def connect_near(self, batch: pa.RecordBatch, offsets: np.ndarray, forest: Forest) -> None:
         """Connect the signatures within reach, in tiles whose ``group`` is a ``half_key``."""
         sizes = np.diff(offsets)
         shared = np.flatnonzero(sizes > 1)
         rows, tiles = ranges(offsets[shared], sizes[shared]), np.repeat(shared, sizes[shared])
-        fixed = batch["signature"].cast(pa.binary(self.length)).buffers()[1]
-        signatures = np.ndarray((len(batch), self.length), np.uint8, fixed)
+        fixed = batch["signature"].cast(pa.binary(self.length * VALUE_TYPE.itemsize)).buffers()[1]
+        signatures = np.ndarray((len(batch), self.length), VALUE_TYPE, fixed)
 
         def near(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             differences = signatures.take(left, axis=0) != signatures.take(right, axis=0)
             return differences.sum(axis=1, dtype=np.uint16) <= self.max_distance
 
-        other_half = (batch["group"].to_numpy()[rows] >> 8 * _HALF) ^ 1
+        other_half = (batch["group"].to_numpy()[rows] >> 8 * _HALF_BYTES) ^ 1
         values = signatures.reshape(len(batch), -1, _HALF)[rows, other_half]
         for error in range(_HALF):
             buckets = tiles
             for place in set(range(_HALF)) - {error}:
-                buckets = buckets << 8 | values[:, place]
+                buckets = buckets << 8 * VALUE_TYPE.itemsize | values[:, place]
             order = np.argsort(buckets, kind="stable")
             forest.connect(rows[order], buckets[order], near)
 

@@ -23,6 +23,7 @@ from rosterloom.llm import tasks
 from rosterloom.llm.arrays import Ragged
 from rosterloom.llm.linking import link_groups, smallest_reachable
 from rosterloom.llm.minhash import HammingIndex, connect_similar, shingle_sets
+from rosterloom.operators.skew import as_hash_side
 from rosterloom.workspace import distill, materialize
 
 
@@ -77,8 +78,7 @@ def _groups(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFr
         .agg(F.min("doc_id").alias("node"))
     )
 
-    halves = distinct.select("node", "signature", F.explode(index.halves()).alias("group"))
-    halves = halves.withColumn("group", index.half_key(F.col("signature"), F.col("group")))
+    halves = materialize(_shared_halves(distinct, index))
     near = link_groups(halves, F.lit(1 / sizes.block_signatures), index.connect_near)
     neighbourhoods = smallest_reachable(near, sizes.links).withColumnRenamed("component", "group")
 
@@ -109,13 +109,23 @@ def _sketches(docs: DataFrame, similarity: Similarity, index: HammingIndex) -> D
     return by_id.select("doc_id", "sketch.*")
 
 
+def _shared_halves(distinct: DataFrame, index: HammingIndex) -> DataFrame:
+    """Each signature with every half that another one has too. Other halves travel as bare keys."""
+    numbered = distinct.withColumn("half", F.explode(index.halves()))
+    key = index.half_key(F.col("signature"), F.col("half"))
+    halves = numbered.select("node", key.alias("group"))
+    shared = materialize(halves.groupBy("group").count().where(F.col("count") > 1))
+    return halves.join(shared, "group", "left_semi").join(distinct.drop("fingerprint"), "node")
+
+
 def _full_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     def expand(batch: pa.RecordBatch) -> tasks.Columns:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         sketched = list(map(bytes.__eq__, _fingerprints(sets), batch["fingerprint"].to_pylist()))
         return [batch["group"], batch["node"], sets.lengths, sets.to_lists(), sketched]
 
-    texts = docs.withColumnRenamed("doc_id", "node").join(members, "node")
+    wanted = as_hash_side(members, members.count())
+    texts = docs.withColumnRenamed("doc_id", "node").join(wanted, "node")
     schema = "group long, node long, n_shingles long, shingles array<long>, sketched boolean"
     return tasks.map_texts(texts, expand, schema).where("sketched").drop("sketched")
 
