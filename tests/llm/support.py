@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "x",
     "1234 !!!",
     "Ünïcödé ΟΔΥΣΣΕΥΣ İstanbul 你好 😀",
-    "é ́a J̌ no break line end\x1cfield\x00nul",
+    "e\u0301 \u0301a J\u030c no\u00a0break line\u2028end\x1cfield\x00nul",
     "it's <|endoftext|>done<|ENDOFTEXT|> ' s .'s",
 ]
 

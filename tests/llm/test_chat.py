@@ -19,7 +19,8 @@ PARTS = (
     "conv_id long, turn long, role string, parts array<struct<type: string, text: string,"
     " uri: string, width: int, height: int, seconds: double, pages: int>>"
 )
-MARKUP = st.lists(st.sampled_from([*"<>\\/|%\n", "turn", "turn:", "</turn>", "image:0"])).map("".join)
+FRAGMENTS = [*"<>\\/|%\n", "turn", "turn:", "</turn>", "image:0"]
+MARKUP = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def digest(text):
@@ -56,7 +57,11 @@ def test_typed_parts_become_ordered_placeholders(spark):
         {"text": " with <image:7>"},
         {"type": "audio", "uri": "b.ogg", "seconds": 1.5},
     ]
-    answered = [{"text": "See "}, {"type": "document", "uri": "c.pdf", "pages": 2}, {"type": "image"}]
+    answered = [
+        {"text": "See "},
+        {"type": "document", "uri": "c.pdf", "pages": 2},
+        {"type": "image"},
+    ]
     turns = spark.createDataFrame([(1, 1, "assistant", answered), (1, 0, "user", asked)], PARTS)
     (row,) = records(chat.format_conversations(turns, tokenizer_file(WORD_TOKENIZER)))
     assert row["text"] == (

@@ -55,7 +55,7 @@ def test_block_max_wand_equals_scoring_everything(seed):
 
 
 def test_case_and_punctuation_of_any_script_do_not_matter():
-    left, right = plain_words(pa.array(["“Él dijo”: ÄB-c… 42!", "él dijo äb c 42"]))
+    left, right = plain_words(pa.array(["“Él dijo”:\u00a0ÄB-c… 42!", "él dijo äb c 42"]))
     assert len(left) == 5 and left.tolist() == right.tolist()
 
 
@@ -91,7 +91,8 @@ def test_leaks_equal_verifying_every_passage_against_every_item(spark, shard_wor
     rows = [(number, *map(" ".join, item)) for number, item in enumerate(items)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
 
-    leaks = contamination.find_leaks(docs, spark.createDataFrame(rows, ITEMS), shard_words=shard_words)
+    benchmark = spark.createDataFrame(rows, ITEMS)
+    leaks = contamination.find_leaks(docs, benchmark, shard_words=shard_words)
     expected = [
         (doc_id, item_id)
         for doc_id, text in enumerate(texts)

@@ -55,7 +55,7 @@ def test_the_whole_of_a_long_text_counts(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    for row in predictions(spark, model, [None, "", " \n", "12 + 3 = 15 😀 ́"]):
+    for row in predictions(spark, model, [None, "", " \n", "12 + 3 = 15 😀 \u0301"]):
         assert (row["lang_pred"], row["score"], row["rejected"]) == ("und", 0, True)
 
 

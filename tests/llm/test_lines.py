@@ -8,20 +8,12 @@ from pyspark.sql import functions as F
 
 from rosterloom.llm import edit_join, lines
 from tests.llm.support import ODD_TEXTS, documents, invented_text, physical_plan
+from tests.support.brute_force import edit_distance
 from tests.support.compare import in_order, records, tuples
 
 SYMBOLS = "ab é😀"
 
 
-def distance(left, right):
-    row = range(len(right) + 1)
-    for number, symbol in enumerate(left, 1):
-        above, row = row, [number]
-        for place, other in enumerate(right):
-            row.append(min(above[place] + (symbol != other), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
-
-
 def edited(text, edits, draw):
     for _ in range(edits):
         place = draw.choice([0, len(text), draw.randint(0, len(text)), draw.randint(0, len(text))])
@@ -33,7 +25,7 @@ def plainly_cleaned(rows, max_edits, min_length):
     def is_near(line, other):
         long_enough = min(len(line), len(other)) >= min_length
         comparable = long_enough and abs(len(line) - len(other)) <= max_edits
-        return comparable and distance(line, other) <= max_edits
+        return comparable and edit_distance(line, other) <= max_edits
 
     seen, cleaned = set(), []
     for doc_id, text in in_order(rows):
@@ -67,16 +59,17 @@ def test_distance_keys_and_sketch_agree_with_the_full_table(spark, max_edits):
     texts = ["".join(draw.choices(SYMBOLS, k=draw.randint(0, 75))) for _ in range(600)]
     pairs = [sorted([text, edited(text, draw.randint(0, 7), draw)], key=len) for text in texts]
     short, long = F.col("short"), F.col("long")
+    indexed, probed = edit_join.index_keys(short, max_edits), edit_join.probe_keys(long, max_edits)
     rows = spark.createDataFrame(pairs, "short string, long string").select(
         short,
         long,
         edit_join.bounded_distance(short, long, max_edits),
         edit_join.bounded_distance(long, short, max_edits),
-        F.arrays_overlap(edit_join.index_keys(short, max_edits), edit_join.probe_keys(long, max_edits)),
+        F.arrays_overlap(indexed, probed),
         edit_join.may_be_within(*map(edit_join.bigram_parity, [short, long]), max_edits),
     )
     for left, right, forth, back, *filters in rows.collect():
-        assert forth == back == min(distance(left, right), max_edits + 1)
+        assert forth == back == min(edit_distance(left, right), max_edits + 1)
         assert forth > max_edits or all(filters)
 
 
@@ -92,7 +85,7 @@ def test_no_link_between_different_lines_is_lost(spark):
     every_line = (line for _, text in rows for line in (text or "").split("\n"))
     distinct = [line for line in dict.fromkeys(every_line) if len(line) >= 24]
     close = (pair for pair in combinations(distinct, 2) if abs(len(pair[0]) - len(pair[1])) <= 2)
-    expected = [(*pair, edits) for pair in close if (edits := distance(*pair)) <= 2]
+    expected = [(*pair, edits) for pair in close if (edits := edit_distance(*pair)) <= 2]
     assert tuples(lines.similar_lines(documents(spark, rows))) == sorted(expected)
 
 

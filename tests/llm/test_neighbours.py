@@ -52,7 +52,7 @@ def test_recall_follows_the_target(spark, target, highest):
 
 
 def test_ties_copies_and_unusable_vectors(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0]]
     rows = [*enumerate(unusable, 100), (None, [1.0, 0.0]), (50, [3e200, 4e200]), (2, [1.0, 0.0])]
     rows += [(vec_id, [1.0, 0.0]) for vec_id in range(1, 40)]
     assert tuples(search(spark, rows, "vec_id IN (1, 39) OR vec_id >= 50", k=2)) == [

@@ -34,7 +34,7 @@ def test_ids_are_those_of_the_tokenizer(name, texts):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text(st.sampled_from(" \t\n'sAΣ.́\x85") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(CHARACTERS), min_size=1))
 def test_encoding_word_by_word_changes_nothing(texts):
     assert encoded(texts) == list(map(plain_ids, texts))
 

@@ -96,7 +96,10 @@ def test_foreign_files_come_back_byte_for_byte(spark, tmp_path):
 # These records are corrupted on purpose.
 @pytest.mark.parametrize(
     "damaged",
-    [record(b"WARC-Type: resource", b"text")[:-5], record(b"WARC-Payload-Digest: sha256:" + b"0" * 64, b"x")],
+    [
+        record(b"WARC-Type: resource", b"text")[:-5],
+        record(b"WARC-Payload-Digest: sha256:" + b"0" * 64, b"x"),
+    ],
 )
 def test_a_damaged_record_is_refused(spark, damaged):
     with pytest.raises(PySparkException, match="cut off|altered"):
