@@ -53,7 +53,13 @@ class Ragged:
 
     def take(self, indices: np.ndarray) -> Ragged:
         """The sequences with the given numbers."""
-        return self.spans(self.starts[indices], self.lengths[indices])
+        starts = self.starts[indices]
+        return self.spans(starts, self.offsets[1:][indices] - starts)
+
+    def followed_by(self, more: Ragged) -> Ragged:
+        """These sequences and then the others."""
+        offsets = np.concatenate([self.starts, more.offsets + len(self.values)])
+        return Ragged(np.concatenate([self.values, more.values]), offsets)
 
     def spans(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """Any stretches of ``values`` as sequences of their own."""

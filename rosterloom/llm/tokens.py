@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,12 +19,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rosterloom.llm.arrays import Ragged
+from rosterloom.llm.words import span_hashes
 
 ID_TYPE = np.dtype("<u4")
 
-# The most words whose ids a Python worker remembers, and the longest such word in bytes.
-_REMEMBERED_WORDS = 690_000
-_REMEMBERED_WORD_BYTES = 32
+# A Python worker remembers the ids of this many bytes of distinct words, and then starts afresh.
+_REMEMBERED_BYTES = 1 << 25
+_SLOTS = 1 << 23
 
 # Split patterns that discard white space and whose matches never reach across it.
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
@@ -62,7 +64,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_word_by_word(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._forget()
 
     @property
     def vocabulary_size(self) -> int:
@@ -72,42 +74,43 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if one is given. A null counts as empty."""
         texts = texts.fill_null("")
-        ids = self._encode_words(texts) if self._by_word else _unpack(self._ask(texts.to_pylist()))
+        ids = self._encode_words(texts) if self._by_word else self._ask(texts)
         if end_id is None:
             return ids
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
     def _encode_words(self, texts: pa.Array) -> Ragged:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().cast(pa.binary()).dictionary_encode()
-        ids = _unpack(self._recall(coded.dictionary)).take(coded.indices.to_numpy())
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        ids = self._recall(coded.dictionary).take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
-    def _recall(self, distinct_words: pa.Array) -> list[bytes]:
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, words))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        if len(self._remembered) + len(unknown) > _REMEMBERED_WORDS:
-            self._forget_newest(len(unknown))
-        for index, ids in zip(unknown, self._ask([words[index].decode() for index in unknown])):
-            packed[index] = ids
-            if len(words[index]) <= _REMEMBERED_WORD_BYTES:
-                self._remembered[words[index]] = ids
-        return packed
-
-    def _forget_newest(self, count: int) -> None:
-        """Frequent words are met early, so the newest entries are the least likely to recur."""
-        for _ in range(min(count, len(self._remembered))):
-            self._remembered.popitem()
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-
-def _unpack(packed: list[bytes]) -> Ragged:
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-    return Ragged.of_lengths(np.frombuffer(b"".join(packed), ID_TYPE), lengths)
+    def _recall(self, words: pa.StringArray) -> Ragged:
+        """A word's hash only says where to look. The word that is kept there must be the same."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+        data = words.buffers()[2].to_pybytes()
+        slots = span_hashes(data, np.cumsum(sizes) - sizes, sizes) & (_SLOTS - 1)
+        places = self._places[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+
+        places[unknown] = self._places[slots[unknown]] = len(self._words) + np.arange(len(unknown))
+        self._words = pa.concat_arrays([self._words, words.take(unknown)])
+        self._ids = self._ids.followed_by(self._ask(words.take(unknown)))
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        self._places = np.zeros(_SLOTS, np.int32)
+        self._words = pa.array([""])
+        self._ids = self._ask(self._words)
+
+    def _ask(self, texts: pa.Array) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(
+            texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
+        )
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return Ragged.of_lengths(ids, np.fromiter(map(len, encodings), np.int64))
 
 
 def _encodes_word_by_word(definition: dict) -> bool:

@@ -39,20 +39,22 @@ def word_runs(words: Ragged, width: int) -> Ragged:
     return Ragged.of_lengths(rolled[ranges(words.starts, lengths)], lengths)
 
 
-def _word_hashes(texts: pa.Array, in_word: bytes) -> Ragged:
-    encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-    data = b" ".join([*encoded, b" " * 8])
-    edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(in_word), bool), prepend=False))
-    starts, sizes = edges[::2], edges[1::2] - edges[::2]
-
-    # A word is read in blocks of eight bytes. Shifting discards what lies beyond its end.
+def span_hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of ``data``."""
+    # A stretch is read in blocks of eight bytes. Shifting discards what lies beyond its end.
     blocks = (sizes + 7) >> 3
     within = ranges(0, blocks) << 3
     remaining = np.repeat(sizes, blocks) - within
-    eight_bytes_at = np.ndarray(len(data) - 7, "<i8", data, strides=1)
+    eight_bytes_at = np.ndarray(len(data), "<i8", data + bytes(8), strides=1)
     content = eight_bytes_at[np.repeat(starts, blocks) + within]
     content <<= np.maximum(8 - remaining, 0) << 3
-    hashes = Ragged.of_lengths(mix(content + remaining * _SPREAD), blocks).sums()
+    return Ragged.of_lengths(mix(content + remaining * _SPREAD), blocks).sums()
 
+
+def _word_hashes(texts: pa.Array, in_word: bytes) -> Ragged:
+    encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    data = b" ".join([*encoded, b""])
+    edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(in_word), bool), prepend=False))
+    starts, ends = edges[::2], edges[1::2]
     text_offsets = np.cumsum([0, *(len(text) + 1 for text in encoded)])
-    return Ragged(hashes, np.searchsorted(starts, text_offsets))
+    return Ragged(span_hashes(data, starts, ends - starts), np.searchsorted(starts, text_offsets))
