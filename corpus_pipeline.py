@@ -22,9 +22,11 @@ from rosterloom.workspace import distill
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, set ``lang``, and drop what is rejected.
 
-    Null texts and texts without a letter go, and so does everything if no document is labelled.
+    Null texts and texts without a letter go. With nothing to learn from, all documents stay.
     """
     model = language.train_language_model(docs)
+    if not model.labels:
+        return docs
     identified = language.identify_languages(_with_source_row(docs), model)
     return _source_row(identified.where(~F.col("rejected")), lang=F.col("lang_pred"))
 

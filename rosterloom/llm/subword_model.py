@@ -31,15 +31,20 @@ _SPREAD = np.uint32(0x9E3779B1)
 _EXCERPT_CHARACTERS = (16, 64, 256)
 
 _HELD_BACK_EVERY = 5
+_MIN_HELD_BACK = 10
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of a model and the course of its stochastic gradient descent."""
+    """The size of a model and the course of its stochastic gradient descent.
+
+    Few examples get as many more ``epochs`` as it takes to make ``min_steps`` updates.
+    """
 
     bucket_bits: int = 17
     dimension: int = 16
     epochs: int = 3
+    min_steps: int = 3_000
     learning_rate: float = 2.0
     seed: int = 0
 
@@ -90,13 +95,14 @@ class SubwordModel:
 
 
 def train(texts: Sequence[str], labels: Sequence[str], settings: Training) -> SubwordModel:
-    """Fit a model. Every fifth text of each label is held back to calibrate it."""
+    """Fit a model. Every fifth text of each label is held back to calibrate it, if enough are."""
     random = np.random.default_rng(settings.seed)
     names, classes = np.unique(np.array(labels, object), return_inverse=True)
     held_back = np.zeros(len(texts), bool)
     for number in range(len(names)):
         members = np.flatnonzero(classes == number)
         held_back[members[_HELD_BACK_EVERY - 1 :: _HELD_BACK_EVERY]] = True
+    held_back &= held_back.sum() >= _MIN_HELD_BACK
 
     def examples(chosen: np.ndarray) -> tuple[list[str], np.ndarray]:
         variants = (_with_excerpts(texts[index], random) for index in np.flatnonzero(chosen))
@@ -120,7 +126,8 @@ def _descend(
 ) -> None:
     """Update the model in place, one example at a time, at a rate that falls to zero."""
     bags = [_bag(text, settings.bucket_bits) for text in texts]
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(settings.epochs)])
+    epochs = max(settings.epochs, settings.min_steps // max(len(bags), 1))
+    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     rates = np.linspace(settings.learning_rate, 0, len(order), endpoint=False)
     for example, rate in zip(order.tolist(), rates.tolist()):
         buckets, shares = bags[example]

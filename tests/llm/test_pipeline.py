@@ -1,10 +1,12 @@
 """The corpus pipeline, on a made-up corpus in which every stage has something to remove."""
 
+import pytest
+
 import corpus_pipeline
 from rosterloom.sources.dataset import read_table
 from rosterloom.workspace import materialize
 from tests.llm.support import invented_text, plain_ids
-from tests.support.compare import records
+from tests.support.compare import records, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score int, row int"
 LETTERS = {"aa": "aeiklmnu", "bb": "aeobdgrz"}
@@ -56,3 +58,10 @@ def test_each_stage_removes_just_what_it_should(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [line(0)])).isEmpty()
+
+
+@pytest.mark.parametrize("languages", [[None, None], ["aa", "bb"]])
+def test_few_labels_or_none_cost_no_clean_document(spark, languages):
+    rows = [(n, line(n, lang=own), lang) for n, (own, lang) in enumerate(zip(LETTERS, languages))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert tuples(corpus_pipeline.keep_known_languages(spark, docs, "unused")) == rows
