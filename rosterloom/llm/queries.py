@@ -32,6 +32,9 @@ SEQUENCE_TOKENS = 4096
 SEQUENCE_END_ID = 1
 FILE_END_ID = 2
 
+# Pages carry no time of their own. A fixed one lets two archives of them be compared.
+FETCHED_AT = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that never sees a held-out quarter."""
@@ -105,7 +108,7 @@ def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record, as rebuilt from a freshly written content-addressed archive."""
     folder = scratch_path(spark, "archive")
     pages = read_table(spark, data_dir, "pages")
-    web_archive.archive_pages(pages, folder, datetime.now(timezone.utc))
+    web_archive.archive_pages(pages, folder, FETCHED_AT)
     head = F.col("head")
     return web_archive.read_archive(spark, folder).select(
         warc.page_id_in(warc.field(head, "WARC-Record-ID")).alias("page_id"),
