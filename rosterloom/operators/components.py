@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.operators.contraction import both_ways, compose, rename_ends
 from rosterloom.operators.skew import HotKeys, lookup, with_group_totals
-from rosterloom.workspace import materialize
+from rosterloom.workspace import distill, materialize
 
 
 def link_sharers(holdings: DataFrame, node: str, token: str) -> DataFrame:
@@ -34,6 +34,10 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is one of that component's nodes."""
+    return distill(links.sparkSession, lambda: _contract(links))
+
+
+def _contract(links: DataFrame) -> DataFrame:
     least = F.min(F.least(_ranked("node"), _ranked("neighbour"))).node.alias("merged")
     edges, renamings = _edges(links), []
     while True:
