@@ -26,7 +26,7 @@ from rosterloom.workspace import materialize
 
 _MATCHES = "query_id long, vec_id long, leaf long, score double"
 
-# The most query-vector pairs that are scored at once, and the most rows on one side of a tile.
+# The most pairs of a query with a vector or leaf at a time, and the most rows on a side of a tile.
 _BLOCK_PAIRS = 1 << 16
 _TILE_ROWS = 4_096
 
@@ -155,9 +155,11 @@ def _probes(
         return leaves
 
     def route(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+        step = max(_BLOCK_PAIRS // visits, 1)
         for batch in batches:
-            vectors = _matrix(batch, tree.value.centroids.shape[1])
-            yield [*batch.columns, [visited(query) for query in vectors]]
+            for block in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                vectors = _matrix(block, tree.value.centroids.shape[1])
+                yield [*block.columns, [visited(query) for query in vectors]]
 
     routes = tasks.map_partitions(queries, route, f"{queries.schema.toDDL()}, leaf array<long>")
     return materialize(routes).withColumn("leaf", F.explode("leaf"))
