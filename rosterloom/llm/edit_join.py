@@ -68,6 +68,23 @@ def bounded_distance(left: Column, right: Column, max_edits: int) -> Column:
     return F.when(comparable, let(middles, of_middles)).otherwise(max_edits + 1)
 
 
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many characters two strings share at their start, found by bisection."""
+
+    def extend(shared: Column, exponent: Column) -> Column:
+        step = _bit(exponent).cast("int")
+        same = F.substring(left, shared + 1, step) == F.substring(right, shared + 1, step)
+        return F.when(same, shared + step).otherwise(shared)
+
+    exponents = F.sequence(F.log2(F.length(left) + 1).cast("int"), F.lit(0))
+    return F.least(F.aggregate(exponents, F.lit(0), extend), F.length(left))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _length_class(length: Column, max_edits: int) -> Column:
     return (length / (_SEGMENT_GROWTH * (max_edits + 1))).cast("int")
 
@@ -86,18 +103,12 @@ def _keys(text: Column, length_class: Column, max_edits: int, shifted: bool) ->
 
 
 def _reversed_remainders(pair: Column) -> Column:
-    """Drop the common prefix of two strings, found by bisection, and reverse what is left."""
-
-    def extend(shared: Column, exponent: Column) -> Column:
-        step = _bit(exponent).cast("int")
-        same = F.substring(pair[0], shared + 1, step) == F.substring(pair[1], shared + 1, step)
-        return F.when(same, shared + step).otherwise(shared)
+    """Drop the common prefix of two strings, and reverse what is left."""
 
     def remainders(shared: Column) -> Column:
         return F.transform(pair, lambda text: F.reverse(F.substr(text, shared + 1)))
 
-    exponents = F.sequence(F.log2(F.length(pair[0]) + 1).cast("int"), F.lit(0))
-    return F.aggregate(exponents, F.lit(0), extend, remainders)
+    return let(common_prefix_length(pair[0], pair[1]), remainders)
 
 
 def _band(table: Column, max_edits: int) -> Column:
@@ -140,11 +151,6 @@ def _band(table: Column, max_edits: int) -> Column:
     return F.aggregate(columns, first, step, lambda last: last.distance)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _any(*masks: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), masks)
 

@@ -3,17 +3,19 @@
 Only DataFrame functions are used. One scan reduces each line to a fingerprint and its segment keys.
 Exact repeats follow from an aggregate on the fingerprints. Only lines that share a segment with a
 different line are fetched as text, once each, and put through the join of ``edit_join``. That join
-is cut into tiles where a segment is common, and stops at a line's first earlier neighbour instead
-of listing pairs.
+stops at a line's first earlier neighbour instead of listing pairs. Where very many lines share a
+segment, they are keyed anew by the part in which they differ, or else compared in tiles.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.llm import edit_join
-from rosterloom.operators.skew import tiles
+from rosterloom.operators.skew import HotKeys, shuffle_partitions, tiles
 from rosterloom.workspace import distill, materialize
 
 MAX_EDITS = 2
@@ -23,6 +25,9 @@ MIN_LENGTH = 24
 
 _FINGERPRINT = ["line_hash", "line_check"]
 
+# Up to this many lines with one key are simply compared with each other.
+_FEW_LINES = 100
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH
@@ -112,6 +117,7 @@ def _join_neighbours(suspects: DataFrame, max_edits: int, how: str) -> DataFrame
         .withColumn("indexed", F.array_contains("segments", F.col("key")))
         .drop("keys", "segments")
     )
+    entries = _with_templates_rekeyed(entries, max_edits)
     left, right, keys = tiles(entries, entries, ["key"])
 
     def both(name: str) -> tuple[Column, Column]:
@@ -130,6 +136,56 @@ def _join_neighbours(suspects: DataFrame, max_edits: int, how: str) -> DataFrame
     return left.alias("later").join(right.alias("earlier").hint("merge"), conditions, how)
 
 
+def _with_templates_rekeyed(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Replace the keys of lines that fill in one template, such as "Page 17 of the catalogue".
+
+    What all lines of a key begin and end with does not affect their distances. Near lines have
+    fillings that become equal by deleting up to ``max_edits`` characters from each, so those
+    remainders can serve as keys instead. That pays if there are fewer of them than lines to try.
+    """
+    crowded = HotKeys(entries, ["key"], _FEW_LINES)
+    if not crowded.salts:
+        return entries
+
+    def common_start(text: Column) -> Column:
+        return edit_join.common_prefix_length(F.min(text), F.max(text))
+
+    common_head = common_start(F.col("line"))
+    common_tail = F.least(common_start(F.reverse("line")), F.min("length") - common_head)
+    head, tail = F.col("head"), F.col("tail")
+    remainders = F.pow(F.col("longest") - head - tail + 1, max_edits) / math.factorial(max_edits)
+    # There are at most as many templates as hot keys, whose number is bounded.
+    templates = materialize(
+        crowded.hot(entries)
+        .groupBy("key")
+        .agg(
+            common_head.alias("head"),
+            common_tail.alias("tail"),
+            F.max("length").alias("longest"),
+            F.count("*").alias("lines"),
+        )
+        .where(remainders < F.col("lines") / 4)
+        .select("key", "head", "tail")
+    )
+
+    filled = (
+        entries.join(F.broadcast(templates), "key")
+        .repartition(shuffle_partitions(entries.sparkSession), "line")
+        .withColumn("key", F.xxhash64(F.left("line", head), F.right("line", tail)))
+        .withColumns({"indexed": F.lit(True), "gap": F.lit(1)})
+        .distinct()
+        .withColumn("rest", F.substring("line", head + 1, F.col("length") - head - tail))
+    )
+    for _ in range(max_edits):
+        # The gap after the last character deletes nothing.
+        gaps = F.explode(F.sequence("gap", F.length("rest") + 1))
+        shortened = F.overlay("rest", F.lit(""), "gap", 1)
+        filled = filled.withColumn("gap", gaps).withColumn("rest", shortened)
+    rekeyed = filled.withColumn("key", F.xxhash64("key", "rest")).select(*entries.columns)
+    others = entries.join(F.broadcast(templates), "key", "left_anti")
+    return materialize(others.unionByName(rekeyed.distinct()))
+
+
 def _removals(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """For each ``document`` that loses lines, their ``numbers`` and how many repeat exactly."""
     occurrences = _occurrences(lines, max_edits, min_length)

@@ -80,6 +80,30 @@ def test_removals_equal_brute_force(hostile_session, max_edits, min_length):
     assert tuples(cleaned) == plainly_cleaned(rows, max_edits, min_length)
 
 
+def test_lines_that_fill_in_a_template_equal_brute_force(spark):
+    draw = random.Random(0)
+    fillings = ("".join(draw.choices("0123456789 o😀", k=draw.randint(0, 6))) for _ in range(260))
+    rows = list(enumerate(f"This is our page {filling} of many" for filling in fillings))
+    rows.append((260, rows[0][1].replace("many", "meny")))
+    cleaned = lines.remove_repeated_lines(documents(spark, rows))
+    assert tuples(cleaned) == plainly_cleaned(rows, lines.MAX_EDITS, lines.MIN_LENGTH)
+
+
+def test_a_template_with_very_many_fillings_leaves_no_large_bucket(spark, monkeypatch):
+    largest, tiles = [], lines.tiles
+
+    def watch(entries, *details):
+        largest.append(entries.groupBy("key").count().agg(F.max("count")).first()[0])
+        return tiles(entries, *details)
+
+    monkeypatch.setattr(lines, "tiles", watch)
+    text = F.format_string("This is page %04d of the catalogue", "id").alias("text")
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), text)
+    cleaned = lines.remove_repeated_lines(docs)
+    assert tuples(cleaned.where("n_near = 0").select("doc_id")) == [(0,)]
+    assert max(largest) < 600
+
+
 def test_no_link_between_different_lines_is_lost(spark):
     rows = corpus(7)
     every_line = (line for _, text in rows for line in (text or "").split("\n"))
