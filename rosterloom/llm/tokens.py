@@ -27,6 +27,10 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_BYTES = 1 << 25
 _SLOTS = 1 << 23
 
+# New words are encoded this many to a text, with a word that hardly ever occurs after each.
+_WORDS_PER_TEXT = 64
+_MARK = " \x01 "
+
 # Split patterns that discard white space and whose matches never reach across it.
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 
@@ -74,7 +78,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if one is given. A null counts as empty."""
         texts = texts.fill_null("")
-        ids = self._encode_words(texts) if self._by_word else self._ask(texts)
+        ids = self._encode_words(texts) if self._by_word else self._ask(texts.to_pylist())
         if end_id is None:
             return ids
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
@@ -96,19 +100,28 @@ class Encoder:
         unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words))
 
         places[unknown] = self._places[slots[unknown]] = len(self._words) + np.arange(len(unknown))
-        self._words = pa.concat_arrays([self._words, words.take(unknown)])
-        self._ids = self._ids.followed_by(self._ask(words.take(unknown)))
+        new = words.take(unknown)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = self._ids.followed_by(self._ask_jointly(np.asarray(new).tolist()))
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._places = np.zeros(_SLOTS, np.int32)
         self._words = pa.array([""])
-        self._ids = self._ask(self._words)
-
-    def _ask(self, texts: pa.Array) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(
-            texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-        )
+        self._ids = self._ask([""])
+
+    def _ask_jointly(self, words: list[str]) -> Ragged:
+        """Cut the ids of marked words at the mark's id, unless a word has that id too."""
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        texts = [_MARK.join(words[start : start + _WORDS_PER_TEXT]) + _MARK for start in starts]
+        ids, mark = self._ask(texts).values, self._ask([_MARK]).values
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return self._ask(words)
+        return Ragged.of_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def _ask(self, texts: list[str]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         return Ragged.of_lengths(ids, np.fromiter(map(len, encodings), np.int64))
 

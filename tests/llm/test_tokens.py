@@ -19,7 +19,7 @@ from rosterloom.sources.dataset import read_table
 from tests.llm.support import ODD_TEXTS, WORD_TOKENIZER, documents, invented_text, plain_ids
 from tests.support.compare import tuples
 
-CHARACTERS = st.sampled_from(" \t\n'sAΣ.\u0301\x85") | st.characters(codec="utf-8")
+CHARACTERS = st.sampled_from(" \t\n'sAΣ.\u0301\x85\x01") | st.characters(codec="utf-8")
 
 
 def encoded(texts, name=WORD_TOKENIZER):
