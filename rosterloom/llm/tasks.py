@@ -65,6 +65,8 @@ def map_partitions(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=fields)
+        # The worker lives on, perhaps idle beside stages that need all of the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
