@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.llm import edit_join
-from rosterloom.operators.skew import HotKeys, shuffle_partitions, tiles
+from rosterloom.operators.skew import HotKeys, as_hash_side, shuffle_partitions, tiles
 from rosterloom.workspace import distill, materialize
 
 MAX_EDITS = 2
@@ -101,7 +101,7 @@ def _suspects(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
     holders = keyed.join(materialize(shared), "key", "left_semi")
     shared_keys = materialize(holders.groupBy("line_hash").agg(F.collect_set("key").alias("keys")))
     return materialize(
-        lines.join(shared_keys, "line_hash")
+        lines.join(as_hash_side(shared_keys, shared_keys.count()), "line_hash")
         .groupBy("line", "keys")
         .agg(F.min("place").alias("first"))
         .withColumn("parity", edit_join.bigram_parity(F.col("line")))
