@@ -17,6 +17,7 @@ from rosterloom.llm import tasks
 from rosterloom.llm.arrays import Ragged
 from rosterloom.llm.item_index import TERM_WORDS, ItemIndex, OverlapRule, Statistics
 from rosterloom.llm.words import plain_words, word_runs
+from rosterloom.operators.skew import as_hash_side
 from rosterloom.workspace import materialize
 
 # The index of this many words takes up to about 100 MB in each Python worker.
@@ -86,6 +87,7 @@ def flag_documents(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` leaks nothing."""
     leaking = materialize(leaks.select("doc_id").distinct())
+    leaking = as_hash_side(leaking, leaking.count())
     return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 

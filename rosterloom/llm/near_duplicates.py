@@ -66,6 +66,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, except those whose ``doc_id`` is not kept."""
     dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
+    dropped = as_hash_side(dropped, dropped.count())
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
