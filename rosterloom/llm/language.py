@@ -53,7 +53,7 @@ def identify_languages(docs: DataFrame, model: SubwordModel, min_score: float =
     is ``und`` with score 0, and so is every text if the model learned no language. Ties go to the
     first language by name. Only ``text`` is read; columns with the three names are replaced.
     """
-    tasks.ship_library(docs.sparkSession)
+    tasks.prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -34,9 +34,21 @@ Item = TypeVar("Item")
 # Vectorised text code needs some twenty times the size of its input as working memory.
 SLICE_BYTES = 1 << 21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and ask for small Arrow batches unless the session has chosen a size.
+
+    Spark's default of 64 MB is held several times over, outside the heap and in the Python worker.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once, so that they need no installed copy."""
     package = Path(__file__).parent.parent
     archive = io.BytesIO()
@@ -59,7 +71,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give ``function`` the stream of each partition's batches."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -86,7 +98,7 @@ def map_texts(
 def text_slices(texts: pa.Array) -> list[slice]:
     """Consecutive slices of about ``SLICE_BYTES``. No text is cut, however long it is."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    offsets = run_offsets(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)
+    offsets = run_offsets((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)
     return [slice(start, end) for start, end in pairwise(offsets.tolist())]
 
 
