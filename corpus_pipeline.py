@@ -50,7 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a training sequence."""
-    return queries.packed_pieces(docs)
+    # The joins before this stage have grown the executors' heaps, which leaves less for Python.
+    return queries.packed_pieces(docs, remembered_bytes=1 << 22)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

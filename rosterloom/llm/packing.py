@@ -27,7 +27,13 @@ from rosterloom.workspace import materialize
 LOT_PIECES = 32_768
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    remembered_bytes: int = tokens.REMEMBERED_BYTES,
+) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut after every ``capacity`` ids.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
@@ -38,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     definition = tokens.share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batch: pa.RecordBatch) -> tasks.Columns:
-        ids = tokens.encoder(definition.value).encode(batch["text"], end_id)
+        ids = tokens.encoder(definition.value, remembered_bytes).encode(batch["text"], end_id)
         counts = -(-ids.lengths // capacity)
         document, piece = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
         start = piece * capacity

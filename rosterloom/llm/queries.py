@@ -21,7 +21,7 @@ from rosterloom.llm import (
     web_archive,
 )
 from rosterloom.llm.pii_parsers import SHAPE_KINDS
-from rosterloom.llm.tokens import tokenizer_file
+from rosterloom.llm.tokens import REMEMBERED_BYTES, tokenizer_file
 from rosterloom.sources.dataset import read_table
 from rosterloom.workspace import scratch_path
 
@@ -132,8 +132,9 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return contamination.find_leaks(docs, items)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame, remembered_bytes: int = REMEMBERED_BYTES) -> DataFrame:
     """The pieces of ``docs`` with their places, and with a checksum instead of their ids."""
-    pieces = packing.token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    path = tokenizer_file(TOKENIZER)
+    pieces = packing.token_pieces(docs, path, SEQUENCE_END_ID, SEQUENCE_TOKENS, remembered_bytes)
     summaries = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(summaries, SEQUENCE_TOKENS)

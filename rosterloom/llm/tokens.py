@@ -23,9 +23,9 @@ from rosterloom.llm.words import span_hashes
 
 ID_TYPE = np.dtype("<u4")
 
-# A Python worker remembers the ids of this many bytes of distinct words, and then starts afresh.
-_REMEMBERED_BYTES = 1 << 25
-_SLOTS = 1 << 23
+# A Python worker remembers the ids of this many bytes of distinct words, which takes about four
+# times as much memory. Frequent words are met early, so the first ones are the ones to keep.
+REMEMBERED_BYTES = 1 << 25
 
 # New words are encoded this many to a text, with a word that hardly ever occurs after each.
 _WORDS_PER_TEXT = 64
@@ -49,9 +49,9 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, remembered_bytes: int = REMEMBERED_BYTES) -> Encoder:
     """This process's encoder, which outlives a task so that the next one starts warm."""
-    return Encoder(definition)
+    return Encoder(definition, remembered_bytes)
 
 
 class Encoder:
@@ -61,14 +61,16 @@ class Encoder:
     asked about each distinct word only once, which is several times faster on running text.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_bytes: int) -> None:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_word_by_word(json.loads(definition))
-        self._forget()
+        self._remembered_bytes = remembered_bytes
+        self._places = np.zeros(max(remembered_bytes // 4, 1), np.int32)
+        self._words, self._ids = pa.array([""]), self._ask([""])
 
     @property
     def vocabulary_size(self) -> int:
@@ -91,24 +93,19 @@ class Encoder:
 
     def _recall(self, words: pa.StringArray) -> Ragged:
         """A word's hash only says where to look. The word that is kept there must be the same."""
-        if self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
         sizes = pc.binary_length(words).to_numpy().astype(np.int64)
         data = words.buffers()[2].to_pybytes()
-        slots = span_hashes(data, np.cumsum(sizes) - sizes, sizes) & (_SLOTS - 1)
+        slots = span_hashes(data, np.cumsum(sizes) - sizes, sizes) % len(self._places)
         places = self._places[slots]
         unknown = np.flatnonzero(pc.not_equal(self._words.take(places), words))
 
-        places[unknown] = self._places[slots[unknown]] = len(self._words) + np.arange(len(unknown))
+        places[unknown] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = self._ids.followed_by(self._ask_jointly(np.asarray(new).tolist()))
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._places = np.zeros(_SLOTS, np.int32)
-        self._words = pa.array([""])
-        self._ids = self._ask([""])
+        ids = self._ids.followed_by(self._ask_jointly(np.asarray(new).tolist()))
+        if self._words.nbytes < self._remembered_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+            self._places[slots[unknown]] = places[unknown]
+        return ids.take(places)
 
     def _ask_jointly(self, words: list[str]) -> Ragged:
         """Cut the ids of marked words at the mark's id, unless a word has that id too."""

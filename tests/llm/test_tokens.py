@@ -39,10 +39,9 @@ def test_encoding_word_by_word_changes_nothing(texts):
     assert encoded(texts) == list(map(plain_ids, texts))
 
 
-def test_a_crowded_and_overflowing_word_memory_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokens, "_SLOTS", 8)
-    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2_000)
-    encoder = tokens.Encoder(Path(tokens.tokenizer_file(WORD_TOKENIZER)).read_text("utf-8"))
+def test_a_crowded_and_overflowing_word_memory_changes_nothing():
+    definition = Path(tokens.tokenizer_file(WORD_TOKENIZER)).read_text("utf-8")
+    encoder = tokens.Encoder(definition, remembered_bytes=32)
     for text in (invented_text(100, seed % 3) for seed in range(8)):
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
 
