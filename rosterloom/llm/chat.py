@@ -1,22 +1,27 @@
 """Turning the turns of conversations into training text with loss masks and attachment references.
 
-Spark groups and orders the turns, and tasks stream them through ``chat_template``. A very long
-conversation is spread over tasks by sections of its turn numbers, and comes out as several rows.
+Spark groups and orders the turns, and tasks stream them through ``chat_template``. An aggregate
+first finds the very long conversations. Each of those is spread over tasks by sections of its turn
+numbers and comes out as several rows, while every other one is a single row.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.llm import chat_template, tasks, tokens
 from rosterloom.llm.chat_template import Flattener, Template
+from rosterloom.operators.skew import as_hash_side
+from rosterloom.workspace import materialize
 
 _FORMATTED = (
     "conv_id long, section long, piece int, n_turns long, text string,"
@@ -50,28 +55,63 @@ def format_conversations(
 
     ``turns`` have ``conv_id``, ``turn``, ``role`` and ``parts``, an array of structs with a
     ``type`` and the fields of that type of part. Positions count code points, and ``n_tokens``
-    includes the expanded attachments. A conversation with more than ``section_turns`` turn numbers
-    or ``piece_characters`` characters continues, between turns, in rows ordered by ``section`` and
-    ``piece``.
+    includes the expanded attachments. A conversation is one row that ``is_whole``, however its
+    turns are numbered, unless it has more than ``section_turns`` turns or about
+    ``piece_characters`` characters. It then continues, between turns, in rows ordered by
+    ``section`` and ``piece``.
 
     Null roles, texts and parts are empty. Turns without a number come last, ties go by role and
     then content, and a repeated row is a repeated turn. Rows without an id form one conversation.
     Other columns are ignored.
     """
     definition = tokens.share_tokenizer(turns.sparkSession, tokenizer_path)
+    role = F.coalesce("role", F.lit("")).alias("role")
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", role, "parts")
+    long_ids = _long_conversations(turns, section_turns, piece_characters)
+    is_listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short, long = (turns.join(long_ids, is_listed, how) for how in ("left_anti", "left_semi"))
+
     section = F.call_function("div", F.col("turn").cast("long"), F.lit(section_turns))
-    ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.coalesce(section, F.lit(_LAST_SECTION)).alias("section"),
-            "turn",
-            F.coalesce("role", F.lit("")).alias("role"),
-            "parts",
-        )
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "parts")
+    long = long.withColumn("section", F.coalesce(section, F.lit(_LAST_SECTION)))
+    whole = _format_sections(short.withColumn("section", F.lit(0)), definition, template, math.inf)
+    cut = _format_sections(long, definition, template, piece_characters)
+    # As the marks are constants, a filter on them spares the work of the other branch.
+    return whole.withColumn("is_whole", F.lit(True)).union(cut.withColumn("is_whole", F.lit(False)))
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """Parse formatted conversations into counts and digests that can be held against their source.
+
+    ``turns_sha256`` covers role, line feed, content and line feed of each turn. ``loss_sha256`` and
+    ``loss_chars`` cover the unescaped text under the loss mask. A SHA-256 can only be computed in
+    order, so a conversation of several rows streams through one task, a row at a time. Whole ones
+    are read where they lie, without a shuffle.
+    """
+
+    def summarize(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+        summaries = (_summary(*group) for group in groupby(_rows(batches), itemgetter("conv_id")))
+        return map(tasks.as_columns, tasks.in_lots(summaries, lambda _: 256))
+
+    cut = formatted.where(~F.col("is_whole")).repartition("conv_id")
+    ordered = cut.sortWithinPartitions("conv_id", "section", "piece")
+    return tasks.map_partitions(formatted.where("is_whole").union(ordered), summarize, _SUMMARY)
+
+
+def _long_conversations(turns: DataFrame, most_turns: int, most_characters: int) -> DataFrame:
+    """The ``long_id`` of each conversation beyond either size, as the side of a join to look up."""
+    characters = F.sum(F.length(F.col("parts").cast("string")))
+    long_ids = materialize(
+        turns.groupBy(F.col("conv_id").alias("long_id"))
+        .agg(((F.count("*") > most_turns) | (characters > most_characters)).alias("is_long"))
+        .where("is_long")
+        .select("long_id")
     )
+    return as_hash_side(long_ids, long_ids.count())
 
+
+def _format_sections(
+    turns: DataFrame, definition: Broadcast[str], template: Template, piece_characters: float
+) -> DataFrame:
     def pieces(batches: tasks.Batches) -> Iterator[_Piece]:
         for key, rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
             for number, first in enumerate(rows):
@@ -98,25 +138,11 @@ def format_conversations(
                 tokens.encoder(definition.value).encode(plain).lengths + expansions,
             ]
 
+    order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "parts"]
+    ordered = turns.repartition("conv_id", "section").sortWithinPartitions(*order)
     return tasks.map_partitions(ordered, render, _FORMATTED)
 
 
-def read_back(formatted: DataFrame) -> DataFrame:
-    """Parse formatted conversations into counts and digests that can be held against their source.
-
-    ``turns_sha256`` covers role, line feed, content and line feed of each turn. ``loss_sha256`` and
-    ``loss_chars`` cover the unescaped text under the loss mask. A SHA-256 can only be computed in
-    order, so each conversation streams through one task, a row at a time.
-    """
-
-    def summarize(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        summaries = (_summary(*group) for group in groupby(_rows(batches), itemgetter("conv_id")))
-        return map(tasks.as_columns, tasks.in_lots(summaries, lambda _: 256))
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return tasks.map_partitions(ordered, summarize, _SUMMARY)
-
-
 def _summary(conv_id: int | None, rows: Iterable[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = characters = n_attachments = n_tokens = 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterloom.llm import chat, chat_template, queries
 from rosterloom.llm.chat_template import Flattener, Template, Text
 from rosterloom.llm.tokens import tokenizer_file
-from tests.llm.support import ODD_TEXTS, WORD_TOKENIZER, plain_ids
+from tests.llm.support import ODD_TEXTS, WORD_TOKENIZER, physical_plan, plain_ids
 from tests.support.compare import records, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -102,5 +102,20 @@ def test_conversations_read_back_alike_however_they_are_cut(spark, cuts):
     assert [row[:5] for row in tuples(chat.read_back(formatted))] == expected
 
 
+def test_only_long_conversations_are_cut_however_turns_are_numbered(spark):
+    rows = [
+        *((1, turn, "user", "far apart") for turn in (-50, 0, 10**12, None)),
+        *((2, turn, "user", "wordy " * 100) for turn in range(2)),
+        *((None, turn, "user", "many") for turn in range(12)),
+    ]
+    turns = chat.as_text_parts(spark.createDataFrame(rows, TURNS))
+    path = tokenizer_file(WORD_TOKENIZER)
+    formatted = chat.format_conversations(turns, path, section_turns=4, piece_characters=500)
+    shapes = tuples(formatted.groupBy("conv_id", "is_whole", "n_turns").count())
+    assert shapes == [(None, False, 4, 3), (1, True, 4, 1), (2, False, 1, 2)]
+    # Whole and cut conversations are formatted once each, and then read back together.
+    assert physical_plan(chat.read_back(formatted)).count("MapInArrow") == 3
+
+
 def test_no_turns_give_no_conversations(spark):
     assert queries.formatted_chat_summaries(spark.createDataFrame([], TURNS)).isEmpty()
