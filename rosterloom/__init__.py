@@ -6,11 +6,13 @@ from rosterloom.plans.staging import Settings, roster_entries
 from rosterloom.plans.tables import build_tables
 from rosterloom.sinks.jdbc import JdbcStore
 from rosterloom.sinks.parquet import ParquetStore
+from rosterloom.sinks.snapshots import Snapshots
 
 __all__ = [
     "JdbcStore",
     "ParquetStore",
     "Settings",
+    "Snapshots",
     "Target",
     "backfill",
     "build_tables",

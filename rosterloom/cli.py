@@ -18,16 +18,20 @@ from rosterloom import files
 from rosterloom.plans import upkeep
 from rosterloom.plans.load import Target, load_rows, load_workbooks
 from rosterloom.plans.series import backfill, load_folders
-from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings
+from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries
+from rosterloom.quality.checksums import table_checksums
+from rosterloom.schema import PROFILES, TABLES
 from rosterloom.session import build_session
 from rosterloom.sinks.jdbc import JdbcStore
 from rosterloom.sinks.journal import FAILED, Outcome, outcome_report
+from rosterloom.sinks.snapshots import Snapshots
 from rosterloom.streaming.running import Schedule
 from rosterloom.streaming.workbooks import load_arriving_workbooks
 
 _QUERY_MODULES = (
     "plans.queries",
     "plans.previews",
+    "plans.upkeep_queries",
     "quality.queries",
     "reports.queries",
     "network.queries",
@@ -40,7 +44,7 @@ _OUTPUT_HELP = "write the result to this new Parquet folder"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a table could not be loaded."""
+    """Run one command. The exit status is 1 if it has left part of its work undone."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, query in ready_made_queries().items():
@@ -109,7 +113,14 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help='such as "5 minutes"; default: load what is there and stop')
     watch.add_argument("--files-per-batch", type=int)
     command("quarantine", _quarantine, folder).add_argument("--output", help=_OUTPUT_HELP)
+    command("ledger", _ledger, folder).add_argument("--output", help=_OUTPUT_HELP)
+    command("provider-numbers", _provider_numbers, target, filing, timed)
+    command("snapshots", _snapshots, folder).add_argument("number", type=int, nargs="?")
+    command("waive", _waive, folder).add_argument("load_id")
     command("undo", _undo, folder).add_argument("load_id")
+    compact = command("compact", _compact, folder)
+    compact.add_argument("--pieces", type=int, help="stop after this many pieces of each table")
+    command("erase", _erase, folder).add_argument("people", help="a Parquet table of source_id")
     command("retire", _retire, folder)
     command("migrate", _migrate, folder, login).add_argument("--jdbc-url", required=True)
     query = command("query", _query)
@@ -160,6 +171,59 @@ def _quarantine(spark: SparkSession, given: argparse.Namespace) -> int:
     return _show(Target.at(spark, given.target).quarantine.report(), given.output)
 
 
+def _ledger(spark: SparkSession, given: argparse.Namespace) -> int:
+    """List what has become of each file of the watched folder."""
+    target = Target.at(spark, given.target)
+    return _show(target.ledger.report(target.store.read(PROFILES)), given.output)
+
+
+def _provider_numbers(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Store the people of a Parquet table of raw rows with their provider numbers."""
+    entries = roster_entries(_read(spark, given.input), _settings(given))
+    target = _target(spark, given)
+    upkeep.load_provider_numbers(target.store, entries, given.run_time)
+    target.publish_snapshot()
+    return 0
+
+
+def _snapshots(spark: SparkSession, given: argparse.Namespace) -> int:
+    """List the snapshots and the loads that hold back the next, or measure one snapshot."""
+    target = Target.at(spark, given.target)
+    if given.number is not None:
+        snapshot = Snapshots(target.store).open(given.number)
+        return _show(table_checksums({table: snapshot.read(table) for table in TABLES}), None)
+    for load_id in sorted(target.unfinished_loads()):
+        print(f"unfinished: {load_id}")
+    for snapshot in Snapshots(target.store):
+        print(snapshot.number, *snapshot.load_ids)
+    return 0
+
+
+def _waive(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Let snapshots show a broken load that will never be finished."""
+    Target.at(spark, given.target).waive(given.load_id)
+    return 0
+
+
+def _compact(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Fold what loads have piled up, or go on with an interrupted compaction."""
+    progress = upkeep.compact(Target.at(spark, given.target).store, piece_budget=given.pieces)
+    for table in progress:
+        print(f"{table.table_name}: {table.finished_pieces} of {table.pieces} pieces")
+    return int(not all(table.is_complete for table in progress))
+
+
+def _erase(spark: SparkSession, given: argparse.Namespace) -> int:
+    """Erase people for good, and print the old folders that must now be removed."""
+    erased = upkeep.erase(Target.at(spark, given.target), _read(spark, given.people))
+    for table in erased:
+        print(f"{table.table_name}: {table.erased_rows} rows erased", file=sys.stderr)
+    if folders := [folder for table in erased for folder in table.folders_to_remove]:
+        print(*folders, sep="\n")
+        print("The erasure is complete once these folders are removed.", file=sys.stderr)
+    return int(bool(folders))
+
+
 def _undo(spark: SparkSession, given: argparse.Namespace) -> int:
     """Take back the latest load."""
     return _report(spark, upkeep.undo_load(Target.at(spark, given.target), given.load_id))
@@ -167,8 +231,11 @@ def _undo(spark: SparkSession, given: argparse.Namespace) -> int:
 
 def _retire(spark: SparkSession, given: argparse.Namespace) -> int:
     """Give up all earlier states of the tables, and print the folders that may now be removed."""
-    for folder in upkeep.discard_superseded(Target.at(spark, given.target).store):
-        print(folder)
+    target = Target.at(spark, given.target)
+    target.publish_snapshot()
+    for store in (target.store, target.quarantine, target.ledger):
+        for folder in upkeep.discard_superseded(store):
+            print(folder)
     return 0
 
 
@@ -178,7 +245,9 @@ def _migrate(spark: SparkSession, given: argparse.Namespace) -> int:
     if not (tables := database.existing_tables()):
         print("The schema has none of the tables.", file=sys.stderr)
         return 1
-    report = upkeep.migrate(database, Target.at(spark, given.target).store, tables)
+    target = Target.at(spark, given.target)
+    report = upkeep.migrate(database, target.store, tables)
+    target.publish_snapshot()
     report.show(report.count(), truncate=False)
     return int(not report.where("differing_rows > 0").isEmpty())
 

@@ -5,6 +5,7 @@ They go through the session's Hadoop client, so they work wherever Spark can rea
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from contextlib import closing
@@ -14,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern below ``folder``, which need not exist."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")
@@ -56,6 +63,28 @@ def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) ->
         raise OSError(f"could not publish {name} in {folder}")
 
 
+def claim(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Publish a small text file unless its name is taken. Of writers that race, one succeeds.
+
+    That holds on mounted disks and wherever a rename refuses to replace a file, as on HDFS. It does
+    not hold on S3, whose rename looks first and copies afterwards.
+    """
+    system, draft = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
+    _, final = _locate(spark, f"{folder}/{name}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    try:
+        if system.getUri().getScheme() != "file":
+            return not system.exists(final) and system.rename(draft, final)
+        # On a mounted disk a rename would replace the rival's file, whereas a link fails.
+        os.link(*(system.makeQualified(path).toUri().getPath() for path in (draft, final)))
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        system.delete(draft, False)
+
+
 class NewFolder:
     """A folder under a fresh, random name. These are the only folders that the library removes."""
 

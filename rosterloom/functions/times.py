@@ -21,6 +21,11 @@ def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_hour(moment: Column | str) -> Column:
+    """The UTC hour of a timestamp, from 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(moment), F.lit(_SECONDS_PER_DAY)) / 3_600)
+
+
 def start_of_next_month(moment: Column | str) -> Column:
     """The first instant of the UTC month that follows a timestamp."""
     first_day = F.unix_date(F.last_day(utc_day(moment))).cast("bigint") + 1

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterloom.plans.load import Target
 from rosterloom.plans.staging import roster_entries
@@ -38,6 +39,11 @@ def read_teaching(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return role_entries(entries), event_table(entries)
 
 
+def kept_value() -> Column:
+    """The one column, in each of the nine tables that has one, on which two loads can disagree."""
+    return F.coalesce("cme_url", "source_url", "affiliation").alias("kept_value")
+
+
 def stored_paths(data_dir: str) -> dict[Table, str]:
     """Where the folder holds each table that earlier loads have filled."""
     return {table: table_path(data_dir, name) for table, name in STORED_NAMES.items()}

@@ -9,17 +9,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, nameless_rows, roster_entries
 from rosterloom.plans.tables import build_tables, located_events
-from rosterloom.schema import EVENTS, Table
+from rosterloom.schema import EVENTS, TABLES, Table
 from rosterloom.sinks.constraints import conform, split_refused, stamp_all
-from rosterloom.sinks.journal import FAILED, SKIPPED, SUCCESS, Journal, Outcome
+from rosterloom.sinks.journal import FAILED, SKIPPED, SUCCESS, WAIVED, Journal, Outcome
+from rosterloom.sinks.ledger import Ledger
 from rosterloom.sinks.parquet import ParquetStore
 from rosterloom.sinks.quarantine import Quarantine
-from rosterloom.sinks.store import Store
+from rosterloom.sinks.snapshots import Snapshots
+from rosterloom.sinks.store import Store, Written
 from rosterloom.sources.workbooks import Sheets, read_files
 from rosterloom.workspace import cached, scratch_scope, side_by_side
 
@@ -28,11 +31,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Target:
-    """Where a load puts its tables, its rejects and the record of what it did."""
+    """Where a load puts its tables, its rejects and the records of its tables and files."""
 
     store: Store
     quarantine: Quarantine
     journal: Journal
+    ledger: Ledger
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, store: Store | None = None) -> Target:
@@ -41,8 +45,28 @@ class Target:
             store or ParquetStore(spark, f"{folder}/tables"),
             Quarantine(spark, f"{folder}/quarantine"),
             Journal(spark, f"{folder}/journal"),
+            Ledger(spark, f"{folder}/ledger"),
         )
 
+    def publish_snapshot(self) -> None:
+        """Show the loads that have finished to the readers of snapshots, if the store has those."""
+        if isinstance(self.store, ParquetStore):
+            Snapshots(self.store).advance(self.journal.is_finished)
+
+    def unfinished_loads(self) -> set[str]:
+        """The running or broken loads that hold back the next snapshot."""
+        if not isinstance(self.store, ParquetStore):
+            return set()
+        return set(filterfalse(self.journal.is_finished, Snapshots(self.store).waiting_loads()))
+
+    def waive(self, load_id: str) -> None:
+        """Count a load as finished although it has not written all tables."""
+        finished = self.journal.finished_tables(load_id)
+        for table in TABLES:
+            if table.name not in finished:
+                self.journal.record(Outcome(load_id, table.name, WAIVED))
+        self.publish_snapshot()
+
 
 def load_workbooks(
     path: str,
@@ -79,6 +103,7 @@ def load_rows(
 
     New events are inserted and the other tables are upserted, so loading the same rows again
     adds nothing. Nameless rows, and events that do not fit their table, go to the quarantine.
+    Other loads may run at the same time; in each table, the one that commits last counts as later.
 
     Args:
         raw: Sheet rows with ``file_path`` and ``row_no``.
@@ -123,8 +148,10 @@ def store_batches(
     """Store finished batches and journal each outcome.
 
     All batches are computed and checked at once, but all parents are written before any child. A
-    table that fails keeps its earlier rows and does not stop the others.
+    table that fails keeps its earlier rows and does not stop the others. Snapshots show the load
+    once all nine tables have it.
     """
+    target.publish_snapshot()
     load_id = load_id or uuid.uuid4().hex
     finished = target.journal.finished_tables(load_id)
     log.info("load %s: %d of %d tables are already done", load_id, len(finished), len(batches))
@@ -139,9 +166,9 @@ def store_batches(
         refused = 0
         if table is EVENTS and refused_events is not None:
             refused = target.quarantine.add_refused_events(refused_events)
-        accepted = target.store.load(table, batches[table], partial(await_parents, table), load_id)
+        written = target.store.load(table, batches[table], partial(await_parents, table), load_id)
         after = replace(before, **target.store.summary(table)._asdict())
-        return _success(table, before, after, accepted, refused)
+        return _success(table, after, written, refused)
 
     def attempt(table: Table) -> Outcome:
         outcome = Outcome(load_id, table.name, SKIPPED)
@@ -158,18 +185,20 @@ def store_batches(
         log.info("%s: %s, %s rows stored", table.name, outcome.status, outcome.stored_rows)
         return outcome
 
-    return side_by_side(target.store.spark, attempt, batches)
+    outcomes = side_by_side(target.store.spark, attempt, batches)
+    target.publish_snapshot()
+    return outcomes
 
 
-def _success(table: Table, before: Outcome, after: Outcome, accepted: int, refused: int) -> Outcome:
-    inserted = after.stored_rows - before.stored_rows
-    known = accepted - inserted
+def _success(table: Table, after: Outcome, written: Written, refused: int) -> Outcome:
+    left_out = written.batch_rows - written.inserted_rows - written.updated_rows
     return replace(
         after,
         status=SUCCESS,
-        built_rows=accepted + refused,
-        inserted_rows=inserted,
-        updated_rows=0 if table.insert_only else known,
-        skipped_rows=known if table.insert_only else 0,
+        built_rows=written.batch_rows + refused,
+        inserted_rows=written.inserted_rows,
+        updated_rows=written.updated_rows,
+        skipped_rows=left_out if table.insert_only else 0,
         refused_rows=refused,
+        withheld_rows=0 if table.insert_only else left_out,
     )

@@ -8,12 +8,11 @@ from __future__ import annotations
 from contextlib import nullcontext
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterloom import schema
 from rosterloom.plans import series, staging, tables, upkeep
-from rosterloom.plans.delivery import TRIAL_RUN_TIME, read_entries, trial_target
+from rosterloom.plans.delivery import TRIAL_RUN_TIME, kept_value, read_entries, trial_target
 from rosterloom.plans.load import Target, load_rows, load_workbooks, readable_rows
 from rosterloom.quality.keys import table_shapes
 from rosterloom.schema import AUDIT_COLUMNS, EVENTS, TABLES, Table
@@ -35,6 +34,9 @@ from rosterloom.workspace import cached, materialize, scratch_path, side_by_side
 
 _DAILY_LOAD = "daily"
 
+# The fields of an outcome that say nothing about a trial on a fresh target.
+_UNREPORTED = ("load_id", "withheld_rows", "last_updated_at", "error")
+
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all workbooks as text. Unreadable files are set aside and logged."""
@@ -165,7 +167,7 @@ def load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery on top of the stored tables; report what happened to each table."""
     target = trial_target(spark, data_dir)
     outcomes = load_rows(read_raw_rows(spark, data_dir), target, run_time=TRIAL_RUN_TIME)
-    return outcome_report(spark, outcomes).drop("load_id", "last_updated_at", "error")
+    return outcome_report(spark, outcomes).drop(*_UNREPORTED)
 
 
 def load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,13 +208,10 @@ def load_configured_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key that monthly loads would have stored, with its audit times.
-
-    ``kept_value`` shows the one column, in each table that has one, on which months can disagree.
-    """
+    """Every key that monthly loads would have stored, with its kept value and audit times."""
     target = trial_target(spark)
     require_success(series.backfill(read_raw_rows(spark, data_dir), target))
-    return target.store.inventory(_kept_value(), *AUDIT_COLUMNS)
+    return target.store.inventory(kept_value(), *AUDIT_COLUMNS)
 
 
 def load_small_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +231,7 @@ def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     upkeep.undo_load(target, _DAILY_LOAD)
     upkeep.discard_superseded(target.store)
-    after = target.store.inventory(_kept_value(), *AUDIT_COLUMNS)
+    after = target.store.inventory(kept_value(), *AUDIT_COLUMNS)
     return before.join(after, ["table_name", "row_key"], "left")
 
 
@@ -248,11 +247,7 @@ def _load_day(spark: SparkSession, data_dir: str, target: Target, run_time: date
     path = workbooks_path(spark, data_dir, "delivery_files")
     require_success(load_workbooks(path, target, run_time=run_time, load_id=_DAILY_LOAD))
     stored = {table: target.store.read_outcomes(table, _DAILY_LOAD) for table in TABLES}
-    return key_listing(stored, "outcome", _kept_value(), *AUDIT_COLUMNS)
-
-
-def _kept_value() -> Column:
-    return F.coalesce("cme_url", "source_url", "affiliation").alias("kept_value")
+    return key_listing(stored, "outcome", kept_value(), *AUDIT_COLUMNS)
 
 
 def _upserted(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -23,6 +23,7 @@ from rosterloom.functions.text import (
     strip_conjunction,
     stripped_or_null,
 )
+from rosterloom.functions.validity import valid_npi
 from rosterloom.operators.rows import first_row_per_key, first_value
 from rosterloom.schema import NAME_PARTS, PLACE, POSITION, PROFILE_ID, Table
 
@@ -71,18 +72,12 @@ def located_events(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def profile_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row for each person: the name of their first entry and the first page given for them."""
-    people = entries.groupBy("source_id", "source", *within).agg(
-        F.min(F.struct(*POSITION, *NAME_PARTS)).alias("first"),
-        first_value("source_url", POSITION).alias("source_url"),
-    )
-    return people.select(
-        *within,
-        "source_id",
-        "source",
-        *(null_if_empty(f"first.{part}").alias(part) for part in NAME_PARTS),
-        "source_url",
-        keys.profile_key().alias("transaction_id"),
-    )
+    return _profiles(entries, ["source_url"], within)
+
+
+def numbered_profile_table(entries: DataFrame) -> DataFrame:
+    """The profile table with each person's first valid provider number as ``npi``, if any."""
+    return _profiles(entries.withColumn("npi", valid_npi("npi")), ["source_url", "npi"])
 
 
 def institution_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -214,6 +209,23 @@ def _normalized(name: str) -> Column:
     return null_if_empty(normalize_text(name)).alias(name)
 
 
+def _profiles(
+    entries: DataFrame, first_values: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    people = entries.groupBy("source_id", "source", *within).agg(
+        F.min(F.struct(*POSITION, *NAME_PARTS)).alias("first"),
+        *(first_value(name, POSITION).alias(name) for name in first_values),
+    )
+    return people.select(
+        *within,
+        "source_id",
+        "source",
+        *(null_if_empty(f"first.{part}").alias(part) for part in NAME_PARTS),
+        *first_values,
+        keys.profile_key().alias("transaction_id"),
+    )
+
+
 def _child_table(
     table: Table, entries: DataFrame, values: Sequence[Column | str], within: Sequence[str]
 ) -> DataFrame:

@@ -102,6 +102,10 @@ class Table:
     def schema(self) -> str:
         return ddl(self.columns)
 
+    def with_columns(self, **columns: str) -> Table:
+        """The same table with further columns, which a store gains with the first such batch."""
+        return replace(self, columns={**self.columns, **columns})
+
     def without_length_limits(self) -> Table:
         """The same table with only its key and ``NOT NULL`` rules."""
         return replace(self, max_lengths={})
@@ -124,6 +128,7 @@ PROFILES = Table(
     text_columns("transaction_id", "source", "source_id", *NAME_PARTS, "source_url")
     | AUDIT_COLUMNS,
 )
+NUMBERED_PROFILES = PROFILES.with_columns(npi="string")
 INSTITUTIONS = Table(
     "affiliation_master",
     text_columns("affiliation_id", "reference", "affiliation", *PLACE) | AUDIT_COLUMNS,

@@ -7,10 +7,11 @@ moment. Dropping an external table leaves its files alone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterloom import files
 
@@ -18,24 +19,43 @@ from rosterloom import files
 _GLOB_PATHS = "__globPaths__"
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket into which Spark puts a key."""
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def bucket_files(spark: SparkSession, path: str, numbers: Iterable[int]) -> list[str]:
+    """The files of some of a folder's buckets. Spark ends a file's name with its bucket."""
+    return files.matching(spark, path, f"part-*_{_any_of(f'{n:05}' for n in numbers)}.*")
+
+
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, **options: str) -> None:
-    """Write a new folder. Each task writes one file for each bucket of which it has rows."""
+    """Write a new folder. A task writes one sorted file for each bucket of which it has rows."""
     options |= {"path": files.qualified(rows.sparkSession, path), _GLOB_PATHS: "false"}
     with _table_name(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", **options)
+        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", **options)
 
 
-def read_bucketed(spark: SparkSession, path: str, ddl: str, key: str, buckets: int) -> DataFrame:
-    """Read a folder that was written with this key and number of buckets."""
-    location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+def read_bucketed(
+    spark: SparkSession, path: str, ddl: str, key: str, buckets: int, subfolders: Sequence[str] = ()
+) -> DataFrame:
+    """Read a folder, or some of its subfolders, written with this key and number of buckets."""
+    location, is_pattern = files.qualified(spark, path), "true" if subfolders else "false"
+    if subfolders:
+        location = f"{files.literal(location)}/{_any_of(subfolders)}"
+    location = location.replace("\\", "\\\\").replace("'", "\\'")
     with _table_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({ddl}) USING parquet OPTIONS ('{_GLOB_PATHS}' 'false')"
+            f"CREATE TABLE {name} ({ddl}) USING parquet OPTIONS ('{_GLOB_PATHS}' '{is_pattern}')"
             f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)
 
 
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     name = f"bucketed_{uuid.uuid4().hex}"

@@ -42,7 +42,7 @@ def conform(built: DataFrame, table: Table) -> DataFrame:
     ``<column>_text``. ``violation`` names each rule that a row breaks and is null for a good row.
     """
     dates = [name for name, kind in table.columns.items() if kind == "date"]
-    broken = _too_long(table)
+    broken = _too_long(built, table)
     converted = {}
     for name in dates:
         year = valid_year(name)
@@ -83,12 +83,14 @@ def require_valid(batch: DataFrame, table: Table, stored: DataFrame | None = Non
     return row_count or 0
 
 
-def _too_long(table: Table) -> dict[str, Column]:
-    return {f"{name}_too_long": F.length(name) > most for name, most in table.max_lengths.items()}
+def _too_long(rows: DataFrame, table: Table) -> dict[str, Column]:
+    limits = {name: most for name, most in table.max_lengths.items() if name in rows.columns}
+    return {f"{name}_too_long": F.length(name) > most for name, most in limits.items()}
 
 
 def _findings(batch: DataFrame, table: Table, stored: DataFrame | None) -> DataFrame:
-    row_rules = _too_long(table) | {f"null_{name}": F.col(name).isNull() for name in table.required}
+    row_rules = {f"null_{name}": F.col(name).isNull() for name in table.required}
+    row_rules |= _too_long(batch, table)
     keys = batch.groupBy(table.key).agg(
         F.count("*").alias("batch_rows"),
         *(F.bool_or(broken).alias(rule) for rule, broken in row_rules.items()),

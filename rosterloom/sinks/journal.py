@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterloom import files
+from rosterloom.schema import TABLES
 
-SUCCESS, FAILED, SKIPPED, UNDONE = "success", "failed", "skipped", "undone"
+SUCCESS, FAILED, SKIPPED, UNDONE, WAIVED = "success", "failed", "skipped", "undone", "waived"
 
 
 @dataclass(frozen=True)
 class Outcome:
     """What one attempt of a load did to one table.
 
-    ``built_rows`` is the sum of the four counts after it. The status is ``skipped`` if an earlier
-    attempt had already loaded the table, and ``undone`` if the load was taken back. Whatever an
-    attempt could not find out is ``None``.
+    ``built_rows`` is the sum of the five counts after it; withheld rows are about erased people.
+    The status is ``skipped`` if an earlier attempt had already loaded the table, ``undone`` if the
+    load was taken back, and ``waived`` if the load was declared finished without the table.
+    Whatever an attempt could not find out is ``None``.
     """
 
     load_id: str
@@ -37,6 +39,7 @@ class Outcome:
     updated_rows: int | None = None
     skipped_rows: int | None = None
     refused_rows: int | None = None
+    withheld_rows: int | None = None
     stored_rows: int | None = None
     last_updated_at: datetime | None = None
     error: str | None = None
@@ -51,6 +54,7 @@ _OUTCOME_SCHEMA = pa.schema(
         "updated_rows": pa.int64(),
         "skipped_rows": pa.int64(),
         "refused_rows": pa.int64(),
+        "withheld_rows": pa.int64(),
         "stored_rows": pa.int64(),
         "status": pa.string(),
         "last_updated_at": pa.timestamp("us", "UTC"),
@@ -87,14 +91,23 @@ class Journal:
 
     def finished_tables(self, load_id: str) -> set[str]:
         """The names of the tables that the load has written, and not taken back since."""
-        entries = files.matching(self.spark, self._load_folder(load_id), "[!.]*.json")
-        times = Counter(tuple(posixpath.basename(entry).split(".")[:2]) for entry in entries)
+        times = self._tally(load_id)
         return {name for name, _ in times if times[name, SUCCESS] > times[name, UNDONE]}
 
+    def is_finished(self, load_id: str) -> bool:
+        """Whether each of the nine tables is either finished or waived."""
+        times = self._tally(load_id)
+        names = (table.name for table in TABLES)
+        return all(times[n, SUCCESS] > times[n, UNDONE] or times[n, WAIVED] for n in names)
+
     def read(self) -> DataFrame:
         """Every outcome of every load, with the time when it was recorded."""
         schema = from_arrow_schema(_OUTCOME_SCHEMA).add("recorded_at", "timestamp")
         return self.spark.read.json(files.literal(self.folder), schema, recursiveFileLookup=True)
 
+    def _tally(self, load_id: str) -> Counter[tuple[str, str]]:
+        entries = files.matching(self.spark, self._load_folder(load_id), "[!.]*.json")
+        return Counter(tuple(posixpath.basename(entry).split(".")[:2]) for entry in entries)
+
     def _load_folder(self, load_id: str) -> str:
         return f"{self.folder}/load-{quote(load_id, safe='')}"

@@ -1,47 +1,46 @@
 """A store of plain Parquet folders, for clusters without a table format that can merge.
 
-A table is a short list of folders, its parts, in which a newer row replaces older ones with its
-key. A write adds one part and then publishes the new list in a single step, so readers see the
-table as it was before or after, and a failed write leaves nothing visible.
+A table is a list of parts, in which a newer row replaces older ones with its key. A write adds one
+part that holds nothing but its own rows, and then publishes the new list in a single step. Readers
+see the table as it was before or after, a failed write leaves nothing visible, and of two writers
+that overlap, the later one repeats its write on top of the other's.
 
-The new part takes in the newest parts that are not much larger than it. The parts thus stay few,
-and what is written grows with the deliveries rather than with the table. The oldest and largest
-part is bucketed by key, so that reads, writes and even its own renewal move only the newer rows.
+No write ever rewrites a stored part. ``compaction`` folds them, as a step of its own.
 """
 
 from __future__ import annotations
 
-import math
-import posixpath
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom import files
-from rosterloom.operators.rows import union_all
-from rosterloom.operators.skew import as_hash_side, fits_broadcast
-from rosterloom.schema import Table
-from rosterloom.sinks.buckets import read_bucketed, write_bucketed
-from rosterloom.sinks.history import History, Part, State
-from rosterloom.sinks.store import Store, Summary
+from rosterloom.operators.skew import as_hash_side, fits_broadcast, lookup
+from rosterloom.schema import Table, text_columns
+from rosterloom.sinks.constraints import require_valid
+from rosterloom.sinks.evolution import require_same_types
+from rosterloom.sinks.history import DiscardedStateError, History, Part, State
+from rosterloom.sinks.parts import MAX_BUCKETS, ROWS_PER_BUCKET, Parts
+from rosterloom.sinks.store import Batch, KnownKeys, Store, Summary, Written
 
 INSERTED, UPDATED, UNTOUCHED = "inserted", "updated", "untouched"
 
-ROWS_PER_BUCKET = 1_000_000
+# The people who asked to be erased. No table that has this column takes a row about them.
+ERASED_PEOPLE = Table("erased_people", text_columns("source_id"))
 
-# A new part takes in the one before it unless that is more than this many times as large.
-_SIZE_RATIO = 2
-
-# Keeps a small write from leaving one tiny file for each shuffle partition.
-_MIN_FILE_ROWS = 20_000
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 class ParquetStore(Store):
-    """Tables below ``root``.
+    """Tables below ``root``, for any number of readers and writers at a time.
 
-    ``initial`` names existing Parquet tables for the store to start from. They are read in place
-    and never changed, so trying out a load does not begin by copying the store.
+    ``initial`` names existing Parquet tables for a new store to start from. They are read in place
+    and never changed, so trying out a load does not begin by copying the store. The store notes
+    them when it first uses them, and can be opened by its ``root`` alone from then on.
     """
 
     def __init__(
@@ -53,226 +52,233 @@ class ParquetStore(Store):
     ) -> None:
         super().__init__(spark)
         self.root = root
-        self._initial = initial or {}
+        self._adoptions = {
+            table.name: partial(self._adopted, table, path)
+            for table, path in (initial or {}).items()
+        }
         self._rows_per_bucket = rows_per_bucket
-        self._states: dict[tuple[str, int], State] = {}
-        self._own_folders: dict[str, files.NewFolder] = {}
+        self._histories: dict[str, History] = {}
+        self._parts: dict[str, Parts] = {}
 
-    def read(self, table: Table) -> DataFrame:
-        return self._rows(table, self._current(table).parts).select(*table.columns)
+    def history(self, table: Table) -> History:
+        """The states that the table has been in."""
+        return self._history(table.name)
+
+    def parts(self, table: Table) -> Parts:
+        """The folders that hold the table's rows."""
+        path = f"{self.root}/{table.name}/parts"
+        parts = Parts(self.spark, path, table.key, self._rows_per_bucket)
+        return self._parts.setdefault(table.name, parts)
+
+    def tables(self) -> list[Table]:
+        """Every table of which the store has a record, with the columns that it has now."""
+        names = {path.split("/")[-2] for path in files.matching(self.spark, self.root, "*/states")}
+        states = {name: self._history(name).current() for name in sorted({*names, *self._adoptions})}
+        return [Table(name, state.columns) for name, state in states.items() if state.columns]
+
+    def columns(self, table: Table) -> dict[str, str]:
+        return _with_declared(self.history(table).current(), table)
 
     def summary(self, table: Table) -> Summary:
-        return self._current(table).summary
+        return self.history(table).current().summary
+
+    def read(self, table: Table) -> DataFrame:
+        state = self.history(table).current()
+        columns = _with_declared(state, table)
+        return self.parts(table).rows(columns, state.parts).select(*columns)
+
+    def read_state(self, table: Table, number: int) -> DataFrame:
+        """The rows of an earlier state, with the columns that the table had then."""
+        state = self.history(table).kept(number)
+        columns = state.columns or table.columns
+        return self.parts(table).rows(columns, state.parts).select(*columns)
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        state = self.history(table).current()
+        columns = _with_declared(state, table)
+        found = self.parts(table).find(columns, state.parts, keys.toDF(table.key), keys.count())
+        return found.select(*columns)
 
     def read_outcomes(self, table: Table, load_id: str) -> DataFrame:
-        """The rows, each with the ``outcome`` that the latest load had for it."""
-        state = self._current(table)
-        written = (F.col("_part") == len(state.parts) - 1) & self.is_latest_load(table, load_id)
-        outcome = F.coalesce(F.when(written, F.col("_outcome")), F.lit(UNTOUCHED))
-        return self._rows(table, state.parts).select(*table.columns, outcome.alias("outcome"))
-
-    def is_latest_load(self, table: Table, load_id: str) -> bool:
-        """Whether the load made the current state. It is an error if later writes build on it."""
-        loads = (state.load_id for state in self._ancestry(table))
-        if next(loads) == load_id:
-            return True
-        if load_id in loads:
-            raise ValueError(f"{table.name} has been written since load {load_id}")
-        return False
+        """The rows as a load left them, each with the ``outcome`` that the load had for it.
+
+        If the table shows no trace of the load, these are its current rows, all untouched.
+        """
+        history = self.history(table)
+        own = next((state for state in history.writes() if state.load_id == load_id), None)
+        state = own or history.current()
+        columns = _with_declared(state, table)
+        is_written = (F.col("_state") == state.written_as) & (own is not None)
+        outcome = F.coalesce(F.when(is_written, F.col("_outcome")), F.lit(UNTOUCHED))
+        rows = self.parts(table).rows(columns, state.parts)
+        return rows.select(*columns, outcome.alias("outcome"))
 
     def state_before(self, table: Table, load_id: str) -> State | None:
-        """The state that undoes the latest load, or ``None`` if the table shows no trace of it."""
-        if not self.is_latest_load(table, load_id):
+        """The state that undoes a load, or ``None`` if the table shows no trace of it.
+
+        It is an error if later writes build on the load.
+        """
+        writes = self.history(table).writes()
+        current = next(writes)
+        if current.load_id != load_id:
+            if any(state.load_id == load_id for state in writes):
+                raise ValueError(f"{table.name} has been written since load {load_id}")
             return None
-        for state in self._ancestry(table):
+        for state in writes:
             if state.load_id != load_id:
-                return state
-        raise ValueError(f"the state of {table.name} before load {load_id} has been discarded")
-
-    def restore(self, table: Table, state: State) -> None:
-        """Make an earlier state the current one again. No rows are written."""
-        history = self._history(table)
-        history.publish(history.latest() + 1, state)
-
-    def superseded_folders(self, table: Table) -> list[str]:
-        """The store's own folders that neither the current state nor a running write needs."""
-        number = self._history(table).latest()
-        needed = {part.location for part in self._state(table, number).parts}
-        paths = files.matching(self.spark, self._parts_folder(table), "[0-9]*-*")
-        names = {path: posixpath.basename(path) for path in paths}
+                return state if state.cleaned == current.cleaned else self.recount(table, state)
+        raise DiscardedStateError(f"the state of {table.name} before {load_id} has been discarded")
+
+    def undo(self, table: Table, load_id: str) -> None:
+        """Make the state before a load the current one again. No rows are written."""
+        for current in self.history(table).attempts():
+            if not (earlier := self.state_before(table, load_id)):
+                return
+            restored = replace(earlier, oldest=current.oldest, cleaned=current.cleaned)
+            if self.publish(table, current, restored):
+                return
+
+    def publish(self, table: Table, before: State, after: State) -> bool:
+        """Make ``after`` the table's state, unless another writer has moved it on from ``before``."""
+        return self.history(table).publish(before, after)
+
+    def recount(self, table: Table, state: State) -> State:
+        """The state with a summary that is taken from its rows."""
+        rows = self.parts(table).rows(state.columns or table.columns, state.parts)
+        count, latest = rows.agg(F.count("*"), F.max(_update_time(state.columns))).first()
+        return replace(state, summary=Summary(count, _moment(latest)))
+
+    def rows_of_erased(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows about erased people for a ``left_semi`` join, the others for a ``left_anti``."""
+        people = self.read(ERASED_PEOPLE)
+        if fits_broadcast(self.summary(ERASED_PEOPLE).stored_rows):
+            return rows.join(F.broadcast(people), ERASED_PEOPLE.key, how)
+        return lookup(rows, people, [ERASED_PEOPLE.key], how)
+
+    def unused_folders(self, table: Table, begun_before: int) -> list[str]:
+        """The folders that no kept state or open compaction has, of writes begun before a state."""
+        history = self.history(table)
+        state = history.current()
+        needed = {name for part in history.kept_parts(state) for name in part.folders}
+        plan = history.open_compaction(state)
         return [
-            path
-            for path, name in names.items()
-            if name not in needed and int(name.partition("-")[0]) < number
+            name
+            for name in self.parts(table).folders()
+            if name not in needed
+            and int(name.partition("-")[0]) <= begun_before
+            and not (plan and name.startswith(plan.label))
         ]
 
-    def discard_superseded(self, table: Table) -> list[str]:
-        """Give up all earlier states, and return the superseded folders that are still there.
+    def discard_superseded(self, table: Table, keep_from: int | None = None) -> list[str]:
+        """Give up the states before ``keep_from``, by default all earlier ones, and their folders.
 
-        Only folders that this very object wrote are removed. Those of earlier runs are left to
-        whoever operates the storage, who may remove them once their last readers have finished.
+        Only folders that this very object wrote are removed. Those of earlier runs are returned,
+        for whoever operates the storage to remove once their last readers have finished.
         """
-        state = self._current(table)
-        if state.previous is not None:
-            self.restore(table, state._replace(previous=None))
-        for path in self.superseded_folders(table):
-            if folder := self._own_folders.pop(posixpath.basename(path), None):
-                folder.remove()
-        return self.superseded_folders(table)
-
-    def _merge(
-        self, table: Table, batch: DataFrame, row_count: int, update: bool, load_id: str | None
-    ) -> None:
-        number = self._history(table).latest()
-        before = self._state(table, number)
-        kept = before.parts[: _parts_to_keep(before.parts, row_count)]
-        taken_in = before.parts[len(kept) :]
-
-        def known(parts: Sequence[Part]) -> DataFrame:
-            keys = as_hash_side(batch.select(table.key), row_count)
-            found = self._rows(table, parts).join(keys, table.key, "left_semi")
-            return as_hash_side(found.select(table.key, *_kept_columns(table)), row_count)
-
-        rows = batch.withColumn("_outcome", F.lit(INSERTED))
-        if update and kept:
-            rows = _overlay(table, rows, known(kept), "left")
-        elif not update and before.parts:
-            rows = rows.join(known(before.parts), table.key, "left_anti")
-        for part in reversed(taken_in):
-            rows = _overlay(table, rows, self._scan(table, part), "full")
-
-        most_rows = row_count + sum(part.rows for part in taken_in)
-        buckets = 1 if kept else self._bucket_count(most_rows, before.parts)
-        part = self._write_part(table, rows, f"{number + 1:08}", most_rows, buckets)
-        after = self._state_with(table, before, kept, part)
-        self._history(table).publish(number + 1, after._replace(load_id=load_id, previous=number))
-
-    def _bucket_count(self, rows: int, replaced: Sequence[Part]) -> int:
-        """A power of two that never falls, so that each new bucket comes from a single old one."""
-        wanted = 1 << (math.ceil(rows / self._rows_per_bucket) - 1).bit_length()
-        return max([wanted, *(part.buckets for part in replaced)])
-
-    def _write_part(
-        self, table: Table, rows: DataFrame, label: str, most_rows: int, buckets: int
-    ) -> Part:
-        folder = files.NewFolder(self.spark, self._parts_folder(table), label)
-        if buckets == 1:
-            rows.coalesce(math.ceil(most_rows / _MIN_FILE_ROWS)).write.parquet(folder.path)
+        for state in self.history(table).attempts():
+            oldest = state.number if keep_from is None else keep_from
+            if oldest <= state.oldest or self.publish(table, state, replace(state, oldest=oldest)):
+                return self.parts(table).remove(self.unused_folders(table, state.number))
+
+    def _merge(self, table: Table, batch: Batch) -> Written:
+        for before in self.history(table).attempts():
+            after, written = self._prepare(table, before, batch)
+            if self.publish(table, before, after):
+                return written
+            for part in after.parts[len(before.parts) :]:
+                self.parts(table).remove(part.folders)
+
+    def _prepare(self, table: Table, before: State, batch: Batch) -> tuple[State, Written]:
+        """Write the part that a batch adds to a state, and work out the state after it."""
+        require_same_types(table, before.columns, batch.columns)
+        parts, columns = self.parts(table), _with_declared(before, table)
+        buckets = min(parts.slots_for(batch.row_count), MAX_BUCKETS)
+        rows = self._new_versions(table, before, batch)
+        part, measured = parts.write(
+            parts.place(rows, batch.row_count, buckets),
+            columns,
+            f"{before.number + 1:08}",
+            batch.row_count,
+            buckets,
+            inserted=F.count_if(F.col("_outcome") == INSERTED),
+            latest=F.max(_update_time(columns)),
+            latest_replaced=F.max("_replaced_time"),
+        )
+        if not part.rows:
+            parts.remove(part.folders)
+
+        inserted, earlier = measured["inserted"], before.summary.last_updated_at
+        newest, replaced = _moment(measured["latest"]), _moment(measured["latest_replaced"])
+        latest = max(filter(None, (earlier, newest)), default=None)
+        after = replace(
+            before,
+            parts=(*before.parts, part) if part.rows else before.parts,
+            summary=Summary(before.summary.stored_rows + inserted, latest),
+            columns=columns,
+            schema_version=before.schema_version + (columns != before.columns),
+            load_id=batch.load_id,
+            previous=before.number,
+        )
+        if replaced == latest != newest:
+            # A backdated batch has replaced rows of the latest time; others may have it too.
+            after = self.recount(table, after)
+        return after, Written(batch.row_count, inserted, part.rows - inserted)
+
+    def _new_versions(self, table: Table, before: State, batch: Batch) -> DataFrame:
+        """The rows to store, complete with whatever they carry over from those they replace."""
+        rows, columns = batch.rows, _with_declared(before, table)
+        # The list is read after the state, so an erasure either shows here or overtakes this write.
+        if ERASED_PEOPLE.key in rows.columns and self.summary(ERASED_PEOPLE).stored_rows:
+            rows = self.rows_of_erased(rows, "left_anti")
+
+        carried = [name for name in columns if name == "created_at" or name not in batch.columns]
+        replaced = F.struct(_update_time(columns).alias("_time"), *carried).alias("_stored")
+        if before.parts:
+            keys = rows.select(table.key)
+            known = self.parts(table).find(columns, before.parts, keys, batch.row_count)
         else:
-            # Rows that were joined to a bucketed part already lie in its buckets.
-            if not any(part.buckets > 1 for part in self._current(table).parts):
-                rows = rows.repartition(buckets, table.key)
-            write_bucketed(rows, folder.path, table.key, buckets)
-        self._own_folders[folder.name] = folder
-        return Part(folder.name, most_rows, buckets)
-
-    def _state_with(self, table: Table, before: State, kept: tuple[Part, ...], new: Part) -> State:
-        """Work out the new counts from the new part alone, unless it predates the table."""
-        rows, latest, inserted = _measure(self._scan(table, new))
-        parts = (*kept, new._replace(rows=rows))
-        earlier = before.summary.last_updated_at
-        if kept and earlier and (not latest or latest < earlier):
-            latest = _measure(self._rows(table, parts))[1] if rows else earlier
-        return State(parts, Summary(before.summary.stored_rows + inserted, latest))
-
-    def _history(self, table: Table) -> History:
-        return History(self.spark, f"{self.root}/{table.name}/states")
-
-    def _parts_folder(self, table: Table) -> str:
-        return f"{self.root}/{table.name}/parts"
-
-    def _current(self, table: Table) -> State:
-        return self._state(table, self._history(table).latest())
-
-    def _ancestry(self, table: Table) -> Iterator[State]:
-        yield (state := self._current(table))
-        while state.previous is not None:
-            yield (state := self._state(table, state.previous))
-
-    def _state(self, table: Table, number: int) -> State:
-        if (table.name, number) not in self._states:
-            state = self._history(table).read(number) if number else self._first_state(table)
-            self._states[table.name, number] = state
-        return self._states[table.name, number]
-
-    def _first_state(self, table: Table) -> State:
-        if table not in self._initial:
-            return State((), Summary(0, None))
-        part = Part(files.qualified(self.spark, self._initial[table]), rows=0)
-        rows, latest, _ = _measure(self._scan(table, part))
-        return State((part._replace(rows=rows),), Summary(rows, latest))
-
-    def _scan(self, table: Table, part: Part) -> DataFrame:
-        is_own = "/" not in part.location
-        path = f"{self._parts_folder(table)}/{part.location}" if is_own else part.location
-        ddl = f"{table.schema}, _outcome string"
-        if part.buckets > 1:
-            return read_bucketed(self.spark, path, ddl, table.key, part.buckets)
-        return self.spark.read.schema(ddl).parquet(files.literal(path))
-
-    def _rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """The newest row of each key, with its ``_part`` and the ``_outcome`` noted there."""
-        if not parts:
-            columns = {**table.columns, "_outcome": "string", "_part": "int"}
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        oldest, *newer = (
-            self._scan(table, part).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
+            known = self.parts(table).scan(columns, [])
+        if batch.known_keys is KnownKeys.REFUSE:
+            require_valid(rows, table, known)
+            known = known.limit(0)
+        known = known.select(table.key, replaced)
+        if set(carried) <= {"created_at"}:
+            known = as_hash_side(known, min(batch.row_count, before.summary.stored_rows))
+        pairs, is_known = rows.join(known, table.key, "left"), F.col("_stored").isNotNull()
+        if batch.known_keys is KnownKeys.SKIP:
+            pairs = pairs.where(~is_known)
+
+        def carried_over(name: str) -> Column:
+            offered = F.col(name) if name in batch.columns else None
+            return F.when(is_known, F.col("_stored")[name]).otherwise(offered)
+
+        return pairs.withColumns(
+            {name: carried_over(name) for name in carried}
+            | {
+                "_outcome": F.when(is_known, UPDATED).otherwise(INSERTED),
+                "_state": F.lit(before.number + 1).cast("bigint"),
+                "_replaced_time": F.col("_stored._time"),
+            }
         )
-        if not newer:
-            return oldest
-        recent = union_all(newer)
-        keys = recent.select(F.col(table.key).alias("_key"), F.col("_part").alias("_newer"))
-        keys = as_hash_side(keys, sum(part.rows for part in parts[1:]))
-        replaced = (F.col(table.key) == F.col("_key")) & (F.col("_part") < F.col("_newer"))
-        if len(newer) > 1:
-            recent = recent.join(keys, replaced, "left_anti")
-        return oldest.join(keys, replaced, "left_anti").unionByName(recent)
-
-
-def _parts_to_keep(parts: Sequence[Part], batch_rows: int) -> int:
-    """How many of the oldest parts a write leaves as they are."""
-    newer_keys = batch_rows + sum(part.rows for part in parts[1:])
-    if parts and parts[0].buckets == 1 and not fits_broadcast(newer_keys):
-        # Without buckets, the oldest part would be shuffled by every read from now on.
-        return 0
-    count, rows = len(parts), batch_rows
-    while count and parts[count - 1].rows <= _SIZE_RATIO * rows:
-        count -= 1
-        rows += parts[count].rows
-    return count
-
-
-def _kept_columns(table: Table) -> list[str]:
-    """The columns that an update leaves as they are stored."""
-    return [name for name in table.columns if name == "created_at"]
-
-
-def _measure(rows: DataFrame) -> tuple:
-    """The number of rows, their latest ``updated_at``, and how many of them were inserted."""
-    totals = rows.agg(
-        F.count("*").alias("rows"),
-        F.max("updated_at" if "updated_at" in rows.columns else F.lit(None).cast("timestamp")),
-        F.count_if(F.col("_outcome") == INSERTED).alias("inserted"),
-    )
-    return tuple(totals.toArrow().to_pylist()[0].values())
-
-
-def _overlay(table: Table, newer: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """Join by key. Newer values win, nulls included, but a stored row keeps its ``created_at``."""
-    is_newer, is_stored = (F.col(f"{side}.{table.key}").isNotNull() for side in ("newer", "stored"))
-
-    def merged(name: str) -> Column:
-        if name not in stored.columns:
-            return F.col(f"newer.{name}")
-        stays = is_stored if name in _kept_columns(table) else ~is_newer
-        return F.when(stays, F.col(f"stored.{name}")).otherwise(F.col(f"newer.{name}"))
-
-    outcome = F.col("newer._outcome")
-    same_key = F.col(f"newer.{table.key}") == F.col(f"stored.{table.key}")
-    pairs = newer.alias("newer").join(stored.alias("stored"), same_key, how)
-    return pairs.select(
-        *(merged(name).alias(name) for name in table.columns),
-        F.when(is_stored & outcome.isNotNull(), UPDATED).otherwise(outcome).alias("_outcome"),
-    )
+
+    def _history(self, name: str) -> History:
+        history = History(self.spark, f"{self.root}/{name}", self._adoptions.get(name))
+        return self._histories.setdefault(name, history)
+
+    def _adopted(self, table: Table, path: str) -> State:
+        part = Part((files.qualified(self.spark, path),), rows=0)
+        state = self.recount(table, State(0, (part,), columns=table.columns, schema_version=1))
+        return replace(state, parts=(part._replace(rows=state.summary.stored_rows),))
+
+
+def _with_declared(state: State, table: Table) -> dict[str, str]:
+    """A state's columns in their recorded types, followed by any that only the caller declares."""
+    return {**state.columns, **table.columns, **state.columns}
+
+
+def _update_time(columns: Mapping[str, str]) -> Column:
+    return F.unix_micros("updated_at") if "updated_at" in columns else F.lit(None).cast("bigint")
+
+
+def _moment(microseconds: int | None) -> datetime | None:
+    return None if microseconds is None else _EPOCH + timedelta(microseconds=microseconds)

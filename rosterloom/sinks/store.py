@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.operators.rows import union_all
+from rosterloom.operators.skew import as_hash_side
 from rosterloom.schema import TABLES, Table
 from rosterloom.sinks.constraints import require_valid
+from rosterloom.sinks.evolution import fit_batch
 from rosterloom.workspace import cached
 
 
@@ -32,12 +36,43 @@ class Summary(NamedTuple):
     last_updated_at: datetime | None
 
 
+class Written(NamedTuple):
+    """How many rows a batch had, and how many of them were stored under new and known keys."""
+
+    batch_rows: int = 0
+    inserted_rows: int = 0
+    updated_rows: int = 0
+
+
+class KnownKeys(Enum):
+    """What a write does about keys that the table already holds."""
+
+    REFUSE = auto()
+    SKIP = auto()
+    UPDATE = auto()
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Rows that keep the rules of their table, and how they are to be written."""
+
+    rows: DataFrame
+    row_count: int
+    known_keys: KnownKeys
+    load_id: str | None
+
+    @property
+    def columns(self) -> dict[str, str]:
+        return dict(self.rows.dtypes)
+
+
 class Store(ABC):
-    """Tables with primary keys, each with one writer at a time.
+    """Tables with primary keys.
 
-    A write takes the table's columns from the batch by name and returns the number of rows in the
-    batch. It stores all that it should or nothing: a batch that breaks a rule of the table is
-    refused with ``ConstraintError`` before anything is written. No write deletes a row.
+    A write takes the table's columns from the batch by name. Where the batch lacks a column, stored
+    rows keep their value and new ones get null. It stores all that it should or nothing: a batch is
+    refused before anything is written, with ``SchemaError`` if it would change a column's type and
+    with ``ConstraintError`` if it breaks a rule of the table. No write deletes a row.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -51,21 +86,30 @@ class Store(ABC):
     def summary(self, table: Table) -> Summary:
         """What a load reports about the table, without fetching its rows."""
 
+    def columns(self, table: Table) -> Mapping[str, str]:
+        """The names and types of the columns that ``read`` gives."""
+        return table.columns
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in the single column of ``keys``, which are read several times."""
+        wanted = as_hash_side(keys.toDF(table.key), keys.count())
+        return self.read(table).join(wanted, table.key, "left_semi")
+
     def inventory(self, *columns: Column | str) -> DataFrame:
         """``table_name``, ``row_key`` and any further columns of the rows of all nine tables."""
         return key_listing({table: self.read(table) for table in TABLES}, *columns)
 
     def append(self, table: Table, batch: DataFrame) -> int:
-        """Add the batch, or refuse it if the table already holds any of its keys."""
-        return self._write(table, batch, update=False, taken=self.read(table))
+        """Add the batch and count it, or refuse it if the table already holds any of its keys."""
+        return self._write(table, batch, KnownKeys.REFUSE).batch_rows
 
     def insert_absent(self, table: Table, batch: DataFrame) -> int:
-        """Add the rows with new keys and leave stored rows as they are."""
-        return self._write(table, batch, update=False)
+        """Add the rows with new keys, leave stored rows as they are, and count the batch."""
+        return self._write(table, batch, KnownKeys.SKIP).batch_rows
 
     def upsert(self, table: Table, batch: DataFrame) -> int:
-        """Add the rows with new keys and replace the others, except for their ``created_at``."""
-        return self._write(table, batch, update=True)
+        """Add new keys, replace the others except for their ``created_at``, and count the batch."""
+        return self._write(table, batch, KnownKeys.UPDATE).batch_rows
 
     def load(
         self,
@@ -73,34 +117,31 @@ class Store(ABC):
         batch: DataFrame,
         wait: Callable[[], None] | None = None,
         load_id: str | None = None,
-    ) -> int:
+    ) -> Written:
         """Insert absent rows or upsert, as the table prescribes. Repeating it adds no row.
 
         ``wait`` is called once the batch is computed and checked, and holds back the write. A
         store that keeps earlier states notes ``load_id``, so that the write can be undone.
         """
-        return self._write(table, batch, update=not table.insert_only, wait=wait, load_id=load_id)
+        known_keys = KnownKeys.SKIP if table.insert_only else KnownKeys.UPDATE
+        return self._write(table, batch, known_keys, wait, load_id)
 
     def _write(
         self,
         table: Table,
         batch: DataFrame,
-        update: bool,
-        taken: DataFrame | None = None,
+        known_keys: KnownKeys,
         wait: Callable[[], None] | None = None,
         load_id: str | None = None,
-    ) -> int:
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        with cached(batch.selectExpr(*typed)) as rows:
-            row_count = require_valid(rows, table, taken)
+    ) -> Written:
+        with cached(fit_batch(table, self.columns(table), batch)) as rows:
+            row_count = require_valid(rows, table)
             if wait:
                 wait()
-            if row_count:
-                self._merge(table, rows, row_count, update, load_id)
-        return row_count
+            if not row_count:
+                return Written()
+            return self._merge(table, Batch(rows, row_count, known_keys, load_id))
 
     @abstractmethod
-    def _merge(
-        self, table: Table, batch: DataFrame, row_count: int, update: bool, load_id: str | None
-    ) -> None:
-        """Atomically add a checked batch's new keys and, if ``update``, replace known ones."""
+    def _merge(self, table: Table, batch: Batch) -> Written:
+        """Store a checked batch in a single step."""

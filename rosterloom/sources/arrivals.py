@@ -2,11 +2,38 @@
 
 from __future__ import annotations
 
+import time
+from datetime import timedelta
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rosterloom import files
 from rosterloom.schema import RAW_SCHEMA
+from rosterloom.sources import folder_source, folders
+
+# Spark's Python workers then need no copy of this package.
+cloudpickle.register_pickle_by_value(folders)
+cloudpickle.register_pickle_by_value(folder_source)
+
+
+def watch_folder(spark: SparkSession, folder: str, log: str) -> DataFrame:
+    """A stream of the ``file_path`` of each file that arrives directly in ``folder``.
+
+    Neither its name nor its date matters. ``log`` is a folder that lives as long as the stream's
+    checkpoint. A name comes again only if ``offer_again`` asks for it, or if it leaves and returns.
+    """
+    spark.dataSource.register(folder_source.FolderArrivals)
+    options = {"folder": files.qualified(spark, folder), "log": files.qualified(spark, log)}
+    return spark.readStream.format(folder_source.FolderArrivals.name()).options(**options).load()
+
+
+def offer_again(names: DataFrame, log: str, delay: timedelta) -> None:
+    """Have a watched folder's stream repeat some ``file_path``, in a batch after ``delay``."""
+    listed = (name for (name,) in names.select("file_path").toLocalIterator())
+    repeats = folder_source.repeat_log(files.qualified(names.sparkSession, log))
+    repeats.append(listed, due=time.time() + delay.total_seconds())
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

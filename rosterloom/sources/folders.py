@@ -7,7 +7,9 @@ import nothing from this package. Folders are named as ``files.qualified`` names
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +18,12 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 # Hadoop's schemes that Arrow knows by another name.
 _SCHEMES = {"s3a": "s3"}
 
+# The seconds that a patient reader waits after each failed try.
+_PAUSES = (0.2, 1.0, 3.0)
+
+# Gives the bytes of a file, or raises ``OSError``.
+Reader = Callable[[FileSystem, str], bytes]
+
 NAMES_SCHEMA = pa.schema({"file_path": pa.string()})
 FILES_SCHEMA = pa.schema(
     {"file_path": pa.string(), "file_bytes": pa.binary(), "read_error": pa.string()}
@@ -28,22 +36,42 @@ def locate(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def file_names(folder: str) -> list[str]:
+    """The names of the files directly in the folder."""
+    system, path = locate(folder)
+    entries = system.get_file_info(FileSelector(path))
+    return [entry.base_name for entry in entries if entry.type != FileType.Directory]
+
+
 def list_files(folder: str, requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The names of the files directly in the folder, if the task has been given any row."""
+    """Those names, if the task has been given any row."""
     if sum(batch.num_rows for batch in requests):
-        system, path = locate(folder)
-        entries = system.get_file_info(FileSelector(path))
-        names = [entry.base_name for entry in entries if entry.type != FileType.Directory]
-        yield pa.record_batch([names], schema=NAMES_SCHEMA)
+        yield pa.record_batch([file_names(folder)], schema=NAMES_SCHEMA)
+
+
+def read_once(system: FileSystem, path: str) -> bytes:
+    """The bytes of a file, for callers that can come back to it later."""
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def read_patiently(system: FileSystem, path: str) -> bytes:
+    """The bytes of a file. Only a fault that outlasts several tries is raised."""
+    for pause in _PAUSES:
+        with suppress(OSError):
+            return read_once(system, path)
+        time.sleep(pause)
+    return read_once(system, path)
 
 
-def fetch_files(folder: str, names: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fetch_files(
+    folder: str, read: Reader, names: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The bytes of each named file, or the error that kept it from being read."""
     system, path = locate(folder)
     for name in (name for batch in names for name in batch["file_path"].to_pylist()):
         try:
-            with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                content, failure = stream.read(), None
+            content, failure = read(system, f"{path}/{name}"), None
         except OSError as error:
-            content, failure = None, str(error)
+            content, failure = None, str(error) or type(error).__name__
         yield pa.record_batch([[name], [content], [failure]], schema=FILES_SCHEMA)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterloom import files
+from rosterloom.operators.skew import as_hash_side, lookup
 from rosterloom.schema import CELL_NAMES, POSITION, RAW_CELLS
 from rosterloom.sources import folders, xlsx
-from rosterloom.workspace import materialize
+from rosterloom.workspace import materialize, materialize_measured
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(folders)
@@ -51,32 +52,33 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     is the better form for millions of small files, as it spares listing and opening each one.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return _on_every_core(spark.read.schema(_FILES_SCHEMA).parquet(files.literal(path)))
+        return on_every_core(spark.read.schema(_FILES_SCHEMA).parquet(files.literal(path)))
     return read_folder(spark, path)
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file directly in ``folder``, whatever its name."""
-    return fetch_files(_listings(spark.range(0, 1, 1, 1), folder), folder)
+def on_every_core(workbook_files: DataFrame) -> DataFrame:
+    """Spark sizes scan tasks by bytes, which leaves cores idle when the bytes are zipped XML."""
+    cores = workbook_files.sparkSession.sparkContext.defaultParallelism
+    if len(workbook_files.inputFiles()) >= cores:
+        return workbook_files
+    return workbook_files.repartition(cores, "file_path")
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``file_path`` of each file that arrives directly in ``folder``, once."""
-    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return _listings(ticks, folder).dropDuplicates()
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file directly in ``folder``, whatever its name."""
+    list_files = partial(folders.list_files, files.qualified(spark, folder))
+    names = spark.range(0, 1, 1, 1).mapInArrow(list_files, from_arrow_schema(folders.NAMES_SCHEMA))
+    return fetch_files(names, folder)
 
 
-def fetch_files(names: DataFrame, folder: str) -> DataFrame:
+def fetch_files(
+    names: DataFrame, folder: str, read: folders.Reader = folders.read_patiently
+) -> DataFrame:
     """Add ``file_bytes`` to each ``file_path`` of a folder, or else a ``read_error``."""
     spark = names.sparkSession
-    fetch = partial(folders.fetch_files, files.qualified(spark, folder))
+    fetch = partial(folders.fetch_files, files.qualified(spark, folder), read)
     spread = names.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return spread.mapInArrow(fetch, from_arrow_schema(folders.FILES_SCHEMA))
-
-
-def _listings(requests: DataFrame, folder: str) -> DataFrame:
-    list_files = partial(folders.list_files, files.qualified(requests.sparkSession, folder))
-    return requests.mapInArrow(list_files, from_arrow_schema(folders.NAMES_SCHEMA))
+    return spread.select("file_path").mapInArrow(fetch, from_arrow_schema(folders.FILES_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -86,15 +88,29 @@ class Sheets:
     records: DataFrame
 
     @classmethod
-    def unpack(cls, workbook_files: DataFrame) -> Sheets:
-        """Unpack each file once and keep the result, as unpacking is by far the dearest step."""
-        records = workbook_files.mapInArrow(
-            xlsx.unpack_files, from_arrow_schema(xlsx.RECORD_SCHEMA)
+    def unpack(
+        cls, workbook_files: DataFrame, held_string_bytes: int = xlsx.HELD_STRING_BYTES
+    ) -> Sheets:
+        """Unpack each file once and keep the result, as unpacking is by far the dearest step.
+
+        A damaged file gives no rows, however far it could be read. ``held_string_bytes`` bounds the
+        shared strings that a task keeps in memory; it changes the plan, never the rows.
+        """
+        unpack = partial(xlsx.unpack_files, held_string_bytes=held_string_bytes)
+        records = workbook_files.mapInArrow(unpack, from_arrow_schema(xlsx.RECORD_SCHEMA))
+        voids_rows = F.col("error").isNotNull() & (F.col("earlier_records") > 0)
+        records, found = materialize_measured(
+            _mark_filled(_cells_as_columns(records)),
+            damaged_files=F.count_if(voids_rows),
+            loose_strings=F.count("string"),
         )
-        present = F.map_filter("cells", lambda _, text: ~text.isin(*MISSING_WORDS))
-        cells = {name: F.col("cells")[header] for header, name in CELL_NAMES.items()}
-        aligned = records.withColumn("cells", present).withColumns(cells).drop("cells")
-        return cls(materialize(aligned.withColumn("filled", F.coalesce(*RAW_CELLS).isNotNull())))
+        if count := found["damaged_files"]:
+            damaged = as_hash_side(records.where(voids_rows).select("file_path"), count)
+            whole = records.join(damaged, "file_path", "left_anti")
+            records = whole.unionByName(records.where(voids_rows))
+        if found["loose_strings"]:
+            records = materialize(_mark_filled(_with_loose_strings(records)))
+        return cls(records)
 
     @property
     def rows(self) -> DataFrame:
@@ -115,9 +131,12 @@ class Sheets:
 
     @property
     def layouts(self) -> DataFrame:
-        """Each file's ``headers`` and ``sheet_count``, or the ``error`` that made it unreadable."""
-        described = self.records.where(F.col("row_no") == 0)
-        return described.select("file_path", "headers", "sheet_count", "error")
+        """Each file's ``headers`` and ``sheet_count``, or the ``error`` that made it unreadable.
+
+        ``byte_count`` and ``content_hash`` are null only if not even the bytes could be fetched.
+        """
+        columns = ["file_path", "headers", "sheet_count", "byte_count", "content_hash", "error"]
+        return self.records.where(F.col("row_no") == 0).select(*columns)
 
     @property
     def unreadable(self) -> DataFrame:
@@ -126,9 +145,36 @@ class Sheets:
         return failed.select("file_path", F.col("error").alias("reason"))
 
 
-def _on_every_core(workbook_files: DataFrame) -> DataFrame:
-    """Spark sizes scan tasks by bytes, which leaves cores idle when the bytes are zipped XML."""
-    cores = workbook_files.sparkSession.sparkContext.defaultParallelism
-    if len(workbook_files.inputFiles()) >= cores:
-        return workbook_files
-    return workbook_files.repartition(cores, "file_path")
+def _cells_as_columns(records: DataFrame) -> DataFrame:
+    present = F.map_filter("cells", lambda _, text: ~text.isin(*MISSING_WORDS))
+    cells = {name: F.col("cells")[header] for header, name in CELL_NAMES.items()}
+    return records.withColumn("cells", present).withColumns(cells).drop("cells")
+
+
+def _mark_filled(records: DataFrame) -> DataFrame:
+    return records.withColumn("filled", F.coalesce(*RAW_CELLS).isNotNull())
+
+
+def _with_loose_strings(records: DataFrame) -> DataFrame:
+    """Fill in the cells whose shared strings the unpacking tasks passed on instead of holding."""
+    is_string = F.col("string").isNotNull()
+    strings = records.where(is_string).select("file_path", "string.*")
+    references = records.select(*POSITION, F.explode("string_numbers").alias("header", "number"))
+    typed = F.when(F.col("kind").isNotNull(), F.struct("header", "kind", "text"))
+    rows = (
+        lookup(references, strings, ["file_path", "number"])
+        .groupBy(*POSITION)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("header", "text"))).alias("cells"),
+            F.collect_list(typed).alias("typed_cells"),
+        )
+    )
+    found = _cells_as_columns(rows).select(*POSITION, F.struct("*").alias("found"))
+    all_typed = F.flatten(F.array_compact(F.array("typed_cells", "found.typed_cells")))
+    return (
+        records.where(~is_string)
+        .join(found, list(POSITION), "left")
+        .withColumns({name: F.coalesce(name, f"found.{name}") for name in RAW_CELLS})
+        .withColumn("typed_cells", all_typed)
+        .drop("found")
+    )

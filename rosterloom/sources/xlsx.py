@@ -3,38 +3,53 @@
 Spark has no reader for the format. This module only turns bytes into cell text and leaves the
 meaning of the cells to Spark. It is sent to the executors by value, so it may import nothing
 from this package.
+
+Beside the zipped file itself, a task holds a fixed amount however long a sheet is. Rows are passed
+on as they are read, and a closing record tells whether they count. Shared strings beyond a budget
+are passed on as well, for Spark to join to the cells that refer to them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, time, timedelta
 from decimal import Decimal
 from itertools import islice
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 import pyarrow as pa
 
-# Each file gives one record for each row, and one with row_no 0 that describes the file.
+# A file gives one record for each row, one for each shared string that the task does not hold, and
+# a closing one with row_no 0. If that has an error, the ``earlier_records`` of the file are void.
 RECORD_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
         "row_no": pa.int64(),
         "cells": pa.map_(pa.string(), pa.string()),
         "typed_cells": pa.list_(pa.struct(dict.fromkeys(["header", "kind", "text"], pa.string()))),
+        "string_numbers": pa.map_(pa.string(), pa.int64()),
+        "string": pa.struct({"number": pa.int64(), "kind": pa.string(), "text": pa.string()}),
         "headers": pa.list_(pa.string()),
         "sheet_count": pa.int32(),
+        "byte_count": pa.int64(),
+        "content_hash": pa.string(),
+        "earlier_records": pa.int64(),
         "error": pa.string(),
     }
 )
 
-_RECORDS_PER_BATCH = 2_000
+HELD_STRING_BYTES = 32 << 20
+
+_RECORDS_PER_BATCH = 1_000
+_XML_CHUNK_BYTES = 1 << 16
 
 # The built-in number formats that show a date or a time, East Asian and Thai ones included.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
@@ -47,77 +62,121 @@ _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 # Day zero of the two date systems. The first allows for 29 February 1900, which spreadsheets count.
 _EPOCH_1900, _EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
-# A cell's kind, which is None for plain text and numbers, and its text.
-_Cell = tuple[str | None, str | None]
+# A cell's kind, which is None for plain text and numbers, and its text. A cell whose shared string
+# the task does not hold has that string's number instead.
+_Cell = tuple[str | None, str | int | None]
+_NOT_HELD = "not held"
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Book:
-    """What the cells of all sheets refer to."""
+    """What the cells of all sheets refer to. ``strings`` are the first of ``string_count``."""
 
-    strings: list[str]
+    archive: zipfile.ZipFile
+    strings_member: str | None
     date_styles: set[str]
     epoch: datetime
-
-
-def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    strings: list[str] = field(default_factory=list)
+    string_count: int = 0
+
+    def all_strings(self) -> Iterator[tuple[int, str]]:
+        if self.strings_member:
+            yield from enumerate(map(_text, _elements(self.archive, self.strings_member, "*", "si")))
+
+    def hold_strings(self, budget: int) -> Iterator[tuple[int, str | None, str]]:
+        """Keep the first shared strings, up to ``budget`` bytes, and give the others."""
+        for number, text in self.all_strings():
+            self.string_count, budget = number + 1, budget - sys.getsizeof(text)
+            if budget >= 0:
+                self.strings.append(text)
+            elif text:
+                yield number, *_unescaped(text)
+
+
+def unpack_files(
+    batches: Iterable[pa.RecordBatch], held_string_bytes: int = HELD_STRING_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``file_path``, ``file_bytes`` and any ``read_error`` into records."""
-    for batch in batches:
-        for (file,) in (batch.slice(index, 1).to_pylist() for index in range(len(batch))):
-            path = file["file_path"]
-            try:
-                # A sheet is read to its end first, so that a damaged file gives no rows at all.
-                unpacked = list(_in_batches(_records(path, _opened(file))))
-            except MemoryError:
-                raise
-            except Exception as error:
-                reason = f"{type(error).__name__}: {error}"
-                unpacked = _in_batches(iter([{"file_path": path, "row_no": 0, "error": reason}]))
-            yield from unpacked
-
-
-def _in_batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, RECORD_SCHEMA)
-
-
-def _opened(file: dict) -> zipfile.ZipFile:
-    if not file["file_bytes"]:
-        raise OSError(file.get("read_error") or "the file is empty")
-    return zipfile.ZipFile(io.BytesIO(file["file_bytes"]))
-
-
-def _records(path: str, archive: zipfile.ZipFile) -> Iterator[dict]:
-    main = _linked_parts(archive, "")["officeDocument"]
+    records = (
+        record
+        for batch in batches
+        for (file,) in (batch.slice(index, 1).to_pylist() for index in range(len(batch)))
+        for record in _file_records(file, held_string_bytes)
+    )
+    for lot in _in_lots(records):
+        yield pa.RecordBatch.from_pylist(lot, RECORD_SCHEMA)
+
+
+def _in_lots(records: Iterator[dict]) -> Iterator[list[dict]]:
+    while lot := list(islice(records, _RECORDS_PER_BATCH)):
+        yield lot
+
+
+def _file_records(file: dict, held_string_bytes: int) -> Iterator[dict]:
+    content = file["file_bytes"]
+    closing = {"file_path": file["file_path"], "row_no": 0, "earlier_records": 0}
+    if content is not None:
+        closing |= {"byte_count": len(content), "content_hash": hashlib.sha256(content).hexdigest()}
+    try:
+        if not content:
+            raise OSError(file.get("read_error") or "the file is empty")
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        # As a lot is complete before it is passed on, only a long damaged sheet leaves void rows.
+        for lot in _in_lots(_sheet_records(archive, closing, held_string_bytes)):
+            closing["earlier_records"] += len(lot)
+            yield from lot
+    except MemoryError:
+        raise
+    except Exception as error:
+        closing["error"] = f"{type(error).__name__}: {error}"
+    yield closing
+
+
+def _sheet_records(archive: zipfile.ZipFile, closing: dict, string_bytes: int) -> Iterator[dict]:
+    """The strings and rows of the first sheet. At their end, ``closing`` gets the layout."""
+    main, path = _linked_parts(archive, "")["officeDocument"], closing["file_path"]
     parts, workbook = _linked_parts(archive, main), fromstring(archive.read(main))
     tabs, book = workbook.findall("{*}sheets/{*}sheet"), _read_book(archive, parts, workbook)
     (link,) = (value for name, value in tabs[0].items() if name.endswith("}id"))
+    for string in book.hold_strings(string_bytes):
+        yield {"file_path": path, "string": string}
+
     leftmost, number = {}, 0
-    for element in _elements(archive, parts[link], "row"):
+    for element in _elements(archive, parts[link], "*/*", "row"):
         number, row = int(element.get("r", number + 1)), dict(_filled_cells(element, book))
         if number == 1:
-            for column, (_, header) in sorted(row.items()):
-                if header:
-                    leftmost.setdefault(header, column)
+            leftmost = _header_columns(row, book)
         elif cells := [(name, *row[column]) for name, column in leftmost.items() if column in row]:
+            held = [cell for cell in cells if cell[1] != _NOT_HELD]
             yield {
                 "file_path": path,
                 "row_no": number - 1,
-                "cells": [(name, text) for name, _, text in cells if text],
-                "typed_cells": [(name, kind, text) for name, kind, text in cells if kind],
+                "cells": [(name, text) for name, _, text in held if text],
+                "typed_cells": [(name, kind, text) for name, kind, text in held if kind],
+                "string_numbers": [(name, at) for name, kind, at in cells if kind == _NOT_HELD],
             }
-    yield {"file_path": path, "row_no": 0, "headers": list(leftmost), "sheet_count": len(tabs)}
+    closing |= {"headers": list(leftmost), "sheet_count": len(tabs)}
+
+
+def _header_columns(row: dict[int, _Cell], book: _Book) -> dict[str, int]:
+    """The leftmost column of each header."""
+    wanted = {number for kind, number in row.values() if kind == _NOT_HELD}
+    strings = islice(book.all_strings(), max(wanted, default=-1) + 1)
+    fetched = {number: _unescaped(text)[1] for number, text in strings if number in wanted}
+    leftmost = {}
+    for column, (_, value) in sorted(row.items()):
+        if header := fetched.get(value, value):
+            leftmost.setdefault(header, column)
+    return leftmost
 
 
 def _read_book(archive: zipfile.ZipFile, parts: dict[str, str], workbook: Element) -> _Book:
-    strings, date_styles = [], set()
-    if "sharedStrings" in parts:
-        strings = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+    date_styles = set()
     if parts.get("styles") in archive.namelist():
         date_styles = _date_styles(fromstring(archive.read(parts["styles"])))
     flags = (settings.get("date1904") for settings in workbook.findall("{*}workbookPr"))
-    from_1904 = any(flag in ("1", "true") for flag in flags)
-    return _Book(strings, date_styles, _EPOCH_1904 if from_1904 else _EPOCH_1900)
+    epoch = _EPOCH_1904 if any(flag in ("1", "true") for flag in flags) else _EPOCH_1900
+    return _Book(archive, parts.get("sharedStrings"), date_styles, epoch)
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -139,13 +198,25 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return members
 
 
-def _elements(archive: zipfile.ZipFile, member: str, name: str) -> Iterator[Element]:
-    suffix = "}" + name
+def _elements(archive: zipfile.ZipFile, member: str, parents: str, name: str) -> Iterator[Element]:
+    """The ``name`` children of the elements at the path ``parents``, while the member is parsed.
+
+    All finished children are taken out of the tree, which thus never holds more than one chunk.
+    """
+    builder, suffix = TreeBuilder(), "}" + name
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+
+    def taken(finished: slice) -> Iterator[Element]:
+        for parent in document.findall(parents):
+            yield from (child for child in parent[finished] if child.tag.endswith(suffix))
+            del parent[finished]
+
     with archive.open(member) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_XML_CHUNK_BYTES):
+            parser.feed(chunk)
+            yield from taken(slice(-1))
+    parser.close()
+    yield from taken(slice(None))
 
 
 def _filled_cells(row: Element, book: _Book) -> Iterator[tuple[int, _Cell]]:
@@ -157,7 +228,12 @@ def _filled_cells(row: Element, book: _Book) -> Iterator[tuple[int, _Cell]]:
         if stored_as == "inlineStr":
             value = "".join(map(_text, cell.findall(f"{namespace}is")))
         elif stored_as == "s" and value:
-            value = book.strings[int(value)]
+            if not 0 <= (number := int(value)) < book.string_count:
+                raise IndexError(f"there is no shared string {number}")
+            if number >= len(book.strings):
+                yield column, (_NOT_HELD, number)
+                continue
+            value = book.strings[number]
         if value:
             yield column, _decoded(value, stored_as, cell.get("s", "0"), book)
 
@@ -175,6 +251,10 @@ def _decoded(value: str, stored_as: str, style: str, book: _Book) -> _Cell:
         return "boolean", str(value in ("1", "true"))
     if stored_as == "e":
         return "error", None
+    return _unescaped(value)
+
+
+def _unescaped(value: str) -> _Cell:
     if "_x" in value and _ESCAPE.search(value):
         units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), value)
         return "escaped", units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

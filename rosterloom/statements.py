@@ -2,7 +2,8 @@
 
 Each lies in the ``sql`` folder of its query's package and runs in DuckDB over views named after
 the tables of a data folder. They are written to be evidently right rather than fast, and the tests
-hold the Spark jobs against them.
+hold the Spark jobs against them. SQL cannot open a workbook, so statements about loaded workbooks
+read what those build from the views ``unpacked_rows`` and ``unpacked_profiles``.
 """
 
 from __future__ import annotations

@@ -19,7 +19,8 @@ from rosterloom.plans.staging import (
     roster_entries,
 )
 from rosterloom.plans.tables import names_an_event
-from rosterloom.schema import NAME_PARTS, POSITION, STAGED_CELLS, Table, text_columns
+from rosterloom.schema import EVENTS, NAME_PARTS, POSITION, STAGED_CELLS, Table, text_columns
+from rosterloom.sinks.compaction import tidy
 from rosterloom.sinks.store import Store
 from rosterloom.streaming.running import Schedule, first_arrivals
 from rosterloom.workspace import cached
@@ -48,24 +49,24 @@ def stage_stream(raw: DataFrame, path: str, schedule: Schedule) -> StreamingQuer
 
 def announce_new_events(
     raw: DataFrame,
-    stored_events: DataFrame,
+    loaded: Store,
     store: Store,
     schedule: Schedule,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Add each event that ``stored_events`` lacks to a table of announcements, once.
+    """Add each event that the ``loaded`` store lacks to a table of announcements, once.
 
-    Only events that the stream has never seen are looked up. Their keys are taken to the stored
-    ones, and a batch without any reads nothing.
+    Only events that the stream has never seen are looked up, and only in the files that can hold
+    them. A batch without any reads nothing.
     """
 
     def announce(arrived: DataFrame, _: int) -> None:
         with cached(arrived) as events:
             if count := events.count():
-                new_keys = as_hash_side(events.select("transaction_id"), count)
-                known = stored_events.select("transaction_id").join(new_keys, "transaction_id")
-                unknown = events.join(as_hash_side(known, count), "transaction_id", "left_anti")
+                known = loaded.lookup(EVENTS, events.select(EVENTS.key)).select(EVENTS.key)
+                unknown = events.join(as_hash_side(known, count), EVENTS.key, "left_anti")
                 store.insert_absent(ANNOUNCED_EVENTS, unknown)
+                tidy(store, ANNOUNCED_EVENTS)
 
     mentions = (
         roster_entries(raw, settings)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterloom.schema import Table
+from rosterloom.sinks.compaction import tidy
 from rosterloom.sinks.store import Store
 
 
@@ -38,8 +39,12 @@ class Schedule:
 
     def upsert_into(self, totals: DataFrame, store: Store, table: Table) -> StreamingQuery:
         """Keep a table equal to a running aggregate. Only the totals that changed are written."""
-        writer = totals.writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda rows, _: store.upsert(table, rows))
+
+        def store_changes(rows: DataFrame, _: int) -> None:
+            store.upsert(table, rows)
+            tidy(store, table)
+
+        writer = totals.writeStream.outputMode("update").foreachBatch(store_changes)
         return self.start(table.name, writer)
 
 

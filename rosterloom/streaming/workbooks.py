@@ -1,22 +1,47 @@
-"""Loading workbooks as they arrive in a folder."""
+"""Loading workbooks as they arrive in a folder, so that none is lost and none is read in vain."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterloom.plans.load import Target, load_rows, readable_rows
-from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings
+from rosterloom import files
+from rosterloom.functions.times import instant
+from rosterloom.plans.load import Target, load_rows
+from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries
+from rosterloom.sinks.compaction import tidy
 from rosterloom.sinks.journal import require_success
-from rosterloom.sources.workbooks import fetch_files, watch_folder
+from rosterloom.sinks.ledger import LOADED, PENDING, UNREADABLE, location_in
+from rosterloom.sources.arrivals import offer_again, watch_folder
+from rosterloom.sources.folders import read_once
+from rosterloom.sources.workbooks import Sheets, fetch_files
 from rosterloom.streaming.running import Schedule
-from rosterloom.workspace import materialize, scratch_scope
+from rosterloom.workspace import (
+    materialize_measured,
+    scratch_scope,
+    session_settings,
+    side_by_side,
+)
 
-# Spark sets this to a stream's id, which stays the same for as long as its checkpoint lives.
-_STREAM_ID_PROPERTY = "sql.streaming.queryId"
+_LOAD_PREFIX = "intake-"
+
+# Without it, a stream from a Python source that is to work off what has arrived stops after the
+# first batch, which may be just the repeat of an interrupted one.
+_WORK_OFF_ALL = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
+
+
+@dataclass(frozen=True)
+class Retries:
+    """A failed read is tried again ``after`` a while. It is lasting once ``patience`` is over."""
+
+    after: timedelta = timedelta(minutes=1)
+    patience: timedelta = timedelta(days=7)
 
 
 def load_arriving_workbooks(
@@ -25,28 +50,119 @@ def load_arriving_workbooks(
     schedule: Schedule,
     settings: Settings = DEFAULT_SETTINGS,
     files_per_batch: int | None = None,
+    retries: Retries = Retries(),
 ) -> StreamingQuery:
     """Load the new files of ``folder``, all at once or about ``files_per_batch`` at a time.
 
-    If a table fails, the others still load and the stream then stops without marking the files as
-    done. A load is named after its files. So a restart finishes just the missing tables, or, if
-    more files have come meanwhile, loads all of them, which stores nothing twice.
+    The target's ledger accounts for every file. One whose bytes cannot be fetched stays pending and
+    is tried again, while the others go on. One that is no workbook goes to the quarantine. If a
+    table fails, the others still load, and the stream stops with the files pending; a restart then
+    finishes the missing tables.
 
-    Each file name is looked at once, so move a workbook into the folder only when it is complete.
+    A loaded or quarantined name is never read again, so move a workbook into the folder only when
+    it is complete.
     """
-    spark = target.store.spark
-    name_hash = F.xxhash64("file_path")
+    return Intake(folder, target, schedule, settings, files_per_batch, retries).start()
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The stream that ``load_arriving_workbooks`` starts."""
+
+    folder: str
+    target: Target
+    schedule: Schedule
+    settings: Settings = DEFAULT_SETTINGS
+    files_per_batch: int | None = None
+    retries: Retries = Retries()
+
+    def start(self) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint."""
+        spark = self.target.store.spark
+        writer = watch_folder(spark, self.folder, self._log).writeStream.foreachBatch(self._take_in)
+        with session_settings(spark, _WORK_OFF_ALL):
+            return self.schedule.start("workbooks", writer)
 
-    def load_batch(arrived: DataFrame, batch_id: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Try once to get the bytes of the files that the ledger has not settled."""
+        return fetch_files(wanted, self.folder, read_once)
+
+    @property
+    def _log(self) -> str:
+        return f"{self.schedule.checkpoint}/workbook_names"
+
+    def _take_in(self, arrived: DataFrame, _: int) -> None:
+        target, spark = self.target, self.target.store.spark
         with scratch_scope(spark):
-            names = materialize(arrived)
-            lots = math.ceil(names.count() / files_per_batch) if files_per_batch else 1
-            lot = F.pmod(name_hash, F.lit(lots))
-            for number, digest in sorted(names.groupBy(lot).agg(F.bit_xor(name_hash)).collect()):
-                raw = readable_rows(fetch_files(names.where(lot == number), folder), target)
-                load_id = f"{stream_id}-{batch_id}-{digest % 2**64:016x}"
-                require_success(load_rows(raw, target, settings, load_id=load_id))
-
-    arrivals = watch_folder(spark, folder)
-    return schedule.start("workbooks", arrivals.writeStream.foreachBatch(load_batch))
+            located = self._located(arrived.distinct())
+            names, found = materialize_measured(located, files=F.count("*"))
+            lots = math.ceil(found["files"] / (self.files_per_batch or max(found["files"], 1)))
+            for number in range(lots):
+                in_lot = F.pmod(F.xxhash64("file_path"), F.lit(lots)) == number
+                self._load(target.ledger.unsettled(names.where(in_lot)))
+        self._close_replaced_loads()
+        for store in (target.store, target.quarantine, target.ledger):
+            tidy(store)
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", location_in(files.qualified(rows.sparkSession, self.folder)))
+
+    def _load(self, unsettled: DataFrame) -> None:
+        wanted, found = materialize_measured(unsettled, files=F.count("*"))
+        if not found["files"]:
+            return
+        target, sheets = self.target, Sheets.unpack(self.fetch(wanted))
+        is_readable, is_set_aside = F.col("reason").isNull(), F.col("status") == UNREADABLE
+        must_wait = ~is_readable & ~is_set_aside
+        entries, found = materialize_measured(
+            self._entries(wanted, sheets),
+            set_aside=F.count_if(is_set_aside),
+            waiting=F.count_if(must_wait),
+            rows=F.sum("data_rows"),
+            digest=F.bit_xor(F.when(is_readable, F.xxhash64("location", "content_hash"))),
+        )
+        # A load is named after its files, so a repeat skips finished tables only if it has the same.
+        load_id = f"{_LOAD_PREFIX}{(found['digest'] or 0) % 2**64:016x}"
+        own_load = F.when(is_readable, load_id).otherwise(F.col("earlier_load_id"))
+        entries = entries.withColumn("load_id", own_load)
+
+        if found["set_aside"]:
+            target.quarantine.add_unreadable_files(entries.where(is_set_aside))
+        target.ledger.enter(entries)
+        if found["waiting"]:
+            offer_again(entries.where(must_wait), self._log, self.retries.after)
+        if found["rows"]:
+            self._store_rows(sheets.rows, load_id)
+        target.ledger.enter(entries.where(is_readable).withColumn("status", F.lit(LOADED)))
+
+    def _entries(self, wanted: DataFrame, sheets: Sheets) -> DataFrame:
+        """What one try has shown about each file. None of them is loaded yet."""
+        read_failed, error = F.col("byte_count").isNull(), F.col("error")
+        deadline = instant(datetime.now(timezone.utc) - self.retries.patience)
+        is_lasting = F.when(read_failed, F.col("first_try") < deadline).otherwise(error.isNotNull())
+        return (
+            wanted.join(sheets.layouts, "file_path")
+            .join(sheets.rows.groupBy("file_path").count(), "file_path", "left")
+            .withColumns(
+                {
+                    "status": F.when(is_lasting, UNREADABLE).otherwise(PENDING),
+                    "reason": error,
+                    "failed_reads": F.col("failed_reads") + read_failed.cast("int"),
+                    "data_rows": F.when(error.isNull(), F.coalesce("count", F.lit(0))),
+                }
+            )
+        )
+
+    def _store_rows(self, raw: DataFrame, load_id: str) -> None:
+        steps = [
+            partial(load_rows, raw, self.target, self.settings, load_id=load_id),
+            partial(self.target.ledger.enter_people, self._located(roster_entries(raw))),
+        ]
+        outcomes, _ = side_by_side(raw.sparkSession, lambda step: step(), steps)
+        require_success(outcomes)
+
+    def _close_replaced_loads(self) -> None:
+        """Keep a broken load from holding back snapshots once other loads have stored its files."""
+        broken = {name for name in self.target.unfinished_loads() if name.startswith(_LOAD_PREFIX)}
+        for load_id in broken and broken - self.target.ledger.awaited_loads():
+            self.target.waive(load_id)

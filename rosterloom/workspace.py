@@ -16,7 +16,7 @@ from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rosterloom import files
 
@@ -78,6 +78,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and take the named aggregates of them while they are written."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of a computation of many steps, and free all else that it wrote."""
     path = scratch_path(spark, "step")

@@ -126,9 +126,13 @@ def write_folder(folder, row_count, seed=7):
     configs = [dict(zip(config_columns, config)) for config in _CONFIGS]
     write("load_configs", configs, dict.fromkeys(config_columns, pa.string()))
     contents = {"a.xlsx": roster_workbook(GOLDEN), "empty.xlsx": b"", "note.txt": b"see mail"}
-    workbooks = [{"file_path": name, "file_bytes": data} for name, data in contents.items()]
+    workbooks = [
+        {"file_path": name, "modified_at": utc(2025, 12, 31, 15, 59), "file_bytes": data}
+        for name, data in contents.items()
+    ]
+    file_columns = {name: RAW_ARROW_SCHEMA.field(name).type for name in ("file_path", "modified_at")}
     for name in ("workbook_files", "delivery_files"):
-        write(name, workbooks, {"file_path": pa.string(), "file_bytes": pa.binary()})
+        write(name, workbooks, file_columns | {"file_bytes": pa.binary()})
     return str(folder)
 
 

@@ -55,6 +55,21 @@ def assert_matches_sql(frame, data_dir, sql):
         )
 
 
+def scanned_rows(frame):
+    """How many rows the Parquet readers hand to Spark when the DataFrame is collected."""
+
+    def walk(node):
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return walk(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        return sum(walk(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
 def shuffled_folders(frame):
     """The names of the folders whose rows reach an exchange without passing a join first."""
 

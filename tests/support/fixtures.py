@@ -1,13 +1,14 @@
 """The session and the data folders that tests share."""
 
 import os
+from functools import cache
 
 import pytest
 
 from rosterloom.operators.skew import ROWS_PER_SLICE_SETTING
 from rosterloom.session import build_session
 from rosterloom.workspace import session_settings
-from tests.support import awkward
+from tests.support import awkward, unpacked
 
 # The tests run thousands of tiny jobs, which leave much generated code and little live data.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
@@ -68,3 +69,9 @@ def empty_dir(tmp_path_factory):
 def data_dir(request, spark):
     with session_settings(spark, FOLDER_SETTINGS[request.param]):
         yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def with_unpacked(spark, tmp_path_factory):
+    """Gives for a data folder one that also holds what its workbooks build, for SQL to read."""
+    return cache(lambda folder: unpacked.write_folder(spark, folder, tmp_path_factory.mktemp("sql")))

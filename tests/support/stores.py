@@ -1,6 +1,23 @@
-"""A store that fails."""
+"""A small table for trying out stores, and stores that fail or are overtaken."""
 
 from rosterloom import ParquetStore, schema
+from rosterloom.sinks.constraints import with_audit_times
+from tests.support.rosters import frame, utc
+
+PAGES = schema.Table("pages", schema.text_columns("id", "url") | schema.AUDIT_COLUMNS)
+MONDAY, TUESDAY = utc(2026, 1, 5, 1, 2, 3, 456_789), utc(2026, 1, 6)
+
+
+def pages(spark, run_time, *rows):
+    return with_audit_times(frame(spark, "id url", rows), run_time)
+
+
+def numbered_pages(spark, run_time, numbers, url):
+    return pages(spark, run_time, *((f"{number}", url) for number in numbers))
+
+
+def data_files(folder):
+    return sorted(folder.rglob("part-*.parquet"))
 
 
 class FlakyStore(ParquetStore):
@@ -10,9 +27,23 @@ class FlakyStore(ParquetStore):
         super().__init__(*arguments)
         self.log = []
 
-    def _merge(self, table, *details):
+    def _merge(self, table, batch):
         self.log.append(("begin", table))
         if table is schema.CONTACTS:
             raise OSError("no space left")
-        super()._merge(table, *details)
+        written = super()._merge(table, batch)
         self.log.append(("end", table))
+        return written
+
+
+class OvertakenStore(ParquetStore):
+    """Lets the next of some ``rivals`` act just before each of its commits to one table."""
+
+    def __init__(self, spark, root, table, *rivals, **options):
+        super().__init__(spark, root, **options)
+        self._contested, self._rivals = table.name, list(rivals)
+
+    def publish(self, table, before, after):
+        if table.name == self._contested and self._rivals:
+            self._rivals.pop(0)()
+        return super().publish(table, before, after)

@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -11,15 +12,14 @@ from pyspark.sql import functions as F
 from rosterloom import JdbcStore, ParquetStore
 from rosterloom.operators import skew
 from rosterloom.plans.upkeep import compare_tables, migrate
-from rosterloom.schema import AUDIT_COLUMNS, EVENTS, Table, text_columns
-from rosterloom.sinks import parquet
+from rosterloom.schema import EVENTS
+from rosterloom.sinks import parts
 from rosterloom.sinks.constraints import ConstraintError, conform, with_audit_times
+from rosterloom.sinks.evolution import SchemaError
 from rosterloom.sinks.jdbc import embedded_database
-from tests.support.compare import records, shuffled_folders, tuples
+from tests.support.compare import records, scanned_rows, shuffled_folders, tuples
 from tests.support.rosters import frame, utc
-
-PAGES = Table("pages", text_columns("id", "url") | AUDIT_COLUMNS)
-MONDAY, TUESDAY = utc(2026, 1, 5, 1, 2, 3, 456_789), utc(2026, 1, 6)
+from tests.support.stores import MONDAY, PAGES, TUESDAY, data_files, numbered_pages, pages
 
 
 @pytest.fixture
@@ -40,10 +40,6 @@ def store(request):
     return request.getfixturevalue(request.param)
 
 
-def pages(spark, run_time, *rows):
-    return with_audit_times(frame(spark, "id url", rows), run_time)
-
-
 def events(spark, *rows):
     complete = [dict.fromkeys(EVENTS.columns) | {"transaction_id": "e"} | row for row in rows]
     return with_audit_times(spark.createDataFrame(pa.Table.from_pylist(complete)), MONDAY)
@@ -106,11 +102,9 @@ def test_conform_names_every_broken_rule_and_cuts_nothing(spark):
     ]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [30, parquet.ROWS_PER_BUCKET])
-def test_small_writes_do_not_rewrite_a_large_table_until_they_pile_up(
-    spark, tmp_path, rows_per_bucket
-):
-    rng, model, rewrites = random.Random(5), {}, []
+@pytest.mark.parametrize("rows_per_bucket", [30, parts.ROWS_PER_BUCKET])
+def test_each_write_stores_its_own_rows_and_no_others(spark, tmp_path, rows_per_bucket):
+    rng, model, written = random.Random(5), {}, 0
     for step, size in enumerate([100, 12, 2, 5, 5, 1, 45]):
         store = ParquetStore(spark, str(tmp_path / "it's [1]"), rows_per_bucket=rows_per_bucket)
         now, update = utc(2026, 1, rng.randint(1, 28)), step % 3 != 1
@@ -120,33 +114,100 @@ def test_small_writes_do_not_rewrite_a_large_table_until_they_pile_up(
         for key in ids:
             if update or key not in model:
                 model[key] = (key, f"{step}", model[key][2] if key in model else now, now)
+                written += 1
         assert tuples(store.read(PAGES)) == sorted(model.values())
         assert store.summary(PAGES) == (len(model), max(row[3] for row in model.values()))
-        rewrites.append(any("00000001-" in path for path in store.superseded_folders(PAGES)))
-    assert rewrites == [False] * 6 + [True]
+        assert sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) == written
+
+
+def test_a_delivery_too_large_to_broadcast_leaves_an_adopted_table_alone(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 5)
+    numbered_pages(spark, MONDAY, range(40), "old").write.parquet(str(tmp_path / "given"))
+    root = tmp_path / "store"
+    store = ParquetStore(spark, str(root), {PAGES: str(tmp_path / "given")})
+    store.upsert(PAGES, numbered_pages(spark, TUESDAY, range(30, 90), "new"))
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(root)) == 60
+    reopened = ParquetStore(spark, str(root)).read(PAGES).groupBy("url", "created_at").count()
+    assert tuples(reopened) == [("new", MONDAY, 10), ("new", TUESDAY, 50), ("old", MONDAY, 30)]
 
 
 @pytest.mark.usefixtures("hostile_session")
 def test_no_write_or_read_shuffles_the_stored_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(parts, "MAX_LISTED_KEYS", 0)
     store = ParquetStore(spark, str(tmp_path), rows_per_bucket=30)
-    store.upsert(PAGES, pages(spark, MONDAY, *((f"{n}", "old") for n in range(100))))
+    store.upsert(PAGES, numbered_pages(spark, MONDAY, range(100), "old"))
     (stored,) = tmp_path.glob("pages/parts/*")
-    write_part, shuffled = store._write_part, set()
+    write, shuffled = store.parts(PAGES).write, set()
 
-    def watch(table, rows, *details):
+    def watch(rows, *details, **measures):
         shuffled.update(shuffled_folders(rows))
-        return write_part(table, rows, *details)
+        return write(rows, *details, **measures)
 
-    monkeypatch.setattr(store, "_write_part", watch)
-    for ids in (range(95, 105), range(97, 99), range(50, 150)):
-        store.upsert(PAGES, pages(spark, TUESDAY, *((f"{n}", "new") for n in ids)))
+    monkeypatch.setattr(store.parts(PAGES), "write", watch)
+    for ids in (range(95, 105), range(95, 99), range(50, 150)):
+        store.upsert(PAGES, numbered_pages(spark, TUESDAY, ids, "new"))
         shuffled.update(shuffled_folders(store.read(PAGES)))
     assert shuffled and stored.name not in shuffled
-    assert len(list(max(tmp_path.glob("pages/parts/*")).glob("part-*"))) == 8
+    assert len(list(max(tmp_path.glob("pages/parts/*")).glob("part-*"))) == 4
     assert tuples(store.read(PAGES).groupBy("url").count()) == [("new", 100), ("old", 50)]
 
 
+@pytest.mark.parametrize("listed_keys", [parts.MAX_LISTED_KEYS, 0])
+def test_a_batch_of_ten_keys_opens_at_most_ten_files(spark, tmp_path, monkeypatch, listed_keys):
+    monkeypatch.setattr(parts, "MAX_LISTED_KEYS", listed_keys)
+    store, ids = ParquetStore(spark, str(tmp_path), rows_per_bucket=50), range(100, 110)
+    store.upsert(PAGES, numbered_pages(spark, MONDAY, range(3_000), "old"))
+    keys_by_file = {path: pq.read_table(path)["id"].to_pylist() for path in data_files(tmp_path)}
+    assert len(keys_by_file) == 64 and all(keys == sorted(keys) for keys in keys_by_file.values())
+    for path, keys in keys_by_file.items():
+        if set(keys).isdisjoint(map(str, ids)):
+            path.write_bytes(b"damaged for the test, so that opening it fails")
+
+    batch = numbered_pages(spark, TUESDAY, ids, "new")
+    with pytest.raises(ConstraintError, match="10 key"):
+        store.append(PAGES, batch)
+    assert store.load(PAGES, batch) == (10, 0, 10)
+    found = store.lookup(PAGES, batch.select("id"))
+    assert tuples(found) == [(f"{n}", "new", MONDAY, TUESDAY) for n in ids]
+
+
+def test_within_a_file_a_lookup_reads_one_page_or_none(spark, parquet_store):
+    digests = spark.range(0, 100_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    parquet_store.upsert(PAGES, with_audit_times(digests, MONDAY))
+    held = parquet_store.lookup(PAGES, frame(spark, "id", [digests.first()]))
+    absent = parquet_store.lookup(PAGES, frame(spark, "id", [("8" * 64,)]))
+    assert 0 < scanned_rows(held) <= 20_000 and held.count() == 1
+    assert scanned_rows(absent) == 0
+
+
+def test_a_lookup_gives_the_newest_row_of_each_known_key_once(spark, store):
+    keys = frame(spark, "key", [("a",), ("a",), ("b",), ("unknown",), (None,)])
+    assert store.lookup(PAGES, keys).isEmpty()
+    store.upsert(PAGES, pages(spark, MONDAY, ("a", "1"), ("b", "2"), ("c", "3")))
+    store.upsert(PAGES, pages(spark, TUESDAY, ("a", "4")))
+    assert tuples(store.lookup(PAGES, keys).select("id", "url")) == [("a", "4"), ("b", "2")]
+    assert store.lookup(PAGES, keys.limit(0)).isEmpty()
+
+
+def test_a_write_counts_its_rows_without_reading_them_back(spark, tmp_path, monkeypatch):
+    store = ParquetStore(spark, str(tmp_path), rows_per_bucket=30)
+    assert store.load(PAGES, numbered_pages(spark, MONDAY, range(50), "old")) == (50, 50, 0)
+    write = store.parts(PAGES).write
+
+    def write_and_damage(*details, **measures):
+        part, measured = write(*details, **measures)
+        for path in data_files(tmp_path / "pages" / "parts" / part.folders[0]):
+            path.write_bytes(b"damaged for the test, so that opening it fails")
+        return part, measured
+
+    monkeypatch.setattr(store.parts(PAGES), "write", write_and_damage)
+    assert store.load(PAGES, numbered_pages(spark, TUESDAY, range(40, 110), "new")) == (70, 60, 10)
+    assert store.summary(PAGES) == (110, TUESDAY)
+
+
 def test_readers_see_neither_later_writes_nor_unfinished_ones(spark, parquet_store, tmp_path):
     parquet_store.upsert(PAGES, pages(spark, MONDAY, ("a", "1")))
     opened_earlier = parquet_store.read(PAGES)
@@ -154,30 +215,42 @@ def test_readers_see_neither_later_writes_nor_unfinished_ones(spark, parquet_sto
     assert opened_earlier.first().url == "1"
 
     max(tmp_path.glob("*/pages/states/0*.json")).unlink()
-    assert parquet_store.read(PAGES).first().url == "1"
-    parquet_store.upsert(PAGES, pages(spark, TUESDAY, ("a", "3")))
-    assert tuples(parquet_store.read(PAGES)) == [("a", "3", MONDAY, TUESDAY)]
-
-
-def test_two_writers_at_once_are_noticed(spark, parquet_store, tmp_path):
-    parquet_store.upsert(PAGES, pages(spark, MONDAY, ("a", "1")))
-    (state,) = tmp_path.glob("*/pages/states/0*.json")
-    state.with_name("00000001-rival.json").write_text(state.read_text())
-    with pytest.raises(RuntimeError, match="two writers"):
-        parquet_store.read(PAGES)
-
-
-def test_discarding_removes_only_superseded_folders_of_the_same_run(spark, tmp_path):
-    earlier_run, store = (ParquetStore(spark, str(tmp_path)) for _ in range(2))
-    for writer, url in ((earlier_run, "1"), (store, "2"), (store, "3")):
-        writer.load(PAGES, pages(spark, MONDAY, ("a", url)), load_id=url)
-    (tmp_path / "pages" / "parts" / "00000004-running").mkdir()
-    (left,) = store.discard_superseded(PAGES)
-    assert "00000001-" in left
-    assert [path.name[7] for path in sorted(tmp_path.glob("pages/parts/*"))] == ["1", "3", "4"]
-    assert store.read(PAGES).first().url == "3"
-    with pytest.raises(ValueError, match="discarded"):
-        store.state_before(PAGES, "3")
+    after_the_crash = ParquetStore(spark, parquet_store.root)
+    assert after_the_crash.read(PAGES).first().url == "1"
+    after_the_crash.upsert(PAGES, pages(spark, TUESDAY, ("a", "3")))
+    assert tuples(after_the_crash.read(PAGES)) == [("a", "3", MONDAY, TUESDAY)]
+
+
+def test_a_batch_without_a_column_keeps_its_stored_values(spark, store):
+    store.upsert(PAGES, pages(spark, MONDAY, ("a", "1")))
+    assert store.load(PAGES, pages(spark, TUESDAY, ("a", "9"), ("b", "9")).drop("url")) == (2, 1, 1)
+    assert tuples(store.read(PAGES)) == [("a", "1", MONDAY, TUESDAY), ("b", None, TUESDAY, TUESDAY)]
+    with pytest.raises(SchemaError, match="lacks id, updated_at"):
+        store.upsert(PAGES, pages(spark, TUESDAY, ("a", "9")).drop("id", "updated_at"))
+    with pytest.raises(SchemaError, match="url is stored as string, but the batch has bigint"):
+        store.upsert(PAGES, pages(spark, TUESDAY, ("a", 9)))
+
+
+def test_a_table_gains_a_column_but_never_changes_its_type(spark, parquet_store, tmp_path):
+    def with_visits(kind):
+        batch = pages(spark, TUESDAY, ("a", "3")).withColumn("visits", F.lit(7).cast(kind))
+        return PAGES.with_columns(visits=kind), batch
+
+    parquet_store.upsert(PAGES, pages(spark, MONDAY, ("a", "1"), ("b", "2")))
+    parquet_store.load(*with_visits("bigint"), load_id="wider")
+    store, files_before = ParquetStore(spark, parquet_store.root), data_files(tmp_path)
+    assert sum(pq.read_metadata(path).num_rows for path in files_before) == 3
+    assert tuples(store.read(PAGES).select("id", "visits")) == [("a", 7), ("b", None)]
+
+    with pytest.raises(SchemaError, match="visits is stored as bigint, but the batch has string"):
+        store.upsert(*with_visits("string"))
+    assert data_files(tmp_path) == files_before
+    store.load(*with_visits("int"), load_id="wider")
+    assert [state.schema_version for state in store.history(PAGES).writes()] == [2, 2, 1, 0]
+    assert store.read_state(PAGES, 1).columns == list(PAGES.columns)
+    assert store.read_state(PAGES, 3).dtypes[-1] == ("visits", "bigint")
+    store.undo(PAGES, "wider")
+    assert store.read(PAGES).columns == list(PAGES.columns)
 
 
 def test_a_summary_counts_rows_and_finds_the_latest_update(spark, store):

@@ -5,20 +5,17 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from rosterloom import Target, roster_entries, schema
 from rosterloom.plans.staging import stage_rows
 from rosterloom.plans.tables import event_table
-from rosterloom.sinks.quarantine import NAMELESS_ROWS, UNREADABLE_FILES
+from rosterloom.sinks.constraints import conform, with_audit_times
+from rosterloom.sinks.quarantine import NAMELESS_ROWS
 from rosterloom.sources.arrivals import read_row_stream
 from rosterloom.streaming import counts, rows
 from rosterloom.streaming.running import Schedule
-from rosterloom.streaming.workbooks import load_arriving_workbooks
 from tests.support.compare import tuples
-from tests.support.rosters import GOLDEN, GOLDEN_ROW_COUNTS, JANE, raw_frame, raw_table, utc
-from tests.support.stores import FlakyStore
-from tests.support.workbooks import AWKWARD_NAMES, roster_workbook
+from tests.support.rosters import GOLDEN, JANE, raw_frame, raw_table, utc
 
 JANUARY, JUNE = utc(2025, 1, 1, 23, 30), utc(2025, 6, 1)
 
@@ -79,10 +76,11 @@ def test_the_state_holds_each_key_once_from_however_many_partitions(
 
 
 def test_only_unknown_events_are_announced_and_only_once(spark, deliver, target, schedule):
-    stored = event_table(roster_entries(raw_frame(spark, [JANE])))
+    stored = conform(event_table(roster_entries(raw_frame(spark, [JANE]))), schema.EVENTS)
+    target.store.append(schema.EVENTS, with_audit_times(stored))
     for years, saved_at in ((["2021", "2022", "2022.0"], JUNE), (["2022", "TBD"], JANUARY)):
         raw = deliver([JANE | {"year": year} for year in years], saved_at)
-        rows.announce_new_events(raw, stored, target.store, schedule).awaitTermination()
+        rows.announce_new_events(raw, target.store, target.store, schedule).awaitTermination()
     announced = target.store.read(rows.ANNOUNCED_EVENTS).select("cme_name", "year")
     assert tuples(announced) == [("onc update", "2022"), ("onc update", "TBD")]
 
@@ -127,42 +125,3 @@ def test_daily_counts_take_late_rows_and_ignore_a_replayed_batch(deliver, target
         (date(2025, 6, 1), None, 2, 1, 1, 1),
         (date(2025, 6, 1), "kim", 1, 1, 0, 0),
     ]
-
-
-def test_arriving_workbooks_are_all_loaded_despite_a_failure(spark, tmp_path, target, schedule):
-    inbox = tmp_path / "work [books]"
-    (inbox / "old").mkdir(parents=True)
-    (inbox / "old" / "x.xlsx").write_bytes(roster_workbook([{"hcp_full_name": "Not Loaded"}]))
-    (inbox / "b.xlsx").write_bytes(roster_workbook(GOLDEN[:6]))
-    flaky = Target(FlakyStore(spark, target.store.root), target.quarantine, target.journal)
-    with pytest.raises(StreamingQueryException, match="no space left"):
-        load_arriving_workbooks(str(inbox), flaky, schedule).awaitTermination()
-    load_arriving_workbooks(str(inbox), target, schedule).awaitTermination()
-
-    (inbox / "a.xlsx").write_bytes(roster_workbook(GOLDEN[6:]))
-    os.utime(inbox / "a.xlsx", (0, JANUARY.timestamp()))
-    (inbox / "empty.xlsx").write_bytes(b"")
-    load_arriving_workbooks(str(inbox), target, schedule).awaitTermination()
-
-    assert dict(tuples(target.store.inventory().groupBy("table_name").count())) == GOLDEN_ROW_COUNTS
-    assert tuples(target.quarantine.read(UNREADABLE_FILES).select("file_path")) == [("empty.xlsx",)]
-    journal = target.journal.read()
-    statuses = dict(tuples(journal.groupBy("status").count()))
-    assert statuses == {"failed": 1, "skipped": 8, "success": 18}
-    assert journal.where("load_id LIKE 'None%'").count() == 0
-
-
-def test_files_of_any_name_that_arrive_during_an_outage_are_loaded(
-    spark, tmp_path, target, schedule
-):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    (inbox / "first.xlsx").write_bytes(roster_workbook([{"hcp_full_name": "A", "email": "a"}]))
-    flaky = Target(FlakyStore(spark, target.store.root), target.quarantine, target.journal)
-    with pytest.raises(StreamingQueryException, match="no space left"):
-        load_arriving_workbooks(str(inbox), flaky, schedule).awaitTermination()
-    for name in AWKWARD_NAMES:
-        (inbox / name).write_bytes(roster_workbook([{"hcp_full_name": name}]))
-    load_arriving_workbooks(str(inbox), target, schedule, files_per_batch=4).awaitTermination()
-    assert target.store.read(schema.PROFILES).count() == 1 + len(AWKWARD_NAMES)
-    assert target.store.read(schema.CONTACTS).count() == 1

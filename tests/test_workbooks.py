@@ -1,12 +1,17 @@
 """Reading workbooks and folders of them."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from rosterloom.plans.queries import scan_workbooks
 from rosterloom.quality.inputs import workbook_header_audit
 from rosterloom.quality.queries import workbook_header_audit as audit_data_folder
 from rosterloom.schema import CELL_NAMES, POSITION, RAW_CELLS
-from rosterloom.sources.workbooks import MISSING_WORDS, Sheets, fetch_files, read_folder
+from rosterloom.sources import folders, xlsx
+from rosterloom.sources.workbooks import MISSING_WORDS, Sheets, fetch_files, read_files, read_folder
 from tests.support.compare import records, tuples
 from tests.support.rosters import GOLDEN, JANE, frame, raw_frame
 from tests.support.workbooks import (
@@ -105,6 +110,52 @@ def test_a_long_sheet_is_read_whole_or_not_at_all(spark):
     assert tuples(rows.select(*POSITION)) == [("whole", number) for number in range(1, 5_001)]
 
 
+def sheet_of_shared_strings(count):
+    rows = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in range(count, -1, -1))
+    strings = [f"<t>Town number {number}</t>" for number in range(count)]
+    return rows, [*strings, "<t>City</t>"]
+
+
+def test_the_memory_of_a_task_does_not_grow_with_the_rows_of_a_sheet():
+    def peak_bytes(count):
+        sheet, strings = sheet_of_shared_strings(count)
+        content = workbook(sheet, shared_strings=strings)
+        batch = pa.record_batch({"file_path": ["long.xlsx"], "file_bytes": [content]})
+        tracemalloc.start()
+        try:
+            unpacked = xlsx.unpack_files([batch], held_string_bytes=50_000)
+            assert sum(len(some) - some["cells"].null_count for some in unpacked) == count
+            return tracemalloc.get_traced_memory()[1] - len(content)
+        finally:
+            tracemalloc.stop()
+
+    peak_bytes(10)
+    assert peak_bytes(40_000) < 1.1 * peak_bytes(8_000)
+
+
+def test_a_long_sheet_is_whole_although_its_strings_do_not_fit_into_a_task(spark):
+    sheet, strings = sheet_of_shared_strings(3_000)
+    # The reference to a string that does not exist is made up for the test.
+    dangling = sheet + '<row><c t="s"><v>3001</v></c></row>'
+    named = {"whole": sheet, "dangling": dangling}
+    contents = [(name, workbook(xml, shared_strings=strings)) for name, xml in named.items()]
+    sheets = Sheets.unpack(frame(spark, "file_path file_bytes", contents), held_string_bytes=9_000)
+    expected = [(row_no, f"Town number {3_000 - row_no}") for row_no in range(1, 3_001)]
+    assert tuples(sheets.rows.select("row_no", "city")) == expected
+    assert tuples(sheets.unreadable) == [("dangling", "IndexError: there is no shared string 3001")]
+
+
+@pytest.mark.usefixtures("hostile_session")
+def test_strings_that_spark_joins_in_give_the_same_cells_as_held_ones(spark, medium_dir):
+    delivery = read_files(spark, f"{medium_dir}/delivery_files.parquet")
+    awkward = ["<t>Year</t>", "<t>a_x000D_</t>", "<t>N/A</t>", "<t/>"]
+    sheet = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in range(len(awkward)))
+    more = frame(spark, "file_path file_bytes", [("more", workbook(sheet, shared_strings=awkward))])
+    held, joined = (Sheets.unpack(delivery.union(more), size) for size in (1 << 20, 0))
+    for view in ("rows", "typed_cells", "layouts"):
+        assert tuples(getattr(joined, view)) == tuples(getattr(held, view)) != []
+
+
 def test_header_audit_describes_odd_and_broken_files(spark):
     kept = [header for header in CELL_NAMES if header not in ("email", "Notes")]
     every_header = "|".join(sorted(CELL_NAMES))
@@ -147,12 +198,20 @@ def test_a_folder_is_read_without_subfolders_and_every_file_is_accounted_for(spa
 def test_a_file_that_cannot_be_opened_does_not_stop_the_others(spark, tmp_path):
     (tmp_path / "here.xlsx").write_bytes(roster_workbook([JANE]))
     names = frame(spark, "file_path", [("gone.xlsx",), ("here.xlsx",)])
-    sheets = Sheets.unpack(fetch_files(names, str(tmp_path)))
+    sheets = Sheets.unpack(fetch_files(names, str(tmp_path), folders.read_once))
     ((name, reason),) = tuples(sheets.unreadable)
     assert name == "gone.xlsx" and "No such file" in reason
     assert sheets.rows.count() == 1
 
 
+def test_a_batch_load_waits_out_a_passing_fault_but_not_a_lasting_one(tmp_path, monkeypatch):
+    system, folder = folders.locate(f"file:{tmp_path}")
+    monkeypatch.setattr("time.sleep", lambda seconds: (tmp_path / "late").write_bytes(b"here"))
+    assert folders.read_patiently(system, f"{folder}/late") == b"here"
+    with pytest.raises(FileNotFoundError):
+        folders.read_patiently(system, f"{folder}/never")
+
+
 def test_an_empty_folder_gives_no_rows_and_all_columns(spark, tmp_path):
     rows = scan_workbooks(spark, str(tmp_path))
     assert rows.columns == [*POSITION, *RAW_CELLS]
