@@ -16,6 +16,8 @@ from rosterloom.llm import (
     neighbours,
     packing,
     pii,
+    prefix_trie,
+    simhash_groups,
     token_files,
     warc,
     web_archive,
@@ -120,6 +122,18 @@ def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and its group of those within four bits of each other."""
+    groups = simhash_groups.simhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of those that end there."""
+    trie = prefix_trie.build_prefix_trie(turns, conversations)
+    return prefix_trie.with_end_digests(trie).drop("n_tokens")
+
+
 def formatted_chat_summaries(turns: DataFrame) -> DataFrame:
     """Counts and digests of each conversation of plain texts, as read back once formatted."""
     formatted = chat.format_conversations(chat.as_text_parts(turns), tokenizer_file(TOKENIZER))
