@@ -71,7 +71,7 @@ def build_prefix_trie(
     """
     rows = distill(turns.sparkSession, lambda: _all_nodes(_steps(turns, conversations), sizes))
     return PrefixTrie(
-        nodes=rows.where("is_first").select(*NODE, "parent_conv_id", *_TOTALS, "n_tokens"),
+        nodes=rows.where("is_first").select(*NODE, "parent_conv_id", *TOTALS, "n_tokens"),
         ends=rows.where(F.size("members") > 0).select(*NODE, "members"),
     )
 
