@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterloom.workspace import cached, side_by_side
+from rosterloom.workspace import cached, materialize, side_by_side
 
 # A key with more rows than this is sliced. The session setting overrides the default.
 ROWS_PER_SLICE_SETTING = "spark.rosterloom.rowsPerSlice"
@@ -23,8 +23,7 @@ ROWS_PER_SLICE = 5_000
 # Slices are this many times smaller in a many-to-many join, whose work is in its output.
 _FAN_OUT_DIVISOR = 10
 
-# Bounds what is collected and broadcast. Any other key holds under 1/10,000 of the rows and
-# joins unsliced.
+# Up to this many hot keys are collected and broadcast. More stay in a table and are joined.
 MAX_HOT_KEYS = 10_000
 
 # This many digests make a hash table of about 30 MB.
@@ -67,18 +66,19 @@ class HotKeys:
         spark = rows.sparkSession
         slice_rows = slice_rows or rows_per_slice(spark)
         slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(8 * shuffle_partitions(spark)))
-        hottest = (
+        hot = (
             rows.groupBy(F.xxhash64(*on).alias("_key_hash"))
             .count()
             .where(F.col("count") > slice_rows)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
             .select("_key_hash", slices.cast("int").alias("_slices"))
-            .toArrow()
         )
+        hottest = hot.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS + 1).toArrow()
         self._on = list(on)
-        self._slices = spark.createDataFrame(hottest) if hottest.num_rows else None
         self.salts = [salt] if hottest.num_rows else []
+        if hottest.num_rows > MAX_HOT_KEYS:
+            self._slices = materialize(hot)
+        elif hottest.num_rows:
+            self._slices = F.broadcast(spark.createDataFrame(hottest))
 
     def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Send each row to one slice of its key, by a hash of the given or else of all columns.
@@ -125,12 +125,12 @@ class HotKeys:
 
     def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
         is_listed = F.xxhash64(*self._on) == F.col("_key_hash")
-        return rows.join(F.broadcast(self._slices), is_listed, how)
+        return rows.join(self._slices, is_listed, how)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         return (
             rows.withColumn("_key_hash", F.xxhash64(*self._on))
-            .join(F.broadcast(self._slices), "_key_hash", "left")
+            .join(self._slices, "_key_hash", "left")
             .fillna({"_slices": 1})
             .select(*rows.columns, salt.alias(*self.salts))
         )

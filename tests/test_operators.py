@@ -159,3 +159,13 @@ def test_reach_is_exact_with_any_number_of_hubs(spark, hub_count):
         reached[group] |= {item for owner, item in items if owner == member}
     counted = count_reached(frame(spark, "g m", members), frame(spark, "m i", items))
     assert tuples(counted) == sorted((group, len(found)) for group, found in reached.items())
+
+
+@pytest.mark.usefixtures("hostile_session")
+def test_hot_keys_that_are_too_many_to_broadcast_are_all_sliced(spark, monkeypatch):
+    monkeypatch.setattr("rosterloom.operators.skew.MAX_HOT_KEYS", 3)
+    rows = spark.range(400).selectExpr("id", "id % 10 AS key")
+    hot = HotKeys(rows, ["key"])
+    slices = hot.spread(rows).groupBy("key").agg(F.count_distinct(*hot.salts))
+    assert min(count for _, count in tuples(slices)) > 1
+    assert hot.join(rows, spark.range(5).toDF("key")).count() == 200
