@@ -1,33 +1,36 @@
 """Predicting labels from text, with any number of labels and without anything on one machine.
 
 The model is a table of terms and labels. Each term of a text votes for the labels that have more
-of its examples than they have of all examples, by the square of that excess. An example's own
-contribution is subtracted before its terms vote, so it is predicted exactly as if it had been left
-out of training.
+of its examples than they have of all examples. An example's own contribution is subtracted before
+its terms vote, so it is predicted exactly as if it had been left out of training.
+
+A common word may have a tiny vote for each of very many labels. So strong votes are heard first,
+and the weaker ones only for texts whose leader they could still overturn (Fagin, Lotem and Naor,
+"Optimal aggregation algorithms for middleware", 2003). The result is that of hearing every vote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterloom.operators.skew import lookup, with_group_totals
-from rosterloom.workspace import materialize, materialize_all
-
-# A term says nothing about a label that has less than this share of its examples. So even the
-# commonest word casts few votes, while any label, however rare, can win by the words typical of it.
-_TELLING_SHARE = 1 / 32
+from rosterloom.operators.rows import union_all
+from rosterloom.operators.skew import HotKeys, expand, lookup
+from rosterloom.workspace import materialize, materialize_all, materialize_measured
 
 # Imagined examples of no particular label, so that a term that was seen once counts for little.
 _PRIOR_EXAMPLES = 2
 
-# An example with more labels, such as a placeholder name, has its terms and labels dealt into hands
-# of about this many labels. All of them are learned, but not every term with every label.
-_HAND_LABELS = 8
-
 # Weights are whole multiples of one over this, which makes adding and subtracting them exact.
 _WHOLE = 720_720
 
+# Below about this excess, votes grow in proportion, so that faint hints add up. Above it they grow
+# with its square, so that one telling word outweighs many vague ones.
+_FAINT_EXCESS = 0.03
+
+# The least excess of each hearing. A term has at most 32 votes in the first and 256 in the second.
+_HEARINGS = (1 / 32, 1 / 256, 0)
+
 
 def terms_of(text: Column | str) -> Column:
     """The distinct words and pairs of adjacent words in a whole text, as hashed numbers."""
@@ -52,61 +55,89 @@ def predict_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
     terms, keys = materialize_all(terms.distinct(), texts.select("key").distinct())
     labels = materialize(labels.toDF("key", "label").dropna().distinct().join(keys, "key"))
 
-    mentions, plain_examples = _mentions(terms, labels)
-    votes = lookup(mentions, _model(mentions, plain_examples), ["term"])
-    best = (
-        votes.select("key", "label", _vote(plain_examples.count()).alias("vote"))
-        .where(F.col("vote") > 0)
-        .groupBy("key", "label")
-        .agg(F.sum("vote").alias("score"))
-        .groupBy("key")
-        .agg(F.min(F.struct(-F.col("score"), "label")).label.alias("label"))
-    )
+    own_weight = F.ceil(_WHOLE / F.count("*")).alias("own")
+    examples, found = materialize_measured(labels.groupBy("key").agg(own_weight), keys=F.count("*"))
+    mentions = materialize(lookup(terms.dropna(subset="term"), examples, ["key"], "left"))
+    model = _model(mentions, materialize(lookup(labels, examples, ["key"])), found["keys"])
+
+    decided, common_terms = [], HotKeys(mentions, ["term"])
+    for least_excess in _HEARINGS:
+        heard = _leaders(mentions, labels, model, least_excess, common_terms)
+        leaders, found = materialize_measured(heard, open=F.count_if("is_open"))
+        decided.append(leaders.where(~F.col("is_open")))
+        if not found["open"]:
+            break
+        mentions = materialize(lookup(mentions, leaders.where("is_open"), ["key"], "left_semi"))
     prediction = F.coalesce("label", _common_label(labels)).alias("prediction")
-    return keys.join(best, "key", "left").select(F.col("key").alias(key), prediction)
+    return keys.join(union_all(decided), "key", "left").select(F.col("key").alias(key), prediction)
 
 
-def _mentions(terms: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each key's terms with the ``own`` labels that they teach, and the keys with a single hand."""
-    hand_count = F.ceil(F.count("*") / _HAND_LABELS).alias("hands")
-    hands = materialize(
-        with_group_totals(labels, ["key"], hand_count)
-        .groupBy("key", "hands", F.pmod(F.xxhash64("label"), "hands").alias("hand"))
-        .agg(F.collect_list("label").alias("own"))
+def _model(mentions: DataFrame, labels: DataFrame, example_count: int) -> DataFrame:
+    """The ``weight`` of each term with each label, their totals, and its ``highest`` excess."""
+    taught = mentions.dropna(subset="own")
+    pairs = expand(taught, labels.drop("own"), ["key"]).groupBy("term", "label")
+    weights, examples, overall = materialize_all(
+        pairs.agg(F.sum("own").alias("weight")),
+        taught.groupBy("term").agg(F.count("*").alias("examples")),
+        labels.groupBy("label").agg(F.sum("own").alias("overall")),
+    )
+    # No text sees a higher excess than one that is left out without having had the label.
+    highest = _excess(F.lit(0), F.col("examples") - 1, F.lit(example_count))
+    return materialize(
+        weights.join(examples, "term")
+        .join(overall, "label")
+        .where(highest > 0)
+        .withColumns({"highest": highest, "all_examples": F.lit(example_count)})
     )
-    dealt = lookup(terms, hands.select("key", "hands").distinct(), ["key"], "left")
-    hand = F.coalesce(F.pmod("term", "hands"), "term")
-    mentions = dealt.withColumn("hand", hand).join(hands.drop("hands"), ["key", "hand"], "left")
-    return materialize(mentions.drop("hand").dropna(subset="term")), hands.where("hands = 1")
-
-
-def _model(mentions: DataFrame, plain_examples: DataFrame) -> DataFrame:
-    """The ``weight`` of each term with each label for which it may vote, and the totals of both."""
 
-    def weights(examples: DataFrame, *by: str) -> DataFrame:
-        each = examples.select(*by, _own_weight().alias("weight"), F.explode("own").alias("label"))
-        return each.groupBy(*by, "label").agg(F.sum("weight").alias("weight"))
 
-    examples = mentions.dropna(subset="own").groupBy("term").agg(F.count("*").alias("examples"))
-    pairs = lookup(materialize(weights(mentions, "term")), examples, ["term"])
-    telling = pairs.where(F.col("weight") / _WHOLE >= (F.col("examples") - 1) * _TELLING_SHARE)
-    overall = weights(plain_examples).withColumnRenamed("weight", "overall")
-    return materialize(lookup(materialize(telling), overall, ["label"], "left").fillna(0))
+def _leaders(
+    mentions: DataFrame, labels: DataFrame, model: DataFrame, least_excess: float, terms: HotKeys
+) -> DataFrame:
+    """Each key's leading ``label`` by the strong votes, and whether the result ``is_open``."""
+    is_strong, most = F.col("highest") >= least_excess, _vote(F.max("highest")) + 1
+    weak = model.where(~is_strong).groupBy("term").agg(most.alias("unheard"))
+    mentions = terms.join(mentions, weak, "left").fillna(0, "unheard")
+    doubts = mentions.groupBy("key").agg(F.sum("unheard").alias("doubt"))
+
+    def votes(own: Column) -> Column:
+        left_out = F.col("own").isNotNull().cast("int")
+        others = (F.col(name) - left_out for name in ("examples", "all_examples"))
+        return F.sum(_vote(_excess(own, *others)))
+
+    score = F.when(F.col("is_own"), F.col("if_own")).otherwise(F.col("if_not_own"))
+    leader = F.min(F.struct(-score, "label", score.alias("score"))).over(Window.partitionBy("key"))
+    # A label can still gain the unheard votes of those terms that have not voted for it yet.
+    rival = F.when(F.col("label") != F.col("leader.label"), score - F.col("ruled_out"))
+    standings = (
+        terms.join(mentions, model.where(is_strong))
+        .groupBy("key", "label")
+        .agg(
+            votes(F.col("own")).alias("if_own"),
+            votes(F.lit(0)).alias("if_not_own"),
+            F.sum("unheard").alias("ruled_out"),
+        )
+        .join(labels.withColumn("is_own", F.lit(True)), ["key", "label"], "left")
+        .withColumn("leader", leader)
+        .groupBy("key", "leader")
+        .agg(F.greatest(F.max(rival), F.lit(0)).alias("rival"))
+    )
+    lead = F.coalesce(F.col("leader.score") - F.col("rival"), F.lit(0))
+    return doubts.join(standings, "key", "left").select(
+        "key",
+        F.when(F.col("leader.score") > 0, F.col("leader.label")).alias("label"),
+        ((F.col("doubt") > 0) & (F.col("doubt") >= lead)).alias("is_open"),
+    )
 
 
-def _own_weight() -> Column:
-    return F.floor(_WHOLE / F.size("own"))
+def _excess(own: Column, examples: Column, all_examples: Column) -> Column:
+    """How much more of a term's examples a label has than of all, once ``own`` is taken off."""
+    usual = (F.col("overall") - own) / _WHOLE / (all_examples + 1)
+    return ((F.col("weight") - own) / _WHOLE - examples * usual) / (examples + _PRIOR_EXAMPLES)
 
 
-def _vote(plain_example_count: int) -> Column:
-    is_plain = F.col("hands").eqNullSafe(1).cast("int")
-    own = F.when(F.array_contains("own", F.col("label")), _own_weight()).otherwise(0)
-    weight = (F.col("weight") - own) / _WHOLE
-    examples = F.col("examples") - F.col("own").isNotNull().cast("int")
-    usual = (F.col("overall") - own * is_plain) / _WHOLE / (plain_example_count + 1 - is_plain)
-    excess = (weight - examples * usual) / (examples + _PRIOR_EXAMPLES)
-    is_telling = (excess > 0) & (weight >= examples * _TELLING_SHARE)
-    return F.when(is_telling, F.ceil(excess * excess * _WHOLE))
+def _vote(excess: Column) -> Column:
+    return F.when(excess > 0, F.ceil(excess * (excess + _FAINT_EXCESS) * _WHOLE)).otherwise(0)
 
 
 def _common_label(labels: DataFrame) -> Column:

@@ -1,5 +1,7 @@
 """The models' accuracy on labels that they did not see, and their behaviour on odd input."""
 
+import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -93,6 +95,39 @@ def test_every_one_of_very_many_labels_can_be_predicted(spark, label_count):
     assert all(row["is_correct"] for row in records(specialty_from_biography(people, people)))
 
 
+def test_topics_that_only_two_common_words_tell_apart_are_all_found(spark):
+    grid = [(f"organ{n % 40}", f"therapy{n // 40 % 40}") for n in range(3 * 40 * 40)]
+    rows = [(f"{n}", f"{a} update on {b}", f"{a} {b}") for n, (a, b) in enumerate(grid)]
+    events = frame(spark, "transaction_id cme_name topic", rows)
+    assert all(row[2] == row[3] for row in tuples(topic_from_event_name(events)))
+
+
+def test_hearing_strong_votes_first_equals_scoring_every_label_without_the_text_itself(spark):
+    draw, keys, whole = random.Random(0), range(300), 720_720
+    texts = {key: draw.sample("abcdefghijkl", draw.randint(1, 4)) for key in keys}
+    names = [f"label {number}" for number in range(60)]
+    labels = {key: draw.sample(names, draw.choice([1, 2, 12])) for key in keys}
+
+    def best_label(key):
+        others, scores = [other for other in keys if other != key], Counter()
+
+        def weights(examples):
+            shares = ({name: whole // len(labels[n]) for name in labels[n]} for n in examples)
+            return sum(map(Counter, shares), Counter())
+
+        overall = weights(others)
+        for word in texts[key]:
+            examples = [other for other in others if word in texts[other]]
+            for label, weight in weights(examples).items():
+                usual = overall[label] / whole / len(keys)
+                excess = max((weight / whole - len(examples) * usual) / (len(examples) + 2), 0)
+                scores[label] += math.ceil(excess * (excess + 0.03) * whole)
+        return min(scores, key=lambda label: (-scores[label], label))
+
+    given = ([(key, item) for key in keys for item in items[key]] for items in (texts, labels))
+    assert predictions(spark, *given) == {key: best_label(key) for key in keys}
+
+
 def test_no_row_learns_from_its_own_label(spark):
     labels = [(n, f"only {n}") for n in range(30)]
     predicted = predictions(spark, [(n, f"word{n}") for n in range(30)], labels)
