@@ -7,6 +7,7 @@ the corpus. ``item_index`` holds the retrieval and the verification.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -43,10 +44,12 @@ def find_leaks(
     """Each ``doc_id`` with each ``item_id`` that it leaks, and the best score and overlaps.
 
     ``items`` have an ``item_id``, a ``question`` and an ``answer``. Case and punctuation do not
-    matter. A null text counts as empty, and an item shorter than one phrase matches nothing. Rows
-    that share an id, be it null, are reported together, and other columns are ignored.
+    matter. Items with the same words count once, under their smallest id, and one without any
+    word matches nothing. A null text counts as empty, and a very long one is searched in full. Rows
+    that share an id, be it null, are reported together. Other columns are ignored, and if either
+    table is empty there are no leaks.
     """
-    items = materialize(_hashed(items).where(F.size("words") >= rule.phrase_words))
+    items = materialize(_hashed(items, rule))
     n_items, n_words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
     if not n_items:
         return docs.sparkSession.createDataFrame([], _LEAKS)
@@ -91,16 +94,24 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 
-def _hashed(items: DataFrame) -> DataFrame:
+def _hashed(items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each different item's ``words``, and as ``terms`` all that its holders are counted of."""
+
     def hash_words(batch: pa.RecordBatch) -> tasks.Columns:
         words, question = plain_words(batch["text"]), plain_words(batch["question"])
-        terms = word_runs(words, TERM_WORDS)
-        return [batch["item_id"], question.lengths, words.to_lists(), terms.to_lists()]
+        runs = (word_runs(words, width) for width in (1, TERM_WORDS, rule.phrase_words))
+        return [batch["item_id"], question.lengths, *(hashes.to_lists() for hashes in runs)]
 
     whole = F.concat_ws(" ", "question", "answer").alias("text")
-    distinct = items.select(F.col("item_id").cast("long"), "question", whole).distinct()
-    schema = "item_id long, question_words long, words array<long>, terms array<long>"
-    return tasks.map_texts(distinct, hash_words, schema)
+    texts = items.select(F.col("item_id").cast("long"), F.col("question").cast("string"), whole)
+    lists = ", ".join(f"{name} array<long>" for name in ("words", "pairs", "phrases"))
+    terms = F.when(F.size("pairs") > 0, F.concat("pairs", "phrases")).otherwise(F.col("words"))
+    return (
+        tasks.map_texts(texts, hash_words, f"item_id long, question_words long, {lists}")
+        .where(F.size("words") > 0)
+        .groupBy("words", "question_words", terms.alias("terms"))
+        .agg(F.min("item_id").alias("item_id"))
+    )
 
 
 def _query_shard(
@@ -111,12 +122,13 @@ def _query_shard(
         (items["item_id"], ItemIndex(words, question_words, statistics, rule))
     )
 
-    def query(batch: pa.RecordBatch) -> tasks.Columns:
+    def query(batches: tasks.Batches) -> Iterator[tasks.Columns]:
         item_ids, index = shared.value
-        passages, text = rule.passages(plain_words(batch["text"]))
-        passage, item, *measures = index.leaks(passages)
-        return [batch["doc_id"].take(text[passage]), item_ids.take(item), *measures]
+        for some in (batch[part] for batch in batches for part in tasks.text_slices(batch["text"])):
+            passages, text = rule.passages(plain_words(some["text"]))
+            for passage, item, *measures in index.leaks(passages):
+                yield [some["doc_id"].take(text[passage]), item_ids.take(item), *measures]
 
-    leaks = materialize(tasks.map_texts(tasks.id_and_text(docs), query, _LEAKS))
+    leaks = materialize(tasks.map_partitions(tasks.id_and_text(docs), query, _LEAKS))
     shared.destroy()
     return leaks

@@ -6,11 +6,14 @@ the least score that a passage with enough overlap can have, so retrieval loses
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from rosterloom.llm.arrays import Ragged, mix, ranges
+from rosterloom.llm.arrays import Ragged, mix, ranges, run_offsets
 from rosterloom.llm.wand import InvertedIndex
 from rosterloom.llm.words import word_runs
 
@@ -19,14 +22,27 @@ TERM_WORDS = 2
 # The usual constants of BM25.
 _K1, _B = 1.2, 0.75
 
+# An excerpt must be there in full, so its few rarest terms are enough to retrieve it.
+_EXCERPT_TERMS = 4
+
+# About the most words, of items and passages together, that are verified at a time.
+_LOT_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class OverlapRule:
     """When a passage of ``passage_words`` words leaks an item. Passages overlap by half.
 
     A word of the item is covered if it lies in a phrase of ``phrase_words`` that the passage has
-    too. The passage must cover ``share`` of the question, of the answer or of both together, and
-    there at least ``min_words`` or the whole item. Sharing ``run_words`` in a row is also enough.
+    too. Words in a phrase that ``stock_items`` items have, such as an instruction, do not count.
+
+    The passage must cover ``share`` of the question and ``share`` of the answer, and ``min_words``
+    in all. In a long item, that is asked of the half passage in which the two meet. If too few
+    words count there, the item's most distinctive half passage must occur word for word instead,
+    which for a short item is all of it.
+
+    The answer may be missing only if the question leaves no doubt: ``run_words`` of it are there,
+    either in a row or as ``share`` of it. An answer without its question is never enough.
     """
 
     share: float = 0.7
@@ -34,11 +50,16 @@ class OverlapRule:
     phrase_words: int = 4
     run_words: int = 13
     passage_words: int = 128
+    stock_items: int = 4
 
     def __post_init__(self) -> None:
         if not TERM_WORDS <= self.phrase_words <= self.run_words <= self.passage_words // 2:
             raise ValueError("a phrase must hold a term, and a run must fit into half a passage")
 
+    def share_of(self, words: np.ndarray) -> np.ndarray:
+        """How many of so many words must be covered."""
+        return np.ceil(self.share * words - 1e-9).astype(np.int64)
+
     def passages(self, words: Ragged) -> tuple[Ragged, np.ndarray]:
         """Windows that cover all words of each text, and the text that each belongs to."""
         stride = self.passage_words // 2
@@ -50,67 +71,134 @@ class OverlapRule:
 
 @dataclass(frozen=True)
 class Statistics:
-    """What BM25 needs to know about all items. ``holders`` counts the items with each term."""
+    """What is known about all items. ``holders`` counts the items with each term and phrase."""
 
     n_items: int
     mean_words: float
     sorted_terms: np.ndarray
     holders: np.ndarray
 
+    def holders_of(self, terms: np.ndarray) -> np.ndarray:
+        """The number of items that have each of the terms or phrases."""
+        return self.holders[self.sorted_terms.searchsorted(terms)]
+
     def weights(self, terms: np.ndarray, frequencies: np.ndarray, n_words: int) -> np.ndarray:
         """The BM25 weights of the distinct terms of one item."""
-        holders = self.holders[self.sorted_terms.searchsorted(terms)]
+        holders = self.holders_of(terms)
         rarity = np.log1p((self.n_items - holders + 0.5) / (holders + 0.5))
         damping = _K1 * (1 - _B + _B * n_words / self.mean_words)
         return rarity * frequencies * (_K1 + 1) / (frequencies + damping)
 
 
+class _Roles(NamedTuple):
+    """Which words of an item play which part in the rule, or how many do."""
+
+    question: np.ndarray
+    answer: np.ndarray
+    own_question: np.ndarray
+    meeting_question: np.ndarray
+    meeting_answer: np.ndarray
+    excerpt: np.ndarray
+
+
 class ItemIndex:
-    """Items as the hashes of their words, the question's first."""
+    """Items as the hashes of their one or more words, the question's first."""
 
     def __init__(
         self, words: Ragged, question_words: np.ndarray, statistics: Statistics, rule: OverlapRule
     ) -> None:
-        self._words, self._question_words, self._rule = words, question_words, rule
-        self._parts = np.stack([question_words, words.lengths - question_words, words.lengths])
-        floor = np.minimum(rule.min_words, words.lengths)
-        self._needed = np.maximum(np.ceil(rule.share * self._parts - 1e-9), floor)
-
-        postings, thresholds = [], []
-        fewest = self._fewest_shared_terms()
-        for item, sequence in enumerate(word_runs(words, TERM_WORDS)):
-            terms, frequencies = np.unique(sequence, return_counts=True)
-            weights = statistics.weights(terms, frequencies, len(words[item]))
-            postings.append((terms, np.full(len(terms), item), weights))
-            by_place = np.repeat(weights / frequencies, frequencies)
-            thresholds.append(np.sort(by_place)[: fewest[item]].sum())
+        self._words, self._rule = words, rule
+        self._has_single_words = bool((words.lengths < TERM_WORDS).any())
+        phrases, pairs = word_runs(words, rule.phrase_words), word_runs(words, TERM_WORDS)
+        roles, postings, thresholds = [], [], []
+        for item, own in enumerate(words):
+            holders = statistics.holders_of(phrases[item])
+            roles.append(self._roles_of(len(own), question_words[item], holders))
+            sequence = pairs[item] if len(own) >= TERM_WORDS else own
+            terms, _, term_at, frequencies = np.unique_all(sequence)
+            weights = statistics.weights(terms, frequencies, len(own))
+            places, threshold = self._evidence(roles[-1], (weights / frequencies)[term_at])
+            indexed = np.unique(term_at[places])
+            postings.append((terms[indexed], np.full(len(indexed), item), weights[indexed]))
+            thresholds.append(threshold)
+        self._roles = Ragged(np.concatenate(roles, axis=1).T.copy(), words.offsets)
         self._index = InvertedIndex(*map(np.concatenate, zip(*postings)), np.array(thresholds))
 
-    def leaks(self, passages: Ragged) -> list[np.ndarray]:
+    def leaks(self, passages: Ragged) -> Iterator[list[np.ndarray]]:
         """The passage, item, score, question overlap and answer overlap of each verified hit."""
-        passage, item, score = self._index.retrieve(word_runs(passages, TERM_WORDS))
-        found, items = passages.take(passage), self._words.take(item)
-
-        width = self._rule.phrase_words
-        phrases = _shared_runs(items, found, width)
+        queries = [word_runs(passages, TERM_WORDS)] + [passages] * self._has_single_words
+        for hits in (hits for terms in queries for hits in self._index.retrieve(terms)):
+            loads = np.cumsum(self._words.lengths[hits[1]] + self._rule.passage_words)
+            for start, end in pairwise(run_offsets(loads // _LOT_WORDS).tolist()):
+                passage, item, score = (column[start:end] for column in hits)
+                leaked, *overlaps = self._verify(passages.take(passage), item)
+                yield [column[leaked] for column in (passage, item, score, *overlaps)]
+
+    def _roles_of(self, length: int, question_words: int, holders: np.ndarray) -> _Roles:
+        rule, place = self._rule, np.arange(length)
+        own, span = np.ones(length, bool), min(length, rule.passage_words // 2)
+        stock_phrases = np.flatnonzero(holders >= rule.stock_items)
+        own[stock_phrases[:, None] + np.arange(rule.phrase_words)] = False
+
+        start = min(max(question_words - span // 2, 0), length - span)
+        question, meeting = place < question_words, own & (start <= place) & (place < start + span)
+        excerpt = np.zeros(length, bool)
+        if meeting.sum() < rule.min_words or not (meeting & question).any():
+            rarity = np.cumsum(np.pad(1 / holders, (1, length - len(holders))))
+            phrase_count = max(span - rule.phrase_words + 1, 1)
+            start = (rarity[phrase_count:] - rarity[:-phrase_count])[: length - span + 1].argmax()
+            excerpt[start : start + span], meeting[:] = True, False
+        parts = (own & question, meeting & question, meeting & ~question)
+        return _Roles(question, ~question, *parts, excerpt)
+
+    def _evidence(self, roles: _Roles, weights: np.ndarray) -> tuple[np.ndarray, float]:
+        """The places of the terms to index, and the least that a leak scores with them."""
+        rule, sizes = self._rule, _Roles(*np.sum(roles, axis=1))
+
+        def covering(words: np.ndarray, count: int) -> tuple[np.ndarray, float]:
+            places = np.flatnonzero(words[:-1] | words[1:])
+            fewest = -(-count * (rule.phrase_words - 1) // rule.phrase_words)
+            return places, np.sort(weights[places])[:fewest].sum()
+
+        if sizes.excerpt:
+            places = np.flatnonzero(roles.excerpt)[: max(sizes.excerpt - 1, 1)]
+            places = places[np.argsort(-weights[places])[:_EXCERPT_TERMS]]
+            ways = [(places, weights[places].sum())]
+        else:
+            needed = rule.share_of(sizes.meeting_question) + rule.share_of(sizes.meeting_answer)
+            meeting = roles.meeting_question | roles.meeting_answer
+            ways = [covering(meeting, max(needed, rule.min_words))]
+        if sizes.own_question >= rule.run_words:
+            ways.append(covering(roles.own_question, rule.run_words))
+        return np.concatenate([way[0] for way in ways]), min(way[1] for way in ways)
+
+    def _verify(self, passages: Ragged, item: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Whether each passage leaks the item beside it, and its share of question and answer."""
+        rule, items, roles = self._rule, self._words.take(item), self._roles.take(item)
+        sizes, words = _Roles(*roles.sums(np.int64).T), _Roles(*roles.values.T)
+        excerpts = Ragged.of_lengths(items.values[words.excerpt], sizes.excerpt)
+        has_excerpt = np.zeros(len(item), bool)
+        for length in np.unique(sizes.excerpt[sizes.excerpt > 0]):
+            at = np.flatnonzero(sizes.excerpt == length)
+            has_excerpt[at] = _shared_runs(excerpts.take(at), passages.take(at), length).sums()
+
+        phrases = _shared_runs(items, passages, rule.phrase_words)
         phrase_starts = ranges(items.starts, phrases.lengths)[phrases.values]
-        covered = np.zeros(len(items.values), bool)
-        covered[phrase_starts[:, None] + np.arange(width)] = True
-        in_question = ranges(0, items.lengths) < self._question_words[item][items.owners]
-        masks = (covered & in_question, covered & ~in_question, covered)
-        counts = np.stack([Ragged(mask, items.offsets).sums(np.int64) for mask in masks])
-
-        has_run = _shared_runs(items, found, self._rule.run_words).sums(np.int64) > 0
-        leaked = (counts >= self._needed[:, item]).any(axis=0) | has_run
-        overlaps = counts[:2] / np.maximum(self._parts[:2, item], 1)
-        return [column[leaked] for column in (passage, item, score, *overlaps)]
-
-    def _fewest_shared_terms(self) -> np.ndarray:
-        """At how many of its places an item must share a term with a passage that leaks it."""
-        width = self._rule.phrase_words
-        covered = np.where(self._needed <= self._parts, self._needed, np.inf).min(axis=0)
-        fewest = np.minimum(np.ceil(covered * (width - 1) / width), self._rule.run_words - 1)
-        return fewest.astype(np.int64)
+        is_covered = (words.excerpt & has_excerpt[items.owners])[:, None]
+        is_covered[phrase_starts[:, None] + np.arange(rule.phrase_words)] = True
+        covered = _Roles(*Ragged(roles.values & is_covered, roles.offsets).sums(np.int64).T)
+        with_answer = (
+            (covered.meeting_question >= rule.share_of(sizes.meeting_question))
+            & (covered.meeting_answer >= rule.share_of(sizes.meeting_answer))
+            & (covered.meeting_question + covered.meeting_answer >= rule.min_words)
+        )
+
+        questions = Ragged(np.where(words.own_question, items.values, 0), items.offsets)
+        beyond_doubt = _shared_runs(questions, passages, rule.run_words).sums() | (
+            covered.own_question >= np.maximum(rule.share_of(sizes.own_question), rule.run_words)
+        )
+        overlaps = (covered[part] / np.maximum(sizes[part], 1) for part in range(2))
+        return has_excerpt | with_answer | beyond_doubt, *overlaps
 
 
 def _shared_runs(items: Ragged, passages: Ragged, width: int) -> Ragged:

@@ -6,6 +6,8 @@ The method is that of Ding and Suel, "Faster top-k document retrieval using bloc
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from rosterloom.llm.arrays import Ragged, ranges, run_offsets
@@ -44,10 +46,12 @@ class InvertedIndex:
         self._block_max = np.maximum.reduceat(self._weights, blocks.starts)[blocks.owners]
         self._block_last = self._items[blocks.offsets[1:] - 1][blocks.owners]
 
-    def retrieve(self, queries: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, the item and the score of each hit. A query's repeated terms count once."""
+    def retrieve(self, queries: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The query, the item and the score of each hit, with at most one hit a query at a time.
+
+        A query's repeated terms count once.
+        """
         query, at = self._open_cursors(queries)
-        hits = [np.empty((3, 0), np.int64)]
         while len(at):
             query, at, pivot = self._choose_pivots(query, at)
             cursors = Ragged(at, run_offsets(query))
@@ -58,8 +62,9 @@ class InvertedIndex:
             promising = np.add.reduceat(self._block_max[at] * leading, starts) >= _THRESHOLD
             scored = np.flatnonzero(promising[owner] & (self._items[at] == pivot))
             scores = np.bincount(owner[scored], self._weights[at[scored]], len(starts))
-            found = np.stack([query[starts], pivot[starts], scores.astype(np.int64)])
-            hits.append(found[:, scores >= _THRESHOLD])
+            if len(hits := np.flatnonzero(scores >= _THRESHOLD)):
+                asking, found = query[starts[hits]], pivot[starts[hits]]
+                yield asking, found, scores[hits] / _THRESHOLD * self._thresholds[found]
 
             # Where the blocks cannot reach the threshold, nothing can until one of them ends.
             ends = np.where(leading, self._block_last[at] + 1, item)
@@ -67,8 +72,6 @@ class InvertedIndex:
             target = np.where(promising, pivot[starts] + 1, beyond)[owner]
             behind = self._items[at] < target
             at[behind] = self._seek(at[behind], target[behind])
-        query, item, scores = np.concatenate(hits, axis=1)
-        return query, item, scores / _THRESHOLD * self._thresholds[item]
 
     def _open_cursors(self, queries: Ragged) -> tuple[np.ndarray, np.ndarray]:
         places = np.flatnonzero(self._may_be_term[queries.values & (len(self._may_be_term) - 1)])

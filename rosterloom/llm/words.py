@@ -22,9 +22,13 @@ def spaced_words(texts: pa.Array) -> Ragged:
 
 
 def plain_words(texts: pa.Array) -> Ragged:
-    """The runs of letters and digits of any script, in lower case. A null has none."""
+    """The runs of letters and digits of any script, in lower case. A null has none.
+
+    In scripts that are written without spaces, each character counts as a word.
+    """
+    unspaced = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
     other_separators = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-    spaced = pc.replace_substring_regex(texts, other_separators, " ")
+    spaced = pc.replace_substring_regex(texts, f"{other_separators}|({unspaced})", r" \1 ")
     return _word_hashes(pc.utf8_lower(spaced), _LETTER_OR_DIGIT)
 
 

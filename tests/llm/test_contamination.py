@@ -1,6 +1,7 @@
 """Benchmark decontamination. The items and the documents that leak them are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,31 @@ def runs(words, width):
     return [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
 
 
-def plainly_leaks(words, question, answer):
+def plainly_leaks(words, question, answer, holders):
+    """The default rule, for items whose excerpt, if they need one, is all of them."""
+
+    def in_phrases(is_chosen):
+        starts = [place for place, run in enumerate(runs(item, 4)) if is_chosen(run)]
+        return {start + shift for start in starts for shift in range(4)}
+
     item = question + answer
-    parts = [range(len(question)), range(len(question), len(item)), range(len(item))]
+    own = set(range(len(item))) - in_phrases(lambda run: holders[run] >= 4)
+    asked = own & set(range(len(question)))
+    first = max(min(len(question) - 32, len(item) - 64), 0)
+    meeting = own & set(range(first, first + 64))
+    own_runs = {run for at, run in enumerate(runs(item, 13)) if asked >= set(range(at, at + 13))}
     for start in range(0, max(len(words) - 64, 1), 64):
         passage = words[start : start + 128]
-        phrases = set(runs(passage, 4))
-        hits = [place for place, run in enumerate(runs(item, 4)) if run in phrases]
-        covered = {place + shift for place in hits for shift in range(4)}
-        counts = [(len(covered.intersection(part)), len(part)) for part in parts]
-        if any(10 * count >= 7 * size and count >= min(8, len(item)) for count, size in counts):
+        covered = in_phrases(set(runs(passage, 4)).__contains__)
+        parts = (meeting & asked, meeting - asked, asked)
+        mostly = [10 * len(covered & part) >= 7 * len(part) for part in parts]
+        if len(meeting) >= 8 and meeting & asked:
+            with_answer = mostly[0] and mostly[1] and len(covered & meeting) >= 8
+        else:
+            with_answer = tuple(item) in runs(passage, len(item))
+        if with_answer or (mostly[2] and len(covered & asked) >= 13):
             return True
-        if set(runs(item, 13)) & set(runs(passage, 13)):
+        if own_runs & set(runs(passage, 13)):
             return True
     return False
 
@@ -51,7 +65,8 @@ def test_block_max_wand_equals_scoring_everything(seed):
 
     scores = asked[:, :60] @ weights
     expected = [(*hit, scores[hit]) for hit in zip(*np.nonzero(scores >= thresholds))]
-    assert expected and sorted(zip(*index.retrieve(twice))) == expected
+    hits = [hit for lot in index.retrieve(twice) for hit in zip(*lot)]
+    assert expected and sorted(hits) == expected
 
 
 def test_case_and_punctuation_of_any_script_do_not_matter():
@@ -82,6 +97,9 @@ def test_leaks_equal_verifying_every_passage_against_every_item(spark, shard_wor
         return draw.choices(vocabulary, k=draw.choice(counts))
 
     items = [(words(1, 4, 9, 20, 150), words(0, 2, 12)) for _ in range(30)]
+    instruction = words(14)
+    items += [(instruction + words(2, 9, 20), words(2, 12)) for _ in range(8)]
+    holders = Counter(run for question, answer in items for run in set(runs(question + answer, 4)))
     texts = []
     for _ in range(120):
         question, answer = draw.choice(items)
@@ -97,9 +115,9 @@ def test_leaks_equal_verifying_every_passage_against_every_item(spark, shard_wor
         (doc_id, item_id)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if plainly_leaks(text, *item)
+        if items.index(item) == item_id and plainly_leaks(text, *item, holders)
     ]
-    assert 20 < len(expected) < 100
+    assert 20 < sum(len(sum(items[item_id], [])) >= 4 for _, item_id in expected) < 100
     assert tuples(leaks.select("doc_id", "item_id")) == expected
 
 
@@ -113,17 +131,37 @@ def test_odd_rows_long_texts_and_other_columns(spark):
 
     leaks = contamination.find_leaks(docs, items)
     assert tuples(contamination.flag_documents(docs, leaks).drop("score")) == [
-        (None, True, 2, 0, 1),
-        *((doc_id, False, 0, 0, 0) for doc_id in range(len(ODD_TEXTS))),
+        (None, True, 1, 0, 1),
+        *((doc_id, *[text == "x"] * 3, 0) for doc_id, text in enumerate(ODD_TEXTS)),
         (20, True, 1, 1, 0),
         (21, True, 2, 1, 1),
     ]
     clean = contamination.drop_contaminated(docs, leaks)
-    assert tuples(clean) == [(*row, "other", "other") for row in enumerate(ODD_TEXTS)]
+    assert tuples(clean) == [(*row, "other", "other") for row in rows[:8] if row[1] != "x"]
     assert contamination.find_leaks(docs, items.limit(0)).isEmpty()
     assert contamination.find_leaks(docs.limit(0), items).isEmpty()
 
 
+def test_short_and_unspaced_items_are_caught_but_no_answer_without_its_question(spark):
+    closing = "Which of the following statements is the correct one?"
+    items = ["Name three noble", "中国的首都是哪座城市？答案是北京。", f"{invented_text(30, 1)}. {closing}"]
+    texts = ["So: name three noble gases.", f"他问道{items[1]}然后走了", f"Roses need sun. {closing}"]
+    texts += ["Name three friends and three noble deeds.", "中国的首都很大，北京是座城市。"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, enumerate(texts))
+    leaks = contamination.find_leaks(docs, contamination.split_items(benchmark))
+    assert tuples(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 1)]
+
+
+def test_an_instruction_that_all_items_and_documents_share_leaks_nothing(spark):
+    instruction, count = invented_text(90, -1), 5_000
+    items = [(n, f"{instruction} {invented_text(3 + n % 20, n + 2)}", "yes") for n in range(count)]
+    texts = [(n, f"{instruction} {invented_text(30, 2 * count + n)} yes") for n in range(count)]
+    texts += [(count + n, f"{items[n][1]}? Yes.") for n in (0, 19)]
+    leaks = contamination.find_leaks(documents(spark, texts), spark.createDataFrame(items, ITEMS))
+    assert tuples(leaks.select("doc_id", "item_id")) == [(count, 0), (count + 19, 19)]
+
+
 def test_the_query_flags_just_the_documents_that_hold_an_item(spark, medium_dir):
     items = [row["text"] for row in records(read_table(spark, medium_dir, "benchmark"))]
     rows = tuples(read_table(spark, medium_dir, "documents").select("doc_id", "text"))
