@@ -3,11 +3,13 @@
 A k-means tree is fitted on a bounded sample and broadcast, and every vector is assigned to a leaf.
 A bounded number of queries is answered exactly, which shows how many leaves a query must visit.
 All queries then meet the vectors of their leaves in a shuffle, in tiles of bounded size.
+
+Vectors of different lengths have no cosine, so each length has a tree of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +24,7 @@ from rosterloom.llm.arrays import ranges, run_offsets
 from rosterloom.llm.kmeans_tree import KMeansTree, unit
 from rosterloom.operators.ranking import top_rows
 from rosterloom.operators.skew import tiles
-from rosterloom.workspace import materialize
+from rosterloom.workspace import materialize, materialize_measured
 
 _MATCHES = "query_id long, vec_id long, leaf long, score double"
 
@@ -43,37 +45,55 @@ class Tuning:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Trees:
+    """The tree of each length of vectors. A length that the sample has missed is a single leaf."""
+
+    by_length: Mapping[int, KMeansTree]
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector. Its number holds the length, so no two trees share one."""
+        length = vectors.shape[1]
+        tree = self.by_length.get(length)
+        return (tree.leaves_of(vectors) if tree else np.zeros(len(vectors), int)) + (length << 32)
+
+    def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves of the query's own tree, the most promising first."""
+        tree = self.by_length.get(len(query))
+        leaves = tree.best_bins_first(query) if tree else [0]
+        return (leaf + (len(query) << 32) for leaf in leaves)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """A tree, and every usable vector as ``vec_id``, ``embedding`` and ``leaf``."""
+    """The trees, and every usable vector as ``vec_id``, ``embedding`` and ``leaf``."""
 
-    tree: Broadcast[KMeansTree]
+    trees: Broadcast[Trees]
     rows: DataFrame
 
 
 def build_index(vectors: DataFrame, tuning: Tuning = Tuning()) -> VectorIndex:
     """Index the ``embedding`` of each ``vec_id``.
 
-    A row takes no part if its id is null, if its vector is null or zero or holds a null or
-    non-finite component, or if the vector's length is not the commonest one. Repeated rows count
-    once, and other columns are ignored.
+    A row takes no part if its id is null, or if its vector is null or zero or holds a null or
+    non-finite component. Of rows that share an id, the least vector stands for it, so repeats count
+    once. Other columns are ignored, and an empty table gives an empty index.
     """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = materialize(usable.where(F.size("embedding") == length).distinct())
-
-    sample = _sample(usable, count, tuning.sample_rows)
-    leaf_size = max(tuning.leaf_rows * sample.num_rows // max(count, 1), 2)
-    fitted = KMeansTree.fit(unit(_matrix(sample, length)), tuning.branching, leaf_size, tuning.seed)
-    tree = vectors.sparkSession.sparkContext.broadcast(fitted)
+    usable, found = materialize_measured(_usable(vectors), rows=F.count("*"))
+    sample = _sample(usable, found["rows"], tuning.sample_rows)
+    leaf_size = max(tuning.leaf_rows * sample.num_rows // max(found["rows"], 1), 2)
+    fitted = {
+        length: KMeansTree.fit(unit(_matrix(rows)), tuning.branching, leaf_size, tuning.seed)
+        for length, rows in _by_length(sample).items()
+    }
+    trees = vectors.sparkSession.sparkContext.broadcast(Trees(fitted))
 
     def assign(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        for batch in batches:
-            yield [*batch.columns, tree.value.leaves_of(_matrix(batch, length))]
+        for rows in (rows for batch in batches for rows in _by_length(batch).values()):
+            yield [*rows.columns, trees.value.leaves_of(_matrix(rows))]
 
     rows = tasks.map_partitions(usable, assign, f"{usable.schema.toDDL()}, leaf long")
-    return VectorIndex(tree, rows)
+    return VectorIndex(trees, rows)
 
 
 def nearest_neighbours(
@@ -82,21 +102,20 @@ def nearest_neighbours(
     """The ``k`` best matches of each query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries have the columns of indexed vectors and obey the same rules. A query never matches its
-    own id, and gets fewer matches only if the index has no more. The score is the cosine of the
-    original vectors in double precision, and ties go to the smaller id.
+    own id, and gets fewer matches only if the index has no more of its length. The score is the
+    cosine of the original vectors in double precision, and ties go to the smaller id.
     """
-    length = index.tree.value.centroids.shape[1]
-    queries = materialize(_usable(queries).where(F.size("embedding") == length).distinct())
+    queries = materialize(_usable(queries))
     # Of the copies of one vector, only the first few by id can ever win a tie.
     winners = top_rows(index.rows, ["leaf", "embedding"], ["vec_id"], k + 1)
     candidates = materialize(winners.drop("position"))
 
     trial = _sample(queries, queries.count(), tuning.calibration_queries)
-    visits = _calibrated_visits(index.tree.value, candidates, trial, k, tuning.target_recall)
-    probes = _probes(index.tree, candidates, queries, visits, k + 1)
+    visits = _calibrated_visits(index.trees.value, candidates, trial, k, tuning.target_recall)
+    probes = _probes(index.trees, candidates, queries, visits, k + 1)
 
     def match(queried: pa.Table, stored: pa.Table) -> pa.Table:
-        return _best_matches(queried, stored, length, k)
+        return _best_matches(queried, stored, k)
 
     left, right, keys = tiles(probes, candidates, ["leaf"], _TILE_ROWS)
     matches = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(match, _MATCHES)
@@ -106,8 +125,14 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_not_zero = F.exists("embedding", lambda value: value != 0)
+    vec_id = F.col("vec_id").cast("long").alias("vec_id")
     chosen = vectors.where(F.col("vec_id").isNotNull() & is_finite & is_not_zero)
-    return chosen.select(F.col("vec_id").cast("long"), "embedding")
+    return chosen.groupBy(vec_id).agg(F.min("embedding").alias("embedding"))
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, pa.Table | pa.RecordBatch]:
+    lengths = np.asarray(pc.list_value_length(rows["embedding"]))
+    return {length: rows.filter(lengths == length) for length in np.unique(lengths).tolist()}
 
 
 def _sample(rows: DataFrame, count: int, most: int) -> pa.Table:
@@ -117,22 +142,24 @@ def _sample(rows: DataFrame, count: int, most: int) -> pa.Table:
 
 
 def _calibrated_visits(
-    tree: KMeansTree, candidates: DataFrame, trial: pa.Table, k: int, target_recall: float
+    trees: Trees, candidates: DataFrame, trial: pa.Table, k: int, target_recall: float
 ) -> int:
     """Widen the search a leaf at a time until it finds enough of the trial's true neighbours."""
-    length = tree.centroids.shape[1]
+    trials = _by_length(trial)
 
     def scan(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        for batch in batches:
-            best = _best_matches(trial, pa.table(batch), length, k)
-            yield from (part.columns for part in best.to_batches())
+        for length, stored in (item for batch in batches for item in _by_length(batch).items()):
+            if length in trials:
+                best = _best_matches(trials[length], pa.table(stored), k)
+                yield from (part.columns for part in best.to_batches())
 
     truth = _best(tasks.map_partitions(candidates, scan, _MATCHES), k).toArrow()
     query_ids, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
     needed = np.zeros(len(leaves), np.int64)
-    for query_id, query in zip(trial["vec_id"].to_pylist(), _matrix(trial, length)):
-        turns = {leaf: turn for turn, leaf in enumerate(tree.best_bins_first(query), 1)}
-        needed[query_ids == query_id] = [turns[leaf] for leaf in leaves[query_ids == query_id]]
+    for rows in trials.values():
+        for query_id, query in zip(rows["vec_id"].to_pylist(), _matrix(rows)):
+            turns = {leaf: turn for turn, leaf in enumerate(trees.best_bins_first(query), 1)}
+            needed[query_ids == query_id] = [turns[leaf] for leaf in leaves[query_ids == query_id]]
     visits = 1
     while (needed <= visits).sum() < target_recall * len(needed):
         visits += 1
@@ -140,14 +167,14 @@ def _calibrated_visits(
 
 
 def _probes(
-    tree: Broadcast[KMeansTree], candidates: DataFrame, queries: DataFrame, visits: int, least: int
+    trees: Broadcast[Trees], candidates: DataFrame, queries: DataFrame, visits: int, least: int
 ) -> DataFrame:
     """Each query with each ``leaf`` that it visits. It goes on until those hold ``least`` rows."""
     leaf_rows = dict(candidates.groupBy("leaf").count().collect())
 
     def visited(query: np.ndarray) -> list[int]:
         leaves, seen = [], 0
-        for leaf in tree.value.best_bins_first(query):
+        for leaf in trees.value.best_bins_first(query):
             if len(leaves) >= visits and seen >= least:
                 break
             leaves.append(leaf)
@@ -156,10 +183,9 @@ def _probes(
 
     def route(batches: tasks.Batches) -> Iterator[tasks.Columns]:
         step = max(_BLOCK_PAIRS // visits, 1)
-        for batch in batches:
-            for block in (batch.slice(start, step) for start in range(0, len(batch), step)):
-                vectors = _matrix(block, tree.value.centroids.shape[1])
-                yield [*block.columns, [visited(query) for query in vectors]]
+        for rows in (rows for batch in batches for rows in _by_length(batch).values()):
+            for block in (rows.slice(start, step) for start in range(0, len(rows), step)):
+                yield [*block.columns, [visited(query) for query in _matrix(block)]]
 
     routes = tasks.map_partitions(queries, route, f"{queries.schema.toDDL()}, leaf array<long>")
     return materialize(routes).withColumn("leaf", F.explode("leaf"))
@@ -169,9 +195,9 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _best_matches(queried: pa.Table, stored: pa.Table, length: int, k: int) -> pa.Table:
+def _best_matches(queried: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     """Shortlist by matrix product, then score pair by pair, so that equal vectors tie exactly."""
-    queries, vectors = _matrix(queried, length), _matrix(stored, length)
+    queries, vectors = _matrix(queried), _matrix(stored)
     query_ids, vec_ids = queried["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
     directions, step = unit(vectors).T, max(_BLOCK_PAIRS // max(len(vectors), 1), 1)
     found = [(query_ids[:0], np.arange(0), np.zeros(0))]
@@ -191,7 +217,8 @@ def _best_matches(queried: pa.Table, stored: pa.Table, length: int, k: int) -> p
     return pa.table({"query_id": query_id, "vec_id": vec_ids[row], "leaf": leaf, "score": score})
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
-    """The vectors as doubles, each scaled by a power of two so that no square overflows."""
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
+    length = len(rows["embedding"][0]) if len(rows) else 1
     values = np.asarray(pc.list_flatten(rows["embedding"]), np.float64).reshape(-1, length)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])

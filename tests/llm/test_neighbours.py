@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterloom.llm import queries
+from rosterloom.llm import neighbours, queries
 from rosterloom.llm.kmeans_tree import KMeansTree, unit
 from rosterloom.llm.neighbours import Tuning, build_index, nearest_neighbours
 from rosterloom.sources.dataset import read_table
@@ -51,10 +51,37 @@ def test_recall_follows_the_target(spark, target, highest):
     assert target - 0.04 <= recall(found, vectors) <= highest
 
 
+def test_each_length_is_searched_among_its_own_and_few_vectors_are_scored(spark, monkeypatch):
+    def clustered(count, length):
+        centres = draw.normal(size=(count // 30, length))
+        return np.repeat(centres, 30, axis=0) + 0.25 * draw.normal(size=(count, length))
+
+    def counted(probes, candidates, *details):
+        scored.append(probes.join(candidates, "leaf").count())
+        return tiles(probes, candidates, *details)
+
+    draw, scored, tiles = np.random.default_rng(2), [], neighbours.tiles
+    monkeypatch.setattr(neighbours, "tiles", counted)
+    long, short = clustered(3_000, 16), clustered(1_500, 12)
+    rows = [*enumerate(long.tolist() + short.tolist()), (9_000, [1.0]), (9_001, [2.0])]
+    many_leaves = Tuning(sample_rows=2_000, leaf_rows=40)
+    found = records(search(spark, rows, "vec_id % 20 = 0", 5, many_leaves))
+
+    of_short = [
+        row | {name: row[name] - len(long) for name in ("query_id", "vec_id")}
+        for row in found
+        if len(long) <= row["query_id"] < 9_000
+    ]
+    assert len(found) == 5 * 4_500 // 20 + 1
+    assert recall([row for row in found if row["query_id"] < len(long)], long) >= 0.9
+    assert recall(of_short, short) >= 0.9
+    assert scored[0] < 0.15 * (len(long) ** 2 + len(short) ** 2) / 20
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0]]
     rows = [*enumerate(unusable, 100), (None, [1.0, 0.0]), (50, [3e200, 4e200]), (2, [1.0, 0.0])]
-    rows += [(vec_id, [1.0, 0.0]) for vec_id in range(1, 40)]
+    rows += [(vec_id, [1.0, 0.0]) for vec_id in range(1, 40)] + [(2, [3.0, 4.0])]
     assert tuples(search(spark, rows, "vec_id IN (1, 39) OR vec_id >= 50", k=2)) == [
         (1, 1, 2, 1),
         (1, 2, 3, 1),
