@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.llm import chat_template, tasks, tokens
@@ -58,11 +58,12 @@ def format_conversations(
     includes the expanded attachments. A conversation is one row that ``is_whole``, however its
     turns are numbered, unless it has more than ``section_turns`` turns or about
     ``piece_characters`` characters. It then continues, between turns, in rows ordered by
-    ``section`` and ``piece``.
+    ``section`` and ``piece``, whose texts join up to exactly the uncut one.
 
     Null roles, texts and parts are empty. Turns without a number come last, ties go by role and
     then content, and a repeated row is a repeated turn. Rows without an id form one conversation.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows. A part of an unknown type fails
+    the job, rather than leaving a conversation that refers to something which is not there.
     """
     definition = tokens.share_tokenizer(turns.sparkSession, tokenizer_path)
     role = F.coalesce("role", F.lit("")).alias("role")
@@ -73,8 +74,9 @@ def format_conversations(
 
     section = F.call_function("div", F.col("turn").cast("long"), F.lit(section_turns))
     long = long.withColumn("section", F.coalesce(section, F.lit(_LAST_SECTION)))
-    whole = _format_sections(short.withColumn("section", F.lit(0)), definition, template, math.inf)
-    cut = _format_sections(long, definition, template, piece_characters)
+    short = short.withColumns(dict.fromkeys(["section", "earlier_attachments"], F.lit(0)))
+    whole = _format_sections(short, definition, template, math.inf)
+    cut = _format_sections(_with_earlier_attachments(long), definition, template, piece_characters)
     # As the marks are constants, a filter on them spares the work of the other branch.
     return whole.withColumn("is_whole", F.lit(True)).union(cut.withColumn("is_whole", F.lit(False)))
 
@@ -109,18 +111,31 @@ def _long_conversations(turns: DataFrame, most_turns: int, most_characters: int)
     return as_hash_side(long_ids, long_ids.count())
 
 
+def _with_earlier_attachments(turns: DataFrame) -> DataFrame:
+    """Add how many attachments a turn's conversation has in the sections before its own."""
+    attached = F.filter("parts", lambda part: ~part["type"].isin("", "text"))
+    counts = turns.groupBy("conv_id", "section").agg(F.sum(F.array_size(attached)).alias("count"))
+    before = Window.partitionBy("conv_id").orderBy("section")
+    earlier = F.sum("count").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    place = F.struct("conv_id", "section").alias("place")
+    sections = counts.select(place, F.coalesce(earlier, F.lit(0)).alias("earlier_attachments"))
+    return turns.select("*", place).join(sections, "place").drop("place")
+
+
 def _format_sections(
     turns: DataFrame, definition: Broadcast[str], template: Template, piece_characters: float
 ) -> DataFrame:
     def pieces(batches: tasks.Batches) -> Iterator[_Piece]:
         for key, rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
+            attached = 0
             for number, first in enumerate(rows):
-                flat = Flattener(template)
+                flat = Flattener(template, first["earlier_attachments"] + attached)
                 for row in chain([first], rows):
                     parts = map(chat_template.typed_part, filter(None, row["parts"] or ()))
                     flat.add_turn(row["role"], parts)
                     if flat.length >= piece_characters:
                         break
+                attached += len(flat.attachments)
                 yield *key, number, flat
 
     def render(batches: tasks.Batches) -> Iterator[tasks.Columns]:

@@ -73,9 +73,13 @@ class Attachment(NamedTuple):
 
 @dataclass
 class Flattener:
-    """Visits the parts of turns in order, and builds their text with its masks and references."""
+    """Visits the parts of turns in order, and builds their text with its masks and references.
+
+    Placeholders are numbered on from the conversation's ``earlier_attachments``.
+    """
 
     template: Template
+    earlier_attachments: int = 0
     length: int = 0
     n_turns: int = 0
     loss_spans: list[tuple[int, int]] = field(default_factory=list)
@@ -125,8 +129,9 @@ class Flattener:
         self._attach("document", part.uri, _units(part.pages) * self.template.tokens_per_page)
 
     def _attach(self, kind: str, uri: str | None, n_tokens: int) -> None:
+        number = self.earlier_attachments + len(self.attachments)
         self.attachments.append(Attachment(kind, uri, self.length, n_tokens))
-        self._write(f"<{kind}:{len(self.attachments) - 1}>")
+        self._write(f"<{kind}:{number}>")
 
     def _write(self, piece: str) -> None:
         self._pieces.append(piece)

@@ -102,6 +102,21 @@ def test_conversations_read_back_alike_however_they_are_cut(spark, cuts):
     assert [row[:5] for row in tuples(chat.read_back(formatted))] == expected
 
 
+def test_a_cut_conversation_numbers_its_attachments_like_an_uncut_one(spark):
+    def said(turn):
+        images = [{"type": "image", "uri": f"{turn}.png"}] * (turn % 3)
+        return [{"text": "look"}, *images, None] if turn % 7 else None
+
+    def texts(**cuts):
+        formatted = chat.format_conversations(turns, tokenizer_file(WORD_TOKENIZER), **cuts)
+        return [row[-1] for row in tuples(formatted.select("conv_id", "section", "piece", "text"))]
+
+    rows = [(conv_id, turn, "user", said(turn)) for conv_id in (None, 1) for turn in range(-9, 21)]
+    turns = spark.createDataFrame(rows, PARTS)
+    cut, whole = texts(section_turns=5, piece_characters=70), texts()
+    assert len(cut) > 12 and len(whole) == 2 and "".join(cut) == "".join(whole)
+
+
 def test_only_long_conversations_are_cut_however_turns_are_numbered(spark):
     rows = [
         *((1, turn, "user", "far apart") for turn in (-50, 0, 10**12, None)),
