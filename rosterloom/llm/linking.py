@@ -84,7 +84,7 @@ def link_groups(members: DataFrame, load: Column, search: TileSearch) -> DataFra
     )
     if crowded.isEmpty():
         whole = members.withColumns({"tile": F.lit(0), "side": F.col("node")})
-        return _search_tiles(whole, search).drop("group")
+        return _search_tiles(whole, search)
 
     is_pivot = F.col("node") == F.col("pivot")
     own_block = F.array(F.coalesce(_block_among(F.col("blocks")), F.lit(0)))
@@ -98,7 +98,7 @@ def link_groups(members: DataFrame, load: Column, search: TileSearch) -> DataFra
         core.withColumn("core", F.lit(True)), ["group", "node"], "left"
     )
     further = _search_tiles(_tiles_with_loose_blocks(materialize(crowd), load), search)
-    return links.union(further).drop("group")
+    return links.union(further)
 
 
 def smallest_reachable(links: DataFrame, task_links: int) -> DataFrame:
@@ -107,7 +107,7 @@ def smallest_reachable(links: DataFrame, task_links: int) -> DataFrame:
     The graph is contracted across the cluster, unless a count shows that it has at most
     ``task_links`` links. One task then does in a moment what would take dozens of shuffles.
     """
-    links = materialize(links.distinct())
+    links = materialize(links.drop("group").distinct())
     if links.count() <= task_links:
         return tasks.map_partitions(links.coalesce(1), _resolve, "node long, component long")
     labelled = materialize(connected_components(links).toDF("node", "label"))

@@ -4,7 +4,8 @@
    equal sets are represented by one of them from then on.
 2. The Hamming join of ``minhash`` gathers the sets into neighbourhoods, in which every pair of
    signatures within its distance is sure to meet.
-3. Only documents that have a neighbour are read again, and linked by their full sets.
+3. Only documents that have a neighbour are read again, and linked by their full sets. A sprawling
+   neighbourhood, such as a long chain of revisions, is verified bucket by bucket.
 
 Both joins go through ``linking``, which splits large groups and never lists their pairs.
 """
@@ -24,7 +25,7 @@ from rosterloom.llm.arrays import Ragged
 from rosterloom.llm.linking import link_groups, smallest_reachable
 from rosterloom.llm.minhash import HammingIndex, connect_similar, shingle_sets
 from rosterloom.operators.skew import as_hash_side
-from rosterloom.workspace import distill, materialize
+from rosterloom.workspace import distill, materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def near_duplicate_groups(
     The component is the smallest id that a chain of links reaches, and that document is kept. A
     text that is null or has no words is linked with nothing. Of rows that share an id, the one with
     the most shingles stands for it, so repeats count once. Rows without an id are left out, and
-    other columns are ignored.
+    other columns are ignored. Very long texts count in full, and an empty table gives no rows.
     """
     return distill(docs.sparkSession, lambda: _groups(tasks.id_and_text(docs), similarity, sizes))
 
@@ -81,11 +82,12 @@ def _groups(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFr
 
     halves = materialize(_shared_halves(distinct, index))
     near = link_groups(halves, F.lit(1 / sizes.block_signatures), index.connect_near)
-    neighbourhoods = smallest_reachable(near, sizes.links).withColumnRenamed("component", "group")
+    meetings = _meetings(materialize(near), sizes).groupBy("node")
 
     named = distinct.drop("signature")
-    members = materialize(named.join(neighbourhoods, "node"))
+    members = materialize(named.join(meetings.agg(F.collect_set("group").alias("group")), "node"))
     sets = materialize(_full_sets(docs, members, similarity))
+    sets = sets.withColumn("group", F.explode("group"))
     load = F.greatest(F.lit(1 / sizes.block_sets), F.col("n_shingles") / sizes.block_shingles)
     links = link_groups(sets, F.least(load, F.lit(1)), partial(connect_similar, similarity.percent))
     components = materialize(named.join(smallest_reachable(links, sizes.links), "node", "left"))
@@ -119,6 +121,34 @@ def _shared_halves(distinct: DataFrame, index: HammingIndex) -> DataFrame:
     return halves.join(shared, "group", "left_semi").join(distinct.drop("fingerprint"), "node")
 
 
+def _meetings(near: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """Each ``node`` with each ``group`` in which its set is verified. Near signatures share one.
+
+    A neighbourhood that fits into a block is one group. In a larger one, the full buckets join up
+    into dense cores, each of which is a group. Every other bucket is a group too, unless it lies
+    within a core. A set is thus copied at most once for each half chunk, however long a chain is.
+    """
+    reached = materialize(smallest_reachable(near, sizes.links))
+    counts = reached.groupBy("component").count().where(F.col("count") > sizes.block_sets)
+    sprawling, found = materialize_measured(counts, neighbourhoods=F.count("*"))
+    whole = reached.join(sprawling, "component", "left_anti")
+    whole = whole.select("node", F.col("component").alias("group"))
+    if not found["neighbourhoods"]:
+        return whole
+
+    links = materialize(near.join(reached.join(sprawling, "component"), "node", "left_semi"))
+    full = materialize(links.groupBy("group").count().where(F.col("count") > sizes.block_sets // 4))
+    cores = materialize(smallest_reachable(links.join(full, "group", "left_semi"), sizes.links))
+    others = links.join(full, "group", "left_anti")
+    ends = others.select(F.xxhash64("group", "root"), F.explode(F.array("node", "root")))
+    buckets = ends.toDF("group", "node").join(cores, "node", "left")
+    # Buckets are named after their members, so those with the same ones are verified once.
+    core, name = F.coalesce("component", "node"), F.bit_xor(F.xxhash64("node")).alias("name")
+    spans = buckets.groupBy("group").agg((F.min(core) < F.max(core)).alias("is_loose"), name)
+    loose = buckets.join(materialize(spans.where("is_loose")), "group").select("node", "name")
+    return whole.union(cores.select("node", "component")).union(loose)
+
+
 def _full_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     def expand(batch: pa.RecordBatch) -> tasks.Columns:
         sets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -127,7 +157,7 @@ def _full_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> D
 
     wanted = as_hash_side(members, members.count())
     texts = docs.withColumnRenamed("doc_id", "node").join(wanted, "node")
-    schema = "group long, node long, n_shingles long, shingles array<long>, sketched boolean"
+    schema = "group array<long>, node long, n_shingles long, shingles array<long>, sketched boolean"
     return tasks.map_texts(texts, expand, schema).where("sketched").drop("sketched")
 
 

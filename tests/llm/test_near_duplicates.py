@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rosterloom.llm import queries
+from rosterloom.llm import near_duplicates, queries
 from rosterloom.llm.linking import link_groups
 from rosterloom.llm.minhash import VALUE_TYPE, HammingIndex, shingle_sets
 from rosterloom.llm.near_duplicates import (
@@ -87,7 +87,7 @@ def test_the_hamming_join_finds_exactly_the_pairs_within_its_distance(spark):
     rows = spark.createDataFrame(list(enumerate(map(bytes, signatures))), ["node", "signature"])
     halves = rows.withColumn("half", F.explode(index.halves()))
     members = halves.withColumn("group", index.half_key(F.col("signature"), F.col("half")))
-    links = link_groups(members, F.lit(0.01), index.connect_near).distinct()
+    links = link_groups(members, F.lit(0.01), index.connect_near).drop("group").distinct()
     assert tuples(links) == [(2 * n + 1, 2 * n) for n in range(400) if n % 10 <= index.max_distance]
 
 
@@ -106,6 +106,27 @@ def test_groups_equal_brute_force_however_they_are_split(spark, sizes):
     assert tuples(groups) == plain_groups(rows, 85)
 
 
+def test_four_times_the_chain_verifies_at_most_five_times_the_sets(spark, monkeypatch):
+    connect, verified = near_duplicates.connect_similar, spark.sparkContext.accumulator(0)
+
+    def counted(percent, batch, *details):
+        verified.add(len(batch))
+        connect(percent, batch, *details)
+
+    def sets_verified(length):
+        # Each revision is linked with the next two only, and one step in the middle is too wide.
+        words, verified.value = invented_words(3 * length + 110, 0), 0
+        starts = [3 * n + 7 * (n >= length // 2) for n in range(length)]
+        docs = documents(spark, [(start, " ".join(words[start : start + 100])) for start in starts])
+        groups = near_duplicate_groups(docs, Similarity(85, 5, 1e-5), TaskSizes(block_sets=128))
+        halves = [(first, length // 2) for first in starts[:: length // 2]]
+        assert tuples(groups.groupBy("component_id").count()) == halves
+        return verified.value
+
+    monkeypatch.setattr(near_duplicates, "connect_similar", counted)
+    assert sets_verified(2_000) <= 5 * sets_verified(500)
+
+
 def test_long_texts_repeated_rows_missing_ids_and_other_columns(spark):
     long = invented_text(300_000, 0)
     kept = [(None, long), (1, long), (1, long), (1, "short"), (4, long[: len(long) // 2])]
