@@ -34,6 +34,11 @@ def probe_keys(text: Column, max_edits: int) -> Column:
     return F.concat(_keys(text, own, max_edits, shifted=True), further.otherwise(F.array()))
 
 
+def least_length(max_edits: int) -> int:
+    """The length from which all of a string's probes have some content."""
+    return _SEGMENT_GROWTH * (max_edits + 1) + max_edits
+
+
 def bigram_parity(text: Column) -> Column:
     """A 64-bit sketch in which each pair of adjacent characters flips one bit."""
 

@@ -4,7 +4,7 @@ Only DataFrame functions are used. One scan reduces each line to a fingerprint a
 Exact repeats follow from an aggregate on the fingerprints. Only lines that share a segment with a
 different line are fetched as text, once each, and put through the join of ``edit_join``. That join
 stops at a line's first earlier neighbour instead of listing pairs. Where very many lines share a
-segment, they are keyed anew by the part in which they differ, or else compared in tiles.
+segment, the part in which they differ is cut into segments again, or else they meet in tiles.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.llm import edit_join
-from rosterloom.operators.skew import HotKeys, as_hash_side, shuffle_partitions, tiles
-from rosterloom.workspace import distill, materialize
+from rosterloom.operators.rows import union_all
+from rosterloom.operators.skew import as_hash_side, shuffle_partitions, tiles
+from rosterloom.workspace import distill, materialize, materialize_measured
 
 MAX_EDITS = 2
 
@@ -36,7 +37,8 @@ def remove_repeated_lines(
 
     Lines end at line feeds and are ordered by ``doc_id`` and position. A line goes if an earlier
     one equals it, or if both have ``min_length`` characters and lie within ``max_edits`` edits.
-    Lines of white space always stay. A null or empty text has no lines and is left as it is.
+    Lines of white space always stay. A null or empty text has no lines and is left as it is. Texts
+    and lines may be of any length, and an empty table gives no rows.
 
     Every row is returned with its other columns; those with the three new names are replaced. Rows
     with the same id and text are one document and get the same result. Different texts under one id
@@ -139,51 +141,73 @@ def _join_neighbours(suspects: DataFrame, max_edits: int, how: str) -> DataFrame
 def _with_templates_rekeyed(entries: DataFrame, max_edits: int) -> DataFrame:
     """Replace the keys of lines that fill in one template, such as "Page 17 of the catalogue".
 
-    What all lines of a key begin and end with does not affect their distances. Near lines have
-    fillings that become equal by deleting up to ``max_edits`` characters from each, so those
-    remainders can serve as keys instead. That pays if there are fewer of them than lines to try.
+    What all lines of a key begin and end with does not affect their distances. So their fillings
+    are partitioned and probed in their turn, for as long as keys stay crowded and fillings shrink.
     """
-    crowded = HotKeys(entries, ["key"], _FEW_LINES)
-    if not crowded.salts:
-        return entries
+    settled, entries = [], entries.withColumn("stripped", F.lit(0))
+    while templates := _templates(entries, max_edits):
+        settled.append(entries.join(templates, "key", "left_anti"))
+        head, tail = F.col("head"), F.col("tail")
+        filled = materialize(
+            entries.join(templates, "key")
+            .repartition(shuffle_partitions(entries.sparkSession), "line")
+            .withColumn("key", F.xxhash64(F.left("line", head), F.right("line", tail)))
+            .withColumns({"indexed": F.lit(True), "stripped": head + tail})
+            .distinct()
+        ).withColumn("rest", F.substring("line", head + 1, F.col("length") - head - tail))
+        settled.append(_by_remainders(filled.where("is_tiny"), max_edits).select(*entries.columns))
+        segmented = _by_segments(filled.where(~F.col("is_tiny")), max_edits)
+        entries = materialize(segmented.select(*entries.columns))
+    return materialize(union_all([*settled, entries])) if settled else entries
+
+
+def _templates(entries: DataFrame, max_edits: int) -> DataFrame | None:
+    """The ``head`` and ``tail`` of each crowded key that is worth dividing, if there is any."""
+    counts = entries.groupBy("key").count().where(F.col("count") > _FEW_LINES)
+    crowded, found = materialize_measured(counts, keys=F.count("*"))
+    if not found["keys"]:
+        return None
 
     def common_start(text: Column) -> Column:
         return edit_join.common_prefix_length(F.min(text), F.max(text))
 
-    common_head = common_start(F.col("line"))
-    common_tail = F.least(common_start(F.reverse("line")), F.min("length") - common_head)
-    head, tail = F.col("head"), F.col("tail")
-    remainders = F.pow(F.col("longest") - head - tail + 1, max_edits) / math.factorial(max_edits)
-    # There are at most as many templates as hot keys, whose number is bounded.
-    templates = materialize(
-        crowded.hot(entries)
-        .groupBy("key")
-        .agg(
-            common_head.alias("head"),
-            common_tail.alias("tail"),
-            F.max("length").alias("longest"),
-            F.count("*").alias("lines"),
-        )
-        .where(remainders < F.col("lines") / 4)
-        .select("key", "head", "tail")
+    head = common_start(F.col("line"))
+    tail = F.least(common_start(F.reverse("line")), F.min("length") - head)
+    common = F.col("head") + F.col("tail")
+    filling = F.col("longest") - common
+    remainders = F.pow(filling + 1, max_edits) / math.factorial(max_edits)
+    pays = F.when(F.col("is_tiny"), remainders < F.col("count") / 4)
+    templates, found = materialize_measured(
+        entries.join(as_hash_side(crowded, found["keys"]), "key")
+        .groupBy("key", "count", "stripped")
+        .agg(head.alias("head"), tail.alias("tail"), F.max("length").alias("longest"))
+        .withColumn("is_tiny", filling < edit_join.least_length(max_edits))
+        .where(pays.otherwise(common > F.col("stripped")))
+        .select("key", "head", "tail", "is_tiny"),
+        keys=F.count("*"),
     )
+    return as_hash_side(templates, found["keys"]) if found["keys"] else None
+
 
-    filled = (
-        entries.join(F.broadcast(templates), "key")
-        .repartition(shuffle_partitions(entries.sparkSession), "line")
-        .withColumn("key", F.xxhash64(F.left("line", head), F.right("line", tail)))
-        .withColumns({"indexed": F.lit(True), "gap": F.lit(1)})
-        .distinct()
-        .withColumn("rest", F.substring("line", head + 1, F.col("length") - head - tail))
+def _by_segments(filled: DataFrame, max_edits: int) -> DataFrame:
+    probes = F.array_distinct(edit_join.probe_keys(F.col("rest"), max_edits))
+    return (
+        filled.withColumn("segments", edit_join.index_keys(F.col("rest"), max_edits))
+        .withColumn("probe", F.explode(probes))
+        .withColumn("indexed", F.array_contains("segments", F.col("probe")))
+        .withColumn("key", F.xxhash64("key", "probe"))
     )
+
+
+def _by_remainders(filled: DataFrame, max_edits: int) -> DataFrame:
+    """Near fillings that are too short for segments become equal by deleting a few characters."""
+    filled = filled.withColumn("gap", F.lit(1))
     for _ in range(max_edits):
         # The gap after the last character deletes nothing.
         gaps = F.explode(F.sequence("gap", F.length("rest") + 1))
         shortened = F.overlay("rest", F.lit(""), "gap", 1)
         filled = filled.withColumn("gap", gaps).withColumn("rest", shortened)
-    rekeyed = filled.withColumn("key", F.xxhash64("key", "rest")).select(*entries.columns)
-    others = entries.join(F.broadcast(templates), "key", "left_anti")
-    return materialize(others.unionByName(rekeyed.distinct()))
+    return filled.withColumn("key", F.xxhash64("key", "rest")).drop("gap").distinct()
 
 
 def _removals(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:

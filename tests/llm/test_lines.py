@@ -104,6 +104,25 @@ def test_a_template_with_very_many_fillings_leaves_no_large_bucket(spark, monkey
     assert max(largest) < 600
 
 
+@pytest.mark.parametrize("filling_length", [32, 200])
+def test_long_fillings_are_cut_into_segments_again(spark, monkeypatch, filling_length):
+    draw, sizes, tiles = random.Random(0), [], lines.tiles
+
+    def watch(entries, *details):
+        sizes.extend(count for _, count in entries.groupBy("key").count().collect())
+        return tiles(entries, *details)
+
+    # Random fillings are far apart, so a line can be near only the one that it was made from.
+    head, count = invented_text(80, 0), 1_000
+    originals = ["".join(draw.choices("0123456789abcdef", k=filling_length)) for _ in range(count)]
+    variants = [edited(filling, draw.randint(1, 5), draw) for filling in originals[:100]]
+    monkeypatch.setattr(lines, "tiles", watch)
+    docs = documents(spark, enumerate(f"{head} {filling}." for filling in originals + variants))
+    near = [(count + n,) for n, one in enumerate(variants) if edit_distance(one, originals[n]) <= 2]
+    assert tuples(lines.remove_repeated_lines(docs).where("text = ''").select("doc_id")) == near
+    assert sum(sizes) < 24 * count and max(sizes) <= 100
+
+
 def test_no_link_between_different_lines_is_lost(spark):
     rows = corpus(7)
     every_line = (line for _, text in rows for line in (text or "").split("\n"))
