@@ -51,7 +51,8 @@ def identify_languages(docs: DataFrame, model: SubwordModel, min_score: float =
 
     A row is rejected unless its score exceeds ``min_score``. A text that is null or has no letter
     is ``und`` with score 0, and so is every text if the model learned no language. Ties go to the
-    first language by name. Only ``text`` is read; columns with the three names are replaced.
+    first language by name. Only ``text`` is read; columns with the three names are replaced. Very
+    long texts count in full, repeated rows agree, and an empty table gives no rows.
     """
     tasks.prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

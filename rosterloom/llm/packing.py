@@ -16,6 +16,7 @@ from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +37,10 @@ def token_pieces(
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut after every ``capacity`` ids.
 
-    Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids``. A null or empty text gives one piece that holds the end id. Each row is cut on its
-    own, so a repeated row repeats its pieces, and a null ``doc_id`` is passed on. Other columns
-    are ignored.
+    Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
+    ``ids``, and a ``text_hash`` that tells different texts under one id apart. A null or empty text
+    gives one piece that holds the end id. Each row is cut on its own, so a repeated row repeats its
+    pieces, and a null ``doc_id`` is passed on. Other columns are ignored.
     """
     definition = tokens.share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -50,9 +51,11 @@ def token_pieces(
         start = piece * capacity
         length = np.minimum(ids.lengths[document] - start, capacity)
         piece_ids = Ragged.of_lengths(ids.values, length).to_binary()
-        return [batch["doc_id"].take(document), piece, start, length, piece_ids]
+        text_hash = np.fromiter(map(xxhash.xxh3_64_intdigest, ids), np.uint64).view(np.int64)
+        doc_id = batch["doc_id"].take(document)
+        return [doc_id, piece, start, length, piece_ids, text_hash[document]]
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
+    schema = "doc_id long, piece int, start long, length long, ids binary, text_hash long"
     return tasks.map_texts(tasks.id_and_text(docs), cut, schema)
 
 
@@ -87,9 +90,9 @@ def place_pieces(pieces: DataFrame, capacity: int, lot_pieces: int = LOT_PIECES)
 def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     """One row for each sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
 
-    ``doc_id`` and ``piece`` must identify a piece's ids, though its row may be repeated.
+    Both tables name a piece as ``token_pieces`` does. Its row may be repeated.
     """
-    key = F.struct("doc_id", "piece").alias("key")
+    key = F.struct("doc_id", "text_hash", "piece").alias("key")
     placed = pieces.select(key, "ids").join(placements.select(key, "sequence_id", "offset"), "key")
     parts = F.array_sort(F.collect_set(F.struct("offset", "key.doc_id", F.hex("ids").alias("hex"))))
     return (

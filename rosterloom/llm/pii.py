@@ -20,7 +20,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Positions count code points and exclude the end. Spans are ordered by kind, as in
     ``pii_parsers.KINDS``, and then by start. Those of one kind never overlap, but those of
     different kinds may. A null or empty text has none. Every row gives one row, whether it is
-    repeated or lacks an id, and other columns are ignored.
+    repeated or lacks an id, so an empty table gives none. Very long texts are searched in full, and
+    other columns are ignored.
     """
 
     def find(batch: pa.RecordBatch) -> tasks.Columns:

@@ -60,7 +60,10 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one, exactly or within two edits."""
+    """Each document without the lines that repeat an earlier one.
+
+    Lines of at least 24 characters count as repeats within two edits, shorter ones only if equal.
+    """
     cleaned = lines.remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_exact", "n_near")
 
@@ -146,9 +149,14 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return contamination.find_leaks(docs, items)
 
 
+def token_pieces(docs: DataFrame, remembered_bytes: int = REMEMBERED_BYTES) -> DataFrame:
+    """The token ids of ``docs``, in pieces that each fit into a sequence."""
+    path = tokenizer_file(TOKENIZER)
+    return packing.token_pieces(docs, path, SEQUENCE_END_ID, SEQUENCE_TOKENS, remembered_bytes)
+
+
 def packed_pieces(docs: DataFrame, remembered_bytes: int = REMEMBERED_BYTES) -> DataFrame:
     """The pieces of ``docs`` with their places, and with a checksum instead of their ids."""
-    path = tokenizer_file(TOKENIZER)
-    pieces = packing.token_pieces(docs, path, SEQUENCE_END_ID, SEQUENCE_TOKENS, remembered_bytes)
+    pieces = token_pieces(docs, remembered_bytes)
     summaries = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(summaries, SEQUENCE_TOKENS)
+    return packing.place_pieces(summaries, SEQUENCE_TOKENS).drop("text_hash")

@@ -81,7 +81,7 @@ def _groups(docs: DataFrame, nearness: Nearness, shard_rows: int) -> DataFrame:
 
 
 def _shards(distinct: DataFrame, nearness: Nearness, shard_rows: int) -> DataFrame:
-    """Each fingerprint in each of its shards: a ``group`` that agrees in the bytes of a ``mask``."""
+    """Each fingerprint in each of its shards, a ``group`` that agrees in the bytes of ``mask``."""
     # With one class of positions fewer than the sure matches, some class holds two of those.
     classes = nearness.min_matches - 1
     pairs = [

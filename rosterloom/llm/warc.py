@@ -45,7 +45,7 @@ def page_heads(payloads: DataFrame, fetched_at: datetime, min_revisit_bytes: int
         .agg(F.min("page").alias("original"))
     )
 
-    revisits = F.coalesce(F.col("page") != F.col("original"), F.lit(False))
+    revisits = F.coalesce(F.col("page.page_id") != F.col("original.page_id"), F.lit(False))
     date = F.lit(fetched_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     http = _header(
         "HTTP/1.1 200 OK",

@@ -25,7 +25,8 @@ def archive_pages(
 
     A null ``html`` is an empty payload, and a null ``url`` becomes ``about:blank``. Control
     characters are removed from addresses. Repeated rows give one record, rows without an id give
-    none, and other columns are ignored. An empty table gives an empty archive.
+    none, and other columns are ignored. Pages of any length are stored whole, no record revisits
+    its own id, and an empty table gives an empty archive.
     """
     payloads = warc.page_payloads(pages)
     _write(warc.page_heads(payloads, fetched_at, min_revisit_bytes), payloads, folder)

@@ -1,5 +1,7 @@
 """Language identification. The three languages here are made up of different letters."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +34,33 @@ def predictions(spark, model, texts):
     return records(language.identify_languages(docs, model).orderBy("doc_id"))
 
 
+def plain_probabilities(model, text):
+    bits, rows = len(model.embeddings).bit_length() - 1, []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        codes = [0, *map(ord, word), 0]
+        subwords = (codes[at : at + n] for n in range(1, 5) for at in range(len(codes) - n + 1))
+        for subword in filter(any, subwords):
+            hashed = 1
+            for code in subword:
+                hashed = ((hashed ^ hashed >> 15) + code) * 0x9E3779B1 % 2**32
+            rows.append(model.embeddings[hashed >> 32 - bits])
+    trust = model.sharpness * len(rows) / (len(rows) + model.half_trust)
+    raised = np.exp(trust * np.mean(rows, axis=0, dtype=float) @ model.weights)
+    return raised / raised.sum()
+
+
+def test_hashing_mean_and_softmax_equal_a_plain_loop(model):
+    texts = ["A", "Ab, cd-ÉTÉ 42 ab", *(invented_text(n, n, "aeiklbdés") for n in (2, 30, 9_000))]
+    expected = [plain_probabilities(model, text) for text in texts]
+    assert np.allclose(model.probabilities(texts), expected, atol=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
+    blank = subword_model.SubwordModel(("aa", "bb"), np.zeros((8, 4)), np.ones((4, 2)))
+    (row,) = predictions(spark, blank, ["any text"])
+    assert (row["lang_pred"], row["score"], row["rejected"]) == ("aa", 0.5, True)
+
+
 def test_only_labelled_texts_with_letters_are_learned(model):
     assert model.labels == tuple(LETTERS)
 

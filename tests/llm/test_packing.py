@@ -97,6 +97,12 @@ def test_sequences_hold_every_piece_once(spark):
     assert tuples(again) == tuples(placements)
 
 
+def test_different_texts_under_one_id_keep_a_piece_that_they_share(spark):
+    texts = ["word " * 5_000 + ending for ending in ("one", "other", "other")]
+    placed = records(queries.packed_pieces(documents(spark, [(1, text) for text in texts])))
+    assert sum(row["length"] for row in placed) == sum(len(plain_ids(t)) + 1 for t in set(texts))
+
+
 def test_an_empty_table_needs_no_sequence(spark):
     assert queries.packed_pieces(documents(spark, [])).isEmpty()
 

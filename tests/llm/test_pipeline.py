@@ -1,5 +1,6 @@
 """The corpus pipeline, on a made-up corpus in which every stage has something to remove."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -33,6 +34,7 @@ def test_each_stage_removes_just_what_it_should(spark, tmp_path):
         *((100 + n, text, "aa") for n, text in enumerate([None, "", "12 34"])),
         (110, line(0), "aa"),
         (111, f"{line(111, 9_000)}\n{line(2)}!", None),
+        (112, f"{line(6)}\n{line(112, 5)}", "aa"),
         (120, f"{line(4)} {line(120, 2)}", "aa"),
         (130, f"{line(130)} {item}", "aa"),
     ]
@@ -46,7 +48,7 @@ def test_each_stage_removes_just_what_it_should(spark, tmp_path):
         before, after = ({row["doc_id"] for row in records(rows)} for rows in (docs, kept))
         removed.append(before - after)
         docs = kept
-    assert removed == [{100, 101, 102}, {110}, {120}, {130}]
+    assert removed == [{100, 101, 102}, {110, 112}, {120}, {130}]
 
     rows = {row["doc_id"]: row for row in records(docs)}
     long = line(111, 9_000)
@@ -56,6 +58,27 @@ def test_each_stage_removes_just_what_it_should(spark, tmp_path):
     assert sum(piece["length"] for piece in pieces) == tokens
 
 
+def test_later_stages_take_null_empty_and_repeated_rows_by_themselves(spark, tmp_path):
+    texts = [(1, None, None), (2, "", "aa"), *[(3, line(3), "aa")] * 2]
+    folder = write_folder(spark, tmp_path, texts, [line(500, 25)])
+    docs = read_table(spark, folder, "documents")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert tuples(stage(spark, docs, folder).select("doc_id", "text", "lang")) == texts
+    lengths = corpus_pipeline.pack_sequences(spark, docs, folder).select("doc_id", "length")
+    assert tuples(lengths) == [(1, 1), (2, 1), (3, len(plain_ids(line(3))) + 1)]
+
+
+def test_written_sequences_hold_the_ids_of_all_kept_documents(spark, tmp_path):
+    texts = [(n, line(n, 200 + 40 * n), "aa") for n in range(10)]
+    folder = write_folder(spark, tmp_path, [*texts, (10, texts[0][1], "aa")], [line(500, 25)])
+    corpus_pipeline.write_sequences(spark, folder, f"{folder}/sequences")
+    read_back = {}
+    for row in records(spark.read.parquet(f"{folder}/sequences")):
+        pieces = np.split(np.frombuffer(row["ids"], "<u4"), row["offsets"][1:])
+        read_back |= {doc_id: ids.tolist() for doc_id, ids in zip(row["doc_ids"], pieces)}
+    assert read_back == {doc_id: [*plain_ids(text), 1] for doc_id, text, _ in texts}
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [line(0)])).isEmpty()
 

@@ -69,11 +69,13 @@ def test_odd_rows_long_texts_and_other_columns(spark):
     long = invented_text(300_000, 1)
     texts = dict(enumerate([*ODD_TEXTS, long, f"{long.upper()} and more"]))
     rows = [*texts.items(), (3, texts[3]), (None, long)]
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["fingerprint", "node"], F.lit("other")))
+    others = dict.fromkeys(["fingerprint", "node"], F.lit("other"))
+    docs = documents(spark, rows).withColumns(others)
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     components = plain_components(prints)
     assert list(components.values()) == [0, 0, 0, 3, 4, 5, 6, 7, 8, 8]
-    found = [(row[0], row[1] % 2**64, *row[2:]) for row in tuples(simhash_groups.simhash_groups(docs))]
+    groups = tuples(simhash_groups.simhash_groups(docs))
+    found = [(doc_id, signed % 2**64, *rest) for doc_id, signed, *rest in groups]
     assert found == [(n, prints[n], components[n], components[n] == n) for n in texts]
     assert simhash_groups.simhash_groups(docs.limit(0)).isEmpty()
 

@@ -67,7 +67,8 @@ def test_the_composition_accepts_each_near_pair_of_a_list_once(lists, lot_paths)
 def test_groups_equal_comparing_all_pairs_however_the_states_are_cut(spark, state_words):
     draw, counts = random.Random(0), Counter()
     for _ in range(600):
-        word = draw.choice(["", "aab", "aabéab"]) + "".join(draw.choices("abé", k=draw.randint(0, 5)))
+        ending = "".join(draw.choices("abé", k=draw.randint(0, 5)))
+        word = draw.choice(["", "aab", "aabéab"]) + ending
         counts[word] = draw.choice([1, 1, 1, 2, 2, 4, 8, 16, 32])
     near = {word: [other for other in counts if are_near(word, other)] for word in counts}
     forms = {}
@@ -79,8 +80,8 @@ def test_groups_equal_comparing_all_pairs_however_the_states_are_cut(spark, stat
         return word if forms[word] is None else root(forms[word])
 
     occurrences = spark.createDataFrame(pa.table({"word": [*counts.elements(), None]}))
-    found = variant_groups(occurrences, VariantRule(min_length=0, min_count=1, ratio=2), state_words)
-    assert tuples(found) == [
+    rule = VariantRule(min_length=0, min_count=1, ratio=2)
+    assert tuples(variant_groups(occurrences, rule, state_words)) == [
         (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
         for word, n in sorted(counts.items())
     ]

@@ -45,6 +45,14 @@ def test_equal_payloads_become_revisits_and_every_page_comes_back(hostile_sessio
     assert tuples(archived.drop("record_crc32")) == expected
 
 
+def test_a_page_at_two_addresses_does_not_revisit_itself(spark, tmp_path):
+    rows = [(1, "http://a.example/"), (1, "http://b.example/"), (2, "http://c.example/")]
+    pages = spark.createDataFrame([(*row, "same " * 30) for row in rows], PAGES)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    archived = queries.warc_archive(spark, str(tmp_path)).select("page_id", "refers_to")
+    assert tuples(archived) == [(1, None), (1, None), (2, 1)]
+
+
 def test_a_record_is_exact_and_its_payload_is_stored_once(hostile_session, tmp_path):
     pages = hostile_session.createDataFrame([(n, "http://a.example/", "hi") for n in (1, 2)], PAGES)
     archive_pages(pages, str(tmp_path), FETCHED_AT)
