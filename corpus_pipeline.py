@@ -1,5 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
+``run`` gives the place of every piece of every kept document in a sequence, and ``write_sequences``
+stores the sequences themselves, with their token ids.
+
 Each stage takes a session, all documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given. Every result is written as Parquet and read
 again, so a lost executor costs at most part of one stage. Stages treat null, empty and repeated
@@ -14,9 +17,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterloom.llm import contamination, language, lines, near_duplicates, queries
+from rosterloom.llm import contamination, language, lines, near_duplicates, packing, queries
 from rosterloom.sources.dataset import read_table
-from rosterloom.workspace import distill
+from rosterloom.workspace import distill, materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +35,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines seen before and update ``n_chars``. A document that this leaves blank goes."""
-    cleaned = lines.remove_repeated_lines(_with_source_row(docs))
-    has_content = (F.col("n_exact") + F.col("n_near") == 0) | F.col("text").rlike(r"\S")
-    return _source_row(cleaned.where(has_content), n_chars=F.length("text").cast("long"))
+    """Remove lines seen before and update ``n_chars``.
+
+    A document goes if this leaves it blank or takes most of its text. It was then largely a copy,
+    and the fragment that remains would be too unlike its original for the next stage to notice.
+    """
+    measured = _with_source_row(docs).withColumn("bytes_before", F.octet_length("text"))
+    is_untouched = F.col("n_exact") + F.col("n_near") == 0
+    text = F.col("text")
+    is_mostly_new = (F.octet_length(text) >= F.col("bytes_before") / 2) & text.rlike(r"\S")
+    kept = lines.remove_repeated_lines(measured).where(is_untouched | is_mostly_new)
+    return _source_row(kept, n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that is linked at 80% similarity."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, near_duplicates.Similarity(max_miss=1e-5))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +75,20 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data folder's documents."""
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """Write each sequence's ``ids``, ``doc_ids`` and ``offsets`` to a new Parquet folder."""
+    with scratch_scope(spark):
+        pieces = materialize(queries.token_pieces(_after_stages(spark, sf_dir, len(STAGES) - 1)))
+        places = packing.place_pieces(pieces.drop("ids"), queries.SEQUENCE_TOKENS)
+        packing.assemble_sequences(pieces, places).write.parquet(path)
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:count]:
         docs = distill(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
