@@ -1,4 +1,4 @@
--- The rows that each trial leaves if its loads run one after another, with the loads that wrote them.
+-- The rows that each trial leaves if its loads run one after another, and which loads wrote them.
 -- uses: digested_rows trial_loads store_tables
 WITH delivered AS (
     SELECT *, 'roster_rows' AS delivery FROM digested_rows WHERE is_built

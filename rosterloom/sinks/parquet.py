@@ -73,7 +73,8 @@ class ParquetStore(Store):
     def tables(self) -> list[Table]:
         """Every table of which the store has a record, with the columns that it has now."""
         names = {path.split("/")[-2] for path in files.matching(self.spark, self.root, "*/states")}
-        states = {name: self._history(name).current() for name in sorted({*names, *self._adoptions})}
+        names |= self._adoptions.keys()
+        states = {name: self._history(name).current() for name in sorted(names)}
         return [Table(name, state.columns) for name, state in states.items() if state.columns]
 
     def columns(self, table: Table) -> dict[str, str]:
@@ -139,7 +140,7 @@ class ParquetStore(Store):
                 return
 
     def publish(self, table: Table, before: State, after: State) -> bool:
-        """Make ``after`` the table's state, unless another writer has moved it on from ``before``."""
+        """Make ``after`` the table's state, unless another writer has replaced ``before``."""
         return self.history(table).publish(before, after)
 
     def recount(self, table: Table, state: State) -> State:

@@ -81,7 +81,8 @@ class _Book:
 
     def all_strings(self) -> Iterator[tuple[int, str]]:
         if self.strings_member:
-            yield from enumerate(map(_text, _elements(self.archive, self.strings_member, "*", "si")))
+            items = _elements(self.archive, self.strings_member, "*", "si")
+            yield from enumerate(map(_text, items))
 
     def hold_strings(self, budget: int) -> Iterator[tuple[int, str | None, str]]:
         """Keep the first shared strings, up to ``budget`` bytes, and give the others."""

@@ -22,18 +22,13 @@ from rosterloom.sources.arrivals import offer_again, watch_folder
 from rosterloom.sources.folders import read_once
 from rosterloom.sources.workbooks import Sheets, fetch_files
 from rosterloom.streaming.running import Schedule
-from rosterloom.workspace import (
-    materialize_measured,
-    scratch_scope,
-    session_settings,
-    side_by_side,
-)
+from rosterloom.workspace import materialize_measured, scratch_scope, side_by_side
 
 _LOAD_PREFIX = "intake-"
 
 # Without it, a stream from a Python source that is to work off what has arrived stops after the
-# first batch, which may be just the repeat of an interrupted one.
-_WORK_OFF_ALL = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
+# first batch, which may be just the repeat of an interrupted one. Spark reads it after the start.
+_WORK_OFF_ALL = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
 
 
 @dataclass(frozen=True)
@@ -80,8 +75,8 @@ class Intake:
         """Start the stream, or resume it from its checkpoint."""
         spark = self.target.store.spark
         writer = watch_folder(spark, self.folder, self._log).writeStream.foreachBatch(self._take_in)
-        with session_settings(spark, _WORK_OFF_ALL):
-            return self.schedule.start("workbooks", writer)
+        spark.conf.set(_WORK_OFF_ALL, True)
+        return self.schedule.start("workbooks", writer)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Try once to get the bytes of the files that the ledger has not settled."""
@@ -121,7 +116,7 @@ class Intake:
             rows=F.sum("data_rows"),
             digest=F.bit_xor(F.when(is_readable, F.xxhash64("location", "content_hash"))),
         )
-        # A load is named after its files, so a repeat skips finished tables only if it has the same.
+        # A load is named after its files, so only a repeat of the same ones skips finished tables.
         load_id = f"{_LOAD_PREFIX}{(found['digest'] or 0) % 2**64:016x}"
         own_load = F.when(is_readable, load_id).otherwise(F.col("earlier_load_id"))
         entries = entries.withColumn("load_id", own_load)

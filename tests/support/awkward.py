@@ -130,7 +130,7 @@ def write_folder(folder, row_count, seed=7):
         {"file_path": name, "modified_at": utc(2025, 12, 31, 15, 59), "file_bytes": data}
         for name, data in contents.items()
     ]
-    file_columns = {name: RAW_ARROW_SCHEMA.field(name).type for name in ("file_path", "modified_at")}
+    file_columns = {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC")}
     for name in ("workbook_files", "delivery_files"):
         write(name, workbooks, file_columns | {"file_bytes": pa.binary()})
     return str(folder)

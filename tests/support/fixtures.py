@@ -74,4 +74,4 @@ def data_dir(request, spark):
 @pytest.fixture(scope="session")
 def with_unpacked(spark, tmp_path_factory):
     """Gives for a data folder one that also holds what its workbooks build, for SQL to read."""
-    return cache(lambda folder: unpacked.write_folder(spark, folder, tmp_path_factory.mktemp("sql")))
+    return cache(lambda given: unpacked.write_folder(spark, given, tmp_path_factory.mktemp("sql")))

@@ -29,7 +29,7 @@ def test_of_writers_that_claim_one_number_exactly_one_gets_it(spark, tmp_path):
         return [n for n in numbers if start.wait() >= 0 and records.claim(n, {"writer": writer})]
 
     with ThreadPoolExecutor(len(writers)) as pool:
-        wins = sorted((n, writer) for writer, won in enumerate(pool.map(race, writers)) for n in won)
+        wins = sorted((n, who) for who, won in enumerate(pool.map(race, writers)) for n in won)
     reader = Records(spark, str(tmp_path))
     assert wins == [(number, reader.read(number)["writer"]) for number in numbers]
     assert reader.latest() == len(numbers) == len(list(tmp_path.iterdir()))

@@ -110,7 +110,7 @@ def test_a_workbook_whose_first_read_fails_is_loaded_later(tmp_path, inbox, targ
     assert main(["ledger", str(tmp_path / "target")]) == 0
 
 
-def test_a_running_stream_tries_again_and_sets_a_file_aside_only_in_the_end(inbox, target, schedule):
+def test_a_running_stream_tries_again_before_it_sets_a_file_aside(inbox, target, schedule):
     (inbox / "away.xlsx").touch()
     impatient, running = Retries(timedelta(0), timedelta(0)), replace(schedule, every="1 second")
     stream = OutageIntake(str(inbox), target, running, retries=impatient).start()

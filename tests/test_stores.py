@@ -175,7 +175,7 @@ def test_a_batch_of_ten_keys_opens_at_most_ten_files(spark, tmp_path, monkeypatc
 
 
 def test_within_a_file_a_lookup_reads_one_page_or_none(spark, parquet_store):
-    digests = spark.range(0, 100_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    digests = spark.range(0, 100_000, 1, 1).selectExpr("sha2(string(id), 256) AS id")
     parquet_store.upsert(PAGES, with_audit_times(digests, MONDAY))
     held = parquet_store.lookup(PAGES, frame(spark, "id", [digests.first()]))
     absent = parquet_store.lookup(PAGES, frame(spark, "id", [("8" * 64,)]))
