@@ -15,7 +15,8 @@ from rosterloom.plans.load import load_rows, readable_rows
 from rosterloom.plans.staging import roster_entries
 from rosterloom.plans.tables import build_tables
 from rosterloom.quality.checksums import row_digest
-from rosterloom.schema import AUDIT_COLUMNS, MEMBERSHIPS, TABLES
+from rosterloom.schema import AUDIT_COLUMNS, MEMBERSHIPS, PARENT_TABLES, TABLES
+from rosterloom.sinks import compaction
 from rosterloom.sinks.compaction import PieceSizes
 from rosterloom.sinks.journal import require_success
 from rosterloom.sinks.parquet import ParquetStore
@@ -31,8 +32,8 @@ _SHIFT_HOURS = 8
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row's digest after three small loads and a compaction in two sittings.
 
-    Each eight-hour shift of the day's workbooks is one load. The first sitting has time for one
-    piece of each table, which leaves the memberships unfinished; the second knows only the store.
+    Each eight-hour shift of the day's workbooks is one load. The first sitting ends after one piece
+    of the memberships. The second knows nothing but the store's folder, and does the rest.
     """
     target, workbooks = trial_target(spark, data_dir), read_table(spark, data_dir, "delivery_files")
     for shift in range(24 // _SHIFT_HOURS):
@@ -40,12 +41,15 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = readable_rows(on_every_core(delivered.select("file_path", "file_bytes")), target)
         require_success(load_rows(raw, target, run_time=TRIAL_RUN_TIME + timedelta(days=shift)))
 
+    compaction.compact_store(target.store, PARENT_TABLES)
     # However few memberships there are, they are to make at least two pieces.
     half = max(target.store.summary(MEMBERSHIPS).stored_rows // 2, 1)
-    for piece_budget in (1, None):
-        store = ParquetStore(spark, target.store.root, rows_per_bucket=min(half, ROWS_PER_BUCKET))
-        sizes = PieceSizes(min(store.parts(MEMBERSHIPS).slots_for(half), PieceSizes.buckets))
-        upkeep.compact(store, sizes, piece_budget)
+    fine = ParquetStore(spark, target.store.root, rows_per_bucket=min(half, ROWS_PER_BUCKET))
+    sizes = PieceSizes(min(fine.parts(MEMBERSHIPS).slots_for(half), PieceSizes.buckets))
+    compaction.compact_table(fine, MEMBERSHIPS, sizes, piece_budget=1)
+
+    store = ParquetStore(spark, target.store.root)
+    upkeep.compact(store)
     digested = {t: store.read(t).withColumn("row_digest", row_digest(t)) for t in TABLES}
     return key_listing(digested, "row_digest", *AUDIT_COLUMNS)
 

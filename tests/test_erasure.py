@@ -1,4 +1,4 @@
-"""Erasing people from a store's tables, its earlier states and its files."""
+"""Erasing people from a store's tables, its earlier states and its files. All names are made up."""
 
 import pyarrow.parquet as pq
 import pytest
