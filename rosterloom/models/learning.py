@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,5 +61,8 @@ def learn_chance(training: DataFrame, rows: DataFrame) -> DataFrame:
         featuresCol="vector", regParam=0.3 / examples, standardization=False, tol=1e-4
     )
     model = regression.fit(training.select(vector.alias("vector"), F.col("label").cast("double")))
-    scored = model.transform(rows.withColumn("vector", vector))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("prediction"))
+    # The model's own transform would ship its training summary and with it the session, which
+    # Spark 4.1 cannot serialize once any job of that session has observed metrics.
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[place] * weight for place, weight in enumerate(weights))
+    return rows.withColumn("prediction", 1 / (1 + F.exp(-sum(terms, model.intercept))))

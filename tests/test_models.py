@@ -13,6 +13,7 @@ from rosterloom.models import forecast, learning, queries, segments, suggestions
 from rosterloom.models.text_labels import specialty_from_biography, topic_from_event_name
 from rosterloom.plans.delivery import read_teaching
 from rosterloom.plans.tables import event_table, membership_table
+from rosterloom.workspace import materialize_measured
 from tests.support.compare import records, run_sql, stated, tuples
 from tests.support.rosters import JANE, frame, raw_frame
 
@@ -153,6 +154,13 @@ def test_an_unlabelled_row_learns_from_the_only_labelled_one(spark):
     assert predicted == {n: "a" if n else None for n in range(20)}
 
 
+def test_chances_are_scored_in_a_session_that_has_observed_metrics(spark):
+    examples = spark.range(40).selectExpr("array(double(id)) AS features", "id >= 20 AS label")
+    rows, _ = materialize_measured(examples, rows=F.count("*"))
+    chances = [chance for *_, chance in tuples(learning.learn_chance(rows, rows))]
+    assert chances == sorted(chances) and chances[19] < 0.5 < chances[20]
+
+
 def test_terms_come_from_the_whole_of_a_long_text(spark):
     texts = frame(spark, "text", [("and " * 10_000 + "lungs",), ("and and lungs",)])
     assert texts.select(F.sort_array(term_votes.terms_of("text"))).distinct().count() == 1
