@@ -56,7 +56,8 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked at a Jaccard similarity of 85%."""
     similarity = near_duplicates.Similarity(percent=85, max_miss=1e-5)
     docs = read_table(spark, data_dir, "documents")
-    return near_duplicates.near_duplicate_groups(docs, similarity)
+    always_distributed = near_duplicates.TaskSizes(links=0)
+    return near_duplicates.near_duplicate_groups(docs, similarity, always_distributed)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
