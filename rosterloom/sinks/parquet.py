@@ -181,6 +181,10 @@ class ParquetStore(Store):
             if oldest <= state.oldest or self.publish(table, state, replace(state, oldest=oldest)):
                 return self.parts(table).remove(self.unused_folders(table, state.number))
 
+    def _gains_columns(self, table: Table) -> bool:
+        recorded = self.history(table).current().columns
+        return bool(recorded and table.columns.keys() - recorded.keys())
+
     def _merge(self, table: Table, batch: Batch) -> Written:
         for before in self.history(table).attempts():
             after, written = self._prepare(table, before, batch)

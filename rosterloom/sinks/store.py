@@ -138,10 +138,14 @@ class Store(ABC):
             row_count = require_valid(rows, table)
             if wait:
                 wait()
-            if not row_count:
+            if not row_count and not self._gains_columns(table):
                 return Written()
             return self._merge(table, Batch(rows, row_count, known_keys, load_id))
 
+    def _gains_columns(self, table: Table) -> bool:
+        """Whether a write adds columns to the stored table, which even an empty batch does."""
+        return False
+
     @abstractmethod
     def _merge(self, table: Table, batch: Batch) -> Written:
         """Store a checked batch in a single step."""

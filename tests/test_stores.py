@@ -253,6 +253,13 @@ def test_a_table_gains_a_column_but_never_changes_its_type(spark, parquet_store,
     assert store.read(PAGES).columns == list(PAGES.columns)
 
 
+def test_even_an_empty_batch_adds_its_column(spark, parquet_store):
+    parquet_store.upsert(PAGES, pages(spark, MONDAY, ("a", "1")))
+    nothing = pages(spark, TUESDAY, ("b", "2")).limit(0).withColumn("visits", F.lit(7))
+    parquet_store.upsert(PAGES.with_columns(visits="int"), nothing)
+    assert tuples(parquet_store.read(PAGES)) == [("a", "1", MONDAY, MONDAY, None)]
+
+
 def test_a_summary_counts_rows_and_finds_the_latest_update(spark, store):
     assert store.summary(PAGES) == (0, None)
     store.upsert(PAGES, pages(spark, MONDAY, ("a", "1"), ("b", "2")))
