@@ -15,6 +15,9 @@ import numpy as np
 
 _LLOYD_ITERATIONS = 10
 
+# Keeps ratios of distances finite for a query that lies on a centroid.
+_LEAST_DISTANCE = 1e-9
+
 
 @dataclass(frozen=True)
 class KMeansTree:
@@ -50,16 +53,23 @@ class KMeansTree:
                 pending += [(child, rows[nodes[rows] == child]) for child in np.unique(nodes[rows])]
         return nodes
 
-    def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves. Each descent starts at the nearest branch that earlier ones passed by."""
-        queue = [(0.0, 0)]
+    def best_bins_first(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves. Each descent starts at the nearest branch that earlier ones passed by.
+
+        With a leaf comes its remoteness: the distance to that branch, as a multiple of the distance
+        to the nearest earlier leaf. It is zero for the first.
+        """
+        queue, nearest = [(1.0, 0)], np.inf
         while queue:
-            _, node = heapq.heappop(queue)
+            distance, node = heapq.heappop(queue)
+            remoteness = distance / nearest
             while below := self.children[node]:
-                (_, node), *passed_by = sorted(zip((-self._nearness(query, below)).tolist(), below))
+                distances = 1 + _LEAST_DISTANCE - self._nearness(query, below)
+                (distance, node), *passed_by = sorted(zip(distances.tolist(), below))
                 for branch in passed_by:
                     heapq.heappush(queue, branch)
-            yield node
+            nearest = min(nearest, distance)
+            yield node, remoteness
 
     def _nearness(self, vectors: np.ndarray, nodes: range) -> np.ndarray:
         return vectors @ self.centroids[nodes.start : nodes.stop].T

@@ -1,15 +1,15 @@
 """Approximate nearest neighbours by cosine, at a recall that is measured rather than hoped for.
 
 A k-means tree is fitted on a bounded sample and broadcast, and every vector is assigned to a leaf.
-A bounded number of queries is answered exactly, which shows how many leaves a query must visit.
-All queries then meet the vectors of their leaves in a shuffle, in tiles of bounded size.
+A bounded number of queries is answered exactly, which shows how far a search must reach. Each query
+then stops by its own distances, and meets the vectors of its leaves in tiles of bounded size.
 
 Vectors of different lengths have no cosine, so each length has a tree of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,9 @@ _MATCHES = "query_id long, vec_id long, leaf long, score double"
 _BLOCK_PAIRS = 1 << 16
 _TILE_ROWS = 4_096
 
+# Calibration tries these weights of remoteness. With 0, all queries visit equally many leaves.
+_POWERS = (0, 1, 2, 4, 8)
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -57,11 +60,35 @@ class Trees:
         tree = self.by_length.get(length)
         return (tree.leaves_of(vectors) if tree else np.zeros(len(vectors), int)) + (length << 32)
 
-    def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves of the query's own tree, the most promising first."""
+    def best_bins_first(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves of the query's own tree with their remoteness, the most promising first."""
         tree = self.by_length.get(len(query))
-        leaves = tree.best_bins_first(query) if tree else [0]
-        return (leaf + (len(query) << 32) for leaf in leaves)
+        walk = tree.best_bins_first(query / np.linalg.norm(query)) if tree else [(0, 0.0)]
+        return ((leaf + (len(query) << 32), remoteness) for leaf, remoteness in walk)
+
+
+@dataclass(frozen=True)
+class _Reach:
+    """A search ends where a leaf's turn, times its remoteness to the ``power``, passes ``limit``.
+
+    So a query inside a tight cluster stops at once, while one between clusters goes on.
+    """
+
+    power: int
+    limit: float
+
+    def leaves(
+        self, walk: Iterable[tuple[int, float]], leaf_rows: Mapping[int, int], least: int
+    ) -> list[int]:
+        """The leaves to visit. A search goes on in any case until they hold ``least`` rows."""
+        leaves, seen, is_far = [], 0, False
+        for turn, (leaf, remoteness) in enumerate(walk, 1):
+            is_far = is_far or turn * remoteness**self.power > self.limit
+            if is_far and seen >= least:
+                break
+            leaves.append(leaf)
+            seen += leaf_rows.get(leaf, 0)
+        return leaves
 
 
 @dataclass(frozen=True)
@@ -110,9 +137,11 @@ def nearest_neighbours(
     winners = top_rows(index.rows, ["leaf", "embedding"], ["vec_id"], k + 1)
     candidates = materialize(winners.drop("position"))
 
-    trial = _sample(queries, queries.count(), tuning.calibration_queries)
-    visits = _calibrated_visits(index.trees.value, candidates, trial, k, tuning.target_recall)
-    probes = _probes(index.trees, candidates, queries, visits, k + 1)
+    leaf_rows = dict(candidates.groupBy("leaf").count().collect())
+    trial = _by_length(_sample(queries, queries.count(), tuning.calibration_queries))
+    truth = _exact_matches(candidates, trial, k)
+    reach = _calibrated_reach(index.trees.value, leaf_rows, trial, truth, tuning.target_recall)
+    probes = _probes(index.trees, leaf_rows, queries, reach, k + 1)
 
     def match(queried: pa.Table, stored: pa.Table) -> pa.Table:
         return _best_matches(queried, stored, k)
@@ -141,51 +170,70 @@ def _sample(rows: DataFrame, count: int, most: int) -> pa.Table:
     return rows.where(draw < 2 * most).orderBy(draw, "vec_id").limit(most).toArrow()
 
 
-def _calibrated_visits(
-    trees: Trees, candidates: DataFrame, trial: pa.Table, k: int, target_recall: float
-) -> int:
-    """Widen the search a leaf at a time until it finds enough of the trial's true neighbours."""
-    trials = _by_length(trial)
+def _exact_matches(candidates: DataFrame, trial: Mapping[int, pa.Table], k: int) -> pa.Table:
+    """The true neighbours of a bounded number of queries, which are given by their length."""
 
     def scan(batches: tasks.Batches) -> Iterator[tasks.Columns]:
         for length, stored in (item for batch in batches for item in _by_length(batch).items()):
-            if length in trials:
-                best = _best_matches(trials[length], pa.table(stored), k)
+            if length in trial:
+                best = _best_matches(trial[length], pa.table(stored), k)
                 yield from (part.columns for part in best.to_batches())
 
-    truth = _best(tasks.map_partitions(candidates, scan, _MATCHES), k).toArrow()
-    query_ids, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-    needed = np.zeros(len(leaves), np.int64)
-    for rows in trials.values():
-        for query_id, query in zip(rows["vec_id"].to_pylist(), _matrix(rows)):
-            turns = {leaf: turn for turn, leaf in enumerate(trees.best_bins_first(query), 1)}
-            needed[query_ids == query_id] = [turns[leaf] for leaf in leaves[query_ids == query_id]]
-    visits = 1
-    while (needed <= visits).sum() < target_recall * len(needed):
-        visits += 1
-    return visits
+    return _best(tasks.map_partitions(candidates, scan, _MATCHES), k).toArrow()
+
+
+def _calibrated_reach(
+    trees: Trees,
+    leaf_rows: Mapping[int, int],
+    trial: Mapping[int, pa.Table],
+    truth: pa.Table,
+    target_recall: float,
+) -> _Reach:
+    """Widen each power's search until it finds enough of the truth, and take the cheapest."""
+    if not truth.num_rows:
+        return _Reach(0, np.inf)
+    query_ids, true_leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
+
+    def walks() -> Iterator[tuple[int, tuple[int, ...], np.ndarray]]:
+        """Each query's leaves, and for each power the least limit that reaches each of them."""
+        for rows in trial.values():
+            for query_id, query in zip(rows["vec_id"].to_pylist(), _matrix(rows)):
+                leaves, remoteness = zip(*trees.best_bins_first(query))
+                efforts = np.arange(1, len(leaves) + 1) * np.power.outer(remoteness, _POWERS).T
+                yield query_id, leaves, np.maximum.accumulate(efforts, axis=1)
+
+    needed = [
+        efforts[:, leaves.index(leaf)].copy()
+        for query_id, leaves, efforts in walks()
+        for leaf in true_leaves[query_ids == query_id].tolist()
+    ]
+    limits = np.quantile(needed, target_recall, axis=0, method="inverted_cdf") * (1 + 1e-9)
+    rows_scored = sum(
+        (efforts <= limits[:, None]) @ np.array([leaf_rows.get(leaf, 0) for leaf in leaves])
+        for _, leaves, efforts in walks()
+    )
+    cheapest = rows_scored.argmin()
+    return _Reach(_POWERS[cheapest], float(limits[cheapest]))
 
 
 def _probes(
-    trees: Broadcast[Trees], candidates: DataFrame, queries: DataFrame, visits: int, least: int
+    trees: Broadcast[Trees],
+    leaf_rows: Mapping[int, int],
+    queries: DataFrame,
+    reach: _Reach,
+    least: int,
 ) -> DataFrame:
-    """Each query with each ``leaf`` that it visits. It goes on until those hold ``least`` rows."""
-    leaf_rows = dict(candidates.groupBy("leaf").count().collect())
+    """Each query with each ``leaf`` that it visits."""
 
     def visited(query: np.ndarray) -> list[int]:
-        leaves, seen = [], 0
-        for leaf in trees.value.best_bins_first(query):
-            if len(leaves) >= visits and seen >= least:
-                break
-            leaves.append(leaf)
-            seen += leaf_rows.get(leaf, 0)
-        return leaves
+        return reach.leaves(trees.value.best_bins_first(query), leaf_rows, least)
 
     def route(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        step = max(_BLOCK_PAIRS // visits, 1)
         for rows in (rows for batch in batches for rows in _by_length(batch).values()):
-            for block in (rows.slice(start, step) for start in range(0, len(rows), step)):
-                yield [*block.columns, [visited(query) for query in _matrix(block)]]
+            start = 0
+            for lot in tasks.in_lots(map(visited, _matrix(rows)), lambda leaves: 8 * len(leaves)):
+                yield [*rows.slice(start, len(lot)).columns, lot]
+                start += len(lot)
 
     routes = tasks.map_partitions(queries, route, f"{queries.schema.toDDL()}, leaf array<long>")
     return materialize(routes).withColumn("leaf", F.explode("leaf"))

@@ -33,13 +33,27 @@ def recall(found, vectors):
     return np.mean(hits)
 
 
+@pytest.fixture
+def scored(monkeypatch):
+    """For each search of the test, how many pairs of a query and a vector it has scored."""
+
+    def counted(probes, candidates, *details):
+        counts.append(probes.join(candidates, "leaf").count())
+        return tiles(probes, candidates, *details)
+
+    counts, tiles = [], neighbours.tiles
+    monkeypatch.setattr(neighbours, "tiles", counted)
+    return counts
+
+
 def test_traversal_starts_at_a_vectors_own_leaf_and_reaches_every_leaf():
     sample = unit(np.random.default_rng(0).normal(size=(500, 8)))
     tree = KMeansTree.fit(np.vstack([sample, [sample[0]] * 300]), branching=4, leaf_size=10, seed=0)
     leaves = tree.leaves_of(sample)
     for vector, leaf in zip(sample[:50], leaves):
-        order = list(tree.best_bins_first(vector))
+        order, remoteness = zip(*tree.best_bins_first(vector))
         assert order[0] == leaf and sorted(order) == sorted(set(leaves))
+        assert remoteness[0] == 0 and all(0 < ratio < np.inf for ratio in remoteness[1:])
 
 
 @pytest.mark.parametrize(("target", "highest"), [(0.5, 0.8), (0.96, 1)])
@@ -51,17 +65,12 @@ def test_recall_follows_the_target(spark, target, highest):
     assert target - 0.04 <= recall(found, vectors) <= highest
 
 
-def test_each_length_is_searched_among_its_own_and_few_vectors_are_scored(spark, monkeypatch):
+def test_each_length_is_searched_among_its_own_and_few_vectors_are_scored(spark, scored):
     def clustered(count, length):
         centres = draw.normal(size=(count // 30, length))
         return np.repeat(centres, 30, axis=0) + 0.25 * draw.normal(size=(count, length))
 
-    def counted(probes, candidates, *details):
-        scored.append(probes.join(candidates, "leaf").count())
-        return tiles(probes, candidates, *details)
-
-    draw, scored, tiles = np.random.default_rng(2), [], neighbours.tiles
-    monkeypatch.setattr(neighbours, "tiles", counted)
+    draw = np.random.default_rng(2)
     long, short = clustered(3_000, 16), clustered(1_500, 12)
     rows = [*enumerate(long.tolist() + short.tolist()), (9_000, [1.0]), (9_001, [2.0])]
     many_leaves = Tuning(sample_rows=2_000, leaf_rows=40)
@@ -78,6 +87,20 @@ def test_each_length_is_searched_among_its_own_and_few_vectors_are_scored(spark,
     assert scored[0] < 0.15 * (len(long) ** 2 + len(short) ** 2) / 20
 
 
+def test_queries_in_tight_clusters_stop_before_those_in_loose_ones(spark, scored, monkeypatch):
+    draw = np.random.default_rng(3)
+    centres = np.repeat(draw.normal(size=(60, 32)), 100, axis=0)
+    spreads = np.repeat(draw.choice([0.2, 1.2], 60, p=[0.7, 0.3]), 100)
+    vectors = centres + spreads[:, None] * draw.normal(size=centres.shape)
+    rows, tuning = list(enumerate(vectors.tolist())), Tuning(calibration_queries=200, leaf_rows=100)
+
+    assert recall(records(search(spark, rows, "vec_id % 10 = 0", 5, tuning)), vectors) >= 0.92
+    monkeypatch.setattr(neighbours, "_POWERS", (0,))
+    search(spark, rows, "vec_id % 10 = 0", 5, tuning)
+    by_distance, by_count = scored
+    assert by_distance < 0.6 * by_count
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0]]
     rows = [*enumerate(unusable, 100), (None, [1.0, 0.0]), (50, [3e200, 4e200]), (2, [1.0, 0.0])]
