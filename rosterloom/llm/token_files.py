@@ -12,14 +12,14 @@ from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterloom import files
 from rosterloom.llm import seekable, tasks, tokens
 from rosterloom.llm.arrays import Ragged, ranges, run_offsets
-from rosterloom.operators.skew import shuffle_partitions
+from rosterloom.operators.skew import as_hash_side, shuffle_partitions
+from rosterloom.workspace import materialize_measured
 
 _MANIFEST = "file string, rank long, first_doc_id long, last_doc_id long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -82,50 +82,76 @@ def read_token_files(
 
     Gives ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``. Only
     frames that hold a wanted document are fetched. Unknown, null and repeated requests add nothing.
-    Like Spark's own file index, the manifest with its one row per file is held in memory.
     """
-    listed = spark.read.schema(_MANIFEST).parquet(files.literal(f"{folder}/manifest"))
-    corpus = _Corpus(files.qualified(spark, folder), listed.toArrow().sort_by("rank"))
+    manifest = spark.read.schema(_MANIFEST).parquet(files.literal(f"{folder}/manifest"))
+    folder = files.qualified(spark, folder)
+    listed, found = materialize_measured(_with_starts(manifest), files=F.count("*"))
+
+    def read_whole(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            yield from _read(folder, file["file"], file["start"])
+
+    def read_requested(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+        for batch in batches:
+            for low, high in pairwise(tasks.group_offsets(batch, ["start"]).tolist()):
+                name, start = (batch[column][low].as_py() for column in ("file", "start"))
+                yield from _read(folder, name, start, batch["doc_id"][low:high].to_numpy())
+
     if wanted is None:
-        numbers = spark.range(0, len(corpus.names), 1, max(len(corpus.names), 1))
-        return tasks.map_partitions(numbers, corpus.read_files, _DOCUMENTS)
-    requests = wanted.select(F.col("doc_id").cast("long")).dropna().distinct().orderBy("doc_id")
-    return tasks.map_partitions(requests, corpus.read_requested, _DOCUMENTS)
-
-
-class _Corpus:
-    """What a reading task must know about the files of a folder."""
-
-    def __init__(self, folder: str, manifest: pa.Table) -> None:
-        self.folder, self.names = folder, manifest["file"].to_pylist()
-        self.first_ids, self.last_ids, sizes = (
-            manifest[name].to_numpy() for name in ("first_doc_id", "last_doc_id", "n_tokens")
-        )
-        self.starts = np.cumsum(sizes) - sizes
-
-    def read_files(self, numbers: tasks.Batches) -> Iterator[tasks.Columns]:
-        for batch in numbers:
-            for number in batch["id"].to_pylist():
-                yield from self._read(number)
-
-    def read_requested(self, requests: tasks.Batches) -> Iterator[tasks.Columns]:
-        for batch in requests:
-            doc_ids = batch["doc_id"].to_numpy()
-            low = doc_ids.searchsorted(self.first_ids)
-            high = doc_ids.searchsorted(self.last_ids, "right")
-            for number in np.flatnonzero(low < high):
-                yield from self._read(number, doc_ids[low[number] : high[number]])
-
-    def _read(self, number: int, doc_ids: np.ndarray | None = None) -> Iterator[tasks.Columns]:
-        with tasks.open_file(self.folder, self.names[number]) as stream:
-            reader = seekable.Reader(stream)
-            positions = np.arange(len(reader.doc_ids))
-            if doc_ids is not None:
-                low = reader.doc_ids.searchsorted(doc_ids)
-                positions = ranges(low, reader.doc_ids.searchsorted(doc_ids, "right") - low)
-            lengths = np.diff(reader.token_offsets)[positions]
-            for start, end in pairwise(run_offsets(np.cumsum(lengths) // tasks.SLICE_BYTES)):
-                part, part_lengths = positions[start:end], lengths[start:end]
-                ids = Ragged.of_lengths(np.concatenate([*reader.documents(part)]), part_lengths)
-                starts = self.starts[number] + reader.token_offsets[part]
-                yield [reader.doc_ids[part], starts, part_lengths, ids.to_binary()]
+        one_each = listed.repartitionByRange(max(found["files"], 1), "start")
+        return tasks.map_partitions(one_each, read_whole, _DOCUMENTS)
+    requests = _with_files(wanted, listed, found["files"])
+    by_file = requests.repartition(shuffle_partitions(spark), "start")
+    return tasks.map_partitions(
+        by_file.sortWithinPartitions("start", "doc_id"), read_requested, _DOCUMENTS
+    )
+
+
+def _with_starts(manifest: DataFrame) -> DataFrame:
+    """Add each file's ``start``. Only one total for each writing task passes a common window."""
+    # The upper bits of a monotonically increasing id number the partition.
+    listed = manifest.withColumn("task", F.shiftright("rank", 33))
+    totals = listed.groupBy("task").agg(F.sum("n_tokens").alias("total"))
+    before = F.sum("total").over(Window.orderBy("task")) - F.col("total")
+    within = F.sum("n_tokens").over(Window.partitionBy("task").orderBy("rank")) - F.col("n_tokens")
+    return listed.join(totals.withColumn("before", before), "task").select(
+        "file", "first_doc_id", "last_doc_id", (F.col("before") + within).alias("start")
+    )
+
+
+def _with_files(wanted: DataFrame, listed: DataFrame, file_count: int) -> DataFrame:
+    """Each wanted ``doc_id`` with the ``file`` and ``start`` of each file whose range holds it.
+
+    The range join is an equi-join on the leading bits that a file's first and last id share. Ranges
+    do not overlap, so these bits tell files apart, and they come in at most 64 lengths.
+    """
+    mask = F.expr("shiftleft(-2L, length(bin(first_doc_id ^ last_doc_id)) - 1)")
+    keyed = listed.withColumns({"mask": mask, "bits": F.col("first_doc_id").bitwiseAND(mask)})
+    masks = [F.lit(row["mask"]) for row in keyed.select("mask").distinct().collect()]
+    return (
+        wanted.select(F.col("doc_id").cast("long"))
+        .distinct()
+        .withColumn("mask", F.explode(F.array(*masks).cast("array<long>")))
+        .withColumn("bits", F.col("doc_id").bitwiseAND(F.col("mask")))
+        .join(as_hash_side(keyed, file_count), ["mask", "bits"])
+        .where(F.col("doc_id").between(F.col("first_doc_id"), F.col("last_doc_id")))
+        .select("file", "start", "doc_id")
+    )
+
+
+def _read(
+    folder: str, name: str, start: int, doc_ids: np.ndarray | None = None
+) -> Iterator[tasks.Columns]:
+    """All documents of the file that begins at ``start``, or those with the ascending ids."""
+    with tasks.open_file(folder, name) as stream:
+        reader = seekable.Reader(stream)
+        positions = np.arange(len(reader.doc_ids))
+        if doc_ids is not None:
+            first = reader.doc_ids.searchsorted(doc_ids)
+            positions = ranges(first, reader.doc_ids.searchsorted(doc_ids, "right") - first)
+        lengths = np.diff(reader.token_offsets)[positions]
+        for low, high in pairwise(run_offsets(np.cumsum(lengths) // tasks.SLICE_BYTES)):
+            part, part_lengths = positions[low:high], lengths[low:high]
+            ids = Ragged.of_lengths(np.concatenate([*reader.documents(part)]), part_lengths)
+            starts = start + reader.token_offsets[part]
+            yield [reader.doc_ids[part], starts, part_lengths, ids.to_binary()]

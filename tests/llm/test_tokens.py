@@ -123,10 +123,25 @@ def test_a_corpus_survives_the_round_trip_and_serves_requests(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("file_tokens", [1, 60, 10_000])
+def test_requests_find_their_files_across_all_ids(hostile_session, tmp_path, file_tokens):
+    spark, path = hostile_session, tokens.tokenizer_file(WORD_TOKENIZER)
+    doc_ids = [-(2**63), 2**63 - 1, *range(-3, 4), *((-3) ** power for power in range(2, 39, 3))]
+    rows = [(doc_id, invented_text(5, n)) for n, doc_id in enumerate(doc_ids + [2] * 12)]
+    write_token_files(documents(spark, rows), str(tmp_path), path, 2, file_tokens=file_tokens)
+
+    asked = [*doc_ids[:2], *doc_ids[3::2], 5, -(2**40)]
+    wanted = spark.createDataFrame([(doc_id,) for doc_id in asked], "doc_id long")
+    expected = [row for row in expected_documents(rows) if row[0] in asked]
+    assert sum(row[0] == 2 for row in expected) == 13
+    assert tuples(read_token_files(spark, str(tmp_path), wanted)) == expected
+
+
 def test_an_empty_corpus_has_no_documents(spark, tmp_path):
     path = tokens.tokenizer_file(WORD_TOKENIZER)
     write_token_files(documents(spark, []), str(tmp_path), path, end_id=2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
+    assert read_token_files(spark, str(tmp_path), documents(spark, [(1, None)])).isEmpty()
 
 
 def test_the_query_describes_every_document(spark, medium_dir):
