@@ -2,13 +2,14 @@
 
 Spark counts the term statistics of all items. The items are then indexed in shards of bounded size,
 and each shard is broadcast and queried with every passage of every document, without a shuffle of
-the corpus. ``item_index`` holds the retrieval and the verification.
+the corpus. ``item_index`` holds the retrieval and the verification. Where there are many shards,
+``shard_routing`` first spares each one the documents that cannot leak any of its items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from rosterloom.llm import tasks
 from rosterloom.llm.arrays import Ragged
 from rosterloom.llm.item_index import TERM_WORDS, ItemIndex, OverlapRule, Statistics
+from rosterloom.llm.shard_routing import route_documents, stored_by_shard
 from rosterloom.llm.words import plain_words, word_runs
 from rosterloom.operators.skew import as_hash_side
 from rosterloom.workspace import materialize
@@ -24,6 +26,9 @@ from rosterloom.workspace import materialize
 # The index of this many words takes up to about 100 MB in each Python worker.
 SHARD_WORDS = 600_000
 
+# Routing reads the corpus twice, so up to this many shards might as well read it themselves.
+_UNROUTED_SHARDS = 2
+
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 _LEAKS = "doc_id long, item_id long, " + ", ".join(f"{name} double" for name in _MEASURES)
 
@@ -50,7 +55,9 @@ def find_leaks(
     table is empty there are no leaks.
     """
     items = materialize(_hashed(items, rule))
-    n_items, n_words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
+    size = F.size("words")
+    anchor_widths = F.collect_set(F.least(size, F.lit(rule.phrase_words)))
+    n_items, n_words, widths = items.agg(F.count("*"), F.sum(size), anchor_widths).first()
     if not n_items:
         return docs.sparkSession.createDataFrame([], _LEAKS)
 
@@ -60,15 +67,20 @@ def find_leaks(
         items.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards"))
+        .select("term", "holders", F.explode("shards").alias("shard"))
     )
+    items, statistics = items.drop("terms"), partial(_statistics, n_items, n_words)
+    routed = None
+    if shards > _UNROUTED_SHARDS:
+        items, terms = stored_by_shard(items), stored_by_shard(terms)
+        routed = route_documents(docs, _anchors(items, terms, statistics, rule), widths)
+
     leaks = []
-    for shard in range(shards):
-        own = items.where(F.col("shard") == shard).drop("terms").toArrow().combine_chunks()
-        if own.num_rows:
-            counted = terms.where(F.array_contains("shards", shard)).drop("shards").toArrow()
-            columns = (column.to_numpy() for column in counted.sort_by("term").columns)
-            statistics = Statistics(n_items, n_words / n_items, *columns)
-            leaks.append(_query_shard(docs, own.to_batches()[0], statistics, rule))
+    for is_own in (F.col("shard") == shard for shard in range(shards)):
+        if own := items.where(is_own).toArrow():
+            index = _index(own, statistics(terms.where(is_own).toArrow()), rule)
+            searched = docs if routed is None else routed.where(is_own)
+            leaks.append(_query_shard(searched, own["item_id"].combine_chunks(), index, rule))
     by_pair = reduce(DataFrame.union, leaks).groupBy("doc_id", "item_id")
     return by_pair.agg(*(F.max(name).alias(name) for name in _MEASURES))
 
@@ -114,13 +126,38 @@ def _hashed(items: DataFrame, rule: OverlapRule) -> DataFrame:
     )
 
 
+def _statistics(n_items: int, n_words: int, terms: pa.Table) -> Statistics:
+    columns = terms.select(["term", "holders"]).sort_by("term").columns
+    return Statistics(n_items, n_words / n_items, *(column.to_numpy() for column in columns))
+
+
+def _index(items: pa.Table, statistics: Statistics, rule: OverlapRule) -> ItemIndex:
+    words = Ragged.of_lists(items["words"].combine_chunks())
+    return ItemIndex(words, items["question_words"].to_numpy(), statistics, rule)
+
+
+def _anchors(
+    items: DataFrame,
+    terms: DataFrame,
+    statistics: Callable[[pa.Table], Statistics],
+    rule: OverlapRule,
+) -> DataFrame:
+    """The anchors of all items, from one task for each shard."""
+
+    def of_shard(own_items: pa.Table, own_terms: pa.Table) -> pa.Table:
+        counted = statistics(own_terms)
+        anchor, item, weight = _index(own_items, counted, rule).anchors(counted)
+        shard = pa.repeat(own_items["shard"][0], len(anchor))
+        return pa.table({"anchor": anchor, "shard": shard, "item": item, "weight": weight})
+
+    by_shard = items.groupBy("shard").cogroup(terms.groupBy("shard"))
+    return by_shard.applyInArrow(of_shard, "anchor long, shard long, item long, weight double")
+
+
 def _query_shard(
-    docs: DataFrame, items: pa.RecordBatch, statistics: Statistics, rule: OverlapRule
+    docs: DataFrame, item_ids: pa.Array, index: ItemIndex, rule: OverlapRule
 ) -> DataFrame:
-    words, question_words = Ragged.of_lists(items["words"]), items["question_words"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (items["item_id"], ItemIndex(words, question_words, statistics, rule))
-    )
+    shared = docs.sparkSession.sparkContext.broadcast((item_ids, index))
 
     def query(batches: tasks.Batches) -> Iterator[tasks.Columns]:
         item_ids, index = shared.value

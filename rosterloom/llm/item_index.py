@@ -134,6 +134,38 @@ class ItemIndex:
                 leaked, *overlaps = self._verify(passages.take(passage), item)
                 yield [column[leaked] for column in (passage, item, score, *overlaps)]
 
+    def anchors(self, statistics: Statistics) -> list[np.ndarray]:
+        """Runs of words, as hash, item and weight. Those in a leak of an item weigh at least 1.
+
+        A phrase weighs the part that it can cover of what must be covered, so a stock phrase weighs
+        nothing. An excerpt has its rarest phrase instead, which weighs 1 and may be a stock phrase.
+        Its item is given as -1, so that it is one anchor however many items have it.
+        """
+        rule, found = self._rule, []
+        phrases, phrase = word_runs(self._words, rule.phrase_words), np.ones(rule.phrase_words)
+        for item, (words, runs) in enumerate(zip(self._words, phrases)):
+            if not len(runs):
+                found.append((word_runs(self._words.take([item]), len(words)).values, [-1], [1.0]))
+                continue
+            roles, sizes = _Roles(*self._roles[item].T), _Roles(*self._roles[item].sum(axis=0))
+            parts = roles.own_question * (sizes.own_question >= rule.run_words) / rule.run_words
+            if sizes.excerpt:
+                inside = runs[np.convolve(roles.excerpt, phrase, "valid") == len(phrase)]
+                found.append((inside[[statistics.holders_of(inside).argmin()]], [-1], [1.0]))
+            else:
+                meeting = roles.meeting_question | roles.meeting_answer
+                parts = np.maximum(parts, meeting / self._needed_at_meeting(sizes))
+            distinct, number = np.unique(runs, return_inverse=True)
+            weights = np.bincount(number, np.convolve(parts, phrase, "valid"))
+            kept = np.flatnonzero(weights)
+            found.append((distinct[kept], np.full(len(kept), item), weights[kept]))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    def _needed_at_meeting(self, sizes: _Roles) -> int:
+        """How many words a leak with its answer covers, at the least, where the two meet."""
+        shares = map(self._rule.share_of, (sizes.meeting_question, sizes.meeting_answer))
+        return max(sum(shares), self._rule.min_words)
+
     def _roles_of(self, length: int, question_words: int, holders: np.ndarray) -> _Roles:
         rule, place = self._rule, np.arange(length)
         own, span = np.ones(length, bool), min(length, rule.passage_words // 2)
@@ -165,9 +197,8 @@ class ItemIndex:
             places = places[np.argsort(-weights[places])[:_EXCERPT_TERMS]]
             ways = [(places, weights[places].sum())]
         else:
-            needed = rule.share_of(sizes.meeting_question) + rule.share_of(sizes.meeting_answer)
             meeting = roles.meeting_question | roles.meeting_answer
-            ways = [covering(meeting, max(needed, rule.min_words))]
+            ways = [covering(meeting, self._needed_at_meeting(sizes))]
         if sizes.own_question >= rule.run_words:
             ways.append(covering(roles.own_question, rule.run_words))
         return np.concatenate([way[0] for way in ways]), min(way[1] for way in ways)

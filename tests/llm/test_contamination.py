@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rosterloom.llm import contamination, queries
+from rosterloom.llm import contamination, queries, shard_routing
 from rosterloom.llm.arrays import Ragged
 from rosterloom.llm.item_index import OverlapRule
 from rosterloom.llm.wand import InvertedIndex
@@ -89,7 +90,7 @@ def test_a_run_must_fit_into_the_overlap_of_passages():
         OverlapRule(passage_words=20)
 
 
-@pytest.mark.parametrize("shard_words", [contamination.SHARD_WORDS, 500])
+@pytest.mark.parametrize("shard_words", [contamination.SHARD_WORDS, 1_000, 500, 200])
 def test_leaks_equal_verifying_every_passage_against_every_item(spark, shard_words):
     draw, vocabulary = random.Random(0), invented_words(12, 0)
 
@@ -121,7 +122,8 @@ def test_leaks_equal_verifying_every_passage_against_every_item(spark, shard_wor
     assert tuples(leaks.select("doc_id", "item_id")) == expected
 
 
-def test_odd_rows_long_texts_and_other_columns(spark):
+@pytest.mark.parametrize("shard_words", [contamination.SHARD_WORDS, 10])
+def test_odd_rows_long_texts_and_other_columns(spark, shard_words):
     question, answer = invented_text(20, 1), invented_text(10, 2)
     item_rows = [*[(1, question, answer)] * 2, (None, None, answer), (3, None, None), (4, "x", "")]
     items = spark.createDataFrame(item_rows, ITEMS).withColumn("words", F.lit(0))
@@ -129,7 +131,8 @@ def test_odd_rows_long_texts_and_other_columns(spark):
     rows.append((21, f"{invented_text(400_000, 3)} {question}? {answer}."))
     docs = documents(spark, rows).withColumns(dict.fromkeys(["score", "item_id"], F.lit("other")))
 
-    leaks = contamination.find_leaks(docs, items)
+    find_leaks = partial(contamination.find_leaks, shard_words=shard_words)
+    leaks = find_leaks(docs.withColumn("shard", F.lit("other")), items)
     assert tuples(contamination.flag_documents(docs, leaks).drop("score")) == [
         (None, True, 1, 0, 1),
         *((doc_id, *[text == "x"] * 3, 0) for doc_id, text in enumerate(ODD_TEXTS)),
@@ -138,8 +141,8 @@ def test_odd_rows_long_texts_and_other_columns(spark):
     ]
     clean = contamination.drop_contaminated(docs, leaks)
     assert tuples(clean) == [(*row, "other", "other") for row in rows[:8] if row[1] != "x"]
-    assert contamination.find_leaks(docs, items.limit(0)).isEmpty()
-    assert contamination.find_leaks(docs.limit(0), items).isEmpty()
+    assert find_leaks(docs, items.limit(0)).isEmpty()
+    assert find_leaks(docs.limit(0), items).isEmpty()
 
 
 def test_short_and_unspaced_items_are_caught_but_no_answer_without_its_question(spark):
@@ -162,6 +165,26 @@ def test_an_instruction_that_all_items_and_documents_share_leaks_nothing(spark):
     assert tuples(leaks.select("doc_id", "item_id")) == [(count, 0), (count + 19, 19)]
 
 
+@pytest.mark.parametrize("filter_blocks", [shard_routing.MOST_FILTER_BLOCKS, 1])
+def test_each_of_many_shards_searches_only_its_own_suspects(spark, monkeypatch, filter_blocks):
+    def counted(docs, *details):
+        searched.append(docs.count())
+        return query_shard(docs, *details)
+
+    searched, query_shard = [], contamination._query_shard
+    monkeypatch.setattr(contamination, "_query_shard", counted)
+    monkeypatch.setattr(shard_routing, "MOST_FILTER_BLOCKS", filter_blocks)
+    instruction, leaked = invented_text(20, -1), range(0, 200, 10)
+    items = [(n, f"{instruction} {invented_text(19, n)}", "yes") for n in range(200)]
+    texts = [(n, f"{instruction} {invented_text(50, n)} yes") for n in range(200, 1_200)]
+    texts += [(n, f"{items[n][1]}? Yes.") for n in leaked]
+
+    benchmark = spark.createDataFrame(items, ITEMS)
+    leaks = contamination.find_leaks(documents(spark, texts), benchmark, shard_words=1_000)
+    assert tuples(leaks.select("doc_id", "item_id")) == [(n, n) for n in leaked]
+    assert len(searched) == 8 and sum(searched) == len(leaked)
+
+
 def test_the_query_flags_just_the_documents_that_hold_an_item(spark, medium_dir):
     items = [row["text"] for row in records(read_table(spark, medium_dir, "benchmark"))]
     rows = tuples(read_table(spark, medium_dir, "documents").select("doc_id", "text"))
