@@ -2,8 +2,8 @@
 
 An *anchor* is a run of an item's words with a weight, such that a text which leaks the item has
 anchors that weigh at least 1. One scan finds the runs that may be anchors, a join on their hashes
-adds up the weights, and a second scan sets aside the documents that reach 1. The corpus is thus read
-twice however many shards there are, and no leak is lost.
+adds up the weights, and a second scan sets aside the documents that reach 1. The corpus is thus
+read twice however many shards there are, and no leak is lost.
 """
 
 from __future__ import annotations
