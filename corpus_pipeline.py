@@ -21,6 +21,9 @@ from rosterloom.llm import contamination, language, lines, near_duplicates, pack
 from rosterloom.sources.dataset import read_table
 from rosterloom.workspace import distill, materialize, scratch_scope
 
+# In a shorter text, one changed word in the middle leaves five-word shingles less than 80% alike.
+_NEAR_COPY_WORDS = 49
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, set ``lang``, and drop what is rejected.
@@ -39,12 +42,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if this leaves it blank or takes most of its text. It was then largely a copy,
     and the fragment that remains would be too unlike its original for the next stage to notice.
+    One that is too short to be a near copy keeps whatever is its own, as a footer may outweigh it.
     """
-    measured = _with_source_row(docs).withColumn("bytes_before", F.octet_length("text"))
-    is_untouched = F.col("n_exact") + F.col("n_near") == 0
     text = F.col("text")
-    is_mostly_new = (F.octet_length(text) >= F.col("bytes_before") / 2) & text.rlike(r"\S")
-    kept = lines.remove_repeated_lines(measured).where(is_untouched | is_mostly_new)
+    may_be_copy = text.rlike(rf"\A\s*+(?:\S++\s*+){{{_NEAR_COPY_WORDS}}}")
+    least_bytes = F.when(may_be_copy, F.octet_length(text) / 2).otherwise(0)
+    measured = _with_source_row(docs).withColumn("least_bytes", least_bytes)
+    is_untouched = F.col("n_exact") + F.col("n_near") == 0
+    has_enough_left = (F.octet_length(text) >= F.col("least_bytes")) & text.rlike(r"\S")
+    kept = lines.remove_repeated_lines(measured).where(is_untouched | has_enough_left)
     return _source_row(kept, n_chars=F.length("text").cast("long"))
 
 
