@@ -58,6 +58,14 @@ def test_each_stage_removes_just_what_it_should(spark, tmp_path):
     assert sum(piece["length"] for piece in pieces) == tokens
 
 
+def test_a_footer_that_outweighs_a_short_text_does_not_cost_the_document(spark):
+    footer, own = line(0, 30), {1: line(1, 200), 2: line(2, 3), 3: line(3, 18), 4: line(4, 19)}
+    rows = [*((doc_id, f"{text}\n{footer}") for doc_id, text in own.items()), (5, footer)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "unused").select("doc_id", "text")
+    assert tuples(kept) == [rows[0], (2, own[2]), (3, own[3])]
+
+
 def test_later_stages_take_null_empty_and_repeated_rows_by_themselves(spark, tmp_path):
     texts = [(1, None, None), (2, "", "aa"), *[(3, line(3), "aa")] * 2]
     folder = write_folder(spark, tmp_path, texts, [line(500, 25)])
