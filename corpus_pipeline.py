@@ -42,11 +42,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if this leaves it blank or takes most of its text. It was then largely a copy,
     and the fragment that remains would be too unlike its original for the next stage to notice.
+    A line that it has several times counts once, since repeating itself does not make it a copy.
     One that is too short to be a near copy keeps whatever is its own, as a footer may outweigh it.
     """
     text = F.col("text")
     may_be_copy = text.rlike(rf"\A\s*+(?:\S++\s*+){{{_NEAR_COPY_WORDS}}}")
-    least_bytes = F.when(may_be_copy, F.octet_length(text) / 2).otherwise(0)
+    each_line_once = F.array_join(F.array_distinct(F.split(text, "\n")), "\n")
+    least_bytes = F.when(may_be_copy, F.octet_length(each_line_once) / 2).otherwise(0)
     measured = _with_source_row(docs).withColumn("least_bytes", least_bytes)
     is_untouched = F.col("n_exact") + F.col("n_near") == 0
     has_enough_left = (F.octet_length(text) >= F.col("least_bytes")) & text.rlike(r"\S")
