@@ -66,6 +66,16 @@ def test_a_footer_that_outweighs_a_short_text_does_not_cost_the_document(spark):
     assert tuples(kept) == [rows[0], (2, own[2]), (3, own[3])]
 
 
+def test_a_document_that_repeats_itself_stays_and_its_copy_goes(spark):
+    refrain, verse = line(0, 30), line(1, 30)
+    song = "\n".join([verse, *[refrain] * 9])
+    docs = spark.createDataFrame(
+        [(1, song), (2, f"{song}\n{line(2, 5)}")], "doc_id long, text string"
+    )
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "unused").select("doc_id", "text")
+    assert tuples(kept) == [(1, f"{verse}\n{refrain}")]
+
+
 def test_later_stages_take_null_empty_and_repeated_rows_by_themselves(spark, tmp_path):
     texts = [(1, None, None), (2, "", "aa"), *[(3, line(3), "aa")] * 2]
     folder = write_folder(spark, tmp_path, texts, [line(500, 25)])
