@@ -17,9 +17,9 @@ from rosterloom.plans.load import Target, load_rows, load_workbooks, readable_ro
 from rosterloom.quality.keys import table_shapes
 from rosterloom.schema import AUDIT_COLUMNS, EVENTS, TABLES, Table
 from rosterloom.sinks.constraints import conform, split_refused, with_audit_times
+from rosterloom.sinks.drafts import INSERTED, UPDATED
 from rosterloom.sinks.jdbc import JdbcStore, embedded_database
 from rosterloom.sinks.journal import outcome_report, require_success
-from rosterloom.sinks.parquet import INSERTED, UPDATED
 from rosterloom.sinks.store import key_listing
 from rosterloom.sources import batches
 from rosterloom.sources.dataset import (

@@ -3,7 +3,7 @@
 A table is a list of parts, in which a newer row replaces older ones with its key. A write adds one
 part that holds nothing but its own rows, and then publishes the new list in a single step. Readers
 see the table as it was before or after, a failed write leaves nothing visible, and of two writers
-that overlap, the later one repeats its write on top of the other's.
+that overlap, the later one amends its draft so that it lies on top of the other's write.
 
 No write ever rewrites a stored part. ``compaction`` folds them, as a step of its own.
 """
@@ -12,28 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
-from datetime import datetime, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom import files
-from rosterloom.operators.skew import as_hash_side, fits_broadcast, lookup
+from rosterloom.operators.skew import fits_broadcast, lookup
 from rosterloom.schema import Table, text_columns
-from rosterloom.sinks.constraints import require_valid
-from rosterloom.sinks.evolution import require_same_types
-from rosterloom.sinks.history import DiscardedStateError, History, Part, State
-from rosterloom.sinks.parts import MAX_BUCKETS, ROWS_PER_BUCKET, Parts
-from rosterloom.sinks.store import Batch, KnownKeys, Store, Summary, Written
-
-INSERTED, UPDATED, UNTOUCHED = "inserted", "updated", "untouched"
+from rosterloom.sinks.drafts import UNTOUCHED, Draft, summarize
+from rosterloom.sinks.history import ConcurrentWriteError, DiscardedStateError, History, Part, State
+from rosterloom.sinks.parts import ROWS_PER_BUCKET, Parts
+from rosterloom.sinks.store import Batch, Store, Summary, Written
 
 # The people who asked to be erased. No table that has this column takes a row about them.
 ERASED_PEOPLE = Table("erased_people", text_columns("source_id"))
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 class ParquetStore(Store):
     """Tables below ``root``, for any number of readers and writers at a time.
@@ -78,14 +72,14 @@ class ParquetStore(Store):
         return [Table(name, state.columns) for name, state in states.items() if state.columns]
 
     def columns(self, table: Table) -> dict[str, str]:
-        return _with_declared(self.history(table).current(), table)
+        return self.history(table).current().columns_with(table)
 
     def summary(self, table: Table) -> Summary:
         return self.history(table).current().summary
 
     def read(self, table: Table) -> DataFrame:
         state = self.history(table).current()
-        columns = _with_declared(state, table)
+        columns = state.columns_with(table)
         return self.parts(table).rows(columns, state.parts).select(*columns)
 
     def read_state(self, table: Table, number: int) -> DataFrame:
@@ -96,7 +90,7 @@ class ParquetStore(Store):
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         state = self.history(table).current()
-        columns = _with_declared(state, table)
+        columns = state.columns_with(table)
         found = self.parts(table).find(columns, state.parts, keys.toDF(table.key), keys.count())
         return found.select(*columns)
 
@@ -108,8 +102,8 @@ class ParquetStore(Store):
         history = self.history(table)
         own = next((state for state in history.writes() if state.load_id == load_id), None)
         state = own or history.current()
-        columns = _with_declared(state, table)
-        is_written = (F.col("_state") == state.written_as) & (own is not None)
+        columns = state.columns_with(table)
+        is_written = (F.col("_write") == state.write_id) & (own is not None)
         outcome = F.coalesce(F.when(is_written, F.col("_outcome")), F.lit(UNTOUCHED))
         rows = self.parts(table).rows(columns, state.parts)
         return rows.select(*columns, outcome.alias("outcome"))
@@ -146,8 +140,7 @@ class ParquetStore(Store):
     def recount(self, table: Table, state: State) -> State:
         """The state with a summary that is taken from its rows."""
         rows = self.parts(table).rows(state.columns or table.columns, state.parts)
-        count, latest = rows.agg(F.count("*"), F.max(_update_time(state.columns))).first()
-        return replace(state, summary=Summary(count, _moment(latest)))
+        return replace(state, summary=summarize(rows))
 
     def rows_of_erased(self, rows: DataFrame, how: str) -> DataFrame:
         """The rows about erased people for a ``left_semi`` join, the others for a ``left_anti``."""
@@ -177,8 +170,11 @@ class ParquetStore(Store):
         for whoever operates the storage to remove once their last readers have finished.
         """
         for state in self.history(table).attempts():
-            oldest = state.number if keep_from is None else keep_from
-            if oldest <= state.oldest or self.publish(table, state, replace(state, oldest=oldest)):
+            oldest = max(state.number if keep_from is None else keep_from, state.oldest)
+            if oldest == state.oldest and not self.unused_folders(table, state.number):
+                return []
+            # Even an unchanged state is published, so that no draft goes on to use those folders.
+            if self.publish(table, state, replace(state, oldest=oldest)):
                 return self.parts(table).remove(self.unused_folders(table, state.number))
 
     def _gains_columns(self, table: Table) -> bool:
@@ -186,85 +182,27 @@ class ParquetStore(Store):
         return bool(recorded and table.columns.keys() - recorded.keys())
 
     def _merge(self, table: Table, batch: Batch) -> Written:
-        for before in self.history(table).attempts():
-            after, written = self._prepare(table, before, batch)
-            if self.publish(table, before, after):
-                return written
-            for part in after.parts[len(before.parts) :]:
-                self.parts(table).remove(part.folders)
-
-    def _prepare(self, table: Table, before: State, batch: Batch) -> tuple[State, Written]:
-        """Write the part that a batch adds to a state, and work out the state after it."""
-        require_same_types(table, before.columns, batch.columns)
-        parts, columns = self.parts(table), _with_declared(before, table)
-        buckets = min(parts.slots_for(batch.row_count), MAX_BUCKETS)
-        rows = self._new_versions(table, before, batch)
-        part, measured = parts.write(
-            parts.place(rows, batch.row_count, buckets),
-            columns,
-            f"{before.number + 1:08}",
-            batch.row_count,
-            buckets,
-            inserted=F.count_if(F.col("_outcome") == INSERTED),
-            latest=F.max(_update_time(columns)),
-            latest_replaced=F.max("_replaced_time"),
-        )
-        if not part.rows:
-            parts.remove(part.folders)
-
-        inserted, earlier = measured["inserted"], before.summary.last_updated_at
-        newest, replaced = _moment(measured["latest"]), _moment(measured["latest_replaced"])
-        latest = max(filter(None, (earlier, newest)), default=None)
-        after = replace(
-            before,
-            parts=(*before.parts, part) if part.rows else before.parts,
-            summary=Summary(before.summary.stored_rows + inserted, latest),
-            columns=columns,
-            schema_version=before.schema_version + (columns != before.columns),
-            load_id=batch.load_id,
-            previous=before.number,
-        )
-        if replaced == latest != newest:
-            # A backdated batch has replaced rows of the latest time; others may have it too.
-            after = self.recount(table, after)
-        return after, Written(batch.row_count, inserted, part.rows - inserted)
-
-    def _new_versions(self, table: Table, before: State, batch: Batch) -> DataFrame:
-        """The rows to store, complete with whatever they carry over from those they replace."""
-        rows, columns = batch.rows, _with_declared(before, table)
+        draft = None
+        try:
+            for current in self.history(table).attempts():
+                draft = self._draft_on(current, table, batch, draft)
+                if self.publish(table, current, draft.after):
+                    return draft.written
+        except ConcurrentWriteError:
+            draft.discard()
+            raise
+
+    def _draft_on(self, state: State, table: Table, batch: Batch, overtaken: Draft | None) -> Draft:
+        """A draft of the batch on top of ``state``: the overtaken one, if it can catch up."""
+        if overtaken:
+            rivals = self.history(table).parts_added(overtaken.before, state)
+            if rivals is not None and overtaken.catch_up(state, rivals):
+                return overtaken
+            overtaken.discard()
         # The list is read after the state, so an erasure either shows here or overtakes this write.
-        if ERASED_PEOPLE.key in rows.columns and self.summary(ERASED_PEOPLE).stored_rows:
-            rows = self.rows_of_erased(rows, "left_anti")
-
-        carried = [name for name in columns if name == "created_at" or name not in batch.columns]
-        replaced = F.struct(_update_time(columns).alias("_time"), *carried).alias("_stored")
-        if before.parts:
-            keys = rows.select(table.key)
-            known = self.parts(table).find(columns, before.parts, keys, batch.row_count)
-        else:
-            known = self.parts(table).scan(columns, [])
-        if batch.known_keys is KnownKeys.REFUSE:
-            require_valid(rows, table, known)
-            known = known.limit(0)
-        known = known.select(table.key, replaced)
-        if set(carried) <= {"created_at"}:
-            known = as_hash_side(known, min(batch.row_count, before.summary.stored_rows))
-        pairs, is_known = rows.join(known, table.key, "left"), F.col("_stored").isNotNull()
-        if batch.known_keys is KnownKeys.SKIP:
-            pairs = pairs.where(~is_known)
-
-        def carried_over(name: str) -> Column:
-            offered = F.col(name) if name in batch.columns else None
-            return F.when(is_known, F.col("_stored")[name]).otherwise(offered)
-
-        return pairs.withColumns(
-            {name: carried_over(name) for name in carried}
-            | {
-                "_outcome": F.when(is_known, UPDATED).otherwise(INSERTED),
-                "_state": F.lit(before.number + 1).cast("bigint"),
-                "_replaced_time": F.col("_stored._time"),
-            }
-        )
+        if ERASED_PEOPLE.key in batch.columns and self.summary(ERASED_PEOPLE).stored_rows:
+            batch = replace(batch, rows=self.rows_of_erased(batch.rows, "left_anti"))
+        return Draft(table, self.parts(table), batch, state)
 
     def _history(self, name: str) -> History:
         history = History(self.spark, f"{self.root}/{name}", self._adoptions.get(name))
@@ -274,16 +212,3 @@ class ParquetStore(Store):
         part = Part((files.qualified(self.spark, path),), rows=0)
         state = self.recount(table, State(0, (part,), columns=table.columns, schema_version=1))
         return replace(state, parts=(part._replace(rows=state.summary.stored_rows),))
-
-
-def _with_declared(state: State, table: Table) -> dict[str, str]:
-    """A state's columns in their recorded types, followed by any that only the caller declares."""
-    return {**state.columns, **table.columns, **state.columns}
-
-
-def _update_time(columns: Mapping[str, str]) -> Column:
-    return F.unix_micros("updated_at") if "updated_at" in columns else F.lit(None).cast("bigint")
-
-
-def _moment(microseconds: int | None) -> datetime | None:
-    return None if microseconds is None else _EPOCH + timedelta(microseconds=microseconds)

@@ -1,9 +1,10 @@
 """Reading and writing the Parquet folders that hold one table of the store.
 
-Each row notes the ``_state`` that wrote it, so any number of parts can be read in one scan and
-still be told apart. Files are sorted by key and carry a Bloom filter of their keys, and large parts
-are bucketed by key. A few keys are thus found in a few pages of a few files, and a join on the key
-moves only the newer rows to the oldest part.
+Each row notes the ``_write`` that made it, and a ``_state`` that is greatest in the newest version
+of its key, so any number of parts can be read in one scan and still be told apart. Files are sorted
+by key and carry a Bloom filter of their keys, and large parts are bucketed by key. A few keys are
+thus found in a few pages of a few files, and a join on the key moves only the newer rows to the
+oldest part.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _PAGE_ROWS = 20_000
 
 _BLOOM_FALSE_POSITIVES = 0.001
 
-_BOOKKEEPING = {"_outcome": "string", "_state": "bigint"}
+_BOOKKEEPING = {"_outcome": "string", "_state": "bigint", "_write": "string"}
 
 
 def is_own(folder: str) -> bool:

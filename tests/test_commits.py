@@ -50,7 +50,8 @@ def test_an_overtaken_writer_finishes_on_the_newer_state(spark, tmp_path, rival)
         ("both", None, MONDAY, TUESDAY),
     ]
     assert seen == [0] and rival.summary(PAGES) == (3, TUESDAY)
-    assert len(list(tmp_path.glob("pages/parts/*"))) == 2
+    assert [part.rows for part in rival.history(PAGES).current().parts] == [2, 2, 1]
+    assert len(list(tmp_path.glob("pages/parts/*"))) == 3
 
 
 def test_an_overtaken_append_is_refused_if_its_key_has_been_taken(spark, rival):
