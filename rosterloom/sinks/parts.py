@@ -36,6 +36,9 @@ MAX_LISTED_KEYS = 256
 # Parquet's rows in a page. Fewer are worth neither skipping nor a file of their own.
 _PAGE_ROWS = 20_000
 
+# Writers and readers hold a whole row group on the heap, outside the memory that Spark manages.
+ROW_GROUP_BYTES = 32 << 20
+
 _BLOOM_FALSE_POSITIVES = 0.001
 
 _BOOKKEEPING = {"_outcome": "string", "_state": "bigint", "_write": "string"}
@@ -112,10 +115,13 @@ class Parts:
         return self.newest(versions) if len(parts) > 1 else versions
 
     def place(self, rows: DataFrame, most_rows: int, buckets: int) -> DataFrame:
-        """Give the rows one partition for each file that ``write`` is to make."""
-        if buckets > 1:
-            return rows.repartition(buckets, self.key)
-        return rows.coalesce(max(math.ceil(most_rows / _PAGE_ROWS), 1))
+        """Give the rows one partition for each file that ``write`` is to make.
+
+        Even a few rows are shuffled. Merging partitions instead would run all their joins in one
+        task, which frees no hash table before it ends.
+        """
+        file_count = buckets if buckets > 1 else max(math.ceil(most_rows / _PAGE_ROWS), 1)
+        return rows.repartition(file_count, self.key)
 
     def write(
         self,
@@ -132,6 +138,7 @@ class Parts:
         rows = rows.observe(observation, *named).select(*columns, *_BOOKKEEPING)
         file_rows = min(math.ceil(most_rows / buckets), self.rows_per_bucket)
         options = {
+            "parquet.block.size": str(ROW_GROUP_BYTES),
             f"parquet.bloom.filter.enabled#{self.key}": "true",
             f"parquet.bloom.filter.expected.ndv#{self.key}": str(max(file_rows, 1)),
             f"parquet.bloom.filter.fpp#{self.key}": str(_BLOOM_FALSE_POSITIVES),
