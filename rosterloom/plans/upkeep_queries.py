@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.functions.times import utc_hour
+from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.rows import union_all
 from rosterloom.plans import upkeep
 from rosterloom.plans.delivery import TRIAL_RUN_TIME, trial_target
@@ -63,7 +64,8 @@ def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = trial_target(spark, data_dir)
     require_success(load_rows(read_raw_rows(spark, data_dir), target, run_time=TRIAL_RUN_TIME))
-    before = materialize(target.store.inventory(F.lit("erased").alias("if_gone")))
+    held = target.store.inventory(F.lit("erased").alias("if_gone"))
+    before = materialize(pack(held, ["row_key"]))
 
     requests = Sheets.unpack(read_files(spark, workbooks_path(spark, data_dir, "delivery_files")))
     upkeep.erase(target, roster_entries(requests.rows))
@@ -76,8 +78,9 @@ def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
     after = target.store.inventory(F.struct(*AUDIT_COLUMNS).alias("stored"))
     outcome = F.when(F.count("stored") > 0, "kept").otherwise(F.min("if_gone"))
-    return (
-        union_all([before, offered, after])
+    outcomes = (
+        union_all([before, pack(union_all([offered, after]), ["row_key"])])
         .groupBy("table_name", "row_key")
         .agg(outcome.alias("outcome"), *(F.max(f"stored.{n}").alias(n) for n in AUDIT_COLUMNS))
     )
+    return unpack(outcomes, ["row_key"])

@@ -136,6 +136,9 @@ INSTITUTIONS = Table(
 
 PROFILE_ID = "hcp_profile_transaction_id"
 
+# The columns in which the nine tables hold content keys.
+ID_COLUMNS = ("transaction_id", "source_id", "member_of", "affiliation_id", PROFILE_ID)
+
 
 def _about_people(name: str, *columns: str, **other_parents: Table) -> Table:
     return Table(

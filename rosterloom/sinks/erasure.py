@@ -112,6 +112,11 @@ def _clean_copy(
 ) -> str:
     parts, (_, rows, buckets) = store.parts(table), folder.part
     others = parts.scan_parts(folder.columns, [folder.part]).join(keys, table.key, "left_anti")
-    others = parts.place(store.rows_of_erased(others, "left_anti"), rows, buckets)
+    others = store.rows_of_erased(others, "left_anti")
+    if buckets > 1:
+        # Spark skips this shuffle where the joins have left the rows in their buckets.
+        others = others.repartition(buckets, table.key)
+    else:
+        others = parts.place(others, rows, buckets)
     copy, _ = parts.write(others, folder.columns, f"{number:08}", rows, buckets)
     return copy.folders[0]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterloom import files
+from rosterloom.operators.digests import id_columns, pack, unpack, unpacked
 from rosterloom.operators.rows import union_all
 from rosterloom.operators.skew import as_hash_side, fits_broadcast
 from rosterloom.schema import ddl
@@ -121,7 +122,9 @@ class Parts:
         task, which frees no hash table before it ends.
         """
         file_count = buckets if buckets > 1 else max(math.ceil(most_rows / _PAGE_ROWS), 1)
-        return rows.repartition(file_count, self.key)
+        ids = id_columns(rows)
+        key = unpacked(self.key) if self.key in ids else self.key
+        return unpack(pack(rows, ids).repartition(file_count, key), ids)
 
     def write(
         self,
