@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rosterloom.functions.text import joined, normalize_text
 from rosterloom.functions.validity import valid_npi
 from rosterloom.operators.components import link_sharers, with_components
+from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.edit_distance import near_pairs
+from rosterloom.operators.rows import union_all
 from rosterloom.operators.skew import expand, with_group_totals
 from rosterloom.reports.institutions import workplaces
 from rosterloom.schema import NAME_PARTS
@@ -52,12 +54,17 @@ def person_clusters(entries: DataFrame) -> DataFrame:
 def similar_name_pairs(profiles: DataFrame, affiliations: DataFrame) -> DataFrame:
     """Every pair of person ids whose names are at most two edits apart, namesakes included.
 
-    Each different name is compared once, however many people bear it.
+    Each different name is compared once, however many people bear it. Every institution sets one
+    of a person's 64 ``marks``, and only pairs with a mark in common have their institutions joined.
     """
     name = F.concat_ws(" ", *NAME_PARTS)
+    named = profiles.select("source_id", name.alias("name")).where(F.col("name") != "")
     named, staff = materialize_all(
-        profiles.select("source_id", name.alias("name")).where(F.col("name") != ""),
-        workplaces(affiliations),
+        pack(named, ["source_id"]), pack(workplaces(affiliations), ["source_id", "affiliation_id"])
+    )
+    employed = staff.groupBy("source_id").agg(
+        F.count("*").alias("workplaces"),
+        F.bit_or(F.expr("shiftleft(1L, pmod(hash(affiliation_id), 64))")).alias("marks"),
     )
     namesakes = named.groupBy("name").count().where(F.col("count") > 1)
     names, people = materialize_all(
@@ -65,10 +72,9 @@ def similar_name_pairs(profiles: DataFrame, affiliations: DataFrame) -> DataFram
         .drop("block")
         .union(namesakes.select("name", "name", F.lit(0)))
         .toDF("name", "other_name", "distance"),
-        named.join(staff.groupBy("source_id").count(), "source_id", "left")
+        named.join(employed, "source_id", "left")
         .fillna(0)
-        .withColumnRenamed("count", "workplaces")
-        .select("name", F.struct("source_id", "name", "workplaces").alias("one")),
+        .select("name", F.struct("source_id", "name", "workplaces", "marks").alias("one")),
     )
     halves = materialize(expand(people, names, ["name"]).drop("name"))
     first, second = F.least("one", "other"), F.greatest("one", "other")
@@ -82,11 +88,13 @@ def similar_name_pairs(profiles: DataFrame, affiliations: DataFrame) -> DataFram
             second["name"].alias("name_b"),
             "distance",
             (first["workplaces"] <= second["workplaces"]).alias("a_has_fewer"),
+            (first["marks"].bitwiseAND(second["marks"]) != 0).alias("may_share"),
         )
     )
-    colleagues = _colleagues(pairs, staff).withColumn("same_institution", F.lit(True))
-    flagged = pairs.drop("a_has_fewer").join(colleagues, ["source_id_a", "source_id_b"], "left")
-    return flagged.fillna({"same_institution": False})
+    ids, possible = ["source_id_a", "source_id_b"], pairs.where("may_share")
+    colleagues = _colleagues(possible, staff).withColumn("same_institution", F.lit(True))
+    flagged = union_all([possible.join(colleagues, ids, "left"), pairs.where("NOT may_share")])
+    return unpack(flagged.drop("a_has_fewer", "may_share"), ids).fillna({"same_institution": False})
 
 
 def _colleagues(pairs: DataFrame, staff: DataFrame) -> DataFrame:

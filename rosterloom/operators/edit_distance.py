@@ -9,31 +9,23 @@ Two exact filters propose candidates, and Spark's ``levenshtein`` has the last w
   al., "Fast Similarity Search in Large Dictionaries", 2007). This costs about half the squared
   length in rows, but only texts within four edits ever meet, however many texts there are.
 
-The texts of a bucket switch from the first filter to the second as soon as that is cheaper.
+Near texts are still near without the third that they share, so a crowded bucket is split by the
+thirds of what remains. Only the texts of buckets that stay crowded go on to the second filter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.operators.skew import HotKeys, expand, shuffle_partitions
-from rosterloom.workspace import materialize
+from rosterloom.operators.rows import union_all
+from rosterloom.operators.skew import expand, lookup, lookup_counted, shuffle_partitions
+from rosterloom.workspace import materialize, materialize_measured
 
 MAX_EDITS = 2
 
-# A cut says where a text looks for a third of another: which third, how much shorter the other
-# text is, and how far the third has moved. The first third stays at the start and the last at the
-# end. The middle one is only needed when one edit lies before it and one after it.
-_OWN_CUTS = [(third, 0, 0) for third in range(3)]
-_ALL_CUTS = [
-    (third, surplus, shift)
-    for surplus in range(MAX_EDITS + 1)
-    for third, shifts in enumerate(([0], range(surplus - 1, 2), [surplus]))
-    for shift in shifts
-]
+# Each cut into thirds multiplies a crowded text's rows by up to five, so deletions win in the end.
+_MAX_CUTS = 3
 
 
 def near_pairs(rows: DataFrame, text: str, block: Column | str) -> DataFrame:
@@ -47,21 +39,26 @@ def near_pairs(rows: DataFrame, text: str, block: Column | str) -> DataFrame:
     partitions = shuffle_partitions(rows.sparkSession)
     texts = texts.repartition(partitions, "block", "text")
 
-    owners, visitors = _in_buckets(texts, _OWN_CUTS), _in_buckets(texts, _ALL_CUTS)
-    crowded = materialize(
-        owners.groupBy("bucket")
-        .agg((F.count("*") > F.pow(F.max(F.length("text")), 2) / 2).alias("crowded"))
-        .where("crowded")
-        .select("bucket")
+    # A text visits the buckets of texts that are ``surplus`` shorter, and owns those of its thirds.
+    visits = texts.withColumn("surplus", F.explode(F.lit(list(range(MAX_EDITS + 1))))).withColumns(
+        {"bucket": F.xxhash64("block"), "rest": F.col("text"), "is_owner": F.col("surplus") == 0}
     )
-    busy = HotKeys(visitors, ["bucket"])
-    quiet_owners = busy.join(owners, crowded, "left_anti").select("bucket", *_as_other())
-    candidates = busy.join(visitors, quiet_owners).drop("bucket")
-    if not crowded.isEmpty():
-        crowd = busy.join(visitors, crowded, "left_semi").select("block", "text").distinct()
-        crowd = materialize(crowd).repartition(partitions, "block", "text")
-        candidates = candidates.unionByName(_deletion_candidates(crowd))
-
+    proposed = []
+    for _ in range(_MAX_CUTS):
+        visits = _by_thirds(visits)
+        crowded, found = materialize_measured(_crowded_buckets(visits), buckets=F.count("*"))
+        if not found["buckets"]:
+            proposed.append(_bucket_candidates(visits))
+            break
+        quiet = lookup_counted(visits, crowded, found["buckets"], ["bucket"], "left_anti")
+        proposed.append(_bucket_candidates(quiet))
+        crowd = lookup_counted(visits, crowded, found["buckets"], ["bucket"], "left_semi")
+        visits = materialize(crowd)
+    else:
+        crowd = materialize(visits.select("block", "text").distinct())
+        proposed.append(_deletion_candidates(crowd.repartition(partitions, "block", "text")))
+
+    candidates = union_all(proposed)
     distance = F.levenshtein("text", "other_text", MAX_EDITS)
     return (
         candidates.where((F.col("block") == F.col("other_block")) & (distance > 0))
@@ -79,18 +76,50 @@ def _as_other() -> list[Column]:
     return [F.col("block").alias("other_block"), F.col("text").alias("other_text")]
 
 
-def _in_buckets(texts: DataFrame, cuts: Sequence[tuple[int, int, int]]) -> DataFrame:
-    third, surplus, shift = (F.col("cut")[index] for index in range(3))
-    length = F.length("text") - surplus
+def _by_thirds(visits: DataFrame) -> DataFrame:
+    """Split each bucket by the thirds of its texts' ``rest``, and take that third out of the rest.
+
+    The first third stays at the start and the last at the end. The middle one is only needed when
+    one edit lies before it and one after it, so it has moved by one place at most.
+    """
+    cuts = [
+        [[0, 0], *([1, shift] for shift in range(surplus - 1, 2)), [2, surplus]]
+        for surplus in range(MAX_EDITS + 1)
+    ]
+    third, shift = F.col("cut")[0], F.col("cut")[1]
+    length = F.length("rest") - F.col("surplus")
     start, end = ((length * edge / 3).cast("int") for edge in (third, third + 1))
-    piece = F.substring("text", start + shift + 1, end - start)
+    place, size = start + shift + 1, end - start
     return (
-        texts.withColumn("cut", F.explode(F.lit([list(cut) for cut in cuts])))
-        .withColumn("bucket", F.xxhash64("block", length, third, piece))
+        visits.where(length >= 0)
+        .withColumn("cut", F.explode(F.lit(cuts)[F.col("surplus")]))
+        .withColumns(
+            {
+                "bucket": F.xxhash64("bucket", length, third, F.substring("rest", place, size)),
+                "rest": F.overlay("rest", F.lit(""), place, size),
+                "is_owner": F.col("is_owner") & (shift == 0),
+            }
+        )
         .drop("cut")
     )
 
 
+def _crowded_buckets(visits: DataFrame) -> DataFrame:
+    """The buckets that have more owners than a text has remainders."""
+    return (
+        visits.where("is_owner")
+        .groupBy("bucket")
+        .agg((F.count("*") > F.pow(F.max(F.length("text")), 2) / 2).alias("crowded"))
+        .where("crowded")
+        .select("bucket")
+    )
+
+
+def _bucket_candidates(visits: DataFrame) -> DataFrame:
+    owners = visits.where("is_owner").select("bucket", *_as_other())
+    return lookup(visits.select("bucket", "block", "text"), owners, ["bucket"]).drop("bucket")
+
+
 def _deletion_candidates(texts: DataFrame) -> DataFrame:
     """Pair the texts that share a remainder. Only two numbers for each remainder are shuffled."""
 

@@ -141,6 +141,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return HotKeys(rows, on).join(rows, table, how)
 
 
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, count: int, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` in a table of ``count`` rows, which moves no rows if that can be broadcast."""
+    if fits_broadcast(count):
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, on, how)
+
+
 def tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -1,17 +1,47 @@
 """What the large jobs carry through their shuffles and scratch tables."""
 
+import random
+from string import ascii_lowercase
+
 import pytest
 
+from rosterloom import workspace
 from rosterloom.operators.digests import pack, unpack
+from rosterloom.operators.edit_distance import near_pairs
+from tests.support import brute_force
 from tests.support.compare import tuples
 from tests.support.rosters import frame
 
 pytestmark = pytest.mark.usefixtures("hostile_session")
 
 
+@pytest.fixture
+def scratch(monkeypatch):
+    """Each scratch table that is written: the DataFrame that computes it, and its stored rows."""
+    tables, write = [], workspace._written
+
+    def watch(rows, path):
+        stored = write(rows, path)
+        tables.append((rows, stored))
+        return stored
+
+    monkeypatch.setattr(workspace, "_written", watch)
+    return tables
+
+
 def test_packing_halves_a_digest_and_loses_no_other_text(spark):
     digest = "0f" * 32
     others = [digest.upper(), f"{digest}\n", digest[1:], "ab", "", "\0", "é😀", None]
     rows = frame(spark, "id", [(text,) for text in (digest, *others)])
     assert len(pack(rows, ["id"]).first().id) == 33
     assert tuples(unpack(pack(rows, ["id"]).distinct(), ["id"])) == tuples(rows)
+
+
+def test_a_common_first_name_costs_a_few_rows_for_each_name(spark, scratch):
+    # The names are made up for the test.
+    draw = random.Random(0)
+    names = ["maria " + "".join(draw.choices(ascii_lowercase, k=9)) for _ in range(150)]
+    names += [name[:8] + name[9:] + "x" for name in names[:10]] + [name[1:] for name in names[:10]]
+    pairs = near_pairs(frame(spark, "site name", [(0, name) for name in names]), "name", "site")
+    assert tuples(pairs.drop("block")) == sorted(brute_force.near_pairs(names))
+    assert sum(stored.count() for _, stored in scratch) < 5 * len(names)
