@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,7 +10,9 @@ from pyspark.sql import functions as F
 
 from rosterloom.matching.people import identity_links
 from rosterloom.operators.components import with_components
-from rosterloom.operators.skew import HotKeys, with_group_totals
+from rosterloom.operators.digests import pack, packed, unpack
+from rosterloom.operators.rows import union_all
+from rosterloom.operators.skew import HotKeys, sieve, with_group_totals
 from rosterloom.plans.load import Target, store_batches
 from rosterloom.plans.staging import without_repeats
 from rosterloom.plans.tables import BUILDERS, membership_table, profile_table, with_child_keys
@@ -42,10 +43,11 @@ class Merge(NamedTuple):
 
 def survivors(entries: DataFrame) -> DataFrame:
     """Each ``source_id`` with its ``survivor_id``: the id with the most rows in its cluster."""
+    entries, ids = pack(entries, ["source_id"]), ["source_id", "survivor_id"]
     people = materialize(without_repeats(entries, ["source_id"]).groupBy("source_id").count())
     members = materialize(with_components(people, "source_id", identity_links(entries)))
     best = F.min(F.struct(-F.col("count"), "source_id")).source_id.alias("survivor_id")
-    return with_group_totals(members, ["component"], best).select("source_id", "survivor_id")
+    return unpack(with_group_totals(members, ["component"], best).select(*ids), ids)
 
 
 def merge_people(entries: DataFrame, target: Target, run_time: datetime | None = None) -> Merge:
@@ -56,25 +58,33 @@ def merge_people(entries: DataFrame, target: Target, run_time: datetime | None =
     """
     renaming = materialize(survivors(entries))
     moved = renaming.where(F.col("source_id") != F.col("survivor_id"))
-    busy_people = HotKeys(entries, ["source_id"])
-
-    def reassigned(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        marked = busy_people.join(rows, moved, "left", spread_by=identity)
-        return marked.withColumn("source_id", F.coalesce("survivor_id", "source_id"))
-
-    merged_entries = reassigned(entries, POSITION)
+    merged_entries = _reassigned(entries, moved)
     batches = {
         SURVIVORS: renaming,
         PROFILES: profile_table(entries).join(moved, "source_id", "left_anti"),
         **{table: BUILDERS[table](merged_entries) for table in CHILD_TABLES},
     }
     outcomes = store_batches(target, stamp_all(batches, run_time))
-    memberships = reassigned(membership_table(entries), [MEMBERSHIPS.key])
-    return Merge(outcomes, _count_merged(memberships))
+    return Merge(outcomes, _count_merged(membership_table(merged_entries, within=["former_id"])))
+
+
+def _reassigned(entries: DataFrame, moved: DataFrame) -> DataFrame:
+    """The entries under their survivors' ids, with a packed ``former_id`` where that differs.
+
+    Only the entries that may have moved are joined, and only once for all tables.
+    """
+    doubtful, staying = sieve(entries.drop("row_fingerprint"), moved, ["source_id"])
+    marked = HotKeys(doubtful, ["source_id"]).join(doubtful, moved, "left", spread_by=POSITION)
+    ids = {
+        "source_id": F.coalesce("survivor_id", "source_id"),
+        "former_id": F.when(F.col("survivor_id").isNotNull(), packed("source_id")),
+    }
+    return union_all([staying, materialize(marked.withColumns(ids).drop("survivor_id"))])
 
 
 def _count_merged(memberships: DataFrame) -> DataFrame:
-    facts = ["source_id", "member_of", "designation", "year"]
-    merged = memberships.groupBy(*facts, "source").agg(F.count("*").alias("merged_rows"))
-    keyed = with_child_keys(merged, MEMBERSHIPS)
+    ids = ["source_id", "member_of"]
+    facts = [*ids, "designation", "year"]
+    merged = pack(memberships, ids).groupBy(*facts, "source").agg(F.count("*").alias("merged_rows"))
+    keyed = with_child_keys(unpack(merged, ids), MEMBERSHIPS)
     return keyed.select(*facts, PROFILE_ID, MEMBERSHIPS.key, "merged_rows")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ MAX_HOT_KEYS = 10_000
 # This many digests make a hash table of about 30 MB.
 MAX_BROADCAST_KEYS = 200_000
 
+# The 64-bit words of a sieve, which has eight bits for each of a million keys.
+_SIEVE_WORDS = 1 << 17
+
 
 def rows_per_slice(spark: SparkSession) -> int:
     """The most rows of one key that the session leaves to a single task."""
@@ -150,6 +154,20 @@ def lookup_counted(
     return lookup(rows, table, on, how)
 
 
+def sieve(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without moving them, into those that may have a partner and those that have none.
+
+    A Bloom filter of bounded size is broadcast. The larger the table, the more rows pass in vain.
+    """
+    word = F.pmod(F.xxhash64(*on), F.lit(_SIEVE_WORDS))
+    one = F.lit(1).cast("bigint")
+    picks = (F.call_function("shiftleft", one, F.pmod(F.hash(F.lit(n), *on), 64)) for n in range(3))
+    bits = reduce(lambda some, other: some.bitwiseOR(other), picks)
+    words = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return tuple(rows.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))
+
+
 def tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -24,6 +24,7 @@ from rosterloom.functions.text import (
     stripped_or_null,
 )
 from rosterloom.functions.validity import valid_npi
+from rosterloom.operators.digests import id_columns, pack, unpack
 from rosterloom.operators.rows import first_row_per_key, first_value
 from rosterloom.schema import NAME_PARTS, PLACE, POSITION, PROFILE_ID, Table
 
@@ -232,8 +233,10 @@ def _child_table(
     """Different values can hash alike, such as null and "none"; the first entry then wins."""
     facts = entries.select(*within, *POSITION, "source", "source_id", *values)
     keyed = facts.withColumn(table.key, _CHILD_KEYS[table]())
+    # A table that is shuffled by the text of its key is checked and joined without another shuffle.
+    ids = id_columns(keyed if within else facts)
     return (
-        first_row_per_key(keyed, [table.key, *within], POSITION)
+        unpack(first_row_per_key(pack(keyed, ids), [table.key, *within], POSITION), ids)
         .withColumn(PROFILE_ID, keys.profile_key())
         .select(*within, *table.values, table.key)
     )

@@ -5,12 +5,15 @@ from string import ascii_lowercase
 
 import pytest
 
-from rosterloom import workspace
+from rosterloom import roster_entries, schema, workspace
+from rosterloom.matching import merge
+from rosterloom.operators import skew
 from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.edit_distance import near_pairs
 from tests.support import brute_force
 from tests.support.compare import tuples
-from tests.support.rosters import frame
+from tests.support.plans import shuffled_schemas
+from tests.support.rosters import GOLDEN, frame, raw_frame
 
 pytestmark = pytest.mark.usefixtures("hostile_session")
 
@@ -45,3 +48,18 @@ def test_a_common_first_name_costs_a_few_rows_for_each_name(spark, scratch):
     pairs = near_pairs(frame(spark, "site name", [(0, name) for name in names]), "name", "site")
     assert tuples(pairs.drop("block")) == sorted(brute_force.near_pairs(names))
     assert sum(stored.count() for _, stored in scratch) < 5 * len(names)
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(1, 2_000), (1_000, 220)])
+def test_a_sieve_passes_every_row_that_has_a_partner(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(skew, "_SIEVE_WORDS", words)
+    passing, others = map(tuples, skew.sieve(spark.range(2_000), spark.range(200), ["id"]))
+    assert sorted(passing + others) == [(number,) for number in range(2_000)]
+    assert passing[:200] == [(number,) for number in range(200)] and len(passing) <= most_passing
+
+
+def test_a_merge_shuffles_the_entries_only_to_build_each_table(spark, monkeypatch):
+    monkeypatch.setattr(merge, "store_batches", lambda target, batches: batches)
+    batches, memberships = merge.merge_people(roster_entries(raw_frame(spark, GOLDEN)), None)
+    assert [len(shuffled_schemas(batches[table])) for table in schema.CHILD_TABLES] == [1] * 6
+    assert ["source_id:binary" in kind for kind in shuffled_schemas(memberships)] == [True, True]
