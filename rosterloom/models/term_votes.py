@@ -7,6 +7,9 @@ its terms vote, so it is predicted exactly as if it had been left out of trainin
 A common word may have a tiny vote for each of very many labels. So strong votes are heard first,
 and the weaker ones only for texts whose leader they could still overturn (Fagin, Lotem and Naor,
 "Optimal aggregation algorithms for middleware", 2003). The result is that of hearing every vote.
+
+A text has many terms, so keys travel as numbers. The votes of the commonest terms are broadcast,
+and are added up where the texts lie.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.operators.rows import union_all
-from rosterloom.operators.skew import HotKeys, expand, lookup
+from rosterloom.operators.skew import HotKeys, expand, fits_broadcast, lookup, lookup_counted
 from rosterloom.workspace import materialize, materialize_all, materialize_measured
 
 # Imagined examples of no particular label, so that a term that was seen once counts for little.
@@ -51,34 +54,55 @@ def predict_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
     may have any number of either.
     """
     key, texts = texts.columns[0], texts.toDF("key", "text")
-    terms = texts.select("key", F.explode_outer(terms_of("text")).alias("term"))
-    terms, keys = materialize_all(terms.distinct(), texts.select("key").distinct())
-    labels = materialize(labels.toDF("key", "label").dropna().distinct().join(keys, "key"))
+    texts = materialize(texts.distinct())
+    keys = texts.select("key").distinct().withColumn("number", F.monotonically_increasing_id())
+    keys = materialize(keys)
+    given = materialize(labels.toDF("key", "label").dropna().distinct().join(keys, "key"))
+    labels = given.select(F.col("number").alias("key"), "label")
 
     own_weight = F.ceil(_WHOLE / F.count("*")).alias("own")
     examples, found = materialize_measured(labels.groupBy("key").agg(own_weight), keys=F.count("*"))
-    mentions = materialize(lookup(terms.dropna(subset="term"), examples, ["key"], "left"))
+    mentions = _mentions(texts, keys.join(examples.toDF("number", "own"), "number", "left"))
     model = _model(mentions, materialize(lookup(labels, examples, ["key"])), found["keys"])
 
     decided, common_terms = [], HotKeys(mentions, ["term"])
     for least_excess in _HEARINGS:
-        heard = _leaders(mentions, labels, model, least_excess, common_terms)
+        heard = _leaders(mentions, labels, _ballots(model, least_excess), common_terms)
         leaders, found = materialize_measured(heard, open=F.count_if("is_open"))
-        decided.append(leaders.where(~F.col("is_open")))
-        if not found["open"]:
+        decided.append(leaders.where(~F.col("is_open")).withColumnRenamed("key", "number"))
+        if not (count := found["open"]):
             break
-        mentions = materialize(lookup(mentions, leaders.where("is_open"), ["key"], "left_semi"))
-    prediction = F.coalesce("label", _common_label(labels)).alias("prediction")
-    return keys.join(union_all(decided), "key", "left").select(F.col("key").alias(key), prediction)
+        undecided = leaders.where("is_open")
+        mentions = materialize(lookup_counted(mentions, undecided, count, ["key"], "left_semi"))
+    prediction = F.coalesce("label", _common_label(given)).alias("prediction")
+    predicted = keys.join(union_all(decided), "number", "left")
+    return predicted.select(F.col("key").alias(key), prediction)
+
+
+def _mentions(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each ``term`` of a key once, with the key's number as ``key`` and its ``own`` weight."""
+
+    def terms(numbered: DataFrame) -> DataFrame:
+        # With the key among the columns, texts that were joined on it need no further shuffle.
+        found = numbered.select("key", "number", "own", F.explode_outer(terms_of("text")))
+        return found.distinct().drop("key").toDF("key", "own", "term").dropna(subset="term")
+
+    prolific = HotKeys(texts, ["key"])
+    parts = [prolific.cold(texts).join(keys.hint("merge"), "key")]
+    if prolific.salts:
+        parts.append(prolific.join(prolific.hot(texts), keys))
+    return materialize(union_all(map(terms, parts)))
 
 
 def _model(mentions: DataFrame, labels: DataFrame, example_count: int) -> DataFrame:
     """The ``weight`` of each term with each label, their totals, and its ``highest`` excess."""
-    taught = mentions.dropna(subset="own")
-    pairs = expand(taught, labels.drop("own"), ["key"]).groupBy("term", "label")
+    taught = mentions.dropna(subset="own").drop("own")
+    pairs = expand(taught, labels, ["key"]).groupBy("term", "label")
+    counts = [F.count("own").alias("examples"), F.count("*").alias("keys")]
     weights, examples, overall = materialize_all(
         pairs.agg(F.sum("own").alias("weight")),
-        taught.groupBy("term").agg(F.count("*").alias("examples")),
+        # A term of a single key has nothing left to vote with once that key is left out.
+        mentions.groupBy("term").agg(*counts).where(F.col("keys") > 1),
         labels.groupBy("label").agg(F.sum("own").alias("overall")),
     )
     # No text sees a higher excess than one that is left out without having had the label.
@@ -91,14 +115,34 @@ def _model(mentions: DataFrame, labels: DataFrame, example_count: int) -> DataFr
     )
 
 
+def _ballots(model: DataFrame, least_excess: float) -> DataFrame:
+    """The strong votes, and a row without a label for each term that has ``unheard`` ones."""
+    is_strong, most = F.col("highest") >= least_excess, _vote(F.max("highest")) + 1
+    weak = model.where(~is_strong).groupBy("term", "keys").agg(most.alias("unheard"))
+    strong = model.where(is_strong).drop("highest").join(weak.drop("keys"), "term", "left")
+    return materialize(union_all([strong.fillna(0, "unheard"), weak]))
+
+
+def _cast(mentions: DataFrame, ballots: DataFrame, terms: HotKeys) -> DataFrame:
+    """Join mentions to their terms' ballots, and leave those of the commonest terms in place."""
+    magnitude = F.floor(F.log2("keys"))
+    count, fitting = 0, []
+    for size, rows in sorted(ballots.groupBy(magnitude).count().collect(), reverse=True):
+        if fits_broadcast(count := count + rows):
+            fitting.append(size)
+    is_common = magnitude.isin(fitting)
+    common = F.broadcast(ballots.where(is_common))
+    in_place = mentions.join(common, "term")
+    if fits_broadcast(count):
+        return in_place
+    others = mentions.join(common, "term", "left_anti")
+    return in_place.unionByName(terms.join(others, ballots.where(~is_common)))
+
+
 def _leaders(
-    mentions: DataFrame, labels: DataFrame, model: DataFrame, least_excess: float, terms: HotKeys
+    mentions: DataFrame, labels: DataFrame, ballots: DataFrame, terms: HotKeys
 ) -> DataFrame:
-    """Each key's leading ``label`` by the strong votes, and whether the result ``is_open``."""
-    is_strong, most = F.col("highest") >= least_excess, _vote(F.max("highest")) + 1
-    weak = model.where(~is_strong).groupBy("term").agg(most.alias("unheard"))
-    mentions = terms.join(mentions, weak, "left").fillna(0, "unheard")
-    doubts = mentions.groupBy("key").agg(F.sum("unheard").alias("doubt"))
+    """The leading ``label`` of each key that has a ballot, and whether the result ``is_open``."""
 
     def votes(own: Column) -> Column:
         left_out = F.col("own").isNotNull().cast("int")
@@ -106,11 +150,12 @@ def _leaders(
         return F.sum(_vote(_excess(own, *others)))
 
     score = F.when(F.col("is_own"), F.col("if_own")).otherwise(F.col("if_not_own"))
-    leader = F.min(F.struct(-score, "label", score.alias("score"))).over(Window.partitionBy("key"))
+    standing = F.when(F.col("label").isNotNull(), F.struct(-score, "label", score.alias("score")))
     # A label can still gain the unheard votes of those terms that have not voted for it yet.
     rival = F.when(F.col("label") != F.col("leader.label"), score - F.col("ruled_out"))
+    doubt = F.when(F.col("label").isNull(), F.col("ruled_out")).otherwise(0)
     standings = (
-        terms.join(mentions, model.where(is_strong))
+        _cast(mentions, ballots, terms)
         .groupBy("key", "label")
         .agg(
             votes(F.col("own")).alias("if_own"),
@@ -118,12 +163,12 @@ def _leaders(
             F.sum("unheard").alias("ruled_out"),
         )
         .join(labels.withColumn("is_own", F.lit(True)), ["key", "label"], "left")
-        .withColumn("leader", leader)
+        .withColumn("leader", F.min(standing).over(Window.partitionBy("key")))
         .groupBy("key", "leader")
-        .agg(F.greatest(F.max(rival), F.lit(0)).alias("rival"))
+        .agg(F.greatest(F.max(rival), F.lit(0)).alias("rival"), F.max(doubt).alias("doubt"))
     )
     lead = F.coalesce(F.col("leader.score") - F.col("rival"), F.lit(0))
-    return doubts.join(standings, "key", "left").select(
+    return standings.select(
         "key",
         F.when(F.col("leader.score") > 0, F.col("leader.label")).alias("label"),
         ((F.col("doubt") > 0) & (F.col("doubt") >= lead)).alias("is_open"),

@@ -7,6 +7,7 @@ import pytest
 
 from rosterloom import roster_entries, schema, workspace
 from rosterloom.matching import merge
+from rosterloom.models.term_votes import predict_labels
 from rosterloom.operators import skew
 from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.edit_distance import near_pairs
@@ -63,3 +64,15 @@ def test_a_merge_shuffles_the_entries_only_to_build_each_table(spark, monkeypatc
     batches, memberships = merge.merge_people(roster_entries(raw_frame(spark, GOLDEN)), None)
     assert [len(shuffled_schemas(batches[table])) for table in schema.CHILD_TABLES] == [1] * 6
     assert ["source_id:binary" in kind for kind in shuffled_schemas(memberships)] == [True, True]
+
+
+def test_terms_travel_without_their_keys_and_vote_alike_by_either_join(spark, scratch, monkeypatch):
+    # Every text has a common word, a word of its own and a rare one that tells its label.
+    rows = [(f"{n:064}", f"a{n % 2} {n} b{n % 20}", f"label {n % 20}") for n in range(60)]
+    examples = frame(spark, "id text label", rows)
+    for most in (skew.MAX_BROADCAST_KEYS, 25):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", most)
+        predicted = predict_labels(examples.drop("label"), examples.drop("text"))
+        assert tuples(predicted) == tuples(examples.drop("text"))
+    with_terms = [dict(stored.dtypes) for _, stored in scratch if "term" in stored.columns]
+    assert {types.get("key") for types in with_terms} == {"bigint", None}
