@@ -13,14 +13,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterloom.functions.keys import profile_key
 from rosterloom.functions.text import folder_of
 from rosterloom.functions.times import start_of_next_month
+from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.rows import first_row_per_key
 from rosterloom.operators.skew import lookup
 from rosterloom.plans.load import Target, store_delivery
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries
 from rosterloom.plans.tables import build_tables, located_events
-from rosterloom.schema import EVENTS, Table
+from rosterloom.schema import EVENTS, ID_COLUMNS, PROFILE_ID, Table
 from rosterloom.sinks.constraints import conform, split_refused, stamp_all
 from rosterloom.sinks.journal import Outcome
 from rosterloom.sinks.store import key_listing
@@ -52,7 +54,10 @@ def backfill(
     tagged = raw.withColumn("load", start_of_next_month("modified_at"))
     states, refused = _end_states(tagged, settings)
     audit_times = {"first_load": "created_at", "writing_load": "updated_at"}
-    batches = {table: rows.withColumnsRenamed(audit_times) for table, rows in states.items()}
+    batches = {
+        table: _in_full(table, rows).withColumnsRenamed(audit_times)
+        for table, rows in states.items()
+    }
     return store_delivery(target, raw, batches, refused, load_id)
 
 
@@ -71,7 +76,8 @@ def load_folders(
     settings = Settings(F.col("source_name"), F.col("therapeutic_area"))
     tagged = _with_configs(raw, configs)
     states, refused = _end_states(tagged, settings)
-    states = dict(zip(states, materialize_all(*states.values())))
+    stored = zip(states, materialize_all(*states.values()))
+    states = {table: _in_full(table, rows) for table, rows in stored}
     outcomes = store_delivery(target, tagged, stamp_all(states, run_time), refused, load_id)
     return FolderLoads(outcomes, key_listing(states, "load_count"))
 
@@ -96,11 +102,25 @@ def _end_states(tagged: DataFrame, settings: Settings) -> tuple[dict[Table, Data
 
 
 def _end_state(table: Table, rows: DataFrame) -> DataFrame:
-    """Reduce one row for each key and load to the row that stays when they run in sort order."""
+    """Reduce one row for each key and load to the row that stays when they run in sort order.
+
+    Its ids are packed and its profile key is left out, until ``_in_full`` restores them.
+    """
     last_to_write = F.min if table.insert_only else F.max
-    folded = rows.groupBy(table.key).agg(
-        last_to_write(F.struct(F.col("load").alias("writing_load"), *table.values)).alias("row"),
+    values = [name for name in table.values if name != PROFILE_ID]
+    by_key = pack(rows, _packed_ids(table)).groupBy(table.key)
+    folded = by_key.agg(
+        last_to_write(F.struct(F.col("load").alias("writing_load"), *values)).alias("row"),
         F.min("load").alias("first_load"),
         F.count("*").alias("load_count"),
     )
     return folded.select(table.key, "row.*", "first_load", "load_count")
+
+
+def _in_full(table: Table, end_state: DataFrame) -> DataFrame:
+    rows = unpack(end_state, _packed_ids(table))
+    return rows.withColumn(PROFILE_ID, profile_key()) if PROFILE_ID in table.columns else rows
+
+
+def _packed_ids(table: Table) -> list[str]:
+    return [name for name in table.columns if name in ID_COLUMNS and name != PROFILE_ID]

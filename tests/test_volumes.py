@@ -11,6 +11,7 @@ from rosterloom.models.term_votes import predict_labels
 from rosterloom.operators import skew
 from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.edit_distance import near_pairs
+from rosterloom.plans import series, tables
 from tests.support import brute_force
 from tests.support.compare import tuples
 from tests.support.plans import shuffled_schemas
@@ -76,3 +77,15 @@ def test_terms_travel_without_their_keys_and_vote_alike_by_either_join(spark, sc
         assert tuples(predicted) == tuples(examples.drop("text"))
     with_terms = [dict(stored.dtypes) for _, stored in scratch if "term" in stored.columns]
     assert {types.get("key") for types in with_terms} == {"bigint", None}
+
+
+def test_folder_loads_keep_no_digest_as_text_between_their_steps(spark, scratch, monkeypatch):
+    monkeypatch.setattr(series, "store_delivery", lambda target, raw, batches, *_: batches)
+    raw = raw_frame(spark, GOLDEN)
+    configs = frame(spark, " ".join(series.CONFIG_COLUMNS), [("raw", "cme", "oncology")])
+    batches, _ = series.load_folders(raw, configs, None)
+    states = [stored.dtypes for _, stored in scratch if "load_count" in stored.columns]
+    ids = {column for state in states for column in state if column[0] in schema.ID_COLUMNS}
+    assert ids == {(name, "binary") for name in schema.ID_COLUMNS if name != schema.PROFILE_ID}
+    expected = tables.membership_table(roster_entries(raw))
+    assert tuples(batches[schema.MEMBERSHIPS].select(*expected.columns)) == tuples(expected)
