@@ -20,7 +20,7 @@ from rosterloom.schema import Table
 from rosterloom.sinks.constraints import require_valid
 from rosterloom.sinks.evolution import require_same_types
 from rosterloom.sinks.history import Part, State
-from rosterloom.sinks.parts import MAX_BUCKETS, Parts
+from rosterloom.sinks.parts import MAX_BUCKETS, Parts, as_lookup_side
 from rosterloom.sinks.store import Batch, KnownKeys, Summary, Written
 from rosterloom.workspace import materialize_measured, scratch_scope
 
@@ -167,7 +167,7 @@ class Draft:
             known = known.limit(0)
         known = known.select(key, replaced)
         if set(carried) <= {"created_at"}:
-            known = as_hash_side(known, min(most_rows, before.summary.stored_rows))
+            known = as_lookup_side(known, min(most_rows, before.summary.stored_rows), most_rows)
         pairs, is_known = rows.join(known, key, "left"), F.col("_stored").isNotNull()
         if batch.known_keys is KnownKeys.SKIP:
             pairs = pairs.where(~is_known)

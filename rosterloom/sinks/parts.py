@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rosterloom import files
 from rosterloom.operators.digests import id_columns, pack, unpack, unpacked
 from rosterloom.operators.rows import union_all
-from rosterloom.operators.skew import as_hash_side, fits_broadcast
+from rosterloom.operators.skew import fits_broadcast
 from rosterloom.schema import ddl
 from rosterloom.sinks.buckets import bucket_files, bucket_of, read_bucketed, write_bucketed
 from rosterloom.sinks.history import Part
@@ -37,6 +37,9 @@ MAX_LISTED_KEYS = 256
 # Parquet's rows in a page. Fewer are worth neither skipping nor a file of their own.
 _PAGE_ROWS = 20_000
 
+# More than a page of keys is broadcast only to spare this many times as many rows a shuffle.
+_BROADCAST_GAIN = 20
+
 # Writers and readers hold a whole row group on the heap, outside the memory that Spark manages.
 ROW_GROUP_BYTES = 32 << 20
 
@@ -87,7 +90,7 @@ class Parts:
         if not newer:
             return oldest
         recent, recent_rows = self.scan_parts(columns, newer), sum(part.rows for part in newer)
-        replacing = _as_lookup_side(recent.select(self.key), recent_rows, parts[0].rows)
+        replacing = as_lookup_side(recent.select(self.key), recent_rows, parts[0].rows)
         untouched = oldest.join(replacing, self.key, "left_anti")
         return untouched.unionByName(self.newest(recent) if len(newer) > 1 else recent)
 
@@ -110,7 +113,7 @@ class Parts:
             rest = rest.where(F.col(self.key).isin(listed))
         scans.append((rest, sum(part.rows for part in others)))
         versions = union_all(
-            rows.join(_as_lookup_side(keys, key_count, count), self.key, "left_semi")
+            rows.join(as_lookup_side(keys, key_count, count), self.key, "left_semi")
             for rows, count in scans
         )
         return self.newest(versions) if len(parts) > 1 else versions
@@ -207,7 +210,12 @@ class Parts:
         return [path for folder in wanted.items() for path in bucket_files(self._spark, *folder)]
 
 
-def _as_lookup_side(keys: DataFrame, key_count: int, other_rows: int) -> DataFrame:
-    """Many keys that outnumber the other side are left to a sort-merge join, which can spill."""
-    is_smaller = fits_broadcast(key_count) or key_count <= other_rows
-    return as_hash_side(keys, key_count) if is_smaller else keys
+def as_lookup_side(keys: DataFrame, key_count: int, other_rows: int) -> DataFrame:
+    """Mark at most ``key_count`` keys as the side of a join to look up, if they are the smaller.
+
+    A broadcast passes through the driver and stays on every executor, for nine tables at a time, so
+    it must pay. Many keys that outnumber the other side are left to a merge join, which can spill.
+    """
+    if fits_broadcast(key_count) and key_count <= max(_PAGE_ROWS, other_rows // _BROADCAST_GAIN):
+        return keys.hint("broadcast")
+    return keys.hint("shuffle_hash") if key_count <= other_rows else keys
