@@ -89,3 +89,10 @@ def test_folder_loads_keep_no_digest_as_text_between_their_steps(spark, scratch,
     assert ids == {(name, "binary") for name in schema.ID_COLUMNS if name != schema.PROFILE_ID}
     expected = tables.membership_table(roster_entries(raw))
     assert tuples(batches[schema.MEMBERSHIPS].select(*expected.columns)) == tuples(expected)
+
+
+def test_a_backfill_shuffles_no_digest_of_a_membership_as_text(spark, monkeypatch):
+    monkeypatch.setattr(series, "store_delivery", lambda target, raw, batches, *_: batches)
+    memberships = series.backfill(raw_frame(spark, GOLDEN), None)[schema.MEMBERSHIPS]
+    shuffled = " ".join(shuffled_schemas(memberships))
+    assert shuffled and not any(f"{name}:string" in shuffled for name in schema.ID_COLUMNS)
