@@ -144,6 +144,8 @@ class Parts:
         rows = rows.observe(observation, *named).select(*columns, *_BOOKKEEPING)
         file_rows = min(math.ceil(most_rows / buckets), self.rows_per_bucket)
         options = {
+            # Unlike Spark's default codec, this one halves hex digests.
+            "compression": "zstd",
             "parquet.block.size": str(ROW_GROUP_BYTES),
             f"parquet.bloom.filter.enabled#{self.key}": "true",
             f"parquet.bloom.filter.expected.ndv#{self.key}": str(max(file_rows, 1)),

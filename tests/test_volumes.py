@@ -5,7 +5,7 @@ from string import ascii_lowercase
 
 import pytest
 
-from rosterloom import roster_entries, schema, workspace
+from rosterloom import ParquetStore, roster_entries, schema, workspace
 from rosterloom.matching import merge
 from rosterloom.models.term_votes import predict_labels
 from rosterloom.operators import skew
@@ -16,6 +16,7 @@ from tests.support import brute_force
 from tests.support.compare import tuples
 from tests.support.plans import shuffled_schemas
 from tests.support.rosters import GOLDEN, frame, raw_frame
+from tests.support.stores import data_files
 
 pytestmark = pytest.mark.usefixtures("hostile_session")
 
@@ -96,3 +97,9 @@ def test_a_backfill_shuffles_no_digest_of_a_membership_as_text(spark, monkeypatc
     memberships = series.backfill(raw_frame(spark, GOLDEN), None)[schema.MEMBERSHIPS]
     shuffled = " ".join(shuffled_schemas(memberships))
     assert shuffled and not any(f"{name}:string" in shuffled for name in schema.ID_COLUMNS)
+
+
+def test_a_stored_digest_takes_little_more_than_its_32_bytes(spark, tmp_path):
+    digests = spark.range(10_000).selectExpr("sha2(string(id), 256) AS id")
+    ParquetStore(spark, str(tmp_path)).upsert(schema.Table("ids", {"id": "string"}), digests)
+    assert sum(path.stat().st_size for path in data_files(tmp_path)) < 45 * 10_000
