@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.keys import person_key
 from rosterloom.functions.text import strip
-from rosterloom.operators.skew import with_group_totals
+from rosterloom.operators.digests import pack, unpack
+from rosterloom.operators.skew import HotKeys
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries, stage_rows
 from rosterloom.plans.tables import with_row_keys
 from rosterloom.schema import POSITION
@@ -22,14 +23,26 @@ def row_lineage(entries: DataFrame) -> DataFrame:
     ``file_count`` is the number of files that state the key. Where it is 1, withdrawing the file
     would lose the row.
     """
-    stated = materialize(
+    key = ["table_name", "row_key"]
+    stated = (
         with_row_keys(entries, "keys")
         .select(*POSITION, F.inline_outer(F.array_distinct("keys")))
         .dropna(subset="row_key")
-        .groupBy("table_name", "row_key", "file_path")
-        .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("row_count"))
     )
-    return with_group_totals(stated, ["table_name", "row_key"], F.count("*").alias("file_count"))
+    stated = materialize(pack(stated, ["row_key"]))
+
+    def by_file(rows: DataFrame) -> DataFrame:
+        totals = [F.min("row_no").alias("first_row_no"), F.count("*").alias("row_count")]
+        return rows.groupBy(*key, "file_path").agg(*totals)
+
+    # One shuffle serves both counts, except for the keys that are too frequent for one task.
+    frequent, file_count = HotKeys(stated, key), F.count("*").over(Window.partitionBy(*key))
+    lineage = by_file(frequent.cold(stated).repartition(*key)).withColumn("file_count", file_count)
+    if frequent.salts:
+        hot = materialize(by_file(frequent.hot(stated)))
+        file_counts = hot.groupBy(*key).agg(F.count("*").alias("file_count"))
+        lineage = lineage.unionByName(frequent.join(hot, file_counts))
+    return unpack(lineage, ["row_key"])
 
 
 def key_migration_map(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -12,6 +12,7 @@ from rosterloom.operators import skew
 from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.edit_distance import near_pairs
 from rosterloom.plans import series, tables
+from rosterloom.quality.provenance import row_lineage
 from tests.support import brute_force
 from tests.support.compare import tuples
 from tests.support.plans import shuffled_schemas
@@ -103,3 +104,9 @@ def test_a_stored_digest_takes_little_more_than_its_32_bytes(spark, tmp_path):
     digests = spark.range(10_000).selectExpr("sha2(string(id), 256) AS id")
     ParquetStore(spark, str(tmp_path)).upsert(schema.Table("ids", {"id": "string"}), digests)
     assert sum(path.stat().st_size for path in data_files(tmp_path)) < 45 * 10_000
+
+
+def test_lineage_shuffles_an_ordinary_key_once_and_packed(spark, scratch):
+    lineage = row_lineage(roster_entries(raw_frame(spark, GOLDEN[:3])))
+    steps = [lineage, *(rows for rows, _ in scratch)]
+    assert ["row_key:binary" in kind for step in steps for kind in shuffled_schemas(step)] == [True]
