@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rosterloom import files
 from rosterloom.operators.digests import id_columns, pack, unpack, unpacked
 from rosterloom.operators.rows import union_all
-from rosterloom.operators.skew import fits_broadcast
+from rosterloom.operators.skew import fits_broadcast, shuffle_partitions
 from rosterloom.schema import ddl
 from rosterloom.sinks.buckets import bucket_files, bucket_of, read_bucketed, write_bucketed
 from rosterloom.sinks.history import Part
@@ -40,6 +40,9 @@ _PAGE_ROWS = 20_000
 # More than a page of keys is broadcast only to spare this many times as many rows a shuffle.
 _BROADCAST_GAIN = 20
 
+# A hash table cannot spill, so one task looks up no more than about this many keys.
+MAX_HASHED_KEYS = 500_000
+
 # Writers and readers hold a whole row group on the heap, outside the memory that Spark manages.
 ROW_GROUP_BYTES = 32 << 20
 
@@ -216,8 +219,11 @@ def as_lookup_side(keys: DataFrame, key_count: int, other_rows: int) -> DataFram
     """Mark at most ``key_count`` keys as the side of a join to look up, if they are the smaller.
 
     A broadcast passes through the driver and stays on every executor, for nine tables at a time, so
-    it must pay. Many keys that outnumber the other side are left to a merge join, which can spill.
+    it must pay. Many keys that outnumber the other side, or that would overfill the hash tables of
+    the session's partitions, are left to a merge join, which can spill.
     """
     if fits_broadcast(key_count) and key_count <= max(_PAGE_ROWS, other_rows // _BROADCAST_GAIN):
         return keys.hint("broadcast")
+    if key_count > MAX_HASHED_KEYS * shuffle_partitions(keys.sparkSession):
+        return keys.hint("merge")
     return keys.hint("shuffle_hash") if key_count <= other_rows else keys
