@@ -165,7 +165,8 @@ class _Compaction:
             _, _, pieces, buckets = self._plan
             piece = F.floor(bucket_of(self._table.key, pieces * buckets) / buckets)
             rows = self._parts.scan_parts(self._columns, self._loose).withColumn("_piece", piece)
-            tasks = min(buckets, self._parts.slots_for(sum(part.rows for part in self._loose)))
+            # A task sorts its rows by piece, so it gets about one bucket's worth of them.
+            tasks = self._parts.slots_for(sum(part.rows for part in self._loose))
             with self._parts.new_folder(self._plan.label) as folder:
                 rows.coalesce(tasks).write.partitionBy("_piece").parquet(folder.path)
             return folder.name
