@@ -15,7 +15,6 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterloom.operators.skew import as_hash_side
 from rosterloom.schema import Table
 from rosterloom.sinks.constraints import require_valid
 from rosterloom.sinks.evolution import require_same_types
@@ -79,7 +78,7 @@ class Draft:
                 if self._batch.known_keys is KnownKeys.REFUSE:
                     return False
                 self._amend(contested, found["rows"], found["inserted"], _moment(found["latest"]))
-            taken = as_hash_side(contested.select(self._table.key), found["rows"])
+            taken = as_lookup_side(contested.select(self._table.key), found["rows"], key_count)
             spared = summarize(theirs.join(taken, self._table.key, "left_anti"))
 
         # All rows but the rivals' and the amended ones are as they were, and none is later.
