@@ -19,6 +19,7 @@ from rosterloom.functions.times import start_of_next_month
 from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.rows import first_row_per_key
 from rosterloom.operators.skew import lookup
+from rosterloom.plans.folding import fold_loads
 from rosterloom.plans.load import Target, store_delivery
 from rosterloom.plans.staging import DEFAULT_SETTINGS, Settings, roster_entries
 from rosterloom.plans.tables import build_tables, located_events
@@ -51,11 +52,14 @@ def backfill(
     Rows belong to the UTC month of their ``modified_at``, and a month is loaded at the first
     instant of the next one.
     """
-    tagged = raw.withColumn("load", start_of_next_month("modified_at"))
+    tagged = raw.withColumn("load", F.unix_seconds(start_of_next_month("modified_at")))
     states, refused = _end_states(tagged, settings)
-    audit_times = {"first_load": "created_at", "writing_load": "updated_at"}
+    audit_times = {
+        "created_at": F.timestamp_seconds("first_load"),
+        "updated_at": F.timestamp_seconds("writing_load"),
+    }
     batches = {
-        table: _in_full(table, rows).withColumnsRenamed(audit_times)
+        table: rows.withColumns(audit_times).select(*table.columns)
         for table, rows in states.items()
     }
     return store_delivery(target, raw, batches, refused, load_id)
@@ -76,7 +80,7 @@ def load_folders(
     settings = Settings(F.col("source_name"), F.col("therapeutic_area"))
     tagged = _with_configs(raw, configs)
     states, refused = _end_states(tagged, settings)
-    stored = zip(states, materialize_all(*states.values()))
+    stored = zip(states, materialize_all(*map(_in_short, states, states.values())))
     states = {table: _in_full(table, rows) for table, rows in stored}
     outcomes = store_delivery(target, tagged, stamp_all(states, run_time), refused, load_id)
     return FolderLoads(outcomes, key_listing(states, "load_count"))
@@ -95,26 +99,17 @@ def _with_configs(raw: DataFrame, configs: DataFrame) -> DataFrame:
 def _end_states(tagged: DataFrame, settings: Settings) -> tuple[dict[Table, DataFrame], DataFrame]:
     """What the loads leave in each table, and the events that any of them refuses."""
     entries = roster_entries(tagged, settings)
-    built, events = build_tables(entries, within=["load"]), located_events(entries, ["load"])
-    built[EVENTS], refused = split_refused(materialize(conform(events, EVENTS)))
-    refused_once = first_row_per_key(refused, [EVENTS.key], ["load"])
-    return {table: _end_state(table, rows) for table, rows in built.items()}, refused_once
-
+    built, events = build_tables(entries, load="load"), located_events(entries, ["load"])
+    # One load may refuse an event that a later one accepts, so each load's events are built first.
+    accepted, refused = split_refused(materialize(conform(events, EVENTS)))
+    accepted = accepted.select("load", EVENTS.key, *EVENTS.values)
+    built[EVENTS] = fold_loads(EVENTS, accepted, [EVENTS.key], "load")
+    return built, first_row_per_key(refused, [EVENTS.key], ["load"])
 
-def _end_state(table: Table, rows: DataFrame) -> DataFrame:
-    """Reduce one row for each key and load to the row that stays when they run in sort order.
 
-    Its ids are packed and its profile key is left out, until ``_in_full`` restores them.
-    """
-    last_to_write = F.min if table.insert_only else F.max
-    values = [name for name in table.values if name != PROFILE_ID]
-    by_key = pack(rows, _packed_ids(table)).groupBy(table.key)
-    folded = by_key.agg(
-        last_to_write(F.struct(F.col("load").alias("writing_load"), *values)).alias("row"),
-        F.min("load").alias("first_load"),
-        F.count("*").alias("load_count"),
-    )
-    return folded.select(table.key, "row.*", "first_load", "load_count")
+def _in_short(table: Table, end_state: DataFrame) -> DataFrame:
+    """Pack the ids and leave out the profile key, until ``_in_full`` restores them."""
+    return pack(end_state.drop(PROFILE_ID), _packed_ids(table))
 
 
 def _in_full(table: Table, end_state: DataFrame) -> DataFrame:

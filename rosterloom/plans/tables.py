@@ -5,6 +5,8 @@ looked up. A link therefore never misses its parent, and a large congress skews
 
 Every builder takes ``within``: further columns of the entries that separate one load from
 another. The table is then built once for each of their values, in the same single pass.
+Given ``load``, a column that numbers loads in the order in which they run, a builder instead gives
+the one row of each key that stays in the end, as ``fold_loads`` describes it.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from rosterloom.functions.text import (
 from rosterloom.functions.validity import valid_npi
 from rosterloom.operators.digests import id_columns, pack, unpack
 from rosterloom.operators.rows import first_row_per_key, first_value
+from rosterloom.plans.folding import LOAD_COLUMNS, fold_loads
 from rosterloom.schema import NAME_PARTS, PLACE, POSITION, PROFILE_ID, Table
 
 EVENT_CELLS = ("cme_name", "cme_url", "sponsor", "topic", "year")
@@ -50,8 +53,13 @@ def with_child_keys(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({PROFILE_ID: keys.profile_key(), table.key: _CHILD_KEYS[table]()})
 
 
-def event_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def event_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each event, as its first entry describes it."""
+    if load:
+        events = event_table(entries, [*within, load])
+        return fold_loads(schema.EVENTS, events, ["transaction_id", *within], load)
     return located_events(entries, within).drop(*POSITION)
 
 
@@ -71,9 +79,11 @@ def located_events(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return first_row_per_key(mentions, ["transaction_id", *within], POSITION, keep_order=True)
 
 
-def profile_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def profile_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each person: the name of their first entry and the first page given for them."""
-    return _profiles(entries, ["source_url"], within)
+    return _profiles(entries, ["source_url"], within, load)
 
 
 def numbered_profile_table(entries: DataFrame) -> DataFrame:
@@ -81,17 +91,22 @@ def numbered_profile_table(entries: DataFrame) -> DataFrame:
     return _profiles(entries.withColumn("npi", valid_npi("npi")), ["source_url", "npi"])
 
 
-def institution_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def institution_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each named institution and place, spelt as its first entry spells it."""
     mentions = entries.dropna(subset="affiliation").select(
-        *within,
+        *_tags(within, load),
         *POSITION,
         F.col("source").alias("reference"),
         "affiliation",
         *map(_normalized, PLACE),
         keys.institution_key().alias("affiliation_id"),
     )
-    return first_row_per_key(mentions, ["affiliation_id", *within], POSITION)
+    key = ["affiliation_id", *within]
+    if load:
+        return fold_loads(schema.INSTITUTIONS, mentions, key, load, POSITION)
+    return first_row_per_key(mentions, key, POSITION)
 
 
 def role_entries(entries: DataFrame) -> DataFrame:
@@ -101,47 +116,60 @@ def role_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def membership_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def membership_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each role that a person had at an event."""
     values = ["designation", "year", "therapeutic_area", "member_of"]
-    return _child_table(schema.MEMBERSHIPS, role_entries(entries), values, within)
+    return _child_table(schema.MEMBERSHIPS, role_entries(entries), values, within, load)
 
 
-def affiliation_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def affiliation_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each institution of a person, and one with nulls if an entry names none."""
     values = [
         F.when(F.col("affiliation").isNotNull(), F.col("source")).alias("reference"),
         keys.institution_key().alias("affiliation_id"),
     ]
-    return _unambiguous_child_table(schema.AFFILIATIONS, entries, values, within)
+    return _unambiguous_child_table(schema.AFFILIATIONS, entries, values, within, load)
 
 
-def specialization_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def specialization_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each specialty in any of a person's comma-separated lists."""
     specialties = (
         entries.withColumn("item", F.explode(split_list("specialization")))
         .withColumn("specialization", strip_conjunction("item"))
         .where(F.col("specialization") != "")
     )
-    return _unambiguous_child_table(schema.SPECIALIZATIONS, specialties, ["specialization"], within)
+    values = ["specialization"]
+    return _unambiguous_child_table(schema.SPECIALIZATIONS, specialties, values, within, load)
 
 
-def contact_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def contact_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each email address of a person, stripped but otherwise as it was typed."""
     values = [stripped_or_null("contact").alias("contact"), F.lit("email").alias("contact_type")]
-    return _child_table(schema.CONTACTS, entries.dropna(subset="contact"), values, within)
+    return _child_table(schema.CONTACTS, entries.dropna(subset="contact"), values, within, load)
 
 
-def credential_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def credential_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each credential string of a person. "MD, PhD" is one string."""
-    values = [_normalized("credential")]
-    return _child_table(schema.CREDENTIALS, entries.dropna(subset="credential"), values, within)
+    stated = entries.dropna(subset="credential")
+    return _child_table(schema.CREDENTIALS, stated, [_normalized("credential")], within, load)
 
 
-def biography_table(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def biography_table(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> DataFrame:
     """One row for each biography of a person and the disclosure that came with it."""
     values = [_normalized("cme_disclosure"), _normalized("overview")]
-    return _child_table(schema.BIOGRAPHIES, entries.dropna(subset="overview"), values, within)
+    return _child_table(schema.BIOGRAPHIES, entries.dropna(subset="overview"), values, within, load)
 
 
 BUILDERS: dict[Table, Callable[..., DataFrame]] = {
@@ -157,9 +185,11 @@ BUILDERS: dict[Table, Callable[..., DataFrame]] = {
 }
 
 
-def build_tables(entries: DataFrame, within: Sequence[str] = ()) -> dict[Table, DataFrame]:
+def build_tables(
+    entries: DataFrame, within: Sequence[str] = (), load: str | None = None
+) -> dict[Table, DataFrame]:
     """All nine tables, parents first. Nothing runs until one of them is used."""
-    return {table: build(entries, within) for table, build in BUILDERS.items()}
+    return {table: build(entries, within, load) for table, build in BUILDERS.items()}
 
 
 def with_row_keys(
@@ -210,13 +240,29 @@ def _normalized(name: str) -> Column:
     return null_if_empty(normalize_text(name)).alias(name)
 
 
+def _tags(within: Sequence[str], load: str | None) -> list[str]:
+    return [*within, load] if load else [*within]
+
+
 def _profiles(
-    entries: DataFrame, first_values: Sequence[str], within: Sequence[str] = ()
+    entries: DataFrame,
+    first_values: Sequence[str],
+    within: Sequence[str] = (),
+    load: str | None = None,
 ) -> DataFrame:
-    people = entries.groupBy("source_id", "source", *within).agg(
-        F.min(F.struct(*POSITION, *NAME_PARTS)).alias("first"),
-        *(first_value(name, POSITION).alias(name) for name in first_values),
-    )
+    if load:
+        # Loads whose sources differ only in case share their profiles.
+        source = keys.key_text(F.lower("source")).alias("_source")
+        values = [*NAME_PARTS, "source", "source_id", *first_values]
+        facts = entries.select(*within, load, *POSITION, *values, source)
+        key = ["source_id", "_source", *within]
+        people = fold_loads(schema.PROFILES, facts, key, load, POSITION, first_values)
+        people = people.withColumn("first", F.struct(*NAME_PARTS))
+    else:
+        people = entries.groupBy("source_id", "source", *within).agg(
+            F.min(F.struct(*POSITION, *NAME_PARTS)).alias("first"),
+            *(first_value(name, POSITION).alias(name) for name in first_values),
+        )
     return people.select(
         *within,
         "source_id",
@@ -224,14 +270,21 @@ def _profiles(
         *(null_if_empty(f"first.{part}").alias(part) for part in NAME_PARTS),
         *first_values,
         keys.profile_key().alias("transaction_id"),
+        *(LOAD_COLUMNS if load else ()),
     )
 
 
 def _child_table(
-    table: Table, entries: DataFrame, values: Sequence[Column | str], within: Sequence[str]
+    table: Table,
+    entries: DataFrame,
+    values: Sequence[Column | str],
+    within: Sequence[str],
+    load: str | None,
 ) -> DataFrame:
     """Different values can hash alike, such as null and "none"; the first entry then wins."""
-    facts = entries.select(*within, *POSITION, "source", "source_id", *values)
+    facts = entries.select(*_tags(within, load), *POSITION, "source", "source_id", *values)
+    if load:
+        return _folded_child_table(table, facts, within, load, POSITION)
     keyed = facts.withColumn(table.key, _CHILD_KEYS[table]())
     # A table that is shuffled by the text of its key is checked and joined without another shuffle.
     ids = id_columns(keyed if within else facts)
@@ -243,8 +296,25 @@ def _child_table(
 
 
 def _unambiguous_child_table(
-    table: Table, entries: DataFrame, values: Sequence[Column | str], within: Sequence[str]
+    table: Table,
+    entries: DataFrame,
+    values: Sequence[Column | str],
+    within: Sequence[str],
+    load: str | None,
 ) -> DataFrame:
     """Where different values never hash alike, order is moot and only survivors are hashed."""
-    facts = entries.select(*within, "source", "source_id", *values).distinct()
-    return with_child_keys(facts, table).select(*within, *table.values, table.key)
+    facts = entries.select(*_tags(within, load), "source", "source_id", *values)
+    if load:
+        return _folded_child_table(table, facts, within, load)
+    return with_child_keys(facts.distinct(), table).select(*within, *table.values, table.key)
+
+
+def _folded_child_table(
+    table: Table, facts: DataFrame, within: Sequence[str], load: str, order: Sequence[str] = ()
+) -> DataFrame:
+    keyed = facts.withColumn(table.key, _CHILD_KEYS[table]())
+    return (
+        fold_loads(table, keyed, [table.key, *within], load, order)
+        .withColumn(PROFILE_ID, keys.profile_key())
+        .select(*within, *table.values, table.key, *LOAD_COLUMNS)
+    )

@@ -13,6 +13,7 @@ from rosterloom.operators import skew
 from rosterloom.operators.digests import pack, unpack
 from rosterloom.operators.edit_distance import near_pairs
 from rosterloom.plans import queries, series, tables
+from rosterloom.plans.folding import LOAD_COLUMNS, fold_loads
 from rosterloom.quality.provenance import row_lineage
 from tests.support import brute_force
 from tests.support.compare import tuples
@@ -118,3 +119,20 @@ def test_an_undo_is_reported_by_more_tasks_as_the_store_grows(spark, awkward_dir
     report = queries.undo_load(spark, awkward_dir)
     sizes = dict(tuples(report.groupBy(F.spark_partition_id().alias("task")).count()))
     assert len(sizes) > skew.shuffle_partitions(spark) and max(sizes.values()) <= 60
+
+
+def test_a_backfill_builds_and_folds_each_table_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(series, "store_delivery", lambda target, raw, batches, *_: batches)
+    batches = series.backfill(raw_frame(spark, GOLDEN), None)
+    assert [len(shuffled_schemas(batches[table])) for table in schema.TABLES] == [1] * 9
+
+
+def test_a_fold_takes_its_values_from_the_last_load_even_if_they_are_null(spark):
+    gone = [("a", 1, 1, "old", "page"), ("a", 2, 2, "new", None), ("a", None, 0, "undated", "x")]
+    late = [("b", 1, 1, "old", "page"), ("b", 3, 2, "new", None), ("b", 3, 3, "next", "later")]
+    rows = frame(spark, "id load row_no name url", gone + late)
+    folded = fold_loads(schema.PROFILES, rows, ["id"], "load", ["row_no"], ["url"])
+    assert tuples(folded.select("id", "name", "url", *LOAD_COLUMNS)) == [
+        ("a", "new", None, 1, 2, 2),
+        ("b", "new", "later", 1, 3, 2),
+    ]
