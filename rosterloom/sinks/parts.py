@@ -232,6 +232,6 @@ def as_lookup_side(keys: DataFrame, key_count: int, other_rows: int) -> DataFram
     """
     if fits_broadcast(key_count) and key_count <= max(_PAGE_ROWS, other_rows // _BROADCAST_GAIN):
         return keys.hint("broadcast")
-    if key_count > MAX_HASHED_KEYS * shuffle_partitions(keys.sparkSession):
-        return keys.hint("merge")
-    return keys.hint("shuffle_hash") if key_count <= other_rows else keys
+    most_hashed = min(other_rows, MAX_HASHED_KEYS * shuffle_partitions(keys.sparkSession))
+    # Without a hint, Spark would still broadcast whatever is below the session's own threshold.
+    return keys.hint("shuffle_hash" if key_count <= most_hashed else "merge")
